@@ -1,9 +1,12 @@
 """From what the sources send to bronze rows: typed, stamped with their arrival, and not cleaned."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake import schemas
+from shoplake.functions.dates import time_literal
 from shoplake.functions.json_values import (
     elements,
     is_filled_object,
@@ -49,6 +52,21 @@ def records_from_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     }).drop("record", "malformed_body")
 
 
+def as_deliveries(rows: DataFrame, feed: Feed, arrival_no: Column, loaded_at: datetime) -> DataFrame:
+    """Records from a file or a database, in whatever types they have, as deliveries of a feed.
+
+    They are read by the same rules as a page: nested columns become JSON text, unreadable values null, and
+    an absent column takes the feed's default.
+    """
+    texts = rows.select(arrival_no.alias("arrival_no"), record_json("*").alias("_text"))
+    return with_parsed(texts, "_text", "_record").select(
+        "arrival_no",
+        time_literal(loaded_at).alias("loaded_at"),
+        F.lit(feed.source_system).alias("source_system"),
+        *feed.fields("_record"),
+    )
+
+
 def records_from_deliveries(delivered: DataFrame) -> DataFrame:
     """Records that the loader delivered already typed, in the shape of ``records_from_pages``."""
     own_fields = [name for name in delivered.columns if name not in schemas.DELIVERY.names]

@@ -11,6 +11,7 @@ from shoplake.functions.dates import as_utc, time_literal
 from shoplake.functions.numbers import ratio
 from shoplake.operators.bronze import arrival_order
 from shoplake.operators.dedup import first_per_key
+from shoplake.operators.merge import upsert
 from shoplake.operators.stacking import stacked
 from shoplake.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from shoplake.session import literal_rows
@@ -74,6 +75,13 @@ def advance_watermarks(watermarks: Table, loads: Mapping[str, Load], as_of: date
     )
 
 
+def set_watermarks(watermarks: Table, times: Mapping[str, datetime], as_of: datetime) -> None:
+    """Put watermarks at chosen times: to take over from another loader, or to have a period fetched again."""
+    now = as_utc(as_of)
+    chosen = [(entity, as_utc(moment), 0, 0.0, 0.0, now, now) for entity, moment in times.items()]
+    upsert(watermarks, literal_rows(watermarks.spark, chosen, WATERMARK), "entity_name")
+
+
 def read_watermarks(watermarks: Table) -> dict[str, datetime | None]:
     """The watermark of every entity that has been loaded."""
     return dict(watermarks.read().select("entity_name", "last_load_timestamp").collect())

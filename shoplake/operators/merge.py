@@ -1,10 +1,9 @@
 """Ways to bring rows into a stored table. Each can be run again after a stop, with the same result."""
 
-import operator
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import falls_on, time_literal
@@ -15,6 +14,9 @@ from shoplake.session import literal_rows
 from shoplake.sources.scratch import materialized
 from shoplake.sources.table import Table
 
+# Gets the rows that a merge is about to write, and the stored rows that they replace.
+BeforeWrite = Callable[[DataFrame, DataFrame], object]
+
 _STORED_IN = "_stored_in"
 
 
@@ -29,6 +31,20 @@ def append_with_keys(table: Table, rows: DataFrame, key: Key, surrogate_key: str
     return table.append(with_surrogate_keys(rows, surrogate_key, key, highest_key(table, surrogate_key)))
 
 
+def append_unseen(table: Table, rows: DataFrame, key: Key, time: str) -> int:
+    """Append the rows, copies included, whose ``key`` is not stored. The key includes the column ``time``.
+
+    Rows later than everything stored are new for certain and are written without a shuffle. Of the others,
+    only the keys are compared, unless that finds one to be missing.
+    """
+    newest = table.read().agg(F.max(time)).first()[0] if table.partitions() else None
+    if newest is None:
+        return table.append(rows)
+    later = rows.where(F.col(time) > time_literal(newest))
+    missed = without_keys(rows.where(F.col(time) <= time_literal(newest)), table.read(), key)
+    return table.append(later.unionByName(missed) if missed.count() else later)
+
+
 def pending_rows(source: Table, key: str, target: Table, target_key: str, where: str = "true") -> DataFrame:
     """The partitions of ``source`` that hold a key which ``target`` lacks.
 
@@ -55,12 +71,14 @@ def upsert(table: Table, rows: DataFrame, key: Key) -> int:
 
 def upsert_newest(table: Table, rows: DataFrame, key: Key, version: Sequence[str]) -> int:
     """Keep each key's greatest row by ``version``, in whatever order and batches the rows come."""
-    return _upsert_winners(table, last_per_key(rows, key, version), key, version, operator.gt)
+    return _upsert_winners(table, rows, key, version, newest=True, before_write=None)
 
 
-def upsert_earliest(table: Table, rows: DataFrame, key: Key, version: Sequence[str]) -> int:
+def upsert_earliest(
+    table: Table, rows: DataFrame, key: Key, version: Sequence[str], before_write: BeforeWrite | None = None
+) -> int:
     """Keep each key's least row by ``version``, in whatever order and batches the rows come."""
-    return _upsert_winners(table, first_per_key(rows, key, version), key, version, operator.lt)
+    return _upsert_winners(table, rows, key, version, newest=False, before_write=before_write)
 
 
 def replace_keys(table: Table, rows: DataFrame, key: Key, partitions: set[int]) -> None:
@@ -68,6 +86,13 @@ def replace_keys(table: Table, rows: DataFrame, key: Key, partitions: set[int])
     table.rewrite(partitions, without_keys(table.read(partitions), rows, key).unionByName(rows))
 
 
+def delete_keys(table: Table, keys: DataFrame, key: Key) -> None:
+    """Take the rows with the given keys, which must be unique, out of the table."""
+    names = key_columns(key)
+    if touched := table.partitions_of(lookup(table.read(), keys.select(*names), names, "inner")):
+        table.rewrite(touched, without_keys(table.read(touched), keys, names))
+
+
 def reload_dates(table: Table, fresh: DataFrame, column: str, dates: Iterable[date]) -> None:
     """Replace the rows whose ``column`` falls on the given dates, and nothing else.
 
@@ -105,26 +130,31 @@ def archive_older_than(live: Table, archive: Table, column: str, cutoff: datetim
 
 
 def _upsert_winners(
-    table: Table, rows: DataFrame, key: Key, version: Sequence[str], beats: Callable[[Column, Column], Column]
+    table: Table, rows: DataFrame, key: Key, version: Sequence[str], newest: bool, before_write: BeforeWrite | None
 ) -> int:
-    if not table.partitions():
-        return table.append(rows)
     names = key_columns(key)
-    stored = table.read().select(
-        *names, table.partitioning.value().alias(_STORED_IN), F.struct(*version).alias("_stored")
-    )
-    wins = F.col(_STORED_IN).isNull() | beats(F.struct(*version), F.col("_stored"))
-    return _apply_changes(table, rows.join(stored, names, "left").where(wins).drop("_stored"), key)
-
-
-def _apply_changes(table: Table, matched: DataFrame, key: Key) -> int:
+    best = last_per_key(rows, names, version) if newest else first_per_key(rows, names, version)
+    if not table.partitions() and not before_write:
+        return table.append(best)
+    # Spark broadcasts the keys of a small batch, so that the stored keys are filtered as they are read.
+    rivals = table.read().join(rows.select(*names).distinct(), names, "left_semi")
+    offered, stored = F.struct(*version), F.col("_stored")
+    versions = rivals.select(*names, table.partitioning.value().alias(_STORED_IN), offered.alias("_stored"))
+    wins = stored.isNull() | (offered > stored if newest else offered < stored)
+    return _apply_changes(table, best.join(versions, names, "left").where(wins).drop("_stored"), names, before_write)
+
+
+def _apply_changes(table: Table, matched: DataFrame, key: Key, before_write: BeforeWrite | None = None) -> int:
     """Rewrite only the partitions that gain or lose a row, and none at all if every row is new."""
     with materialized(matched) as changes:
         count, losing, gaining = changes.agg(
             F.count("*"), F.collect_set(_STORED_IN), F.collect_set(table.partitioning.value())
         ).first()
+        rows = changes.drop(_STORED_IN)
+        if count and before_write:
+            before_write(rows, table.read(losing).join(rows, key_columns(key), "left_semi"))
         if losing:
-            replace_keys(table, changes.drop(_STORED_IN), key, {*losing, *gaining})
+            replace_keys(table, rows, key, {*losing, *gaining})
         elif count:
-            table.append(changes.drop(_STORED_IN))
+            table.append(rows)
     return count

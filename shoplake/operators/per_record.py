@@ -37,14 +37,14 @@ def _map_batches(
     function: RecordFunction, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([function(record) for record in batch.to_pylist()], schema)
+        yield pa.RecordBatch.from_pylist([function(record) for record in _records(batch)], schema)
 
 
 def _try_batches(
     function: RecordFunction, outcome: pa.DataType, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        outcomes = [_try_record(function, record) for record in batch.to_pylist()]
+        outcomes = [_try_record(function, record) for record in _records(batch)]
         yield batch.append_column("_outcome", pa.array(outcomes, outcome))
 
 
@@ -52,5 +52,17 @@ def _try_record(function: RecordFunction, record: dict) -> dict:
     try:
         return {"result": function(record)}
     except Exception as error:
-        details = {"error_type": type(error).__name__, "error_message": str(error), "traceback": traceback.format_exc()}
-        return {"failure": details}
+        return {"failure": dict(zip(FAILURE.names, (type(error).__name__, str(error), traceback.format_exc())))}
+
+
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    names = batch.schema.names
+    return (dict(zip(names, values)) for values in zip(*map(_python_values, batch.columns)))
+
+
+def _python_values(column: pa.Array) -> list:
+    """Going through pandas is several times faster, but would turn null floats into NaN and lists into arrays."""
+    if pa.types.is_floating(column.type) or pa.types.is_nested(column.type):
+        return column.to_pylist()
+    values = column.to_pandas(integer_object_nulls=True, timestamp_as_object=True)
+    return values.to_numpy(dtype=object, na_value=None).tolist()

@@ -65,6 +65,13 @@ def load_calendar(warehouse: Warehouse, first_year: int = gold.FIRST_YEAR, last_
     return insert_if_absent(warehouse.table("dim_date"), days, "date_key")
 
 
+def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> int:
+    """Widen the calendar by whole years until it covers every order."""
+    year = F.year("order_date")
+    span = F.least(F.min(year), F.lit(gold.FIRST_YEAR)), F.greatest(F.max(year), F.lit(gold.LAST_YEAR))
+    return load_calendar(warehouse, *orders.agg(*span).first())
+
+
 def load_customer_dimension(warehouse: Warehouse, customers: DataFrame, as_of: datetime) -> int:
     """Add the silver customers that have no current row."""
     return _add_members(warehouse.table("dim_customers"), customers, "customer_id", "customer_key", as_of)

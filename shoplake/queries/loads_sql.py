@@ -1,8 +1,9 @@
 """The results of ``loads`` in DuckDB SQL."""
 
+from shoplake.queries.cleaning_sql import SILVER_ERP_LINES_LOAD
 from shoplake.queries.common_sql import (
-    DATE_KEY, DELIVERIES, EMAIL, NEWEST_CUSTOMER_FIRST, NOW, ORDERS, SHOP_RECORDS, STATUS,
-    first_rows, mean, moment, number, text, whole,
+    DATE_KEY, DELIVERIES, EMAIL, ERP_HEADERS, ERP_LINES, ERP_ORDERS, LAST_DELIVERY_FIRST, NEWEST_CUSTOMER_FIRST,
+    NOW, ORDERS, SHOP_RECORDS, STATUS, first_rows, mean, moment, number, text, whole,
 )
 
 WAREHOUSE_REFRESH = f"""
@@ -58,6 +59,37 @@ SCHEDULED_DAILY_LOAD = f"""
     LEFT JOIN {first_rows("offered", "run_no")} c ON c.id = o.customer_id AND c.run_no <= o.run_no
 """
 
+_NEWEST_FIRST = f"updated_at DESC NULLS LAST, {LAST_DELIVERY_FIRST}"
+
+DAILY_LOAD_WITH_UPDATES = f"""
+    SELECT o.id AS order_id, {DATE_KEY} AS order_date_key, {STATUS} AS order_status,
+           c.id AS customer_id, c.email AS customer_email, payment_method, total_amount
+    FROM {first_rows("shop_orders", _NEWEST_FIRST)} o
+    LEFT JOIN (SELECT id, {EMAIL} AS email FROM {first_rows("shop_customers", _NEWEST_FIRST)}) c ON c.id = customer_id
+"""
+
+ERP_LOAD = f"""
+    WITH attempts AS (
+        SELECT * FROM erp_responses QUALIFY row_number() OVER (PARTITION BY order_name ORDER BY response_no) <= 3
+    )
+    SELECT * FROM (
+        WITH erp_responses AS {first_rows("(FROM attempts WHERE http_status = 200)", "response_no", "order_name")}
+        SELECT 'bronze_erp_orders' AS table_name, count(*) AS rows_added FROM {ERP_HEADERS}
+        UNION ALL SELECT 'bronze_erp_lines', count(*) FROM {ERP_LINES}
+        UNION ALL SELECT 'silver_erp_orders', count(*) FROM {ERP_ORDERS}
+        UNION ALL SELECT 'silver_erp_lines', count(*) FROM ({SILVER_ERP_LINES_LOAD})
+    )
+"""
+
+LAYER_FRESHNESS = f"""
+    SELECT 'bronze' AS layer, count(*) AS row_count,
+           max(if(loaded_at < '2024-07-01', TIMESTAMP '2024-07-01', {NOW})) AS last_run
+    FROM shop_orders
+    UNION ALL
+    SELECT unnest(['silver', 'gold']), count(*), max(TIMESTAMP '2024-07-01')
+    FROM {ORDERS} WHERE loaded_at < '2024-07-01'
+"""
+
 RAW_ORDERS_TO_SALES_SUMMARY = f"""
     WITH shredded AS (
         SELECT extracted_at, arrival_no, {whole("record", "id")} AS id, {whole("record", "customer.id")} AS customer_id,

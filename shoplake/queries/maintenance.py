@@ -15,7 +15,7 @@ from shoplake.plans import replication, retention
 from shoplake.plans.daily_load import load_bronze
 from shoplake.plans.landing import select_increment
 from shoplake.queries.common import LAST_MONTH, MID_YEAR, NOW, batches, before, new_warehouse
-from shoplake.session import concurrently, literal_rows
+from shoplake.session import concurrently
 from shoplake.sources.inputs import read_deliveries, read_input
 from shoplake.sources.scratch import materialize
 from shoplake.sources.table import by_month
@@ -92,8 +92,7 @@ def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_window_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run selects now, if orders and customers were loaded up to the last month and products never."""
     warehouse = new_warehouse(spark)
-    stored = [(entity, LAST_MONTH, 0, 0.0, 0.0, LAST_MONTH, LAST_MONTH) for entity in ("orders", "customers")]
-    warehouse.table("watermarks").append(literal_rows(spark, stored, incremental.WATERMARK))
+    incremental.set_watermarks(warehouse.table("watermarks"), {"orders": LAST_MONTH, "customers": LAST_MONTH}, NOW)
     selected = stacked(select_increment(warehouse, read_deliveries(spark, data_dir), NOW), "entity_name")
     return selected.select("entity_name", "arrival_no", "id", "updated_at", "window_start").distinct()
 

@@ -91,6 +91,11 @@ def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_by_customer(orders(spark, data_dir), customers(spark, data_dir))
 
 
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five customer names with the highest sales."""
+    return reports.sales_by_customer(orders(spark, data_dir), customers(spark, data_dir), limit=5)
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that occur in the most orders."""
     return reports.top_products(order_items(orders(spark, data_dir)), products(spark, data_dir))

@@ -96,6 +96,8 @@ SALES_BY_CUSTOMER = f"""
     FROM {ORDERS} o JOIN {NAMED_CUSTOMERS} c ON c.id = o.customer_id GROUP BY 1
 """
 
+TOP_CUSTOMERS = f"SELECT * FROM ({SALES_BY_CUSTOMER}) WHERE sales_rank <= 5"
+
 TOP_PRODUCTS = f"""
     SELECT (row_number() OVER (ORDER BY count(DISTINCT order_id) DESC, name NULLS LAST, sku NULLS LAST))::INT
                AS product_rank,

@@ -65,6 +65,13 @@ def dim_methods_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(concurrently(spark, {kind: partial(load, kind) for kind in METHOD_TYPES}), "method_kind")
 
 
+def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a calendar that is wide enough for the dates of all orders, and return it."""
+    warehouse = new_warehouse(spark)
+    layers.extend_calendar(warehouse, orders(spark, data_dir))
+    return warehouse.read("dim_date")
+
+
 def fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dimensions and then the order fact, and show what stands behind each of its keys."""
     warehouse, all_orders = new_warehouse(spark), orders(spark, data_dir)
@@ -87,7 +94,7 @@ def fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_items_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the products and the order fact, then the item fact with its shares of discount and tax."""
+    """Give products and orders their keys, then load the item fact with its shares of discount and tax."""
     warehouse, all_orders = new_warehouse(spark), orders(spark, data_dir)
     concurrently(
         spark,

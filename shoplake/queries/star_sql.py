@@ -61,6 +61,21 @@ DIM_METHODS_LOAD = f"""
     FROM used WHERE method_name IS NOT NULL GROUP BY 1, 2, 3
 """
 
+DIM_DATE_LOAD = f"""
+    WITH days AS (
+        SELECT unnest(generate_series(make_date(least(min(year(created_at)), 2020), 1, 1),
+                                      make_date(greatest(max(year(created_at)), 2030), 12, 31),
+                                      INTERVAL 1 DAY))::DATE AS d
+        FROM {ORDERS}
+    )
+    SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS full_date, isodow(d)::INT AS day_of_week,
+           dayname(d) AS day_name, day(d)::INT AS day_of_month, dayofyear(d)::INT AS day_of_year,
+           week(d)::INT AS week_of_year, month(d)::INT AS month_number, monthname(d) AS month_name,
+           quarter(d)::INT AS quarter, year(d)::INT AS year, isodow(d) > 5 AS is_weekend, false AS is_holiday,
+           year(d)::INT AS fiscal_year, quarter(d)::INT AS fiscal_quarter
+    FROM days
+"""
+
 FACT_ORDERS_LOAD = f"""
     SELECT id AS order_id, reference_id,
            if(customer_id IN (SELECT id FROM shop_customers), customer_id, NULL) AS matched_customer_id,

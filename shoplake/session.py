@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # A JSON object that repeats a key keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A refresh compiles several hundred code fragments, most of which the next run can use again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -46,7 +46,7 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
             return Reply(response.status, response.read().decode(errors="replace"))
     except HTTPError as refusal:
         wait = refusal.headers.get("Retry-After", "")
-        return Reply(refusal.code, None, float(wait) if wait.isdecimal() else None)
+        return Reply(refusal.code, retry_after=float(wait) if wait.isdecimal() else None)
     except (OSError, HTTPException):
         return Reply(None)
 
@@ -88,7 +88,7 @@ def send_requests(requests: DataFrame, parameters: Sequence[str], connection: Co
     """
     schema = schemas.columns(requests.schema, http_status=schemas.INT, fetched_at=schemas.TIME, body=schemas.JSON)
     send = partial(_send_batches, connection, parameters, to_arrow_schema(schema))
-    attempts = requests.repartition(connection.parallelism, *requests.columns).mapInArrow(send, schema)
+    attempts = requests.repartition(connection.parallelism).mapInArrow(send, schema)
     return attempts.withColumn("response_no", F.monotonically_increasing_id())
 
 

@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators.sql_steps import bind
 from shoplake.session import is_local
@@ -12,6 +13,11 @@ from shoplake.sources.scratch import scratch_folder
 SETTINGS_PREFIX = "spark.shoplake.jdbc."
 
 _SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
+_REPLACE_ATTEMPTS = 3
+
+
+class RowsDoubled(RuntimeError):
+    """A table holds other rows than were written to it, through a repeated task or a second writer."""
 
 
 @dataclass(frozen=True)
@@ -27,20 +33,29 @@ class Database:
     connections: int = 8
     batch_size: int = 1000
 
-    def write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        """Insert ``rows`` in batches, one transaction per task, creating the table if need be."""
+    def write(self, rows: DataFrame, table: str, mode: str = "append") -> int:
+        """Insert ``rows`` in batches, one transaction per task, creating the table if need be.
+
+        An executor that is lost just after its commit makes Spark insert its rows again. The table's size
+        shows that: a replacement is then written once more, and an append raises ``RowsDoubled``.
+        """
         if mode not in _SAVE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {', '.join(_SAVE_MODES)}")
-        writer = rows.repartition(self.connections).write.format("jdbc").options(**self.properties)
-        writer.options(url=self.url, dbtable=table, batchsize=self.batch_size).mode(_SAVE_MODES[mode]).save()
+        spark = rows.sparkSession
+        for _ in range(_REPLACE_ATTEMPTS if mode == "replace" else 1):
+            self._save(rows.limit(0), table, _SAVE_MODES[mode])
+            size_before, sent = self._size(spark, table), Observation()
+            self._save(rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")), table, "append")
+            if self._size(spark, table) - size_before == sent.get["rows"]:
+                return sent.get["rows"]
+        raise RowsDoubled(f"{table} did not grow by the {sent.get['rows']} rows that were written")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A whole table, read in parallel ranges of the whole-number column ``split_by`` if one is given."""
         reader = self._reader(spark).option("dbtable", table)
         if split_by:
             column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
-            bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-            low, high = self._reader(spark).option("query", bounds).load().first()
+            low, high = self._one_row(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
             if low is not None:
                 reader.options(partitionColumn=split_by, numPartitions=self.connections)
                 reader.options(lowerBound=int(low), upperBound=int(high))
@@ -52,6 +67,16 @@ class Database:
         """Run Spark SQL with ``:name`` parameters over ``{table}``; filters run in the database."""
         return spark.sql(sql, args=bind(parameters), table=self.read(spark, table, split_by))
 
+    def _save(self, rows: DataFrame, table: str, save_mode: str) -> None:
+        writer = rows.write.format("jdbc").options(**self.properties)
+        writer.options(url=self.url, dbtable=table, batchsize=self.batch_size).mode(save_mode).save()
+
+    def _size(self, spark: SparkSession, table: str) -> int:
+        return int(self._one_row(spark, f"SELECT COUNT(*) AS row_total FROM {table}")[0])
+
+    def _one_row(self, spark: SparkSession, sql: str) -> Row:
+        return self._reader(spark).option("query", sql).load().first()
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True).options(**self.properties)
 
@@ -78,4 +103,4 @@ def embedded_database(spark: SparkSession) -> Database:
     """A new in-process Derby database in a scratch folder, for trying things out on one machine."""
     folder = scratch_folder(spark, "database").path.removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/data;create=true", connections=2)
+    return Database(f"jdbc:derby:{folder}/data;create=true")

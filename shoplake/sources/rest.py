@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake import schemas
-from shoplake.functions.json_values import array_length, is_filled_object, is_object, read_value, with_parsed
+from shoplake.functions.json_values import (
+    array_length, is_filled_object, is_object, parse_json, read_value, with_parsed,
+)
 from shoplake.operators.joins import lookup
+from shoplake.session import literal_rows
 from shoplake.sources.feeds import HTTP_OK, Feed, page_records
 from shoplake.sources.http import MAX_ATTEMPTS, Connection, send_requests
 from shoplake.sources.scratch import materialize, scratch_folder
@@ -28,19 +31,26 @@ _MAX_WAVE_PAGES_PER_TASK = 16
 _RESPONSE_NUMBERS_PER_TASK = 2**33
 
 
+class ScanFailed(RuntimeError):
+    """An endpoint could not be read to its end."""
+
+
 @dataclass(frozen=True)
 class RecordedApi:
-    """A log of attempts that stands in for the network and its waits."""
+    """A log of attempts that stands in for the network and its waits.
+
+    It hands over the whole log; the readers pick what was asked for once the rows are narrow.
+    """
 
     responses: DataFrame
 
     def page_attempts(self, scans: DataFrame, feed: Feed, max_pages: int | None) -> DataFrame:
-        """The recorded attempts of the given scans."""
-        return self.responses.join(scans, "scan_id", "left_semi")
+        """The recorded attempts to fetch pages."""
+        return self.responses
 
     def key_attempts(self, keys: DataFrame, endpoint: str) -> DataFrame:
-        """The recorded attempts for the given keys."""
-        return self.responses.join(keys, keys.columns, "left_semi")
+        """The recorded attempts to fetch keys."""
+        return self.responses
 
 
 @dataclass(frozen=True)
@@ -57,22 +67,15 @@ class LiveApi:
         """
         spark, tasks = scans.sparkSession, self.connection.parallelism
         log = scratch_folder(spark, "responses").path
-        open_scans, last = scans.select("scan_id", "endpoint"), 0
+        open_scans, last = scans, 0
         for wave in count():
             first, last = last + 1, last + tasks * min(2**wave, _MAX_WAVE_PAGES_PER_TASK)
-            last = min(last, max_pages or last)
-            requests = open_scans.select(
-                "*",
-                F.lit(feed.source_system).alias("source_system"),
-                F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page"),
-                F.lit(self.page_size).alias("per_page"),
-            )
-            sent = send_requests(requests, ["page", "per_page"], self.connection)
+            sent = self._ask_for_pages(open_scans, feed, first, min(last, max_pages or last))
             numbered = F.col("response_no") + wave * tasks * _RESPONSE_NUMBERS_PER_TASK
             sent.withColumn("response_no", numbered).write.parquet(f"{log}/wave={wave}")
             verdicts = _page_verdicts(spark.read.parquet(f"{log}/wave={wave}"), feed, max_pages)
             progress = verdicts.groupBy("scan_id").agg(F.every(F.col("verdict") == MORE).alias("goes_on"))
-            open_scans = scans.select("scan_id", "endpoint").join(progress.where("goes_on"), "scan_id", "left_semi")
+            open_scans = scans.join(progress.where("goes_on"), "scan_id", "left_semi")
             if open_scans.isEmpty():
                 return spark.read.parquet(log).select(*schemas.API_PAGE.names)
 
@@ -80,6 +83,16 @@ class LiveApi:
         """Send one request per row of ``keys``, whose columns are the query parameters."""
         return materialize(send_requests(keys.withColumn("endpoint", F.lit(endpoint)), keys.columns, self.connection))
 
+    def _ask_for_pages(self, scans: DataFrame, feed: Feed, first: int, last: int) -> DataFrame:
+        requests = scans.select(
+            "scan_id",
+            "endpoint",
+            F.lit(feed.source_system).alias("source_system"),
+            F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page"),
+            F.lit(self.page_size).alias("per_page"),
+        )
+        return send_requests(requests, ["page", "per_page"], self.connection)
+
 
 @dataclass(frozen=True)
 class PagedRead:
@@ -110,6 +123,17 @@ def read_pages(api: LiveApi | RecordedApi, scans: DataFrame, feed: Feed, max_pag
     return PagedRead(outcomes, pages, page_records(pages, feed.records_path))
 
 
+def fetch_endpoints(
+    spark: SparkSession, api: LiveApi, feeds: Sequence[Feed], max_pages: int | None = None
+) -> DataFrame:
+    """The pages of several endpoints of one API, read side by side. Raises unless every scan succeeds."""
+    scans = literal_rows(spark, enumerate(feed.endpoint for feed in feeds), "scan_id bigint, endpoint string")
+    read = read_pages(api, scans, feeds[0], max_pages)
+    if failed := read.scans.where("NOT succeeded").collect():
+        raise ScanFailed(", ".join(f"{feeds[scan.scan_id].endpoint} at page {scan.pages_read + 1}" for scan in failed))
+    return read.pages
+
+
 def look_up_erp_orders(api: LiveApi | RecordedApi, names: DataFrame, endpoint: str = ERP_ORDER_ENDPOINT) -> DataFrame:
     """Fetch each distinct ``order_name``; a name that fails does not stop the others.
 
@@ -117,17 +141,15 @@ def look_up_erp_orders(api: LiveApi | RecordedApi, names: DataFrame, endpoint: s
     ``line_count``, and the columns of the deciding response so that the result can be landed.
     """
     wanted = names.select("order_name").dropna().distinct()
-    answers = _deciding_attempts(api.key_attempts(wanted, endpoint), ["order_name"])
-    answered = answers.withColumn("body", F.when(F.col("http_status") == HTTP_OK, F.col("body")))
-    parsed = with_parsed(wanted.join(answered, "order_name", "left"), "body", "_body")
-    outcome = F.when(~is_object("_body"), "failed").when(is_filled_object("_body", "$.order"), "found")
-    return parsed.select(
+    body = parse_json(F.when(F.col("http_status") == HTTP_OK, F.col("body")))
+    judged = api.key_attempts(wanted, endpoint).withColumn("_body", body).select(
         *schemas.ERP_RESPONSE.names,
-        outcome.otherwise("no_header").alias("outcome"),
-        F.coalesce("attempt", F.lit(0)).alias("attempts_used"),
+        F.when(is_filled_object("_body", "$.order"), "found").when(is_object("_body"), "no_header").alias("outcome"),
         read_value("_body", "$.order.order_id", schemas.LONG).alias("order_id"),
         array_length("_body", "$.order_lines").alias("line_count"),
     )
+    answers = _deciding_attempts(judged, ["order_name"]).withColumnRenamed("attempt", "attempts_used")
+    return wanted.join(answers, "order_name", "left").fillna({"outcome": FAILED, "attempts_used": 0, "line_count": 0})
 
 
 def _deciding_attempts(attempts: DataFrame, request: Sequence[str]) -> DataFrame:
@@ -165,7 +187,6 @@ def _scan_outcomes(scans: DataFrame, verdicts: DataFrame) -> DataFrame:
     asked = scans.select("scan_id", F.lit(1).alias("page")).unionByName(successors)
     ends = asked.join(verdicts, ["scan_id", "page"], "left").where(~F.col("verdict").eqNullSafe(MORE))
     succeeded = F.min_by(F.col("verdict").eqNullSafe(LAST), "page")
-    return ends.groupBy("scan_id").agg(
-        succeeded.alias("succeeded"),
-        (F.min("page") - F.when(succeeded, 0).otherwise(1)).alias("pages_read"),
-    )
+    pages_read = F.min("page") - F.when(succeeded, 0).otherwise(1)
+    outcomes = ends.groupBy("scan_id").agg(succeeded.alias("succeeded"), pages_read.alias("pages_read"))
+    return outcomes.join(scans.select("scan_id"), "scan_id")

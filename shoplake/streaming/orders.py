@@ -15,12 +15,11 @@ from shoplake.operators.dead_letters import file_dead_letters
 from shoplake.operators.dedup import first_per_key
 from shoplake.operators.joins import new_rows
 from shoplake.operators.marts import sales_summary
-from shoplake.operators.merge import reload_dates, upsert, upsert_earliest
+from shoplake.operators.merge import reload_dates, upsert_earliest
 from shoplake.operators.silver import shaped
 from shoplake.plans.replication import merge_changes
 from shoplake.plans.warehouse import Warehouse
 from shoplake.session import concurrently
-from shoplake.sources.scratch import materialized
 from shoplake.streaming.files import for_each_batch
 
 DELIVERY_ORDER = ("loaded_at", "arrival_no")
@@ -66,17 +65,13 @@ def add_sales(warehouse: Warehouse, batch: DataFrame) -> None:
     replaced order has left, and a batch repeated after a stop could not correct that day.
     """
     sales, summary = warehouse.table("streamed_sales"), warehouse.table("live_sales_summary")
-    arrival = F.struct(*DELIVERY_ORDER)
-    stored = sales.read().select("order_id", arrival.alias("_arrival"), F.col("order_date").alias("_left"))
-    compared = first_per_key(batch, "order_id", DELIVERY_ORDER).join(stored, "order_id", "left")
-    winners = compared.where(F.col("_arrival").isNull() | (arrival < F.col("_arrival")))
-    with materialized(winners.drop("_arrival")) as changes:
-        touched = changes.select(F.explode(F.array("order_date", "_left"))).dropna().distinct()
-        days = [day for (day,) in touched.collect()]
-        fresh = changes.drop("_left")
-        kept = new_rows(sales.read(map(month_key_of, days)).where(falls_on("order_date", days)), fresh, "order_id")
+
+    def summarise(fresh: DataFrame, replaced: DataFrame) -> None:
+        days = [day for (day,) in fresh.unionByName(replaced).select("order_date").dropna().distinct().collect()]
+        kept = new_rows(sales.read(map(month_key_of, days)).where(falls_on("order_date", days)), replaced, "order_id")
         reload_dates(summary, sales_summary(kept.unionByName(fresh)), "summary_date", days)
-        upsert(sales, fresh, "order_id")
+
+    upsert_earliest(sales, batch, "order_id", DELIVERY_ORDER, before_write=summarise)
 
 
 def replicate_orders(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
