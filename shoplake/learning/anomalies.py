@@ -22,7 +22,7 @@ MIN_SPREADS = {
     "tax_rate": 0.01,
     "total_unexplained": 0.1,
     "subtotal_unexplained": 0.1,
-    "age_when_loaded": 0.5,
+    "age_when_loaded": 0.02,
 }
 
 # The spread is taken between the median and the 5th or 95th percentile, which in a normal distribution lie
@@ -43,7 +43,7 @@ def order_traits(orders: DataFrame) -> DataFrame:
         "tax_rate": ratio(F.col("tax_amount"), net),
         "total_unexplained": F.col("total_amount") - net - F.col("tax_amount") - F.col("shipping_cost"),
         "subtotal_unexplained": F.when(F.col("items_count") > 0, F.col("subtotal_amount") - items_total),
-        "age_when_loaded": F.datediff("first_loaded_at", "order_date") / 7,
+        "age_when_loaded": F.datediff("first_loaded_at", "order_date") / 365,
     }
     scaled = F.map_from_arrays(F.lit(list(traits)), F.array(*map(F.asinh, traits.values())))
     return orders.select("order_id", upper_stripped("currency").alias("currency"), scaled.alias("traits"))

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +33,30 @@ def value_segments(orders: DataFrame, today: date, segments: int = 4, starts: in
     the segments. K-means can settle in a poor solution, so the best of several ``starts`` is kept.
     """
     customers = materialize(customer_value(orders, today))
-    if customers.isEmpty():
+    points = customers.withColumn("point", _standardised(customers))
+    centres = sorted(_centres(points, segments, starts), key=lambda centre: centre[::-1], reverse=True)
+    if not centres:
         return customers.withColumn("segment_no", F.lit(None).cast(INT))
-    points = customers.withColumn("features", _standardised(customers))
-    fits = {seed: partial(_fit, points, segments, seed) for seed in range(starts)}
-    model = min(concurrently(orders.sparkSession, fits).values(), key=lambda fitted: fitted.summary.trainingCost)
-    spend = [centre[MEASURES.index("total_spent")] for centre in model.clusterCenters()]
-    by_spend = sorted(range(len(spend)), key=lambda cluster: -spend[cluster])
-    segment_no = F.array_position(F.lit(by_spend), F.col("prediction")).cast(INT)
-    return model.transform(points).select(*customers.columns, segment_no.alias("segment_no"))
+    distances = F.array(*(_squared_distance(F.col("point"), centre) for centre in centres))
+    return points.withColumn("segment_no", F.array_position(distances, F.array_min(distances)).cast(INT)).drop("point")
 
 
 def _standardised(customers: DataFrame) -> Column:
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
-    return array_to_vector(F.array(*scaled))
+    return F.array(*((value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)))
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    """The k-means centres, or the points themselves if there are no more of them than segments."""
+    few = [row.point for row in points.select("point").distinct().take(segments + 1)]
+    if len(few) <= segments:
+        return few
+    features = points.select(array_to_vector(F.col("point")).alias("features"))
+    fits = {seed: partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, features) for seed in range(starts)}
+    best = min(concurrently(points.sparkSession, fits).values(), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _squared_distance(point: Column, centre: list[float]) -> Column:
+    return sum((point[axis] - coordinate) ** 2 for axis, coordinate in enumerate(centre))
