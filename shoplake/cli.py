@@ -51,7 +51,8 @@ class Commands:
     def sample(self) -> None:
         """Write invented customers, products and orders as a new input folder."""
         shop = SampleShop(self.spark, self.as_of, self.options.customers, self.options.products, self.options.orders)
-        for entity, rows in {"customers": shop.customers(), "products": shop.products(), "orders": shop.orders()}.items():
+        invented = {"customers": shop.customers(), "products": shop.products(), "orders": shop.orders()}
+        for entity, rows in invented.items():
             delivered = as_deliveries(rows, SHOP_FEEDS[entity], F.col("id"), self.as_of)
             delivered.write.parquet(input_path(self.options.output, f"shop_{entity}"))
 
@@ -159,7 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(method: Callable, *folders: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
+        name = method.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
         command.set_defaults(run=method)
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help=f"the {folder} folder")

@@ -54,7 +54,7 @@ def with_parsed(rows: DataFrame, text: str, name: str, path: str = "$") -> DataF
 
 def key_path(key: str) -> str:
     """The path of a top-level key."""
-    return f'$["{key}"]'
+    return f"$['{key}']"
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -72,6 +72,15 @@ def elements(value: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "array<variant>")
 
 
+def elements_as_sent(text: Column | str, value: Column | str, path: str) -> Column:
+    """The array at ``path`` of parsed text, each element as a variant ``record`` and as ``record_text``.
+
+    A variant sorts keys and writes 47.0 as 47, so JSON that is to be stored is taken from the text instead.
+    """
+    texts = F.from_json(F.get_json_object(text, path), "array<string>")
+    return F.arrays_zip(elements(value, path).alias("record"), texts.alias("record_text"))
+
+
 def array_length(value: Column | str, path: str = "$") -> Column:
     """The length of the array at ``path``; 0 for anything but an array."""
     return F.coalesce(F.array_size(F.try_variant_get(value, path, "array<struct<>>")), F.lit(0))

@@ -1,9 +1,12 @@
 """Arithmetic that is exact for money and gives null, not an error, on a zero divisor."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE = "decimal(38,0)"
+_LONG_LIMIT = 9e18
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -16,6 +19,11 @@ def exact_mean(values: Column | str) -> Column:
     return ratio(F.sum(values), F.count(values))
 
 
+def distinct_sketch(values: Column | str) -> Column:
+    """Aggregate: a mergeable sketch of the distinct values, of at most 8 KB and with a standard error of 0.8%."""
+    return F.hll_sketch_agg(values, lgConfigK=14)
+
+
 def nan_as_null(value: Column | str) -> Column:
     """Null in place of NaN, which Spark would otherwise order above every number."""
     return F.nanvl(value, F.lit(None))
@@ -23,27 +31,26 @@ def nan_as_null(value: Column | str) -> Column:
 
 def to_cents(amount: Column) -> Column:
     """An amount of two decimal places as a whole number of cents."""
-    return (amount * 100).cast(_WHOLE)
+    return (amount * 100).cast("long")
 
 
 def from_cents(cents: Column) -> Column:
     """A whole number of cents as an amount."""
-    return F.try_divide(cents.cast(_WHOLE), F.lit(100))
+    return cents * Decimal("0.01")
 
 
-def rounded_quotient(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two whole numbers, rounded to a whole number half away from zero.
+def rounded_share(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` for whole numbers, rounded half away from zero; null if it is out of range.
 
-    Decimal division rounds to six places by itself, and rounding that result again can be off by
-    one. The remainder decides here instead.
+    Decimal division rounds to six places by itself, and rounding that result again can be off by one, so
+    this uses integer division only.
     """
-    top, bottom = numerator.cast(_WHOLE), denominator.cast(_WHOLE)
-    remainder = F.try_mod(top, bottom)
-    truncated = F.try_divide(top - remainder, bottom).cast(_WHOLE)
-    away_from_zero = F.when((top < 0) == (bottom < 0), 1).otherwise(-1)
-    return truncated + F.when(F.abs(remainder) * 2 >= F.abs(bottom), away_from_zero).otherwise(0)
+    top, bottom = amount.cast(_WHOLE) * part.cast(_WHOLE), whole.cast(_WHOLE)
+    estimate = F.try_divide(amount.cast("double") * part, whole)
+    size = F.call_function("div", F.abs(top) * 2 + F.abs(bottom), F.abs(bottom) * 2)
+    return F.when(F.abs(estimate) < _LONG_LIMIT, size * F.signum(estimate).cast("long"))
 
 
 def percentage(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, both whole numbers, rounded exactly to two places."""
-    return from_cents(rounded_quotient(part.cast(_WHOLE) * 10_000, whole))
+    return from_cents(rounded_share(F.lit(10_000), part, whole))

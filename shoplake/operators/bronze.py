@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from shoplake import schemas
 from shoplake.functions.dates import time_literal
 from shoplake.functions.json_values import (
-    elements,
+    elements_as_sent,
     is_filled_object,
+    is_object,
     parse_json,
     read_record,
     read_value,
     record_json,
     with_parsed,
 )
-from shoplake.sources.feeds import HTTP_OK, Feed, page_contents
+from shoplake.sources.feeds import Feed, page_contents, successful
 
 ERP = "ERP"
 
@@ -41,15 +42,14 @@ def records_from_pages(pages: DataFrame, feed: Feed) -> DataFrame:
         "source_system",
         "position",
         *feed.fields("record"),
-        "record",
-        "malformed_body",
+        "record_text",
     )
-    is_malformed = F.col("malformed_body").isNotNull()
-    problem = F.when(is_malformed, "malformed page").otherwise("no readable id")
-    return typed.where(F.col("position").isNotNull() | is_malformed).withColumns({
+    problem = F.when(F.col("position").isNull(), "malformed page").otherwise("no readable id")
+    return typed.withColumns({
+        **feed.nested_fields("record_text"),
         "problem": F.when(F.col("id").isNull(), problem),
-        "received": F.when(F.col("id").isNull(), F.coalesce("malformed_body", F.to_json("record"))),
-    }).drop("record", "malformed_body")
+        "received": F.when(F.col("id").isNull(), F.coalesce("record_text", F.lit("null"))),
+    }).drop("record_text")
 
 
 def as_deliveries(rows: DataFrame, feed: Feed, arrival_no: Column, loaded_at: datetime) -> DataFrame:
@@ -97,30 +97,25 @@ def raw_records(received: DataFrame, key: str, key_path: str = "$.id") -> DataFr
 
 def erp_headers(responses: DataFrame) -> DataFrame:
     """One row per successful ERP response that holds an order header, typed and with its raw JSON."""
-    headers = with_parsed(_successful(responses), "body", "_header", "$.order").where(is_filled_object("_header"))
-    return headers.select("response_no", *read_record("_header", schemas.ERP_HEADER), *_erp_stamps("_header"))
+    headers = with_parsed(successful(responses), "body", "_header", "$.order").where(is_filled_object("_header"))
+    typed = headers.select(
+        "response_no", *read_record("_header", schemas.ERP_HEADER), *_erp_stamps(F.get_json_object("body", "$.order"))
+    )
+    return typed.withColumn("shop_order_ship_to", F.get_json_object("raw_data", "$.shop_order_ship_to"))
 
 
 def erp_lines(responses: DataFrame) -> DataFrame:
     """One row per order line in the successful ERP responses, whether or not they hold a header."""
-    lines = _successful(responses).select(
-        "*", F.posexplode(elements(parse_json("body"), "$.order_lines")).alias("_index", "_line")
-    )
+    found = elements_as_sent("body", parse_json("body"), "$.order_lines")
+    lines = successful(responses).select("response_no", "fetched_at", F.posexplode(found).alias("_index", "_line"))
+    line = F.col("_line.record")
     return lines.select(
         "response_no",
         (F.col("_index") + 1).alias("line_position"),
-        *read_record("_line", schemas.ERP_LINE),
-        *_erp_stamps("_line"),
+        *read_record(line, schemas.ERP_LINE),
+        *_erp_stamps(F.when(is_object(line), F.col("_line.record_text")).otherwise(F.to_json(line))),
     )
 
 
-def _successful(responses: DataFrame) -> DataFrame:
-    return responses.where(F.col("http_status") == HTTP_OK).select("response_no", "fetched_at", "body")
-
-
-def _erp_stamps(record: str) -> list[Column]:
-    return [
-        F.to_json(record).alias("raw_data"),
-        F.col("fetched_at").alias("loaded_at"),
-        F.lit(ERP).alias("source_system"),
-    ]
+def _erp_stamps(raw_data: Column) -> list[Column]:
+    return [raw_data.alias("raw_data"), F.col("fetched_at").alias("loaded_at"), F.lit(ERP).alias("source_system")]

@@ -3,14 +3,14 @@
 The rows made here carry their foreign keys. They get their own surrogate key when they are stored.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.functions.dates import date_key, time_literal
-from shoplake.functions.numbers import from_cents, rounded_quotient, to_cents
+from shoplake.functions.numbers import from_cents, rounded_share, to_cents
 from shoplake.operators import silver
 from shoplake.operators.history import END_OF_TIME, versions_at
 from shoplake.operators.joins import lookup
@@ -65,10 +65,9 @@ def method_dimension(kind: str) -> StructType:
 
 def calendar(spark: SparkSession, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """One row per day. Monday is day 1, weeks are ISO weeks, and the fiscal year is the calendar year."""
-    first, last = date(first_year, 1, 1), date(last_year, 12, 31)
-    offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
+    years = spark.range(first_year, last_year + 1, numPartitions=1)
     return shaped(
-        offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date")),
+        years.selectExpr("explode(sequence(make_date(id, 1, 1), make_date(id, 12, 31))) AS full_date"),
         DIM_DATE,
         date_key=date_key("full_date"),
         day_of_week=F.weekday("full_date") + 1,
@@ -153,17 +152,16 @@ def item_facts(orders: DataFrame, fact_orders: DataFrame, dim_products: DataFram
     is_last = F.col("item_position") == F.col("items_count")
 
     def proportional(amount: str) -> Column:
-        cents = rounded_quotient(to_cents(F.col(amount)) * weight, F.col("_order_weight"))
-        return F.coalesce(F.when(~is_last, cents), F.lit(0))
+        cents = rounded_share(to_cents(F.col(amount)), weight, F.col("_order_weight"))
+        return from_cents(F.coalesce(F.when(~is_last, cents), F.lit(0)))
 
     def share(amount: str) -> Column:
-        remainder = to_cents(F.col(amount)) - F.sum(f"_{amount}").over(same_order)
-        cents = F.when(is_last, remainder).when(F.col(amount).isNotNull(), F.col(f"_{amount}"))
-        return from_cents(cents).try_cast(MONEY)
+        remainder = F.col(amount) - F.sum(f"_{amount}").over(same_order)
+        return F.when(is_last, remainder).when(F.col(amount).isNotNull(), F.col(f"_{amount}")).try_cast(MONEY)
 
     amounts = ("discount_amount", "tax_amount")
     shared = (
-        items.withColumn("_order_weight", F.sum(weight).over(same_order))
+        items.withColumn("_order_weight", F.sum("total_amount").over(same_order) * 100)
         .withColumns({f"_{amount}": proportional(amount) for amount in amounts})
         .withColumns({amount: share(amount) for amount in amounts})
     )

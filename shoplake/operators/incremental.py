@@ -20,8 +20,8 @@ from shoplake.sources.table import Table
 OVERLAP = timedelta(hours=1)
 FIRST_LOOKBACK = timedelta(days=30)
 
-# Operation codes of a database change log.
-DELETE, INSERT, BEFORE_UPDATE, AFTER_UPDATE = 1, 2, 3, 4
+# Operation codes of a database change log; 1 is a delete and 3 the row before an update.
+INSERT, AFTER_UPDATE = 2, 4
 LOG_ORDER = ("start_lsn", "seqval", "operation")
 
 WATERMARK = columns(

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shoplake.functions.numbers import exact_mean, ratio
+from shoplake.functions.numbers import distinct_sketch, exact_mean, ratio
 from shoplake.functions.text import upper_stripped
 from shoplake.operators.gold import PRODUCT_CATEGORY
 from shoplake.operators.silver import shaped
 from shoplake.schemas import DATE, DOUBLE, FLAG, INT, LONG, MONEY_TOTAL, TEXT, columns
 
-# A distinct-count sketch has 2^14 registers: at most about 8 KB, with a standard error of 0.8%.
-SKETCH_LOG_SIZE = 14
-
 PERIOD_KINDS = ("month", "quarter", "year")
 
 SALES_SUMMARY = columns(
@@ -103,7 +100,7 @@ def product_sales(products: DataFrame, items: DataFrame) -> DataFrame:
 def daily_buyers(orders: DataFrame) -> DataFrame:
     """Per day, the number of orders and a sketch of the buyers. Unlike distinct counts, sketches add up."""
     return _dated(orders).groupBy(F.to_date("order_date").alias("order_date")).agg(
-        F.count("*").alias("order_count"), F.hll_sketch_agg("customer_id", SKETCH_LOG_SIZE).alias("buyers")
+        F.count("*").alias("order_count"), distinct_sketch("customer_id").alias("buyers")
     )
 
 

@@ -25,11 +25,14 @@ REQUEST_HOUR = columns(
 
 @dataclass(frozen=True)
 class AlertLimits:
-    """The limits of a healthy run. A value exactly at its limit raises nothing."""
+    """The limits of a healthy run. A value exactly at its limit raises nothing.
+
+    ``volume_percent`` is the least share of its job's mean number of records that a run should process.
+    """
 
     run_minutes: int = 60
     error_percent: int = 5
-    volume_percent_of_mean: int = 50
+    volume_percent: int = 50
     memory_mb: int = 1024
     failed_requests: int = 10
 
@@ -90,7 +93,7 @@ def run_alerts(runs: DataFrame, requests: DataFrame, limits: AlertLimits = Alert
     breaches = {
         ("duration", WARNING): seconds_between(F.col("start_time"), F.col("end_time")) > limits.run_minutes * 60,
         ("error_rate", WARNING): F.col("failed") * 100 > F.col("requests") * limits.error_percent,
-        ("volume_drop", WARNING): volume * F.col("job_runs") * 100 < F.col("job_volume") * limits.volume_percent_of_mean,
+        ("volume_drop", WARNING): volume * F.col("job_runs") * 100 < F.col("job_volume") * limits.volume_percent,
         ("memory", WARNING): F.col("peak_memory_mb") > limits.memory_mb,
         ("failed_requests", CRITICAL): F.col("failed") > limits.failed_requests,
         ("authentication", CRITICAL): F.col("refused"),

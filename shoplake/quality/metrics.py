@@ -29,9 +29,10 @@ def daily_null_rates(
     clock = as_utc(as_of) - datetime.combine(last_day, datetime.min.time())
     known_on = F.date_add(F.to_date(F.col("first_loaded_at") - F.lit(clock + timedelta(microseconds=1))), 1)
     recent_until = F.date_add(F.to_date(F.col("order_date") - F.lit(clock)), 1)
+    span = F.greatest(known_on, F.lit(since)).alias("first"), F.least(recent_until, F.lit(last_day)).alias("last")
     spans = (
         orders.where(recent_until >= since)
-        .groupBy(F.greatest(known_on, F.lit(since)).alias("first"), F.least(recent_until, F.lit(last_day)).alias("last"))
+        .groupBy(*span)
         .agg(F.count("*").alias("orders"), F.count_if(F.col(column).isNull()).alias("nulls"))
     )
     every_day = literal_rows(orders.sparkSession, [(since, last_day, 0, 0)], spans.schema)

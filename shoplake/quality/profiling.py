@@ -9,34 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.functions.json_values import record_json
-from shoplake.functions.numbers import nan_as_null, ratio
-from shoplake.operators.marts import SKETCH_LOG_SIZE
+from shoplake.functions.numbers import distinct_sketch, nan_as_null, ratio
+from shoplake.schemas import DOUBLE, INT, columns
 from shoplake.session import literal_rows
 
 DEFAULT_CHECKS = ("no_duplicate_rows", "no_null_values")
 
+_STATISTICS = columns(index=INT, mean_value=DOUBLE, std_value=DOUBLE, min_value=DOUBLE, max_value=DOUBLE)
+
 _FLOATS = (T.FloatType, T.DoubleType)
 
 
 def profile(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, its exact number of distinct values and, for numbers and flags, statistics.
 
-    NaN counts as null. The table is read once and cut into cells; equal cells are merged within each
-    task before the shuffle.
+    NaN counts as null. The table is cut into cells, and equal cells are merged within each task before the
+    shuffle.
     """
-    cells = [_cell(index, field.dataType) for index, field in enumerate(rows.schema)]
-    exploded = _by_position(rows).select(F.posexplode(F.array(*cells)).alias("index", "cell"))
-    number = F.col("cell.number")
-    measured = exploded.groupBy("index").agg(
+    texts = [_as_text(F.col(f"c{index}"), field.dataType) for index, field in enumerate(rows.schema)]
+    counted = _cells(rows, texts).groupBy("index").agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.col("cell.text").isNull()).alias("null_count"),
-        F.count_distinct("cell.text").alias("unique_count"),
-        F.avg(number).alias("mean_value"),
-        F.stddev_samp(number).alias("std_value"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
+        F.count_if(F.col("cell").isNull()).alias("null_count"),
+        F.count_distinct("cell").alias("unique_count"),
     )
-    described = _described(rows).join(measured, "index", "left").fillna(0, ["row_count", "null_count", "unique_count"])
+    described = _described(rows).join(counted, "index", "left").fillna(0).join(_statistics(rows), "index", "left")
     all_columns = F.expr("sum(null_count) OVER ()"), F.expr("sum(row_count) OVER ()")
     return described.select(
         "column_name",
@@ -60,10 +56,9 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """
     values = [F.col(name) for name in _by_position(rows).columns]
     hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in values]
-    exploded = _by_position(rows).select(F.posexplode(F.array(*hashes)).alias("index", "hash"))
-    measured = exploded.groupBy("index").agg(
-        F.count("hash").alias("non_null_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_LOG_SIZE)).alias("approx_unique_count"),
+    measured = _cells(rows, hashes).groupBy("index").agg(
+        F.count("cell").alias("non_null_count"),
+        F.hll_sketch_estimate(distinct_sketch("cell")).alias("approx_unique_count"),
     )
     described = _described(rows).join(measured, "index", "left").fillna(0)
     return described.select("column_name", "non_null_count", "approx_unique_count")
@@ -82,7 +77,8 @@ def run_checks(rows: DataFrame, checks: Sequence[str] = DEFAULT_CHECKS) -> DataF
         "no_null_values": F.coalesce(F.sum("nulls"), F.lit(0)),
     }
     findings = [F.struct(F.lit(name).alias("check_name"), found[name].alias("found_count")) for name in checks]
-    counted = _by_position(rows).select(digest.alias("digest"), nulls.alias("nulls")).agg(F.array(*findings).alias("all"))
+    digests = _by_position(rows).select(digest.alias("digest"), nulls.alias("nulls"))
+    counted = digests.agg(F.array(*findings).alias("all"))
     failed = F.size(F.filter("all", lambda finding: finding["found_count"] > 0))
     return counted.select(F.inline("all"), failed.alias("checks_failed")).selectExpr(
         "check_name", "found_count", "found_count = 0 AS passed", "checks_failed"
@@ -99,11 +95,25 @@ def _described(rows: DataFrame) -> DataFrame:
     return literal_rows(rows.sparkSession, described, "index int, column_name string, data_type string")
 
 
-def _cell(index: int, data_type: T.DataType) -> Column:
-    value = F.col(f"c{index}")
-    is_numeric = isinstance(data_type, (T.NumericType, T.BooleanType))
-    number = nan_as_null(value.cast("double")) if is_numeric else F.lit(None).cast("double")
-    return F.struct(_as_text(value, data_type).alias("text"), number.alias("number"))
+def _cells(rows: DataFrame, values: list[Column]) -> DataFrame:
+    return _by_position(rows).select(F.posexplode(F.array(*values)).alias("index", "cell"))
+
+
+def _statistics(rows: DataFrame) -> DataFrame:
+    """Two passes over the numeric columns, as one would lose digits on large ids that lie close together."""
+    numbers = {
+        index: nan_as_null(F.col(f"c{index}").cast("double"))
+        for index, field in enumerate(rows.schema)
+        if isinstance(field.dataType, (T.NumericType, T.BooleanType))
+    }
+    if not numbers:
+        return literal_rows(rows.sparkSession, [], _STATISTICS)
+    means = _by_position(rows).agg(*map(F.avg, numbers.values())).first()
+    statistics = [
+        F.struct(F.lit(index), F.avg(number), F.stddev_samp(number - (mean or 0.0)), F.min(number), F.max(number))
+        for (index, number), mean in zip(numbers.items(), means)
+    ]
+    return _by_position(rows).agg(F.array(*statistics).alias("all")).select(F.inline("all")).toDF(*_STATISTICS.names)
 
 
 def _as_text(value: Column, data_type: T.DataType) -> Column:

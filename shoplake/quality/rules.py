@@ -22,7 +22,7 @@ EARLIEST_ORDER = datetime(2020, 1, 1)
 
 RULE_FINDING = columns(rule_name=TEXT, severity=TEXT, rows_checked=LONG, violations=LONG, passed=FLAG)
 
-REQUIRED_ORDER_COLUMNS = columns(id=LONG, customer_id=LONG, total_amount=MONEY, created_at=TIME)
+REQUIRED_COLUMNS = columns(id=LONG, customer_id=LONG, total_amount=MONEY, created_at=TIME)
 
 # The JSON kind that each field of a raw order must have, and the fields it cannot do without.
 RAW_ORDER_KINDS = {"id": "number", "status": "string", "customer": "object", "total": "object", "created_at": "string"}
@@ -61,10 +61,10 @@ def run_rules(rows: DataFrame, violations: Mapping[str, Column], rules: Iterable
     if not enabled:
         return literal_rows(rows.sparkSession, [], RULE_FINDING)
     findings = [
-        F.struct(F.lit(rule.name), F.lit(rule.severity), F.count("*"), violations[rule.name], violations[rule.name] == 0)
-        for rule in enabled
+        F.struct(F.lit(rule.name), F.lit(rule.severity), F.count("*"), violations[rule.name]) for rule in enabled
     ]
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings")).toDF(*RULE_FINDING.names)
+    counted = rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return counted.toDF(*RULE_FINDING.names[:-1]).withColumn("passed", F.col("violations") == 0)
 
 
 def check_raw_orders(raw: DataFrame, as_of: datetime, rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -90,10 +90,10 @@ def check_raw_orders(raw: DataFrame, as_of: datetime, rules: Iterable[Rule] = DE
 
 def validate_orders(records: DataFrame, as_of: datetime) -> ValidatedOrders:
     """Keep each order's last complete delivery, unless its total is negative or its date in the future."""
-    required = REQUIRED_ORDER_COLUMNS.names
+    required = REQUIRED_COLUMNS.names
     if missing := [name for name in required if name not in records.columns]:
         raise ValueError(f"required columns are missing: {', '.join(missing)}")
-    typed = records.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in REQUIRED_ORDER_COLUMNS})
+    typed = records.withColumns({name: F.col(name).try_cast(REQUIRED_COLUMNS[name].dataType) for name in required})
     is_complete = reduce(operator.and_, (F.col(name).isNotNull() for name in required))
     latest = last_per_key(typed.where(is_complete), "id", arrival_order(records))
     valid = latest.where((F.col("total_amount") >= 0) & (F.col("created_at") <= time_literal(as_of)))

@@ -44,6 +44,16 @@ def flag(record: str, path: str) -> str:
     return f"CASE WHEN json_type({record}, '$.{path}') = 'BOOLEAN' THEN {text(record, path)} = 'true' END"
 
 
+def not_nan(value: str) -> str:
+    """SQL for a double with null in place of NaN."""
+    return f"if(isnan({value}), NULL, {value})"
+
+
+def cents(amount: str) -> str:
+    """SQL for an amount as a whole number of cents."""
+    return f"(({amount})::DECIMAL(30,2) * 100)::HUGEINT"
+
+
 def mean(value: str) -> str:
     """SQL for the unrounded mean of a decimal."""
     return f"sum({value})::DOUBLE / nullif(count({value}), 0)"

@@ -3,7 +3,8 @@
 from shoplake.queries.common_sql import CUSTOMERS, ORDERS
 
 TABLE_WRITE_MODES = """
-    SELECT date_trunc('month', created_at)::DATE AS order_month, count(*) AS row_count, sum(total_amount) AS total_amount
+    SELECT date_trunc('month', created_at)::DATE AS order_month,
+           count(*) AS row_count, sum(total_amount) AS total_amount
     FROM shop_orders WHERE loaded_at >= '2024-01-01' GROUP BY 1
 """
 

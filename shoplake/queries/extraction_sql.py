@@ -96,7 +96,9 @@ PAGED_API_SCAN = f"""
         WHERE size > 0 AND coalesce({flag("body", "pagination.hasMorePages")}, size >= per_page)
     ),
     walked AS (SELECT * FROM asked LEFT JOIN usable USING (scan_id, page)),
-    scans AS (SELECT scan_id, count(body) = count(*) AS succeeded, count(body)::INT AS pages_read FROM walked GROUP BY 1),
+    scans AS (
+        SELECT scan_id, count(body) = count(*) AS succeeded, count(body)::INT AS pages_read FROM walked GROUP BY 1
+    ),
     delivered AS (
         SELECT scan_id, true AS succeeded, count(*) AS records, count(DISTINCT {whole("record", "id")}) AS ids
         FROM {elements("walked", "body", "$.data")} GROUP BY 1

@@ -33,7 +33,8 @@ ARCHIVE_EXPIRED_ROWS = f"""
 
 ADVANCE_WATERMARKS = f"""
     WITH loads AS (
-        SELECT entity, CASE WHEN loaded_at < '2024-12-01' THEN 1 WHEN loaded_at < '2025-01-01' THEN 2 ELSE 3 END AS made,
+        SELECT entity,
+               CASE WHEN loaded_at < '2024-12-01' THEN 1 WHEN loaded_at < '2025-01-01' THEN 2 ELSE 3 END AS made,
                max(updated_at) AS newest, count(DISTINCT arrival_no) AS records
         FROM {DELIVERIES} GROUP BY 1, 2
     )

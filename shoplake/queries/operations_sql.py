@@ -1,6 +1,6 @@
 """The results of ``operations`` in DuckDB SQL."""
 
-from shoplake.queries.common_sql import number, text, whole
+from shoplake.queries.common_sql import not_nan, number, text, whole
 
 PROCESS_WITH_DEAD_LETTERS = """
     WITH tried AS (
@@ -26,7 +26,8 @@ DEAD_LETTER_BACKLOG = """
 DEAD_LETTER_REPLAY = f"""
     WITH judged AS (
         SELECT *, {whole("parsed", "id")} AS id,
-               CASE WHEN source_system <> 'SHOP' OR entity_type NOT IN ('orders', 'customers', 'products') THEN 'skipped'
+               CASE WHEN source_system <> 'SHOP' THEN 'skipped'
+                    WHEN entity_type NOT IN ('orders', 'customers', 'products') THEN 'skipped'
                     WHEN attempts >= 3 THEN 'exhausted'
                     WHEN id NOTNULL AND CASE entity_type
                         WHEN 'orders'
@@ -76,10 +77,10 @@ RECENT_ERRORS = """
     FROM (SELECT * FROM error_log ORDER BY logged_at DESC, error_id DESC LIMIT 10)
 """
 
-REQUEST_STATS = """
+REQUEST_STATS = f"""
     WITH measured AS (
         SELECT DISTINCT request_id, endpoint, record_count,
-               nullif(duration_seconds, 'NaN') AS duration, nullif(memory_mb, 'NaN') AS memory,
+               {not_nan("duration_seconds")} AS duration, {not_nan("memory_mb")} AS memory,
                CASE WHEN duration > 0 THEN record_count / duration WHEN duration <= 0 THEN 0 * record_count END AS speed
         FROM request_log WHERE success
     )
@@ -104,10 +105,10 @@ SLOWEST_RUNS = """
     QUALIFY slow_rank <= 20
 """
 
-RUN_ALERTS = """
+RUN_ALERTS = f"""
     WITH traffic AS (
         SELECT run_id, count(*) AS requests, count(*) FILTER (NOT success) AS failed,
-               max(nullif(memory_mb, 'NaN')) AS memory,
+               max({not_nan("memory_mb")}) AS memory,
                bool_or(NOT success AND regexp_matches(error, 'auth|token', 'i')) AS refused
         FROM (SELECT DISTINCT * FROM request_log) GROUP BY 1
     ),

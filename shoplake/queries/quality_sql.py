@@ -4,7 +4,7 @@ from pyspark.sql.types import NumericType
 
 from shoplake.queries.common_sql import (
     DATE_KEY, DELIVERIES, ERP_HEADERS, ERP_LINES, ITEMS, LAST_DELIVERY_FIRST, NOW, ORDERS, SHOP_RECORDS,
-    first_rows, moment, whole,
+    first_rows, moment, not_nan, whole,
 )
 from shoplake.schemas import DOUBLE, INPUT_TABLES, RECORDS
 
@@ -15,7 +15,7 @@ def _kind(json_type: str) -> str:
 
 
 def _default_checks(entity: str) -> str:
-    cells = [f"nullif({field.name}, 'NaN')" if field.dataType == DOUBLE else field.name for field in RECORDS[entity]]
+    cells = [not_nan(field.name) if field.dataType == DOUBLE else field.name for field in RECORDS[entity]]
     return f"""
         SELECT 'shop_{entity}' AS table_name, 'no_duplicate_rows' AS check_name,
                count(*) - count(DISTINCT row({", ".join(RECORDS[entity].names)})) AS found_count
@@ -31,14 +31,14 @@ def _column_profile(table: str, name: str) -> str:
     return f"""
         SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
                count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS unique_count,
-               avg({value}) AS mean_value, stddev_samp({value}) AS std_value,
+               avg({value}) AS mean_value, stddev_samp({value} - (SELECT min({value}) FROM {table})) AS std_value,
                min({value}) AS min_value, max({value}) AS max_value
         FROM {table}
     """
 
 
 VALID_ORDERS = f"""
-    WITH complete AS (SELECT * FROM shop_orders WHERE customer_id NOTNULL AND total_amount NOTNULL AND created_at NOTNULL)
+    WITH complete AS (FROM shop_orders WHERE customer_id NOTNULL AND total_amount NOTNULL AND created_at NOTNULL)
     SELECT id AS order_id, customer_id, created_at AS order_date, status, total_amount, arrival_no
     FROM {first_rows("complete", LAST_DELIVERY_FIRST)}
     WHERE total_amount >= 0 AND created_at <= {NOW}

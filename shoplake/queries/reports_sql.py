@@ -1,7 +1,7 @@
 """The results of ``reports`` in DuckDB SQL."""
 
 from shoplake.queries.common_sql import (
-    ERP_ORDERS, ITEMS, NAMED_CUSTOMERS, ORDERS, PRODUCTS, STATUS, mean, number, text, whole,
+    ERP_ORDERS, ITEMS, NAMED_CUSTOMERS, ORDERS, PRODUCTS, STATUS, cents, mean, number, text, whole,
 )
 
 SALES_OVERVIEW = f"""
@@ -29,9 +29,7 @@ PRODUCT_PERFORMANCE = f"""
            if(sale_price IS NULL, 0, sign(cut) * sign(cents) * ((20000 * abs(cut) + abs(cents)) // (2 * abs(cents))))
                * 0.01 AS discount_percentage,
            ifnull(sale_price, price) AS effective_price
-    FROM (
-        SELECT *, nullif(price * 100, 0)::HUGEINT AS cents, ((price - sale_price) * 100)::HUGEINT AS cut FROM {PRODUCTS}
-    )
+    FROM (SELECT *, nullif({cents("price")}, 0) AS cents, cents - {cents("sale_price")} AS cut FROM {PRODUCTS})
 """
 
 CUSTOMER_ANALYSIS = f"""
@@ -126,7 +124,8 @@ MONTHLY_REVENUE_GROWTH = f"""
     SELECT m.*, (m.revenue - p.revenue)::DOUBLE / nullif(p.revenue, 0) AS revenue_growth,
            (m.order_count - p.order_count) / p.order_count AS order_growth
     FROM months m
-    LEFT JOIN months p ON p.currency IS NOT DISTINCT FROM m.currency AND p.month_start + INTERVAL 1 MONTH = m.month_start
+    LEFT JOIN months p
+        ON p.currency IS NOT DISTINCT FROM m.currency AND p.month_start + INTERVAL 1 MONTH = m.month_start
 """
 
 SALES_KPIS = f"""

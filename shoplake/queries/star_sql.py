@@ -1,7 +1,7 @@
 """The results of ``star`` in DuckDB SQL, without the surrogate keys."""
 
 from shoplake.queries.common_sql import (
-    DATE_KEY, EMAIL, FULL_NAME, ITEMS, ITEMS_COUNT, NAMED_CUSTOMERS, NOW, ORDERS, PRODUCTS, STATUS,
+    DATE_KEY, EMAIL, FULL_NAME, ITEMS, ITEMS_COUNT, NAMED_CUSTOMERS, NOW, ORDERS, PRODUCTS, STATUS, cents,
 )
 
 _VALIDITY = f"""
@@ -31,7 +31,7 @@ def _versions(records: str, tracked: str) -> str:
 
 
 def _share(amount: str) -> str:
-    product = f"({amount} * 100)::HUGEINT * weight"
+    product = f"{cents(amount)} * weight"
     rounded = f"sign({product}) * sign(whole) * ((2 * abs({product}) + abs(whole)) // (2 * abs(whole)))"
     return f"if(is_last OR whole = 0, 0, {rounded})"
 
@@ -87,7 +87,7 @@ FACT_ORDERS_LOAD = f"""
 
 FACT_ORDER_ITEMS_LOAD = f"""
     WITH weighed AS (
-        SELECT *, coalesce(total * 100, 0)::HUGEINT AS weight, sum(weight) OVER (PARTITION BY order_id) AS whole,
+        SELECT *, coalesce({cents("total")}, 0) AS weight, sum(weight) OVER (PARTITION BY order_id) AS whole,
                pos = max(pos) OVER (PARTITION BY order_id) AS is_last
         FROM {ITEMS}
     ),

@@ -70,7 +70,7 @@ ERP_HEADER = columns(
     is_cod=FLAG, shop_order=FLAG, shop_order_complete=TEXT, shop_order_courier_name=TEXT,
     shop_order_date=TIME, shop_order_id=TEXT, shop_order_operation=TEXT,
     shop_order_payment_methods_id=LONG, shop_order_payment_name=TEXT, shop_order_payment_slug=TEXT,
-    shop_order_ref_id=TEXT, shop_order_ship_to=TEXT, shop_order_ship_to_city=TEXT,
+    shop_order_ref_id=TEXT, shop_order_ship_to=JSON, shop_order_ship_to_city=TEXT,
     shop_order_shipment_id=TEXT, shop_order_shipping_number=TEXT, shop_order_shipping_pdf=TEXT,
     shop_order_status_id=LONG, shop_order_status_name=TEXT,
     shop_order_tracking_link=TEXT, shop_order_tracking_number=TEXT,

@@ -4,7 +4,7 @@ A further feed needs a ``Feed`` and nothing else: the paged reader and the landi
 argument.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake import schemas
-from shoplake.functions.json_values import elements, is_object, read_record, read_value, with_parsed
+from shoplake.functions.json_values import (
+    elements, elements_as_sent, is_object, key_path, parse_json, read_record, read_value, with_parsed,
+)
 
 HTTP_OK = 200
 
@@ -22,7 +24,8 @@ class Feed:
     """One paged endpoint.
 
     ``has_more`` gets the parsed body and whether the page is full, and says whether another page
-    follows. ``paths`` locates the fields of ``schema`` that are not top-level keys of their own name.
+    follows. ``paths`` locates the fields of ``schema`` that are not top-level keys of their own name,
+    and ``nested`` names those that are kept as JSON text.
     """
 
     source_system: str
@@ -32,6 +35,7 @@ class Feed:
     schema: StructType
     paths: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
+    nested: Sequence[str] = ()
 
     def own(self, responses: DataFrame) -> DataFrame:
         """The rows of a response log that belong to this feed."""
@@ -43,6 +47,10 @@ class Feed:
         """The typed columns of one parsed record."""
         return read_record(record, self.schema, self.paths, self.defaults)
 
+    def nested_fields(self, record_text: Column | str) -> dict[str, Column]:
+        """The nested fields of one record, with their keys in the order in which they were sent."""
+        return {name: F.get_json_object(record_text, self.paths.get(name, key_path(name))) for name in self.nested}
+
 
 def flag_or_full_page(body: Column, is_full: Column) -> Column:
     """The shop's rule: its flag decides, and without one a full page means that more may follow."""
@@ -58,16 +66,22 @@ SHOP = "SHOP"
 SHOP_RECORDS_PATH = "$.data"
 
 
-def _shop_feed(entity: str, **options: Mapping) -> Feed:
+def _shop_feed(entity: str, **options: Mapping | Sequence) -> Feed:
     return Feed(SHOP, entity, SHOP_RECORDS_PATH, flag_or_full_page, schemas.RECORDS[entity], **options)
 
 
 # The defaults are what the shop means when it leaves a key out.
 SHOP_FEEDS = {
-    "orders": _shop_feed("orders", paths={"items_json": "$.items"}, defaults={"currency": "SAR"}),
-    "customers": _shop_feed("customers", defaults={"mobile_code": "+966", "status": "active"}),
+    "orders": _shop_feed(
+        "orders",
+        nested=("shipping_address", "items_json"),
+        paths={"items_json": "$.items"},
+        defaults={"currency": "SAR"},
+    ),
+    "customers": _shop_feed("customers", nested=("addresses",), defaults={"mobile_code": "+966", "status": "active"}),
     "products": _shop_feed(
         "products",
+        nested=("images", "categories", "options"),
         defaults={
             "unlimited_quantity": False,
             "weight_unit": "kg",
@@ -94,22 +108,29 @@ MARKETPLACE_FEED = Feed(
 )
 
 
-def page_contents(responses: DataFrame, records_path: str) -> DataFrame:
-    """Successful responses, one row per ``record`` with its ``position`` from 1.
-
-    A response without records keeps one row with a null position. If that is because the body is no
-    JSON object, ``malformed_body`` holds it.
-    """
-    parsed = with_parsed(responses.where(F.col("http_status") == HTTP_OK), "body", "_body")
-    return parsed.select(
-        *(name for name in responses.columns if name != "body"),
-        F.when(~is_object("_body"), F.coalesce("body", F.lit(""))).alias("malformed_body"),
-        elements("_body", records_path).alias("_records"),
-    ).select(
-        "*", F.posexplode_outer("_records").alias("position", "record")
-    ).withColumn("position", F.col("position") + 1).drop("_records")
+def successful(responses: DataFrame) -> DataFrame:
+    """The responses that the API sent as successes."""
+    return responses.where(F.col("http_status") == HTTP_OK)
 
 
 def page_records(responses: DataFrame, records_path: str) -> DataFrame:
     """The records of successful responses, each as a variant ``record`` with its ``position`` from 1."""
-    return page_contents(responses, records_path).where(F.col("position").isNotNull()).drop("malformed_body")
+    records = F.posexplode(elements(parse_json("body"), records_path)).alias("position", "record")
+    return successful(responses).select("*", records).withColumn("position", F.col("position") + 1).drop("body")
+
+
+def page_contents(responses: DataFrame, records_path: str) -> DataFrame:
+    """Like ``page_records``, with each record's ``record_text``, and with the pages that are no JSON object.
+
+    Such a page has one row, with a null position and its whole body as ``record_text``.
+    """
+    parsed = with_parsed(successful(responses), "body", "_body").withColumn(
+        "_malformed", F.when(~is_object("_body"), F.coalesce("body", F.lit("")))
+    )
+    found = parsed.select("*", F.posexplode_outer(elements_as_sent("body", "_body", records_path)).alias("_at", "_one"))
+    return found.where("_at IS NOT NULL OR _malformed IS NOT NULL").select(
+        *(name for name in responses.columns if name != "body"),
+        (F.col("_at") + 1).alias("position"),
+        "_one.record",
+        F.coalesce("_malformed", "_one.record_text").alias("record_text"),
+    )

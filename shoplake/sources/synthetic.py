@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.dates import time_literal
 from shoplake.functions.numbers import from_cents
-from shoplake.schemas import MONEY
+from shoplake.schemas import MONEY, ORDER_ITEM
 
 FIRST_NAMES = ("Adel", "Bea", "Ciro", "Dana", "Emre", "Freya", "Goran", "Hana", "Imre", "Jun")
 LAST_NAMES = ("Abara", "Brandt", "Costa", "Dahl", "Eze", "Fontan", "Grech", "Holm")
@@ -107,7 +107,7 @@ class SampleShop:
         product = self._between("product", 1, self.product_count, F.col("id"), position).cast("long")
         quantity, price = self._between("quantity", 1, 3, F.col("id"), position), self._price(product)
         total = (price * quantity).cast(MONEY)
-        return F.struct(product.alias("product_id"), quantity.alias("quantity"), price.alias("price"), total.alias("total"))
+        return F.struct(product, quantity, price, total).cast(ORDER_ITEM)
 
     def _price(self, product: Column) -> Column:
         return from_cents(self._between("price", 5_000, 100_000, product)).cast(MONEY)

@@ -12,7 +12,6 @@ from shoplake.functions.dates import falls_on, month_key_of, time_literal, utc_n
 from shoplake.functions.text import upper_stripped
 from shoplake.operators.bronze import records_from_deliveries, rejected_records
 from shoplake.operators.dead_letters import file_dead_letters
-from shoplake.operators.dedup import first_per_key
 from shoplake.operators.joins import new_rows
 from shoplake.operators.marts import sales_summary
 from shoplake.operators.merge import reload_dates, upsert_earliest

@@ -11,7 +11,7 @@ from tests.rows import frame, values
 @pytest.fixture
 def awkward(spark):
     rows = [
-        (2**62, "2024-03-10 02:30:00.000001", ' "é" عربي 🛒\n  ', "-9999999999999999.99"),
+        (2**62, "2024-03-10 02:30:00.000001", ' "é" عربي 🛒\n\N{LINE SEPARATOR} ', "-9999999999999999.99"),
         (-1, "1901-01-01", "", "0.10"),
         (3, "2024-01-01", "x" * 40_000, None),
         (None, None, None, None),
@@ -43,7 +43,8 @@ def test_a_database_returns_every_value_unchanged(spark, database, awkward):
     with pytest.raises(AnalysisException):
         database.write(awkward, "copied", "fail")
     assert values(database.read(spark, "copied", split_by="id")) == values(awkward)
-    recent = database.query(spark, "copied", "SELECT id FROM {table} WHERE placed >= :since", {"since": datetime(2024, 1, 1)})
+    sql = "SELECT id FROM {table} WHERE placed >= :since"
+    recent = database.query(spark, "copied", sql, {"since": datetime(2024, 1, 1)})
     assert values(recent, "id") == [3, 2**62]
     assert "*GreaterThanOrEqual(placed" in recent._jdf.queryExecution().executedPlan().toString()
 

@@ -12,13 +12,15 @@ from tests.rows import frame, values
 
 def mapped(spark, *mappings):
     records = frame(spark, "n int, code string, day date", [(1, "12", "2024-01-01"), (2, "twelve", None)])
-    rows = frame(spark, FIELD_MAPPING, [(n, "SHOP", field, "out", rule, on) for n, (field, rule, on) in enumerate(mappings)])
+    numbered = [(n, "SHOP", field, "out", rule, active) for n, (field, rule, active) in enumerate(mappings)]
+    rows = frame(spark, FIELD_MAPPING, numbered)
     result = apply_field_mappings(records, rows, "SHOP", columns(out=LONG), keep=["n"])
     return [value for _, value in values(result.rows)], list(result.unusable)
 
 
 def test_the_latest_active_mapping_counts(spark):
-    assert mapped(spark, ("n", None, True), ("code", None, True), ("n", None, False), ("n", None, None)) == ([12, None], [])
+    inactive = ("n", None, False), ("n", None, None)
+    assert mapped(spark, ("n", None, True), ("code", None, True), *inactive) == ([12, None], [])
     assert mapped(spark) == ([None, None], [])
 
 
@@ -28,7 +30,10 @@ def test_a_value_that_a_rule_cannot_compute_is_null(spark, rule, expected):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
-@pytest.mark.parametrize("rule", [None, "", "n +", "missing", "nope(n)", "sum(n)", "rank() OVER (ORDER BY n)", "explode(array(1, 2))", "*", "day"])
+@pytest.mark.parametrize(
+    "rule",
+    [None, "", "n +", "missing", "nope(n)", "sum(n)", "rank() OVER (ORDER BY n)", "explode(array(1, 2))", "*", "day"],
+)
 def test_unusable_mappings_are_reported(spark, rule):
     assert mapped(spark, ("N", rule, True)) == ([None, None], [0])
 

@@ -9,7 +9,7 @@ from tests.rows import evaluate
 
 
 def test_stripping_removes_every_kind_of_outer_white_space(spark):
-    inputs = ["\t completed \n", "\xa0in  stock　", " ", None]
+    inputs = ["\t completed \n", "\xa0in  stock\N{IDEOGRAPHIC SPACE}", " ", None]
     assert evaluate(spark, "s string", inputs, text.upper_stripped("s")) == ["COMPLETED", "IN  STOCK", "", None]
 
 
@@ -35,13 +35,14 @@ def test_active_statuses_ignore_case_and_padding(spark):
     assert evaluate(spark, "s string", statuses, commerce.is_active_product("s")) == [True, True, False, False]
 
 
-def test_quotients_round_half_away_from_zero_exactly(spark):
-    just_under_half = (10**20 // 2 - 1, 10**20)
-    pairs = [(top, bottom) for top in range(-7, 8) for bottom in (-4, -2, 2, 3)] + [just_under_half]
+def test_shares_round_half_away_from_zero_exactly(spark):
+    just_under_half = (10**10 - 1, 10**10 + 1, 2 * 10**20)
+    cases = [(top, 1, bottom) for top in range(-7, 8) for bottom in (-4, -2, 2, 3)] + [just_under_half]
     with localcontext(prec=60):
-        expected = [int((Decimal(top) / bottom).quantize(1, ROUND_HALF_UP)) for top, bottom in pairs]
-    quotient = numbers.rounded_quotient(F.col("a"), F.col("b")).cast("long")
-    assert evaluate(spark, "a decimal(38,0), b decimal(38,0)", [*pairs, (1, 0)], quotient) == [*expected, None]
+        expected = [int((Decimal(a * b) / c).quantize(1, ROUND_HALF_UP)) for a, b, c in cases]
+    share = numbers.rounded_share(F.col("a"), F.col("b"), F.col("c"))
+    found = evaluate(spark, "a bigint, b bigint, c decimal(38,0)", [*cases, (1, 1, 0), (10**18, 10**18, 1)], share)
+    assert found == [*expected, None, None]
 
 
 def test_calendar_keys(spark):

@@ -46,7 +46,8 @@ def test_as_of_join_finds_the_version_of_each_moment(spark):
     rows = [(n, draw.choice([None, 1, 2, 2, 3]), draw.choice([None, day(9), day(n % 33)])) for n in range(400)]
 
     def version_of(key, at):
-        valid = [(since, label) for own, since, label in versions if key and own == key and at and since and since <= at]
+        own = [(since, label) for other, since, label in versions if key and other == key and since]
+        valid = [version for version in own if at and version[0] <= at]
         return max(valid)[1] if valid else None
 
     probes = frame(spark, "n int, key int, at timestamp_ntz", rows)

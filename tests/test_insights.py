@@ -81,7 +81,7 @@ def area_under_curve(scores, outcomes):
 
 def test_scores_predict_the_next_quarter_without_seeing_it(spark, data_dir):
     scored = insights.repeat_purchase_scores(spark, data_dir).toPandas().set_index("customer_id")
-    baseline = max(area_under_curve(simple, scored.ordered_again) for simple in (scored.past_orders, -scored.recency_days))
+    baseline = max(area_under_curve(rule, scored.ordered_again) for rule in (scored.past_orders, -scored.recency_days))
     assert scored.score.between(0, 1).all()
     assert area_under_curve(scored.score, scored.ordered_again) >= baseline - 0.02
     past = common.before(common.orders(spark, data_dir), common.LAST_QUARTER, "order_date")
@@ -90,7 +90,8 @@ def test_scores_predict_the_next_quarter_without_seeing_it(spark, data_dir):
 
 
 def test_a_shop_without_history_still_gets_scores(spark):
-    orders = frame(spark, ORDERS, [(1, "2024-09-01", 1), (2, "2024-09-01", 1), (2, "2024-09-30", 1), (2, "2024-12-31", 1)])
+    days = [(1, "2024-09-01"), (2, "2024-09-01"), (2, "2024-09-30"), (2, "2024-12-31")]
+    orders = frame(spark, ORDERS, [(customer, day, 1) for customer, day in days])
     once, twice = values(repeat_purchase_scores(orders, date(2024, 10, 1)))
     assert (once[:4], twice[:4]) == ((1, 1, 30, False), (2, 2, 1, True))
     assert 0 < once[4] < twice[4] < 1

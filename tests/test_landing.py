@@ -50,7 +50,8 @@ def test_a_watermark_never_moves_back_and_waits_for_the_write(spark, warehouse,
 
 def test_the_window_overlaps_by_an_hour_or_looks_back_thirty_days(spark, warehouse):
     incremental.set_watermarks(warehouse.table("watermarks"), {"orders": datetime(2024, 12, 20, 10)}, NOW)
-    times = ["2024-12-02 01:59", "2024-12-02 02:00", "2024-12-20 08:59", "2024-12-20 09:00", NOW, "2025-01-01 02:01", None]
+    just_after = "2025-01-01 02:01"
+    times = ["2024-12-02 01:59", "2024-12-02 02:00", "2024-12-20 08:59", "2024-12-20 09:00", NOW, just_after, None]
     records = delivered(spark, "orders", *({"updated_at": time} for time in times))
     selected = landing.select_increment(warehouse, {"orders": records, "products": records}, NOW)
     assert values(selected["orders"], "arrival_no") == [4, 5, 7]
@@ -58,7 +59,7 @@ def test_the_window_overlaps_by_an_hour_or_looks_back_thirty_days(spark, warehou
 
 
 def test_a_cap_counts_copies_once(spark):
-    runs = [(3, "2024-01-01"), (1, "2024-01-01"), (1, "2024-01-01"), (2, "2024-01-01"), (5, "2024-01-02"), (4, "2024-01-02")]
+    runs = [(3, NOW), (1, NOW), (1, NOW), (2, NOW), (5, TOMORROW), (4, TOMORROW)]
     capped = incremental.cap_per_run(frame(spark, "arrival_no bigint, loaded_at timestamp_ntz", runs), limit=2)
     assert values(capped, "arrival_no", "run_position", "cut_short") == [
         (1, 1, True), (2, 2, True), (4, 1, False), (5, 2, False),
@@ -68,7 +69,8 @@ def test_a_cap_counts_copies_once(spark):
 def test_records_from_other_tables_are_conformed_like_page_records(spark):
     rows = frame(spark, "id string, amount double, created_at string, items array<int>", [("7", 1.005, "soon", [1])])
     conformed = as_deliveries(rows, SHOP_FEEDS["orders"], F.lit(1).cast("long"), NOW)
-    assert values(conformed, "id", "amount", "created_at", "items_json", "currency") == [(7, "1.01", None, "[1]", "SAR")]
+    found = values(conformed, "id", "amount", "created_at", "items_json", "currency")
+    assert found == [(7, "1.01", None, "[1]", "SAR")]
 
 
 def test_a_python_transform_shapes_a_feed_or_fails_its_load(spark, warehouse):
@@ -79,7 +81,8 @@ def test_a_python_transform_shapes_a_feed_or_fails_its_load(spark, warehouse):
 
     def land(response_no, *numbers):
         body = {"result": {"rows": [{"order_no": number} for number in numbers]}}
-        return landing.land_feed(warehouse, MARKETPLACE_FEED, pages(spark, {"response_no": response_no, "body": body}), transform)
+        log = pages(spark, {"response_no": response_no, "body": body})
+        return landing.land_feed(warehouse, MARKETPLACE_FEED, log, transform)
 
     table = land(1, 2**60 + 1, 2**60 + 1)
     with pytest.raises(PythonException):
@@ -116,5 +119,6 @@ def test_the_change_log_is_applied_past_its_position_without_deletes(spark, ware
     names = "start_lsn", "operation", "id", "status"
     changes = frame(spark, ORDER_CHANGE, [dict(zip(names, change), seqval=1) for change in log])
     assert [replication.apply_change_log(warehouse, changes, NOW) for _ in range(2)] == [2, 0]
-    assert values(warehouse.read("order_replica"), "id", "status") == [(1, "stored"), (2, None), (3, "stored"), (4, "new")]
+    replica = values(warehouse.read("order_replica"), "id", "status")
+    assert replica == [(1, "stored"), (2, None), (3, "stored"), (4, "new")]
     assert values(warehouse.read("read_positions"), "last_id") == [12]

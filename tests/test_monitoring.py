@@ -14,7 +14,8 @@ def test_the_first_matching_category_wins(spark):
 
 
 def test_the_summary_has_every_bucket_and_no_other(spark):
-    log = frame(spark, ERROR, [{"error_message": "invalid", "severity": "HIGH"}, {"error_message": "", "category": "odd"}])
+    logged = [{"error_message": "invalid", "severity": "HIGH"}, {"error_message": "", "category": "odd"}]
+    log = frame(spark, ERROR, logged)
     summary = values(errors.error_summary(log), "bucket", "error_count")
     assert len(summary) == 12
     assert {bucket: count for bucket, count in summary if count} == {"all": 2, "medium": 1, "validation_error": 1}

@@ -1,3 +1,4 @@
+import statistics
 from datetime import date
 
 import pytest
@@ -42,6 +43,12 @@ def test_profile_statistics(stock):
     assert (found["listed"].mean_value, found["id"].table_null_percentage) == pytest.approx((2 / 3, 100 / 12))
 
 
+def test_the_deviation_of_large_ids_keeps_its_digits(spark):
+    ids = range(10**14, 10**14 + 5000)
+    (found,) = values(profiling.profile(spark.range(ids.start, ids.stop)), "std_value")
+    assert found == pytest.approx(statistics.stdev(ids), rel=1e-12)
+
+
 def test_profiles_accept_any_table(spark):
     rows = [(0.0, ["a, b"], None), (-0.0, ["a", "b"], None), (NAN, [None], None)]
     odd = frame(spark, "`a.b` double, `two words` array<string>, nothing string", rows)
@@ -92,7 +99,11 @@ def test_an_earlier_version_never_stands_in_for_an_invalid_order(spark):
 
 @pytest.mark.parametrize(
     ("sizes", "findings"),
-    [((100, 90, 81), []), ((100, 89, 89), ["silver holds 89 of the 100 rows of bronze"]), ((0, 0, 0), ["bronze is empty"])],
+    [
+        ((100, 90, 81), []),
+        ((100, 89, 89), ["silver holds 89 of the 100 rows of bronze"]),
+        ((0, 0, 0), ["bronze is empty"]),
+    ],
 )
 def test_a_layer_may_lose_exactly_a_tenth(spark, sizes, findings):
     assert reconciliation.check_layers(dict(zip(("bronze", "silver", "gold"), map(spark.range, sizes)))) == findings

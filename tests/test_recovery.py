@@ -1,15 +1,19 @@
 import pytest
+from pyspark.sql.types import ArrayType
 
 from shoplake.operators.dead_letters import LETTER, backlog, waiting_letters
 from shoplake.plans import recovery
-from shoplake.schemas import LONG, columns
+from shoplake.schemas import DOUBLE, FLAG, INT, LONG, MONEY, TEXT, TIME, columns
 from shoplake.sources.table import Table
 from tests.rows import NOW, Stopped, delivered, frame, stop, values
 
 
 @pytest.fixture
 def step():
-    return recovery.Step("successors", lambda order: {"next_id": order["id"] + 1}, columns(next_id=LONG), "SHOP", "orders")
+    def successor(order):
+        return {"next_id": order["id"] + 1}
+
+    return recovery.Step("successors", successor, columns(next_id=LONG), "SHOP", "orders")
 
 
 @pytest.fixture
@@ -36,9 +40,9 @@ def test_failing_fast_writes_nothing(warehouse, step, records):
 
 
 def test_functions_see_plain_python_values(spark, warehouse):
-    schema = "arrival_no int, text string, flag boolean, weight double, price decimal(9,2), at timestamp_ntz, tags array<int>"
+    schema = columns(arrival_no=INT, text=TEXT, flag=FLAG, weight=DOUBLE, price=MONEY, at=TIME, tags=ArrayType(INT))
     rows = frame(spark, schema, [(1, "é", True, 0.5, "1.10", "9999-12-31", [1, None]), {"arrival_no": 2}])
-    show = recovery.Step("shown", lambda row: {"seen": repr(list(row.values()))}, columns(seen=rows.schema["text"].dataType), "X", "y")
+    show = recovery.Step("shown", lambda row: {"seen": repr(list(row.values()))}, columns(seen=TEXT), "SHOP", "things")
     recovery.process_records(warehouse, show, rows, NOW)
     assert values(show.output(warehouse, rows).read(), "seen") == [
         "[1, 'é', True, 0.5, Decimal('1.10'), datetime.datetime(9999, 12, 31, 0, 0), [1, None]]",

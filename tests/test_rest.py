@@ -83,7 +83,10 @@ def test_requests_are_retried_after_the_right_waits(replies, waits):
 
 @pytest.mark.parametrize(
     ("error", "reply"),
-    [(HTTPError(URL, 429, "slow down", {"Retry-After": "9"}, io.BytesIO()), Reply(429, None, 9)), (TimeoutError(), Reply(None))],
+    [
+        (HTTPError(URL, 429, "slow down", {"Retry-After": "9"}, io.BytesIO()), Reply(429, None, 9)),
+        (TimeoutError(), Reply(None)),
+    ],
 )
 def test_refusals_and_timeouts_become_replies(monkeypatch, error, reply):
     def urlopen(*_, **__):
@@ -121,7 +124,11 @@ def test_a_page_limit_ends_a_scan_and_a_lost_page_fails_it(spark):
 
 
 def test_a_failing_name_does_not_stop_the_other_lookups(spark):
-    bodies = {"A/1": '{"order": {"order_id": "7"}, "order_lines": [{}]}', "B": '{"order": {}, "order_lines": [1, 2]}', "C": "[]"}
+    bodies = {
+        "A/1": '{"order": {"order_id": "7"}, "order_lines": [{}]}',
+        "B": '{"order": {}, "order_lines": [1, 2]}',
+        "C": "[]",
+    }
 
     def send(url, headers, timeout):
         body = bodies.get(dict(parse_qsl(urlsplit(url).query))["order_name"])

@@ -80,7 +80,8 @@ def test_a_report_reads_only_the_columns_it_needs(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [reports.top_products, reports.erp_shop_reconciliation, quality.validate_payload_keys, extraction.erp_order_lookup]
+    "query",
+    [reports.top_products, reports.erp_shop_reconciliation, quality.validate_payload_keys, extraction.erp_order_lookup],
 )
 def test_json_is_parsed_once(spark, data_dir, query):
     with setting(spark, "spark.sql.maxMetadataStringLength", "4"):

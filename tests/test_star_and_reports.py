@@ -14,7 +14,8 @@ def test_the_calendar_uses_iso_weeks(spark):
     days = gold.calendar(spark)
     new_year = days.where("date_key = 20210101")
     assert days.count() == 4018
-    assert values(new_year, "day_name", "day_of_week", "week_of_year", "year", "is_weekend") == [("Friday", 5, 53, 2021, False)]
+    parts = values(new_year, "day_name", "day_of_week", "week_of_year", "year", "is_weekend")
+    assert parts == [("Friday", 5, 53, 2021, False)]
 
 
 def test_item_shares_add_up_to_the_cent(spark, warehouse):
@@ -63,11 +64,13 @@ def test_growth_needs_the_calendar_month_before(spark):
 def test_orders_without_a_city_never_lead_and_a_city_may_be_called_other(spark):
     sales = [(None, 99), ("Other", 5), ("Midvale", None)]
     placed = orders(spark, *({"shipping_address": {"city": city}, "total_amount": total} for city, total in sales))
-    assert values(reports.top_cities(placed)) == [(1, "Other", 1, "5.00"), (2, "Midvale", 1, None), (5, "Other", 1, "99.00")]
+    cities = values(reports.top_cities(placed))
+    assert cities == [(1, "Other", 1, "5.00"), (2, "Midvale", 1, None), (5, "Other", 1, "99.00")]
 
 
 def test_reports_read_the_stored_star_as_well(spark, warehouse):
-    placed = orders(spark, *({"customer_id": 1, "created_at": day, "total_amount": 2} for day in ("2024-12-31", "1970-01-01")))
+    days = "2024-12-31", "1970-01-01"
+    placed = orders(spark, *({"customer_id": 1, "created_at": day, "total_amount": 2} for day in days))
     layers.load_calendar(warehouse)
     customers = silver.silver_customers(delivered(spark, "customers", {"id": 1, "first_name": "Bea"}), NOW)
     layers.load_customer_dimension(warehouse, customers, NOW)

@@ -83,14 +83,15 @@ def test_the_summary_equals_that_of_one_batch(warehouse, drain, deliveries, tabl
 def test_a_day_disappears_when_its_only_order_turns_out_to_be_of_another(spark, warehouse):
     schema = warehouse.table("streamed_sales").schema
     for arrival_no, day in ((2, "2024-02-01"), (1, "2024-01-01")):
-        add_sales(warehouse, frame(spark, schema, [{"order_id": 1, "loaded_at": NOW, "arrival_no": arrival_no, "order_date": day}]))
+        sale = {"order_id": 1, "loaded_at": NOW, "arrival_no": arrival_no, "order_date": day}
+        add_sales(warehouse, frame(spark, schema, [sale]))
     assert values(warehouse.read("live_sales_summary"), "summary_date") == ["2024-01-01"]
 
 
 def test_a_late_change_never_overwrites_a_newer_one(warehouse, drain):
     draw = random.Random(6)
     changes = [
-        {"start_lsn": n // 3, "seqval": n % 3, "operation": draw.randint(1, 4), "id": n % 9, "created_at": hours(n * 20)}
+        dict(start_lsn=n // 3, seqval=n % 3, operation=draw.randint(1, 4), id=n % 9, created_at=hours(n * 20))
         for n in range(60)
     ]
     everything = drain(replicate_orders, "order_changes", changes, stop_after_writing="order_replica")
@@ -100,8 +101,9 @@ def test_a_late_change_never_overwrites_a_newer_one(warehouse, drain):
 
 
 def test_no_request_is_too_late_or_counted_twice(warehouse, drain):
+    failed = {1, *range(2, 45, 3)}
     requests = [
-        {"request_id": n, "requested_at": hours(n % 3 * 400), "endpoint": "orders", "success": n % 3 == 0 or n % 45 > 1 and n % 3 == 1}
+        {"request_id": n, "requested_at": hours(n % 3 * 400), "endpoint": "orders", "success": n not in failed}
         for n in range(45)
     ]
     everything = drain(watch_requests, "request_log", requests, stop_after_writing="streamed_requests")
@@ -114,5 +116,6 @@ def test_a_table_of_one_file_is_replayed_in_several_batches(spark, tmp_path):
     spark.range(0, 10, 1, 1).write.parquet(str(tmp_path / "table"))
     sizes = []
     stream = replay(spark, str(tmp_path / "table"), spark.range(0).schema, batches=3).writeStream
-    stream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
+    counting = stream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    counting.trigger(availableNow=True).start().awaitTermination()
     assert sorted(sizes) == [2, 4, 4]

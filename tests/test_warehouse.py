@@ -65,7 +65,7 @@ def test_updates_correct_rows_in_place_and_keep_their_keys(spark, warehouse, sho
     moved = order(1, updated_at="2024-06-02", created_at="2024-06-01", payment_method="cash", items_json=[{}, {}])
     later = {
         "orders": delivered(spark, "orders", moved, order(2, updated_at="2024-01-01", total_amount=0), first_no=10),
-        "customers": delivered(spark, "customers", {"id": 1, "email": "new", "updated_at": NOW}, {"id": 2}, first_no=10),
+        "customers": delivered(spark, "customers", {"id": 1, "email": "new", "updated_at": NOW}, {"id": 2}, first_no=9),
     }
     daily_load.run_daily_load(warehouse, later, TOMORROW)
     customer_keys = dict(values(warehouse.read("dim_customers"), "customer_id", "customer_key"))
@@ -81,7 +81,8 @@ def test_updates_correct_rows_in_place_and_keep_their_keys(spark, warehouse, sho
         (1, 20240601, customer_keys[1], "12.00"),
         (2, 20240501, customer_keys[2], "12.00"),
     ]
-    assert values(warehouse.read("dim_customers").where("customer_id = 1"), "customer_key", "email") == [(customer_keys[1], "new")]
+    renamed = warehouse.read("dim_customers").where("customer_id = 1")
+    assert values(renamed, "customer_key", "email") == [(customer_keys[1], "new")]
     assert values(warehouse.read("dim_payment_method"), "payment_method_name") == ["card", "cash"]
     assert values(warehouse.read("fact_order_items"), "order_id", "item_position") == [(1, 1), (1, 2), (2, 1)]
     assert not any(updates.apply_updates(warehouse, TOMORROW).values())
@@ -135,12 +136,14 @@ def test_a_late_raw_order_restamps_its_own_day_even_after_a_stop(spark, warehous
         texts = [{"id": key, "created_at": day, "total": {"amount": "1.50"}} for key, day in orders]
         return frame(spark, RAW_ORDER, [(first_no + n, NOW, "SHOP", text) for n, text in enumerate(texts)])
 
-    assert raw_sales.load_raw_sales(warehouse, received(0, (1, "2024-01-01"), (2, "2024-01-02"), (None, None)), NOW) == []
+    early = received(0, (1, "2024-01-01"), (2, "2024-01-02"), (None, None))
+    assert raw_sales.load_raw_sales(warehouse, early, NOW) == []
     late = received(5, (3, "2024-01-02"), (1, "2024-01-03"))
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(raw_sales, "update_mart", stop)
         raw_sales.load_raw_sales(warehouse, late, TOMORROW)
-    assert raw_sales.load_raw_sales(warehouse, late, TOMORROW) == ["silver_sales holds 3 of the 4 rows of bronze_raw_orders"]
+    findings = raw_sales.load_raw_sales(warehouse, late, TOMORROW)
+    assert findings == ["silver_sales holds 3 of the 4 rows of bronze_raw_orders"]
     assert values(warehouse.read("raw_sales_summary"), "summary_date", "total_revenue", "updated_at") == [
         ("2024-01-01", "1.50", str(NOW)),
         ("2024-01-02", "3.00", str(TOMORROW)),
