@@ -16,7 +16,7 @@ from shoplake import queries
 from shoplake.functions.dates import utc_now
 from shoplake.operators.bronze import as_deliveries
 from shoplake.plans import daily_load, erp, health, history, layers, publishing, raw_sales, recovery, retention, updates
-from shoplake.plans.landing import landed_in_run
+from shoplake.plans.landing import landed_in_run, select_increment
 from shoplake.plans.refresh import RefreshReport, refresh_warehouse
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import INPUT_TABLES
@@ -45,7 +45,7 @@ class Commands:
     """The commands, each a method whose docstring is its help text."""
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.spark, self.options, self.as_of = spark, options, options.as_of
+        self.spark, self.options, self.as_of = spark, options, getattr(options, "as_of", None)
         self.warehouse = Warehouse(spark, options.warehouse) if "warehouse" in options else None
 
     def sample(self) -> None:
@@ -74,7 +74,8 @@ class Commands:
 
     def daily_load(self) -> dict[str, int]:
         """Run the bronze, silver, gold and check tasks in order."""
-        return daily_load.run_daily_load(self.warehouse, self._deliveries(), self.as_of)
+        added = daily_load.run_daily_load(self.warehouse, self._deliveries(), self.as_of)
+        return added | layers.load_gold_items(self.warehouse, self.as_of)
 
     def bronze(self) -> dict[str, int]:
         """Append the newly delivered records to bronze."""
@@ -137,7 +138,8 @@ class Commands:
         return read_input(self.spark, self.options.input, name)
 
     def _deliveries(self) -> dict[str, DataFrame]:
-        return read_deliveries(self.spark, self.options.input)
+        delivered = read_deliveries(self.spark, self.options.input)
+        return select_increment(self.warehouse, delivered, self.as_of) if self.options.incremental else delivered
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -159,13 +161,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoplake", description="A commerce data warehouse built from Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(method: Callable, *folders: str) -> argparse.ArgumentParser:
+    def add(method: Callable, *folders: str, timed: bool = True) -> argparse.ArgumentParser:
         name = method.__name__.replace("_", "-")
         command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
         command.set_defaults(run=method)
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help=f"the {folder} folder")
-        command.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="the run's time, in UTC")
+        if timed:
+            command.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="the run's UTC time")
         return command
 
     sample = add(Commands.sample, "output")
@@ -180,16 +183,18 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--request-delay", type=float, default=Connection.request_delay, help="seconds between requests")
     for command in (refresh, fetch):
         command.add_argument("--view-database", help="store the BI views in this database of the catalog")
-    for method in (Commands.daily_load, Commands.bronze, Commands.erp, Commands.raw_sales):
+    for command in (refresh, *(add(method, "input", "warehouse") for method in (Commands.daily_load, Commands.bronze))):
+        command.add_argument("--incremental", action="store_true", help="take only what changed since the watermarks")
+    for method in (Commands.erp, Commands.raw_sales):
         add(method, "input", "warehouse")
-    for method in (Commands.silver, Commands.gold, Commands.check, Commands.updates, Commands.marts):
+    for method in (Commands.silver, Commands.gold, Commands.updates, Commands.marts, Commands.archive):
         add(method, "warehouse")
-    for method in (Commands.replay, Commands.archive, Commands.health):
-        add(method, "warehouse")
-    stream = add(Commands.stream, "input", "warehouse")
+    for method in (Commands.check, Commands.replay, Commands.health):
+        add(method, "warehouse", timed=False)
+    stream = add(Commands.stream, "input", "warehouse", timed=False)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute", instead of until drained')
-    query = add(Commands.query, "input")
+    query = add(Commands.query, "input", timed=False)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

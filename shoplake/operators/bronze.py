@@ -11,6 +11,7 @@ from shoplake.functions.json_values import (
     elements_as_sent,
     is_filled_object,
     is_object,
+    member,
     parse_json,
     read_record,
     read_value,
@@ -117,5 +118,13 @@ def erp_lines(responses: DataFrame) -> DataFrame:
     )
 
 
+def nested_erp_orders(responses: DataFrame) -> DataFrame:
+    """Each fetched ERP order as one row, its header's columns followed by the array ``order_lines``."""
+    parsed = with_parsed(successful(responses), "body", "_body").where(is_filled_object("_body", "$.order"))
+    lines = F.transform(elements("_body", "$.order_lines"), lambda line: F.struct(*read_record(line, schemas.ERP_LINE)))
+    header = read_record(member("_body", "$.order"), schemas.ERP_HEADER)
+    return parsed.select("response_no", *header, F.coalesce(lines, F.array()).alias("order_lines"))
+
+
 def _erp_stamps(raw_data: Column) -> list[Column]:
     return [raw_data.alias("raw_data"), F.col("fetched_at").alias("loaded_at"), F.lit(ERP).alias("source_system")]

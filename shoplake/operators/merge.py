@@ -58,6 +58,12 @@ def pending_rows(source: Table, key: str, target: Table, target_key: str, where:
     return source.read(source.partitions_of(missing)).where(where)
 
 
+def partitions_with(table: Table, keys: DataFrame, key: Key) -> set[int]:
+    """The partitions that hold any of the given keys, found from the key columns alone."""
+    names = key_columns(key)
+    return table.partitions_of(table.read().join(keys.select(*names).distinct(), names, "left_semi"))
+
+
 def upsert(table: Table, rows: DataFrame, key: Key) -> int:
     """Replace matched rows, insert the others and keep the rest. A null key matches itself.
 
@@ -87,10 +93,9 @@ def replace_keys(table: Table, rows: DataFrame, key: Key, partitions: set[int])
 
 
 def delete_keys(table: Table, keys: DataFrame, key: Key) -> None:
-    """Take the rows with the given keys, which must be unique, out of the table."""
-    names = key_columns(key)
-    if touched := table.partitions_of(lookup(table.read(), keys.select(*names), names, "inner")):
-        table.rewrite(touched, without_keys(table.read(touched), keys, names))
+    """Take the rows with the given keys out of the table."""
+    if touched := partitions_with(table, keys, key):
+        table.rewrite(touched, without_keys(table.read(touched), keys, key))
 
 
 def reload_dates(table: Table, fresh: DataFrame, column: str, dates: Iterable[date]) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.numbers import exact_mean
 from shoplake.operators.incremental import read_watermarks
 from shoplake.operators.stacking import row_counts, side_by_side
+from shoplake.plans.layers import GOLD_TABLES
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import ENTITIES, LONG, MONEY_TOTAL, TEXT, TIME, columns
 from shoplake.session import concurrently, literal_rows
@@ -22,8 +23,6 @@ Result = TypeVar("Result")
 
 HEALTHY, NO_DATA, WARNING, UNHEALTHY = "healthy", "no_data", "warning", "unhealthy"
 
-GOLD_TABLES = {"customers": "dim_customers", "products": "dim_products", "orders": "fact_orders"}
-
 LAYER_TABLES = {
     **{("bronze", entity): f"bronze_{entity}" for entity in ENTITIES},
     **{("silver", entity): f"silver_{entity}" for entity in ENTITIES},

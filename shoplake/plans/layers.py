@@ -16,6 +16,7 @@ from shoplake.session import concurrently
 from shoplake.sources.table import Table
 
 BUSINESS_KEYS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
+GOLD_TABLES = {"customers": "dim_customers", "products": "dim_products", "orders": "fact_orders"}
 
 _CLEANERS = {"orders": silver.silver_orders, "customers": silver.silver_customers, "products": silver.silver_products}
 
@@ -32,15 +33,15 @@ def load_silver(warehouse: Warehouse, as_of: datetime) -> RowsAdded:
 
 def load_gold(warehouse: Warehouse, as_of: datetime) -> RowsAdded:
     """Load the calendar and the four dimensions from silver, and then the order fact."""
-    orders = pending_rows(warehouse.table("silver_orders"), "order_id", warehouse.table("fact_orders"), "order_id")
+    orders = _pending_silver(warehouse, "orders")
     added = concurrently(
         warehouse.spark,
         {
-            "dim_date": partial(load_calendar, warehouse),
-            "dim_customers": partial(load_customer_dimension, warehouse, warehouse.read("silver_customers"), as_of),
-            "dim_products": partial(load_product_dimension, warehouse, warehouse.read("silver_products"), as_of),
-            "dim_payment_method": partial(load_method_dimension, warehouse, orders, "payment", as_of),
-            "dim_shipping_method": partial(load_method_dimension, warehouse, orders, "shipping", as_of),
+            "dim_date": lambda: load_calendar(warehouse),
+            "dim_customers": lambda: load_customer_dimension(warehouse, _pending_silver(warehouse, "customers"), as_of),
+            "dim_products": lambda: load_product_dimension(warehouse, _pending_silver(warehouse, "products"), as_of),
+            "dim_payment_method": lambda: load_method_dimension(warehouse, orders, "payment", as_of),
+            "dim_shipping_method": lambda: load_method_dimension(warehouse, orders, "shipping", as_of),
         },
     )
     return added | {"fact_orders": load_order_facts(warehouse, orders, as_of)}
@@ -105,6 +106,11 @@ def load_item_facts(warehouse: Warehouse, orders: DataFrame, as_of: datetime) ->
     return append_with_keys(items, fresh, ["order_id", "item_position"], "order_item_key")
 
 
+def _pending_silver(warehouse: Warehouse, entity: str) -> DataFrame:
+    key = BUSINESS_KEYS[entity]
+    return pending_rows(warehouse.table(f"silver_{entity}"), key, warehouse.table(GOLD_TABLES[entity]), key)
+
+
 def _add_members(dimension: Table, members: DataFrame, key: str, surrogate_key: str, as_of: datetime) -> int:
     fresh = new_rows(members, versions_at(dimension.read()), key)
     return append_with_keys(dimension, gold.first_versions(fresh, as_of), key, surrogate_key)

@@ -1,5 +1,6 @@
 """Processing records without stopping at a bad one, and trying the bad ones again later."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,6 +25,8 @@ from shoplake.sources.feeds import SHOP, SHOP_FEEDS
 from shoplake.sources.scratch import materialize, materialized
 from shoplake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class Counts(NamedTuple):
     """How many records were tried, and how they fared."""
@@ -91,7 +94,9 @@ def process_records(
                 "errors": partial(_log_failures, warehouse, step, failures, as_of),
             },
         )
-    return Counts(total, total - failed, failed)
+    counts = Counts(total, total - failed, failed)
+    log.info("%s: %s", step.name, counts)
+    return counts
 
 
 def log_errors(warehouse: Warehouse, errors: DataFrame, log_name: str = "error_log") -> int:
@@ -128,7 +133,9 @@ def replay_dead_letters(
         concurrently(warehouse.spark, {entity: partial(store_recovered, entity) for entity in needed})
         staying = outcomes.where((outcome != RECOVERED) & queue.partitioning.value().isin(touched))
         queue.rewrite(touched, staying.selectExpr(*queue.schema.names))
-    return Replay(Counts(recovered + failed, recovered, failed), outcomes)
+    counts = Counts(recovered + failed, recovered, failed)
+    log.info("replay of %s: %s", source_system, counts)
+    return Replay(counts, outcomes)
 
 
 def _log_failures(warehouse: Warehouse, step: Step, failures: DataFrame, as_of: datetime) -> int:

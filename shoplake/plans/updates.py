@@ -15,7 +15,7 @@ from shoplake.operators import gold, silver
 from shoplake.operators.bronze import ARRIVAL
 from shoplake.operators.dedup import last_per_key
 from shoplake.operators.joins import lookup
-from shoplake.operators.merge import delete_keys, upsert
+from shoplake.operators.merge import delete_keys, partitions_with, upsert
 from shoplake.plans.landing import landed_in_run
 from shoplake.plans.layers import BUSINESS_KEYS, load_gold_items, load_method_dimension
 from shoplake.plans.warehouse import Warehouse
@@ -23,6 +23,7 @@ from shoplake.schemas import ENTITIES
 from shoplake.session import concurrently
 from shoplake.sources.scratch import materialized
 
+_DIMENSIONS = ("customers", "products")
 _CLEANERS = {"orders": silver.clean_orders, "customers": silver.clean_customers, "products": silver.clean_products}
 _UPDATE_TIMES = {"orders": "updated_at", "customers": "last_updated", "products": "updated_at"}
 
@@ -32,10 +33,10 @@ def apply_updates(warehouse: Warehouse, as_of: datetime) -> dict[str, int]:
 
     A version that is older than the stored one changes nothing.
     """
-    spark = warehouse.spark
-    changed = concurrently(spark, {f"silver_{e}": partial(_update_silver, warehouse, e, as_of) for e in ENTITIES})
-    members = {f"dim_{e}": partial(_update_dimension, warehouse, e, as_of) for e in ("customers", "products")}
-    changed |= concurrently(spark, members)
+    entities = {f"silver_{entity}": partial(_update_silver, warehouse, entity, as_of) for entity in ENTITIES}
+    members = {f"dim_{entity}": partial(_update_dimension, warehouse, entity, as_of) for entity in _DIMENSIONS}
+    changed = concurrently(warehouse.spark, entities)
+    changed |= concurrently(warehouse.spark, members)
     changed["fact_orders"] = _update_facts(warehouse, as_of) + link_late_customers(warehouse)
     if warehouse.table("fact_order_items").exists():
         changed |= load_gold_items(warehouse, as_of)
@@ -52,12 +53,14 @@ def link_late_customers(warehouse: Warehouse) -> int:
 
 def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime) -> int:
     table, key = warehouse.table(f"silver_{entity}"), BUSINESS_KEYS[entity]
-    newest = last_per_key(landed_in_run(warehouse, entity, as_of), "id", ["updated_at", *ARRIVAL.names])
-    stored = table.read().selectExpr(f"{key} AS id", f"{_UPDATE_TIMES[entity]} AS stored_update", "first_loaded_at")
-    not_older = newest.join(stored, "id").where("stored_update IS NULL OR updated_at >= stored_update")
-    with materialized(_differing(_CLEANERS[entity](not_older, as_of), table.read(), key, "processed_at")) as updated:
+    landed = landed_in_run(warehouse, entity, as_of)
+    stored = table.read(partitions_with(table, landed.selectExpr(f"id AS {key}"), key))
+    versions = stored.selectExpr(f"{key} AS id", f"{_UPDATE_TIMES[entity]} AS stored_update", "first_loaded_at")
+    newest = last_per_key(landed, "id", ["updated_at", *ARRIVAL.names]).join(versions, "id")
+    cleaned = _CLEANERS[entity](newest.where("stored_update IS NULL OR updated_at >= stored_update"), as_of)
+    with materialized(_differing(cleaned, stored, key, "processed_at")) as updated:
         if entity == "orders":
-            # Items go first: a run that stops here is found lacking them, and the next one loads them again.
+            # An order without stored items gets them loaded afresh, by this run or by the next.
             delete_keys(warehouse.table("fact_order_items"), updated, key)
         return upsert(table, updated, key)
 
@@ -74,8 +77,9 @@ def _update_facts(warehouse: Warehouse, as_of: datetime) -> int:
     methods = {kind: partial(load_method_dimension, warehouse, orders, kind, as_of) for kind in gold.METHOD_TYPES}
     concurrently(warehouse.spark, methods)
     dimensions = map(warehouse.read, ("dim_customers", "dim_payment_method", "dim_shipping_method"))
-    facts = gold.order_facts(orders, *dimensions, as_of).join(table.read().select("order_id", "order_key"), "order_id")
-    return upsert(table, _differing(facts, table.read(), "order_id", "loaded_at"), "order_id")
+    stored = table.read(partitions_with(table, orders, "order_id"))
+    facts = gold.order_facts(orders, *dimensions, as_of).join(stored.select("order_id", "order_key"), "order_id")
+    return upsert(table, _differing(facts, stored, "order_id", "loaded_at"), "order_id")
 
 
 def _processed_in_run(warehouse: Warehouse, entity: str, as_of: datetime) -> DataFrame:

@@ -14,8 +14,9 @@ Declaration = tuple[StructType, Partitioning]
 # What a job reports: the number of new rows by table name.
 RowsAdded = dict[str, int]
 
-# A run lands its rows in a partition of its own, so that the next layer can read just that one.
+# A run writes its rows to a partition of its own, so that the next layer can read just that one.
 _BY_LANDING_DAY = by_day("landed_at", "landing_day", gather=False)
+_BY_PROCESSING_DAY = by_day("processed_at", "processing_day", gather=False)
 
 # Current versions share the partition 999912, and closed ones lie with the month that closed them.
 _BY_EXPIRATION = by_month("expiration_date", "expiration_month")
@@ -41,8 +42,8 @@ BRONZE: dict[str, Declaration] = {
 
 SILVER: dict[str, Declaration] = {
     "silver_orders": (columns(silver.ORDER, silver.LINEAGE), _BY_ORDER_MONTH),
-    "silver_customers": (columns(silver.CUSTOMER, silver.LINEAGE), UNPARTITIONED),
-    "silver_products": (columns(silver.PRODUCT, silver.LINEAGE), UNPARTITIONED),
+    "silver_customers": (columns(silver.CUSTOMER, silver.LINEAGE), _BY_PROCESSING_DAY),
+    "silver_products": (columns(silver.PRODUCT, silver.LINEAGE), _BY_PROCESSING_DAY),
     "silver_sales": (silver.SALE, _BY_ORDER_MONTH),
     "silver_erp_orders": (silver.ERP_ORDER, _BY_ORDER_MONTH),
     "silver_erp_lines": (silver.ERP_LINE, UNPARTITIONED),
@@ -104,7 +105,7 @@ OPERATIONS: dict[str, Declaration] = {
         columns(request_id=LONG, requested_at=TIME, endpoint=TEXT, success=FLAG),
         by_day("requested_at", "request_day"),
     ),
-    "request_hours": (monitoring.REQUEST_HOUR, UNPARTITIONED),
+    "request_hours": (monitoring.REQUEST_HOUR, by_month("hour_start", "request_month")),
 }
 
 TABLES = BRONZE | SILVER | GOLD | PLAIN | OPERATIONS

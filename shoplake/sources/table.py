@@ -116,7 +116,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole contents of the table. They may be derived from the table itself."""
-        return self.rewrite(self.partitions(), rows)
+        stored = self.partitions()
+        return self.rewrite(stored, rows) if stored else self.append(rows)
 
     def rewrite(self, partitions: Iterable[int], rows: DataFrame) -> int:
         """Replace the given partitions by ``rows``, all or nothing. The rows may also open new partitions.

@@ -36,6 +36,15 @@ def for_each_batch(
 
     Progress is kept in the warehouse under ``name``, so starting the stream again resumes it.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: job(batch))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # A job reads its batch several times, and without the cache each read would decode every column.
+        batch.persist()
+        try:
+            job(batch)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(run)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()

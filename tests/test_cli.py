@@ -25,7 +25,7 @@ def test_from_sample_data_to_reports(spark, warehouse, tmp_path, capsys):
     inputs, stored = ["--input", str(tmp_path / "input")], ["--warehouse", warehouse.root]
     main(["sample", "--output", str(tmp_path / "input"), "--orders", "30"])
     for command in (["bronze", *inputs], ["silver"], ["gold"], ["check"], ["health"]):
-        main([*command, *stored, "--as-of", "2025-01-01T02:00"])
+        main([*command, *stored])
     main(["stream", "sales-summary", *inputs, *stored])
     main(["query", "order_details", *inputs, "--output", str(tmp_path / "details")])
     printed = capsys.readouterr().out

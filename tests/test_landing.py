@@ -5,7 +5,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shoplake.operators import incremental
-from shoplake.operators.bronze import as_deliveries
+from shoplake.operators.bronze import as_deliveries, nested_erp_orders
 from shoplake.operators.per_record import map_records
 from shoplake.plans import landing, replication
 from shoplake.plans.erp import load_erp
@@ -18,7 +18,7 @@ def test_pages_land_once_per_id_and_the_rest_is_set_aside(spark, warehouse):
     log = pages(
         spark,
         {"body": {"data": [{"id": "1", "status": "first", "updated_at": "2024-05-01"}, {"id": 1}, {"id": "x"}, None]}},
-        {"body": {"data": [{"id": 2, "currency": None, "items": [{"quantity": 1}]}]}},
+        {"body": {"data": [{"id": 2, "currency": None, "items": [{"total": 5.0, "a": 1}]}]}},
         # A page that was cut off, made up for the test.
         {"body": '{"data": [{"id": 3}, {"id"'},
         {"body": {"data": [{"id": 4}]}, "http_status": 500},
@@ -28,7 +28,7 @@ def test_pages_land_once_per_id_and_the_rest_is_set_aside(spark, warehouse):
     for as_of, added in ((NOW, 2), (TOMORROW, 0)):
         assert landing.land_pages(warehouse, log, as_of, ["orders"]) == {"bronze_orders": added}
         landed = values(warehouse.read("bronze_orders"), "id", "status", "currency", "items_json")
-        assert landed == [(1, "first", "SAR", None), (2, None, None, '[{"quantity":1}]')]
+        assert landed == [(1, "first", "SAR", None), (2, None, None, '[{"total":5.0,"a":1}]')]
         assert values(warehouse.read("dead_letters"), "record") == ["null", '{"data": [{"id": 3}, {"id"', '{"id":"x"}']
         watermark = values(warehouse.read("watermarks"), "last_load_timestamp", "records_loaded", "updated_at")
         assert watermark == [("2024-05-01 00:00:00", 2, str(NOW))]
@@ -101,6 +101,12 @@ def test_erp_lines_wait_in_bronze_for_their_header(spark, warehouse):
     assert values(warehouse.read("silver_erp_lines"), "order_id", "quantity") == [(9, "0.5000")]
 
 
+def test_erp_lines_can_stay_nested_under_their_header(spark):
+    bodies = [{"order": {"order_id": 1}, "order_lines": [{"name": "a"}, {}]}, {"order": {"order_id": 2}}, {"order": {}}]
+    responses = frame(spark, ERP_RESPONSE, [(n, "SO1", 200, NOW, body) for n, body in enumerate(bodies)])
+    assert values(nested_erp_orders(responses), "order_id", "order_lines.name") == [(1, ["a", None]), (2, [])]
+
+
 def test_a_reader_resumes_strictly_after_its_position(spark, warehouse):
     positions, noon = warehouse.table("read_positions"), datetime(2024, 1, 1, 12)
     incremental.store_position(positions, "reader", incremental.Position(noon, 5), NOW)

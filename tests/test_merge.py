@@ -44,7 +44,7 @@ def test_upsert_replaces_inserts_and_keeps_with_null_as_a_key(table, rows):
     assert table.read([202401]).inputFiles() == january
 
 
-@pytest.mark.parametrize("order", permutations(range(3)))
+@pytest.mark.parametrize("order", list(permutations(range(3))))
 def test_the_newest_version_wins_in_any_order_even_across_months(table, rows, order):
     versions = [(1, "2024-01-01", None), (1, "2024-02-01", 1), (1, None, 2)]
     for index in order:

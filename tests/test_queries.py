@@ -66,6 +66,15 @@ def assert_sound_keys(rows, key):
         assert in_key_order == sorted(in_key_order)
 
 
+def test_field_mappings_give_what_their_rules_give_in_sql(spark, data_dir):
+    active = "SELECT * FROM field_mappings WHERE source_system = 'SHOP' AND is_active ORDER BY mapping_id"
+    mappings = sql_rows(active, data_dir)
+    rules = {row["target_field"]: row["transformation_rule"] or row["source_field"] for row in mappings}
+    targets = ", ".join(f"{rules.get(name, 'NULL')} AS {name}" for name in cleaning.MAPPED_ORDER.names)
+    expected = sql_rows(f"SELECT DISTINCT arrival_no, {targets} FROM shop_orders", data_dir)
+    assert_same_rows(spark_rows(cleaning.apply_field_mappings(spark, data_dir)), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
