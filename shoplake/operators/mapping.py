@@ -68,7 +68,7 @@ def apply_field_mappings(
                 values[mapping.target_field] = _value_of(mapping, records, target[mapping.target_field].dataType)
             except (AnalysisException, LookupError) as error:
                 unusable[mapping.mapping_id] = str(error).strip().splitlines()[0]
-        return Mapped(records.select(*keep, F.struct(*_named(values)).alias("_row")).select(*keep, "_row.*"), unusable)
+        return Mapped(records.select(*keep, *_named(values)), unusable)
 
 
 def unify_orders(

@@ -49,7 +49,11 @@ def _slices(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _carried_in(sliced: DataFrame, key: str) -> DataFrame:
-    """Only a slice's first key can continue from earlier slices, and it is their last key."""
+    """The greatest value that each slice's first key has in earlier slices.
+
+    No other key can continue from there, and there it is the last key. Keys are compared inside structs so
+    that null counts as the lowest key instead of being skipped.
+    """
     head = F.struct(F.min(F.struct(key))[key].alias(key), F.lit(None).alias("_value"), F.lit(True).alias("_head"))
     tail = F.max(F.struct(key, "_value", F.lit(False).alias("_head")))
     edges = sliced.groupBy(_SLICE).agg(F.array(head, tail).alias("_edges")).select(_SLICE, F.inline("_edges"))
