@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
+from pprint import pprint
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 from shoplake import queries
 from shoplake.functions.dates import utc_now
 from shoplake.operators.bronze import as_deliveries
+from shoplake.operators.monitoring import slowest_runs
 from shoplake.plans import daily_load, erp, health, history, layers, publishing, raw_sales, recovery, retention, updates
 from shoplake.plans.landing import landed_in_run, select_increment
 from shoplake.plans.refresh import RefreshReport, refresh_warehouse
+from shoplake.plans.run_log import logged_run
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import INPUT_TABLES
 from shoplake.session import build_session
 from shoplake.sources.feeds import SHOP_FEEDS
 from shoplake.sources.http import Connection
 from shoplake.sources.inputs import input_path, read_deliveries, read_input
-from shoplake.sources.rest import LiveApi, fetch_endpoints
+from shoplake.sources.rest import LiveApi, fetch_endpoints, look_up_erp_orders
 from shoplake.sources.synthetic import SampleShop
 from shoplake.streaming.files import watch_folder
 from shoplake.streaming.orders import ingest_orders, replicate_orders, summarise_sales
@@ -64,13 +67,14 @@ class Commands:
 
     def fetch(self) -> RefreshReport:
         """Read the shop's API and refresh the whole warehouse from it. The token comes from SHOPLAKE_API_TOKEN."""
-        if TOKEN_VARIABLE not in os.environ:
-            raise SystemExit(f"set {TOKEN_VARIABLE} to the API's token")
-        options = self.options
-        connection = Connection(options.url, os.environ[TOKEN_VARIABLE], options.timeout, options.request_delay)
-        api, feeds = LiveApi(connection, options.page_size), list(SHOP_FEEDS.values())
-        pages = fetch_endpoints(self.spark, api, feeds, options.max_pages)
-        return refresh_warehouse(self.warehouse, self.as_of, pages=pages, view_database=options.view_database)
+        api, feeds = LiveApi(self._connection(), self.options.page_size), list(SHOP_FEEDS.values())
+        pages = fetch_endpoints(self.spark, api, feeds, self.options.max_pages)
+        return refresh_warehouse(self.warehouse, self.as_of, pages=pages, view_database=self.options.view_database)
+
+    def fetch_erp(self) -> dict[str, int]:
+        """Fetch ERP orders by name and load them into bronze and silver. The token comes from SHOPLAKE_API_TOKEN."""
+        names = self.spark.read.text(self.options.names).toDF("order_name")
+        return erp.load_erp(self.warehouse, look_up_erp_orders(LiveApi(self._connection()), names), self.as_of)
 
     def daily_load(self) -> dict[str, int]:
         """Run the bronze, silver, gold and check tasks in order."""
@@ -123,6 +127,10 @@ class Commands:
         """Show the size, freshness and status of every layer table."""
         return health.warehouse_health(self.warehouse)
 
+    def runs(self) -> DataFrame:
+        """Show the last week's slowest loads of this warehouse."""
+        return slowest_runs(self.warehouse.read("run_log"), utc_now(), over_seconds=0)
+
     def stream(self) -> None:
         """Run a streaming job over the files of its input table, which must be a folder."""
         start, table = STREAMS[self.options.job]
@@ -134,6 +142,12 @@ class Commands:
         result = ready_made_queries()[self.options.name](self.spark, self.options.input)
         return result.write.parquet(self.options.output) if self.options.output else result
 
+    def _connection(self) -> Connection:
+        if TOKEN_VARIABLE not in os.environ:
+            raise SystemExit(f"set {TOKEN_VARIABLE} to the API's token")
+        options = self.options
+        return Connection(options.url, os.environ[TOKEN_VARIABLE], options.timeout, options.request_delay)
+
     def _input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.options.input, name)
 
@@ -158,45 +172,46 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands with their options."""
+    source = _options("--input", required=True, help="the input folder")
+    stored = _options("--warehouse", required=True, help="the warehouse folder")
+    timed = _options("--as-of", type=datetime.fromisoformat, default=utc_now(), help="the time of the run, in UTC")
+    incremental = _options("--incremental", action="store_true", help="take only what changed since the watermarks")
+    views = _options("--view-database", help="store the BI views in this database of the catalog")
+    api = _options("--url", required=True, help="the base URL of the API")
+    api.add_argument("--timeout", type=float, default=Connection.timeout, help="seconds to wait for an answer")
+    api.add_argument("--request-delay", type=float, default=Connection.request_delay, help="seconds between requests")
+
     parser = argparse.ArgumentParser(prog="shoplake", description="A commerce data warehouse built from Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(method: Callable, *folders: str, timed: bool = True) -> argparse.ArgumentParser:
+    def add(method: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = method.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
+        command = commands.add_parser(name, parents=shared, help=method.__doc__, description=method.__doc__)
         command.set_defaults(run=method)
-        for folder in folders:
-            command.add_argument(f"--{folder}", required=True, help=f"the {folder} folder")
-        if timed:
-            command.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="the run's UTC time")
         return command
 
-    sample = add(Commands.sample, "output")
-    for entity, count in (("customers", 100), ("products", 50), ("orders", 200)):
-        sample.add_argument(f"--{entity}", type=int, default=count)
-    refresh, fetch = add(Commands.refresh, "input", "warehouse"), add(Commands.fetch, "warehouse")
+    sample = add(Commands.sample, timed, _options("--output", required=True, help="a new folder"))
+    sample.add_argument("--customers", type=int, default=SampleShop.customer_count)
+    sample.add_argument("--products", type=int, default=SampleShop.product_count)
+    sample.add_argument("--orders", type=int, default=SampleShop.order_count)
+    refresh = add(Commands.refresh, source, stored, timed, incremental, views)
     refresh.add_argument("--pages", action="store_true", help="also load the input folder's api_pages")
-    fetch.add_argument("--url", required=True, help="the base URL of the API")
+    fetch = add(Commands.fetch, api, stored, timed, views)
     fetch.add_argument("--page-size", type=int, default=LiveApi.page_size)
     fetch.add_argument("--max-pages", type=int, help="stop each endpoint after this many pages")
-    fetch.add_argument("--timeout", type=float, default=Connection.timeout, help="seconds to wait for an answer")
-    fetch.add_argument("--request-delay", type=float, default=Connection.request_delay, help="seconds between requests")
-    for command in (refresh, fetch):
-        command.add_argument("--view-database", help="store the BI views in this database of the catalog")
-    for command in (refresh, *(add(method, "input", "warehouse") for method in (Commands.daily_load, Commands.bronze))):
-        command.add_argument("--incremental", action="store_true", help="take only what changed since the watermarks")
-    for method in (Commands.erp, Commands.raw_sales):
-        add(method, "input", "warehouse")
+    add(Commands.fetch_erp, api, stored, timed, _options("--names", required=True, help="a text file of order names"))
+    for method in (Commands.daily_load, Commands.bronze):
+        add(method, source, stored, timed, incremental)
     for method in (Commands.silver, Commands.gold, Commands.updates, Commands.marts, Commands.archive):
-        add(method, "warehouse")
-    for method in (Commands.check, Commands.replay, Commands.health):
-        add(method, "warehouse", timed=False)
-    stream = add(Commands.stream, "input", "warehouse", timed=False)
-    stream.add_argument("job", choices=STREAMS)
+        add(method, stored, timed)
+    for method in (Commands.erp, Commands.raw_sales):
+        add(method, source, stored, timed)
+    for method in (Commands.check, Commands.replay, Commands.health, Commands.runs):
+        add(method, stored)
+    stream = add(Commands.stream, source, stored, _options("job", choices=STREAMS))
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute", instead of until drained')
-    query = add(Commands.query, "input", timed=False)
+    query = add(Commands.query, source, _options("--output", help="a new folder for the whole result, as Parquet"))
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
@@ -205,8 +220,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shoplake").setLevel(logging.INFO)
-    result = options.run(Commands(SparkSession.getActiveSession() or build_session(), options))
+    commands = Commands(SparkSession.getActiveSession() or build_session(), options)
+    is_load = commands.warehouse and commands.as_of
+    result = _run_logged(commands, options.run) if is_load else options.run(commands)
     if isinstance(result, DataFrame):
         result.show(50, truncate=40)
     elif result:
-        print(result)
+        pprint(result, sort_dicts=False, width=120)
+
+
+def _options(name: str, **settings: object) -> argparse.ArgumentParser:
+    group = argparse.ArgumentParser(add_help=False)
+    group.add_argument(name, **settings)
+    return group
+
+
+def _run_logged(commands: Commands, command: Callable[[Commands], object]) -> object:
+    with logged_run(commands.warehouse, command.__name__) as run:
+        result = command(commands)
+        rows = result.rows_added if isinstance(result, RefreshReport) else result
+        run.records_processed = sum(rows.values()) if isinstance(rows, dict) else None
+    return result

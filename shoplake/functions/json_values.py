@@ -72,13 +72,12 @@ def elements(value: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "array<variant>")
 
 
-def elements_as_sent(text: Column | str, value: Column | str, path: str) -> Column:
-    """The array at ``path`` of parsed text, each element as a variant ``record`` and as ``record_text``.
+def element_texts(text: Column | str, path: str) -> Column:
+    """The JSON text of each element of the array at ``path``.
 
-    A variant sorts keys and writes 47.0 as 47, so JSON that is to be stored is taken from the text instead.
+    A variant sorts keys and writes 47.0 as 47, so JSON that is to be stored is cut from the text instead.
     """
-    texts = F.from_json(F.get_json_object(text, path), "array<string>")
-    return F.arrays_zip(elements(value, path).alias("record"), texts.alias("record_text"))
+    return F.from_json(F.get_json_object(text, path), "array<string>")
 
 
 def array_length(value: Column | str, path: str = "$") -> Column:

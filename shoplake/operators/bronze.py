@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoplake import schemas
 from shoplake.functions.dates import time_literal
 from shoplake.functions.json_values import (
-    elements_as_sent,
+    element_texts,
+    elements,
     is_filled_object,
     is_object,
     member,
@@ -107,14 +108,13 @@ def erp_headers(responses: DataFrame) -> DataFrame:
 
 def erp_lines(responses: DataFrame) -> DataFrame:
     """One row per order line in the successful ERP responses, whether or not they hold a header."""
-    found = elements_as_sent("body", parse_json("body"), "$.order_lines")
-    lines = successful(responses).select("response_no", "fetched_at", F.posexplode(found).alias("_index", "_line"))
-    line = F.col("_line.record")
+    found = F.posexplode(elements(parse_json("body"), "$.order_lines")).alias("_index", "_line")
+    lines = successful(responses).withColumn("_texts", element_texts("body", "$.order_lines")).select("*", found)
     return lines.select(
         "response_no",
         (F.col("_index") + 1).alias("line_position"),
-        *read_record(line, schemas.ERP_LINE),
-        *_erp_stamps(F.when(is_object(line), F.col("_line.record_text")).otherwise(F.to_json(line))),
+        *read_record("_line", schemas.ERP_LINE),
+        *_erp_stamps(F.when(is_object("_line"), F.get("_texts", "_index")).otherwise(F.to_json("_line"))),
     )
 
 

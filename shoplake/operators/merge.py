@@ -18,6 +18,7 @@ from shoplake.sources.table import Table
 BeforeWrite = Callable[[DataFrame, DataFrame], object]
 
 _STORED_IN = "_stored_in"
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def insert_if_absent(table: Table, rows: DataFrame, key: Key, surrogate_key: str | None = None) -> int:
@@ -60,8 +61,7 @@ def pending_rows(source: Table, key: str, target: Table, target_key: str, where:
 
 def partitions_with(table: Table, keys: DataFrame, key: Key) -> set[int]:
     """The partitions that hold any of the given keys, found from the key columns alone."""
-    names = key_columns(key)
-    return table.partitions_of(table.read().join(keys.select(*names).distinct(), names, "left_semi"))
+    return table.partitions_of(_with_keys_of(table.read(), keys, key_columns(key)))
 
 
 def upsert(table: Table, rows: DataFrame, key: Key) -> int:
@@ -134,6 +134,18 @@ def archive_older_than(live: Table, archive: Table, column: str, cutoff: datetim
     live.rewrite(touched, live.read(touched).where(~is_expired))
 
 
+def _with_keys_of(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose key is in the batch, at a cost that follows the batch where it can.
+
+    Ids rise over time, so the batch's range of ids lets Parquet skip most old files. The keys of a batch
+    that is counted to be small are broadcast, so that nothing stored has to be shuffled.
+    """
+    size, low, high = batch.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+    nearby = stored.where(F.col(key[0]).between(low, high)) if isinstance(low, int) else stored
+    keys = batch.select(*key)
+    return nearby.join(F.broadcast(keys) if size <= _MAX_BROADCAST_KEYS else keys.distinct(), key, "left_semi")
+
+
 def _upsert_winners(
     table: Table, rows: DataFrame, key: Key, version: Sequence[str], newest: bool, before_write: BeforeWrite | None
 ) -> int:
@@ -141,8 +153,7 @@ def _upsert_winners(
     best = last_per_key(rows, names, version) if newest else first_per_key(rows, names, version)
     if not table.partitions() and not before_write:
         return table.append(best)
-    # Spark broadcasts the keys of a small batch, so that the stored keys are filtered as they are read.
-    rivals = table.read().join(rows.select(*names).distinct(), names, "left_semi")
+    rivals = _with_keys_of(table.read(), rows, names)
     offered, stored = F.struct(*version), F.col("_stored")
     versions = rivals.select(*names, table.partitioning.value().alias(_STORED_IN), offered.alias("_stored"))
     wins = stored.isNull() | (offered > stored if newest else offered < stored)

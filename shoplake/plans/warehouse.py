@@ -94,6 +94,7 @@ PLAIN: dict[str, Declaration] = {
 OPERATIONS: dict[str, Declaration] = {
     "watermarks": (incremental.WATERMARK, UNPARTITIONED),
     "read_positions": (incremental.POSITION, UNPARTITIONED),
+    "run_log": (schemas.RUN, by_month("start_time", "run_month")),
     "quality_metrics": (METRIC, UNPARTITIONED),
     "dead_letters": (dead_letters.LETTER, by_month("failed_at", "failure_month")),
     "errors": (columns(schemas.ERROR, operation=TEXT, origin=TEXT), by_month("logged_at", "log_month")),

@@ -1,10 +1,13 @@
 """Checks that stand in for the primary and foreign keys which Parquet cannot enforce."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import date_key
 from shoplake.operators.joins import new_rows
+from shoplake.operators.stacking import stacked
 
 
 def duplicate_keys(rows: DataFrame, key: str, delivery: str = "arrival_no") -> DataFrame:
@@ -15,14 +18,21 @@ def duplicate_keys(rows: DataFrame, key: str, delivery: str = "arrival_no") -> D
     return counted.where(F.col("duplicate_count") > 1)
 
 
-def orphan_keys(children: DataFrame, foreign_key: str, parents: DataFrame, key: str) -> DataFrame:
-    """The non-null foreign keys without a parent, with their numbers of children.
+def foreign_keys(children: DataFrame, **constraints: Column) -> DataFrame:
+    """Every key that the rows refer to, by constraint, from one scan. Each constraint gives an array of keys."""
+    named = F.create_map(*(part for name, keys in constraints.items() for part in (F.lit(name), keys)))
+    per_constraint = children.select(F.explode(named).alias("constraint_name", "keys"))
+    return per_constraint.select("constraint_name", F.explode("keys").alias("key")).dropna()
+
+
+def orphan_keys(referred: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``foreign_keys`` without a parent, with their numbers of children.
 
-    Both sides are reduced to one row per key before they are joined.
+    ``parents`` has each constraint's key column. Both sides are reduced to one row per key before the join.
     """
-    counted = children.groupBy(F.col(foreign_key).alias("orphan_key")).agg(F.count("*").alias("child_rows"))
-    known = parents.select(F.col(key).alias("orphan_key")).distinct()
-    return new_rows(counted.dropna(), known, "orphan_key")
+    counted = referred.groupBy("constraint_name", "key").agg(F.count("*").alias("child_rows"))
+    known = stacked({name: keys.toDF("key") for name, keys in parents.items()}, "constraint_name").distinct()
+    return new_rows(counted, known, known.columns).withColumnRenamed("key", "orphan_key")
 
 
 def calendar_coverage(calendar: DataFrame, orders: DataFrame) -> DataFrame:

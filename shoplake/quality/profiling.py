@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def profile(rows: DataFrame) -> DataFrame:
     NaN counts as null. The table is cut into cells, and equal cells are merged within each task before the
     shuffle.
     """
-    texts = [_as_text(F.col(f"c{index}"), field.dataType) for index, field in enumerate(rows.schema)]
+    texts = [_as_text(_present(value, data_type), data_type) for value, data_type in _typed_columns(rows)]
     counted = _cells(rows, texts).groupBy("index").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("cell").isNull()).alias("null_count"),
@@ -54,8 +55,7 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
 
     Each task hands on one small sketch per column, so no value is shuffled.
     """
-    values = [F.col(name) for name in _by_position(rows).columns]
-    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in values]
+    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value, _ in _typed_columns(rows)]
     measured = _cells(rows, hashes).groupBy("index").agg(
         F.count("cell").alias("non_null_count"),
         F.hll_sketch_estimate(distinct_sketch("cell")).alias("approx_unique_count"),
@@ -68,10 +68,10 @@ def run_checks(rows: DataFrame, checks: Sequence[str] = DEFAULT_CHECKS) -> DataF
     """Count the repeats of whole rows and the null cells, NaN included, and say which checks pass."""
     if unknown := [name for name in checks if name not in DEFAULT_CHECKS]:
         raise ValueError(f"unknown checks: {', '.join(unknown)}")
-    texts = [_as_text(F.col(f"c{index}"), field.dataType) for index, field in enumerate(rows.schema)]
+    typed = _typed_columns(rows)
     # Rows are compared by their SHA-256, so 32 bytes of each are shuffled instead of all of it.
-    digest = F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
-    nulls = reduce(operator.add, (text.isNull().cast("long") for text in texts))
+    digest = F.unhex(F.sha2(F.to_json(F.array(*starmap(_as_text, typed))), 256))
+    nulls = reduce(operator.add, (value.isNull().cast("long") for value in starmap(_present, typed)))
     found = {
         "no_duplicate_rows": F.count("*") - F.count_distinct("digest"),
         "no_null_values": F.coalesce(F.sum("nulls"), F.lit(0)),
@@ -90,6 +90,10 @@ def _by_position(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
 
 
+def _typed_columns(rows: DataFrame) -> list[tuple[Column, T.DataType]]:
+    return [(F.col(field.name), field.dataType) for field in _by_position(rows).schema]
+
+
 def _described(rows: DataFrame) -> DataFrame:
     described = [(index, field.name, field.dataType.simpleString()) for index, field in enumerate(rows.schema)]
     return literal_rows(rows.sparkSession, described, "index int, column_name string, data_type string")
@@ -102,9 +106,9 @@ def _cells(rows: DataFrame, values: list[Column]) -> DataFrame:
 def _statistics(rows: DataFrame) -> DataFrame:
     """Two passes over the numeric columns, as one would lose digits on large ids that lie close together."""
     numbers = {
-        index: nan_as_null(F.col(f"c{index}").cast("double"))
-        for index, field in enumerate(rows.schema)
-        if isinstance(field.dataType, (T.NumericType, T.BooleanType))
+        index: nan_as_null(value.cast("double"))
+        for index, (value, data_type) in enumerate(_typed_columns(rows))
+        if isinstance(data_type, (T.NumericType, T.BooleanType))
     }
     if not numbers:
         return literal_rows(rows.sparkSession, [], _STATISTICS)
@@ -116,10 +120,14 @@ def _statistics(rows: DataFrame) -> DataFrame:
     return _by_position(rows).agg(F.array(*statistics).alias("all")).select(F.inline("all")).toDF(*_STATISTICS.names)
 
 
+def _present(value: Column, data_type: T.DataType) -> Column:
+    return nan_as_null(value) if isinstance(data_type, _FLOATS) else value
+
+
 def _as_text(value: Column, data_type: T.DataType) -> Column:
-    """Text that is equal exactly when the values are; null for null and for NaN."""
+    """Text that is equal exactly when the values are."""
     if isinstance(data_type, _FLOATS):
-        return (nan_as_null(value) + 0.0).cast("string")
+        return (value + 0.0).cast("string")
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType, T.TimestampType, T.VariantType, T.BinaryType)):
         return F.when(value.isNotNull(), record_json(value))
     return value.cast("string")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import bronze
-from shoplake.operators.gold import calendar, order_items, order_measures
+from shoplake.operators.gold import calendar, order_measures
 from shoplake.operators.merge import insert_if_absent
 from shoplake.operators.stacking import stacked, union_all
 from shoplake.quality import contracts, integrity, metrics, profiling, reconciliation, rules
@@ -97,14 +97,21 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key of the model, the values that have no parent."""
-    facts, responses = order_measures(orders(spark, data_dir)), read_input(spark, data_dir, "erp_responses")
-    constraints = {
-        "order_customer": (facts, "customer_id", read_input(spark, data_dir, "shop_customers"), "id"),
-        "order_date": (facts, "order_date_key", calendar(spark), "date_key"),
-        "item_product": (order_items(facts), "product_id", read_input(spark, data_dir, "shop_products"), "id"),
-        "erp_line_order": (bronze.erp_lines(responses), "order_id", bronze.erp_headers(responses), "order_id"),
+    responses = read_input(spark, data_dir, "erp_responses")
+    from_orders = integrity.foreign_keys(
+        order_measures(orders(spark, data_dir)),
+        order_customer=F.array("customer_id"),
+        order_date=F.array("order_date_key"),
+        item_product=F.col("items.product_id"),
+    )
+    from_lines = integrity.foreign_keys(bronze.erp_lines(responses), erp_line_order=F.array("order_id"))
+    parents = {
+        "order_customer": read_input(spark, data_dir, "shop_customers").select("id"),
+        "order_date": calendar(spark).select("date_key"),
+        "item_product": read_input(spark, data_dir, "shop_products").select("id"),
+        "erp_line_order": bronze.erp_headers(responses).select("order_id"),
     }
-    return stacked({name: integrity.orphan_keys(*sides) for name, sides in constraints.items()}, "constraint_name")
+    return integrity.orphan_keys(from_orders.unionByName(from_lines), parents)
 
 
 def null_rate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

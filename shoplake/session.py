@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks of this size write Parquet files of about 100 MB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Per-group limits up to this size are applied before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # A JSON object that repeats a key keeps the last value instead of counting as malformed.

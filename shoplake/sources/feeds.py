@@ -9,11 +9,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from shoplake import schemas
 from shoplake.functions.json_values import (
-    elements, elements_as_sent, is_object, key_path, parse_json, read_record, read_value, with_parsed,
+    element_texts, elements, is_object, key_path, read_record, read_value, with_parsed,
 )
 
 HTTP_OK = 200
@@ -101,7 +101,7 @@ MARKETPLACE_FEED = Feed(
         order_no=schemas.LONG,
         placed=schemas.LONG,
         state=schemas.TEXT,
-        total_cents=schemas.LONG,
+        total_cents=DecimalType(18, 0),
         buyer_email=schemas.TEXT,
     ),
     paths={"buyer_email": "$.buyer.email"},
@@ -113,24 +113,24 @@ def successful(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("http_status") == HTTP_OK)
 
 
-def page_records(responses: DataFrame, records_path: str) -> DataFrame:
-    """The records of successful responses, each as a variant ``record`` with its ``position`` from 1."""
-    records = F.posexplode(elements(parse_json("body"), records_path)).alias("position", "record")
-    return successful(responses).select("*", records).withColumn("position", F.col("position") + 1).drop("body")
-
-
 def page_contents(responses: DataFrame, records_path: str) -> DataFrame:
-    """Like ``page_records``, with each record's ``record_text``, and with the pages that are no JSON object.
+    """The records of successful responses: each a variant ``record``, its ``record_text`` and its ``position``.
 
-    Such a page has one row, with a null position and its whole body as ``record_text``.
+    A page that is no JSON object has one row, with a null position and its whole body as the text.
     """
-    parsed = with_parsed(successful(responses), "body", "_body").withColumn(
-        "_malformed", F.when(~is_object("_body"), F.coalesce("body", F.lit("")))
-    )
-    found = parsed.select("*", F.posexplode_outer(elements_as_sent("body", "_body", records_path)).alias("_at", "_one"))
-    return found.where("_at IS NOT NULL OR _malformed IS NOT NULL").select(
+    parsed = with_parsed(successful(responses), "body", "_body").withColumns({
+        "_malformed": F.when(~is_object("_body"), F.coalesce("body", F.lit(""))),
+        "_texts": element_texts("body", records_path),
+    })
+    found = parsed.select("*", F.posexplode_outer(elements("_body", records_path)).alias("_index", "record"))
+    return found.where("_index IS NOT NULL OR _malformed IS NOT NULL").select(
         *(name for name in responses.columns if name != "body"),
-        (F.col("_at") + 1).alias("position"),
-        "_one.record",
-        F.coalesce("_malformed", "_one.record_text").alias("record_text"),
+        (F.col("_index") + 1).alias("position"),
+        "record",
+        F.coalesce("_malformed", F.get("_texts", "_index")).alias("record_text"),
     )
+
+
+def page_records(responses: DataFrame, records_path: str) -> DataFrame:
+    """``page_contents`` without the malformed pages."""
+    return page_contents(responses, records_path).where(F.col("position").isNotNull())

@@ -171,7 +171,7 @@ class Table:
         placed = rows.withColumn(layout.name, layout.value())
         if gather:
             # Unlike repartition, a rebalance splits a large partition over as many tasks as it needs.
-            placed = placed.hint("rebalance", layout.name)
+            placed = placed.hint("rebalance", layout.name).sortWithinPartitions(layout.name, layout.source)
         written = Observation()
         (
             placed.observe(written, F.count("*").alias("rows"))

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shoplake.cli import TOKEN_VARIABLE, main, ready_made_queries
@@ -24,16 +25,24 @@ def test_sample_orders_add_up_and_repeat_with_their_seed(spark):
 def test_from_sample_data_to_reports(spark, warehouse, tmp_path, capsys):
     inputs, stored = ["--input", str(tmp_path / "input")], ["--warehouse", warehouse.root]
     main(["sample", "--output", str(tmp_path / "input"), "--orders", "30"])
-    for command in (["bronze", *inputs], ["silver"], ["gold"], ["check"], ["health"]):
+    for command in (["bronze", *inputs], ["silver"], ["gold"], ["check"], ["health"], ["runs"]):
         main([*command, *stored])
     main(["stream", "sales-summary", *inputs, *stored])
     main(["query", "order_details", *inputs, "--output", str(tmp_path / "details")])
     printed = capsys.readouterr().out
     assert "'fact_orders': 30" in printed and "unhealthy" not in printed
+    assert values(warehouse.read("run_log"), "job_name", "status", "records_processed")[0] == ("bronze", "SUCCESS", 180)
     assert warehouse.read("live_sales_summary").agg(F.sum("total_orders")).first() == (30,)
     assert spark.read.parquet(str(tmp_path / "details")).where("customer_email IS NOT NULL").count() == 30
 
 
+def test_a_failed_load_is_logged_and_raised(spark, warehouse, tmp_path):
+    with pytest.raises(AnalysisException):
+        main(["refresh", "--input", str(tmp_path / "nowhere"), "--warehouse", warehouse.root])
+    ((status, message),) = values(warehouse.read("run_log"), "status", "error_message")
+    assert status == "FAILED" and "nowhere" in message
+
+
 def test_only_queries_are_offered_and_fetching_needs_a_token(spark, warehouse, monkeypatch):
     assert {"sales_overview", "warehouse_refresh"} <= ready_made_queries().keys()
     assert not {"orders", "count_items", "with_method_names"} & ready_made_queries().keys()

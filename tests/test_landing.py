@@ -99,6 +99,9 @@ def test_erp_lines_wait_in_bronze_for_their_header(spark, warehouse):
     assert list(load(1, headless, NOW).values()) == [0, 0, 0, 0]
     assert list(load(2, {"order": {"order_id": "9", "order_name": "SO1"}}, TOMORROW).values()) == [1, 0, 1, 1]
     assert values(warehouse.read("silver_erp_lines"), "order_id", "quantity") == [(9, "0.5000")]
+    more = [{"order_line_id": line, "order_id": order} for line, order in ((1, 9), (2, 8), (2, 9), (3, 9))]
+    assert list(load(3, {"order_lines": more}, TOMORROW).values()) == [0, 4, 0, 1]
+    assert values(warehouse.read("silver_erp_lines"), "order_line_id") == [1, 3]
 
 
 def test_erp_lines_can_stay_nested_under_their_header(spark):

@@ -60,8 +60,9 @@ def test_profiles_accept_any_table(spark):
 
 
 def test_default_checks_count_repeats_and_null_cells(spark):
-    rows = frame(spark, "a string, b string, c double", [("x", None, 1.0)] * 3 + [(None, "x", 1.0), ("x", "", NAN)])
-    assert values(profiling.run_checks(rows)) == [("no_duplicate_rows", 2, False, 2), ("no_null_values", 5, False, 2)]
+    others = [(None, "x", 1.0), ("x", "", NAN), ("x", "", None)]
+    rows = frame(spark, "a string, b string, c double", [("x", None, 1.0)] * 3 + others)
+    assert values(profiling.run_checks(rows)) == [("no_duplicate_rows", 2, False, 2), ("no_null_values", 6, False, 2)]
     with pytest.raises(ValueError, match="unknown checks: no_typos"):
         profiling.run_checks(rows, ["no_typos"])
 

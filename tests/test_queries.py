@@ -1,5 +1,7 @@
 """Every ready-made query against its statement in SQL, and its open columns against their properties."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shoplake.queries import (
@@ -41,9 +43,21 @@ NATURAL_KEYS = {
 MEASURED_COLUMNS = ("load_duration_seconds", "load_rate_records_per_sec")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries run four at a time, since one alone leaves most cores idle on so little data."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        query: pool.submit(lambda query=query: spark_rows(query(spark.newSession(), data_dir)))
+        for query in (item.callspec.params["query"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    rows = spark_rows(query(spark, data_dir))
+def test_query_matches_its_sql(results, data_dir, query, sql):
+    rows = results[query].result()
     open_columns = (*NATURAL_KEYS, *MEASURED_COLUMNS, "data_type")
     assert_same_rows(rows, sql_rows(sql, data_dir), ignoring=open_columns, as_json=JSON_COLUMNS)
     for kind in {row.get("method_kind") for row in rows}:

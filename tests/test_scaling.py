@@ -6,6 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.operators import merge
 from shoplake.operators.dedup import first_per_key
 from shoplake.operators.joins import lookup, new_rows
 from shoplake.queries import extraction, operations, quality, reports
@@ -51,6 +52,13 @@ def test_copies_of_a_key_are_dropped_before_the_only_shuffle(spark, skewed):
     assert [step.split()[0] for step in steps] == ["Exchange", "WindowGroupLimit", "Range", "Exchange", "Range"]
 
 
+def test_merging_a_small_batch_filters_the_table_while_reading_it(spark, warehouse, skewed):
+    table = warehouse.declare("large", skewed.schema)
+    table.append(skewed)
+    plan = plan_of(merge._with_keys_of(table.read(), spark.range(500, 600), ["id"]))
+    assert "GreaterThanOrEqual(id,500)" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_a_hot_month_is_written_by_many_tasks(warehouse, skewed):
     rows = skewed.withColumn("day", F.expr("DATE '2024-01-01'"))
     table = warehouse.declare("hot", rows.schema, by_month("day", "month"))

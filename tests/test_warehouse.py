@@ -111,7 +111,7 @@ def test_health_reports_missing_empty_and_unreadable_tables(warehouse, shop):
     without_products = {(layer, "products"): "no_data" for layer in ("bronze", "silver", "gold")}
     assert statuses() == (without_products, "warning")
     # A corrupted file, made up for the test.
-    Path(warehouse.table("silver_customers").path, "part=0", "broken.parquet").write_text("not parquet")
+    next(Path(warehouse.table("silver_customers").path).glob("*/*.parquet")).write_text("not parquet")
     assert statuses() == ({**without_products, ("silver", "customers"): "unhealthy"}, "unhealthy")
 
 
