@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> Da
 
 
 def new_rows(rows: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
-    """The rows whose key is not in ``stored``, for keys that are filled and unique on both sides.
+    """Of rows with filled and unique keys, those whose key is not in ``stored``.
 
     This is an outer join because the optimizer would move an anti-join below the de-duplication that
     made the keys unique, and so shuffle every copy of a hot key to one task.

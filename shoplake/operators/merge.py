@@ -10,6 +10,7 @@ from shoplake.functions.dates import falls_on, time_literal
 from shoplake.operators.dedup import Key, first_per_key, key_columns, last_per_key
 from shoplake.operators.joins import lookup, new_rows, without_keys
 from shoplake.operators.keys import highest_key, with_surrogate_keys
+from shoplake.operators.stacking import union_all
 from shoplake.session import literal_rows
 from shoplake.sources.scratch import materialized
 from shoplake.sources.table import Table
@@ -41,9 +42,11 @@ def append_unseen(table: Table, rows: DataFrame, key: Key, time: str) -> int:
     newest = table.read().agg(F.max(time)).first()[0] if table.partitions() else None
     if newest is None:
         return table.append(rows)
-    later = rows.where(F.col(time) > time_literal(newest))
-    missed = without_keys(rows.where(F.col(time) <= time_literal(newest)), table.read(), key)
-    return table.append(later.unionByName(missed) if missed.count() else later)
+    is_later = F.col(time) > time_literal(newest)
+    offered, stored = (side.select(*key_columns(key)).distinct() for side in (rows.where(~is_later), table.read()))
+    with materialized(new_rows(offered, stored, key)) as missed:
+        stragglers = [] if missed.isEmpty() else [lookup(rows.where(~is_later), missed, key, "inner")]
+        return table.append(union_all([rows.where(is_later), *stragglers]))
 
 
 def pending_rows(source: Table, key: str, target: Table, target_key: str, where: str = "true") -> DataFrame:
@@ -54,13 +57,15 @@ def pending_rows(source: Table, key: str, target: Table, target_key: str, where:
     """
     if not target.partitions():
         return source.read().where(where)
-    loaded = target.read().select(F.col(target_key).alias(key))
-    missing = source.read().where(where).where(F.col(key).isNotNull()).join(loaded, key, "left_anti")
-    return source.read(source.partitions_of(missing)).where(where)
+    places = source.read().where(where).groupBy(key).agg(F.collect_set(source.partitioning.value()).alias("_places"))
+    missing = new_rows(places.dropna(), target.read().select(F.col(target_key).alias(key)), key)
+    return source.read(number for (number,) in missing.select(F.explode("_places")).distinct().collect()).where(where)
 
 
 def partitions_with(table: Table, keys: DataFrame, key: Key) -> set[int]:
     """The partitions that hold any of the given keys, found from the key columns alone."""
+    if not table.partitions():
+        return set()
     return table.partitions_of(_with_keys_of(table.read(), keys, key_columns(key)))
 
 

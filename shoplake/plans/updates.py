@@ -14,7 +14,7 @@ from shoplake.functions.json_values import record_json
 from shoplake.operators import gold, silver
 from shoplake.operators.bronze import ARRIVAL
 from shoplake.operators.dedup import last_per_key
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import lookup, new_rows
 from shoplake.operators.merge import delete_keys, partitions_with, upsert
 from shoplake.plans.landing import landed_in_run
 from shoplake.plans.layers import BUSINESS_KEYS, load_gold_items, load_method_dimension
@@ -31,26 +31,19 @@ _UPDATE_TIMES = {"orders": "updated_at", "customers": "last_updated", "products"
 def apply_updates(warehouse: Warehouse, as_of: datetime) -> dict[str, int]:
     """After the daily load at ``as_of``, bring what it landed to its newest version. Returns the rows changed.
 
-    A version that is older than the stored one changes nothing.
+    A version that is older than the stored one changes nothing. Orders that were loaded before their customer
+    get that customer's key.
     """
     entities = {f"silver_{entity}": partial(_update_silver, warehouse, entity, as_of) for entity in ENTITIES}
     members = {f"dim_{entity}": partial(_update_dimension, warehouse, entity, as_of) for entity in _DIMENSIONS}
     changed = concurrently(warehouse.spark, entities)
     changed |= concurrently(warehouse.spark, members)
-    changed["fact_orders"] = _update_facts(warehouse, as_of) + link_late_customers(warehouse)
+    changed["fact_orders"] = _update_facts(warehouse, as_of)
     if warehouse.table("fact_order_items").exists():
         changed |= load_gold_items(warehouse, as_of)
     return changed
 
 
-def link_late_customers(warehouse: Warehouse) -> int:
-    """Give the orders that were loaded before their customer that customer's key."""
-    facts = warehouse.table("fact_orders")
-    unlinked = facts.read().where("customer_key IS NULL AND customer_id IS NOT NULL").drop("customer_key")
-    keys = warehouse.read("dim_customers").select("customer_id", "customer_key")
-    return upsert(facts, lookup(unlinked, keys, "customer_id", "inner"), "order_id")
-
-
 def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime) -> int:
     table, key = warehouse.table(f"silver_{entity}"), BUSINESS_KEYS[entity]
     landed = landed_in_run(warehouse, entity, as_of)
@@ -79,7 +72,14 @@ def _update_facts(warehouse: Warehouse, as_of: datetime) -> int:
     dimensions = map(warehouse.read, ("dim_customers", "dim_payment_method", "dim_shipping_method"))
     stored = table.read(partitions_with(table, orders, "order_id"))
     facts = gold.order_facts(orders, *dimensions, as_of).join(stored.select("order_id", "order_key"), "order_id")
-    return upsert(table, _differing(facts, stored, "order_id", "loaded_at"), "order_id")
+    relinked = new_rows(_facts_of_late_customers(warehouse), orders, "order_id")
+    return upsert(table, _differing(facts, stored, "order_id", "loaded_at").unionByName(relinked), "order_id")
+
+
+def _facts_of_late_customers(warehouse: Warehouse) -> DataFrame:
+    unlinked = warehouse.read("fact_orders").where("customer_key IS NULL AND customer_id IS NOT NULL")
+    keys = warehouse.read("dim_customers").select("customer_id", "customer_key")
+    return lookup(unlinked.drop("customer_key"), keys, "customer_id", "inner")
 
 
 def _processed_in_run(warehouse: Warehouse, entity: str, as_of: datetime) -> DataFrame:
