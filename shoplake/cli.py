@@ -6,7 +6,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from importlib import import_module
 from pprint import pprint
 
@@ -18,10 +18,13 @@ from shoplake.functions.dates import utc_now
 from shoplake.operators.bronze import as_deliveries
 from shoplake.operators.monitoring import slowest_runs
 from shoplake.plans import daily_load, erp, health, history, layers, publishing, raw_sales, recovery, retention, updates
+from shoplake.plans.audit import audit_warehouse
 from shoplake.plans.landing import landed_in_run, select_increment
 from shoplake.plans.refresh import RefreshReport, refresh_warehouse
+from shoplake.plans.reporting import REPORT_NAMES, Reports
 from shoplake.plans.run_log import logged_run
-from shoplake.plans.warehouse import Warehouse
+from shoplake.plans.warehouse import TABLES, Warehouse
+from shoplake.quality.rules import DEFAULT_RULES, read_rules
 from shoplake.schemas import INPUT_TABLES
 from shoplake.session import build_session
 from shoplake.sources.feeds import SHOP_FEEDS
@@ -123,6 +126,19 @@ class Commands:
         """Move expired bronze rows and dead letters to their archives."""
         retention.apply_retention(self.warehouse, self.as_of)
 
+    def compact(self) -> dict[str, list[int]]:
+        """Merge the small files that streams and frequent loads leave behind. No other job may write meanwhile."""
+        compacted = {name: retention.compact(self.warehouse.table(name)) for name in TABLES}
+        return {name: partitions for name, partitions in compacted.items() if partitions}
+
+    def report(self) -> DataFrame:
+        """Show or write a report on the warehouse."""
+        return getattr(Reports(self.warehouse, self.options.today), self.options.name)()
+
+    def audit(self) -> DataFrame:
+        """List the contracts, rules and keys that the stored tables violate."""
+        return audit_warehouse(self.warehouse, utc_now(), self.options.rules)
+
     def health(self) -> DataFrame:
         """Show the size, freshness and status of every layer table."""
         return health.warehouse_health(self.warehouse)
@@ -137,10 +153,9 @@ class Commands:
         rows = watch_folder(self.spark, input_path(self.options.input, table), INPUT_TABLES[table])
         start(self.warehouse, rows, every=self.options.every).awaitTermination()
 
-    def query(self) -> DataFrame | None:
+    def query(self) -> DataFrame:
         """Run a ready-made query on an input folder, and show or write its result."""
-        result = ready_made_queries()[self.options.name](self.spark, self.options.input)
-        return result.write.parquet(self.options.output) if self.options.output else result
+        return ready_made_queries()[self.options.name](self.spark, self.options.input)
 
     def _connection(self) -> Connection:
         if TOKEN_VARIABLE not in os.environ:
@@ -177,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     timed = _options("--as-of", type=datetime.fromisoformat, default=utc_now(), help="the time of the run, in UTC")
     incremental = _options("--incremental", action="store_true", help="take only what changed since the watermarks")
     views = _options("--view-database", help="store the BI views in this database of the catalog")
+    output = _options("--output", help="a new folder for the whole result, as Parquet")
     api = _options("--url", required=True, help="the base URL of the API")
     api.add_argument("--timeout", type=float, default=Connection.timeout, help="seconds to wait for an answer")
     api.add_argument("--request-delay", type=float, default=Connection.request_delay, help="seconds between requests")
@@ -206,11 +222,15 @@ def build_parser() -> argparse.ArgumentParser:
         add(method, stored, timed)
     for method in (Commands.erp, Commands.raw_sales):
         add(method, source, stored, timed)
-    for method in (Commands.check, Commands.replay, Commands.health, Commands.runs):
+    for method in (Commands.check, Commands.replay, Commands.compact, Commands.health, Commands.runs):
         add(method, stored)
+    report = add(Commands.report, stored, output, _options("name", choices=REPORT_NAMES))
+    report.add_argument("--today", type=date.fromisoformat, default=utc_now().date(), help="the date of the report")
+    audit = add(Commands.audit, stored, output)
+    audit.add_argument("--rules", type=read_rules, default=DEFAULT_RULES, help="a JSON file of rules for raw orders")
     stream = add(Commands.stream, source, stored, _options("job", choices=STREAMS))
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute", instead of until drained')
-    query = add(Commands.query, source, _options("--output", help="a new folder for the whole result, as Parquet"))
+    query = add(Commands.query, source, output)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     return parser
 
@@ -223,7 +243,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = Commands(SparkSession.getActiveSession() or build_session(), options)
     is_load = commands.warehouse and commands.as_of
     result = _run_logged(commands, options.run) if is_load else options.run(commands)
-    if isinstance(result, DataFrame):
+    if isinstance(result, DataFrame) and getattr(options, "output", None):
+        result.write.parquet(options.output)
+    elif isinstance(result, DataFrame):
         result.show(50, truncate=40)
     elif result:
         pprint(result, sort_dicts=False, width=120)

@@ -1,8 +1,9 @@
-"""Moving old rows out of the live tables."""
+"""Upkeep of the stored tables: moving old rows out, and merging small files."""
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from statistics import fmean
 
 from shoplake.operators.merge import archive_older_than
 from shoplake.plans.warehouse import Warehouse
@@ -25,6 +26,8 @@ DEAD_LETTER_RETENTION = Retention("failed_at", 30, ("failed_at", "letter_id"))
 
 POLICIES = {**{f"bronze_{entity}": BRONZE_RETENTION for entity in ENTITIES}, "dead_letters": DEAD_LETTER_RETENTION}
 
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 def archive_of(table: Table) -> Table:
     """The archive beside a table, with the same columns and partitions."""
@@ -41,3 +44,14 @@ def apply_retention(warehouse: Warehouse, as_of: datetime) -> None:
     """Archive the expired rows of the bronze tables and of the dead-letter queue."""
     jobs = {name: partial(archive_expired, warehouse.table(name), policy, as_of) for name, policy in POLICIES.items()}
     concurrently(warehouse.spark, jobs)
+
+
+def compact(table: Table, min_files: int = 32) -> list[int]:
+    """Rewrite the partitions that many small loads have cut into small files, and return their numbers."""
+    sizes = {partition: table.file_sizes(partition) for partition in sorted(table.partitions())}
+    fragmented = [
+        partition for partition, files in sizes.items() if len(files) >= min_files and fmean(files) < SMALL_FILE_BYTES
+    ]
+    if fragmented:
+        table.rewrite(fragmented, table.read(fragmented).hint("rebalance"))
+    return fragmented

@@ -1,10 +1,12 @@
 """Named quality rules, and the rules that an order has to pass."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +55,11 @@ class ValidatedOrders(NamedTuple):
     counts: DataFrame
 
 
+def read_rules(path: str) -> list[Rule]:
+    """The rules in a JSON file such as ``[{"name": "no_duplicates", "severity": "high", "enabled": true}]``."""
+    return [Rule(**entry) for entry in json.loads(Path(path).read_text())]
+
+
 def run_rules(rows: DataFrame, violations: Mapping[str, Column], rules: Iterable[Rule]) -> DataFrame:
     """Evaluate the enabled rules in one pass. ``violations`` has an aggregate that counts them per rule name."""
     enabled = [rule for rule in rules if rule.enabled]

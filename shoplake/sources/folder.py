@@ -18,9 +18,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return sorted(self.sizes())
+
+    def sizes(self) -> dict[str, int]:
+        """The size in bytes of each entry."""
+        entries = self._files.listStatus(self._location) if self._files.exists(self._location) else ()
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""

@@ -90,6 +90,11 @@ class Table:
         """The partitions that ``rows`` fall into; the calendar bounds their number."""
         return {number for (number,) in rows.select(self.partitioning.value()).distinct().collect()}
 
+    def file_sizes(self, partition: int) -> list[int]:
+        """The sizes in bytes of a partition's data files."""
+        sizes = Folder(self.spark, self._partition_path(partition)).sizes()
+        return [size for name, size in sizes.items() if name.endswith(".parquet")]
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows stored now, in the given partitions or in all."""
         wanted = self.partitions() if partitions is None else set(partitions) & self.partitions()

@@ -5,7 +5,7 @@ import pytest
 
 from shoplake.operators import merge
 from shoplake.operators.keys import with_surrogate_keys
-from shoplake.plans.retention import archive_of
+from shoplake.plans.retention import archive_of, compact
 from shoplake.sources.table import Table, by_month
 from tests.rows import Stopped, frame, stop, values
 
@@ -88,6 +88,14 @@ def test_archiving_neither_loses_nor_doubles_rows_after_a_stop(table, rows, monk
         assert (values(table.read(), "id"), values(archive_of(table).read(), "id")) == ([2, 3], [None, 1, 1])
 
 
+def test_compaction_merges_the_files_of_fragmented_partitions_only(table, rows):
+    for key, day in enumerate(["2024-01-01"] * 3 + ["2024-02-01"] * 2):
+        table.append(rows((key, day, 1)))
+    assert [compact(table, min_files=3) for _ in range(2)] == [[202401], []]
+    assert [len(table.file_sizes(month)) for month in (202401, 202402)] == [1, 2]
+    assert values(table.read(), "id") == [0, 1, 2, 3, 4]
+
+
 def test_surrogate_keys_are_unique_above_the_stored_ones_and_repeatable(spark):
     keys, again = (dict(with_surrogate_keys(spark.range(0, 50_000, 1, n), "key", "id", 70).collect()) for n in (1, 7))
     assert keys == again
