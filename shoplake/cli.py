@@ -118,9 +118,10 @@ class Commands:
         """Load raw order JSON into its daily sales summary."""
         return raw_sales.load_raw_sales(self.warehouse, self._input("raw_orders"), self.as_of)
 
-    def replay(self) -> recovery.Counts:
-        """Try the shop's dead letters once more."""
-        return recovery.replay_dead_letters(self.warehouse).counts
+    def replay(self) -> dict[str, int]:
+        """Try the shop's dead letters once more, and land the records that are recovered."""
+        recovery.replay_dead_letters(self.warehouse)
+        return recovery.land_recovered(self.warehouse, self.as_of)
 
     def archive(self) -> None:
         """Move expired bronze rows and dead letters to their archives."""
@@ -218,11 +219,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.fetch_erp, api, stored, timed, _options("--names", required=True, help="a text file of order names"))
     for method in (Commands.daily_load, Commands.bronze):
         add(method, source, stored, timed, incremental)
-    for method in (Commands.silver, Commands.gold, Commands.updates, Commands.marts, Commands.archive):
+    for method in (Commands.silver, Commands.gold, Commands.updates, Commands.marts, Commands.replay, Commands.archive):
         add(method, stored, timed)
     for method in (Commands.erp, Commands.raw_sales):
         add(method, source, stored, timed)
-    for method in (Commands.check, Commands.replay, Commands.compact, Commands.health, Commands.runs):
+    for method in (Commands.check, Commands.compact, Commands.health, Commands.runs):
         add(method, stored)
     report = add(Commands.report, stored, output, _options("name", choices=REPORT_NAMES))
     report.add_argument("--today", type=date.fromisoformat, default=utc_now().date(), help="the date of the report")

@@ -33,17 +33,17 @@ def append_with_keys(table: Table, rows: DataFrame, key: Key, surrogate_key: str
     return table.append(with_surrogate_keys(rows, surrogate_key, key, highest_key(table, surrogate_key)))
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Key, time: str) -> int:
-    """Append the rows, copies included, whose ``key`` is not stored. The key includes the column ``time``.
+def append_unseen(table: Table, rows: DataFrame, seen: DataFrame, key: Key, time: str) -> int:
+    """Append the rows, copies included, whose ``key`` is not in ``seen``. The key includes the column ``time``.
 
-    Rows later than everything stored are new for certain and are written without a shuffle. Of the others,
+    Rows later than everything seen are new for certain and are written without a shuffle. Of the others,
     only the keys are compared, unless that finds one to be missing.
     """
-    newest = table.read().agg(F.max(time)).first()[0] if table.partitions() else None
+    newest = None if seen.isEmpty() else seen.agg(F.max(time)).first()[0]
     if newest is None:
         return table.append(rows)
     is_later = F.col(time) > time_literal(newest)
-    offered, stored = (side.select(*key_columns(key)).distinct() for side in (rows.where(~is_later), table.read()))
+    offered, stored = (side.select(*key_columns(key)).distinct() for side in (rows.where(~is_later), seen))
     with materialized(new_rows(offered, stored, key)) as missed:
         stragglers = [] if missed.isEmpty() else [lookup(rows.where(~is_later), missed, key, "inner")]
         return table.append(union_all([rows.where(is_later), *stragglers]))

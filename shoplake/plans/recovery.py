@@ -18,7 +18,8 @@ from shoplake.operators.dedup import first_per_key
 from shoplake.operators.errors import classify_errors
 from shoplake.operators.merge import insert_if_absent
 from shoplake.operators.per_record import RecordFunction, try_records
-from shoplake.plans.warehouse import Warehouse
+from shoplake.plans.landing import land_deliveries
+from shoplake.plans.warehouse import RowsAdded, Warehouse
 from shoplake.schemas import INT, TEXT, columns
 from shoplake.session import concurrently
 from shoplake.sources.feeds import SHOP, SHOP_FEEDS
@@ -138,6 +139,17 @@ def replay_dead_letters(
     return Replay(counts, outcomes)
 
 
+def land_recovered(warehouse: Warehouse, as_of: datetime) -> RowsAdded:
+    """Land the recovered records whose ids bronze lacks, so that the next load takes them further."""
+    recovered = {
+        entity: warehouse.read(f"recovered_{entity}")
+        .withColumnsRenamed({"letter_id": "arrival_no", "failed_at": "loaded_at"})
+        .withColumn("source_system", F.lit(SHOP))
+        for entity in SHOP_FEEDS
+    }
+    return land_deliveries(warehouse, recovered, as_of)
+
+
 def _log_failures(warehouse: Warehouse, step: Step, failures: DataFrame, as_of: datetime) -> int:
     unknown = F.lit(None)
     context = F.struct(

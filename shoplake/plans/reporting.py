@@ -20,7 +20,7 @@ class Reports:
 
     def daily_sales(self) -> DataFrame:
         """Orders and sales per calendar day."""
-        return reports.daily_sales(self._read("fact_orders"), self._read("dim_date"))
+        return reports.daily_sales(self._read("fact_orders"), self._read("dim_date")).orderBy("full_date")
 
     def orders_of_year(self) -> DataFrame:
         """This year's orders with their customers' current names. Only its twelve partitions are read."""
@@ -30,7 +30,8 @@ class Reports:
 
     def sales_by_customer(self) -> DataFrame:
         """All customer names, ranked by sales."""
-        return reports.sales_by_customer(self._read("fact_orders"), self._current("dim_customers"))
+        ranked = reports.sales_by_customer(self._read("fact_orders"), self._current("dim_customers"))
+        return ranked.orderBy("sales_rank")
 
     def top_products(self) -> DataFrame:
         """The ten products that occur in the most orders."""
@@ -38,11 +39,11 @@ class Reports:
 
     def top_cities(self) -> DataFrame:
         """Sales of the four leading shipping cities and of all others."""
-        return reports.top_cities(self._read("fact_orders"))
+        return reports.top_cities(self._read("fact_orders")).orderBy("city_rank")
 
     def monthly_growth(self) -> DataFrame:
         """Revenue and orders per currency and month, with their growth."""
-        return reports.monthly_growth(self._read("silver_orders"))
+        return reports.monthly_growth(self._read("silver_orders")).orderBy("currency", "month_start")
 
     def sales_kpis(self) -> DataFrame:
         """The dashboard's headline figures."""
@@ -51,11 +52,11 @@ class Reports:
     def customer_distribution(self) -> DataFrame:
         """Customers, orders and spend per buyer segment and per city."""
         analysis = views.customer_analysis(self._read("silver_orders"), self._read("silver_customers"), self._today)
-        return reports.customer_distribution(analysis)
+        return reports.customer_distribution(analysis).orderBy("customer_count", ascending=False)
 
     def cohort_retention(self) -> DataFrame:
         """How many customers of each first-order month buy again."""
-        return reports.cohort_retention(self._read("silver_orders"))
+        return reports.cohort_retention(self._read("silver_orders")).orderBy("cohort_month", "months_since")
 
     def erp_reconciliation(self) -> DataFrame:
         """Each ERP order checked against its shop order."""

@@ -11,6 +11,7 @@ from shoplake.plans import landing, replication
 from shoplake.plans.erp import load_erp
 from shoplake.schemas import ERP_RESPONSE, INT, LONG, ORDER_CHANGE, TIME, columns
 from shoplake.sources.feeds import MARKETPLACE_FEED, SHOP_FEEDS
+from shoplake.sources.table import Table
 from tests.rows import NOW, TOMORROW, Stopped, delivered, frame, pages, stop, values
 
 
@@ -41,7 +42,7 @@ def test_a_watermark_never_moves_back_and_waits_for_the_write(spark, warehouse,
 
     land(1, "2024-05-01", NOW)
     land(2, "2024-04-01", TOMORROW)
-    monkeypatch.setattr(landing, "insert_if_absent", stop)
+    monkeypatch.setattr(Table, "append", stop)
     with pytest.raises(Stopped):
         land(3, "2024-06-01", TOMORROW)
     stored = values(warehouse.read("watermarks"), "last_load_timestamp", "created_at", "updated_at")

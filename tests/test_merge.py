@@ -29,10 +29,9 @@ def test_insert_if_absent_never_changes_a_stored_row(table, rows):
 
 
 def test_append_unseen_keeps_copies_and_finds_stragglers(table, rows):
-    first = [(1, "2024-01-02", 0), (1, "2024-01-02", 0)]
-    assert merge.append_unseen(table, rows(*first), ["id", "day"], "day") == 2
-    assert merge.append_unseen(table, rows(*first), ["id", "day"], "day") == 0
-    merge.append_unseen(table, rows(*first, (2, "2024-01-01", 0), (3, "2024-01-03", 0)), ["id", "day"], "day")
+    first, more = [(1, "2024-01-02", 0)] * 2, [(2, "2024-01-01", 0), (3, "2024-01-03", 0)]
+    for offered, added in ((first, 2), (first, 0), (first + more, 2)):
+        assert merge.append_unseen(table, rows(*offered), table.read(), ["id", "day"], "day") == added
     assert values(table.read(), "id") == [1, 1, 2, 3]
 
 

@@ -85,3 +85,4 @@ def test_a_replay_that_stops_loses_no_letter_and_doubles_no_record(warehouse, le
     assert outcomes == ["recovered", "failed", "exhausted", "skipped", "skipped"]
     assert values(warehouse.read("dead_letters"), "letter_id", "attempts") == [(1, 1), (2, 3), (3, 0), (4, 0)]
     assert values(warehouse.read("recovered_customers"), "id", "status") == [(7, "active")]
+    assert [recovery.land_recovered(warehouse, NOW)["bronze_customers"] for _ in range(2)] == [1, 0]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from shoplake.plans import daily_load, health, layers, raw_sales, refresh, retention, updates
+from shoplake.plans.landing import land_deliveries
 from shoplake.plans.promotion import promote
 from shoplake.plans.publishing import publish_views, refresh_marts
 from shoplake.quality.reconciliation import ReconciliationFailed
@@ -115,9 +116,11 @@ def test_health_reports_missing_empty_and_unreadable_tables(warehouse, shop):
     assert statuses() == ({**without_products, ("silver", "customers"): "unhealthy"}, "unhealthy")
 
 
-def test_retention_moves_old_bronze_rows_only(warehouse, shop):
+def test_archived_rows_do_not_land_again(warehouse, shop):
     daily_load.load_bronze(warehouse, {"orders": shop["orders"]}, NOW)
     retention.apply_retention(warehouse, NOW)
+    for every_row in (True, False):
+        land_deliveries(warehouse, {"orders": shop["orders"]}, TOMORROW, every_row)
     bronze = warehouse.table("bronze_orders")
     assert (bronze.read().count(), retention.archive_of(bronze).read().count()) == (0, 4)
 
