@@ -70,7 +70,7 @@ def concurrently(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]])
 
     Every job runs to its end; the first failure is then raised.
     """
-    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(with_job_properties(job)) for name, job in jobs.items()}
+        # Wrapping each job on its own gives every thread its own copy of the job group and other properties.
+        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
     return {name: job.result() for name, job in running.items()}
