@@ -25,9 +25,9 @@ METHOD_TYPES = {"payment": "Online", "shipping": "Standard"}
 
 VALIDITY = columns(effective_date=TIME, expiration_date=TIME, is_current=FLAG)
 
-DIM_CUSTOMER = columns(columns(customer_key=LONG), silver.CUSTOMER, VALIDITY, first_loaded_at=TIME)
+DIM_CUSTOMER = columns(columns(customer_key=LONG), silver.CUSTOMER, VALIDITY, silver.ORIGIN)
 
-DIM_PRODUCT = columns(columns(product_key=LONG), silver.PRODUCT, VALIDITY, category=TEXT, first_loaded_at=TIME)
+DIM_PRODUCT = columns(columns(product_key=LONG), silver.PRODUCT, VALIDITY, silver.ORIGIN, category=TEXT)
 
 DIM_DATE = columns(
     date_key=INT, full_date=DATE, day_of_week=INT, day_name=TEXT, day_of_month=INT, day_of_year=INT,
@@ -41,12 +41,13 @@ ORDER_MEASURES = columns(
     order_id=LONG, reference_id=TEXT, customer_id=LONG, order_date_key=INT, order_status=TEXT, items_count=INT,
     subtotal_amount=MONEY, discount_amount=MONEY, tax_amount=MONEY, shipping_cost=MONEY, total_amount=MONEY,
     currency=TEXT, coupon_code=TEXT, shipping_country=TEXT, shipping_city=TEXT,
-    order_created_at=TIME, order_updated_at=TIME, first_loaded_at=TIME,
+    order_created_at=TIME, order_updated_at=TIME,
 )
 
 FACT_ORDER = columns(
     columns(order_key=LONG, customer_key=LONG, payment_method_key=LONG, shipping_method_key=LONG),
     ORDER_MEASURES,
+    silver.ORIGIN,
     loaded_at=TIME,
 )
 

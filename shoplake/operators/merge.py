@@ -62,13 +62,6 @@ def pending_rows(source: Table, key: str, target: Table, target_key: str, where:
     return source.read(number for (number,) in missing.select(F.explode("_places")).distinct().collect()).where(where)
 
 
-def partitions_with(table: Table, keys: DataFrame, key: Key) -> set[int]:
-    """The partitions that hold any of the given keys, found from the key columns alone."""
-    if not table.partitions():
-        return set()
-    return table.partitions_of(_with_keys_of(table.read(), keys, key_columns(key)))
-
-
 def upsert(table: Table, rows: DataFrame, key: Key) -> int:
     """Replace matched rows, insert the others and keep the rest. A null key matches itself.
 
@@ -99,7 +92,7 @@ def replace_keys(table: Table, rows: DataFrame, key: Key, partitions: set[int])
 
 def delete_keys(table: Table, keys: DataFrame, key: Key) -> None:
     """Take the rows with the given keys out of the table."""
-    if touched := partitions_with(table, keys, key):
+    if table.partitions() and (touched := table.partitions_of(_with_keys_of(table.read(), keys, key_columns(key)))):
         table.rewrite(touched, without_keys(table.read(touched), keys, key))
 
 

@@ -17,8 +17,9 @@ from shoplake.schemas import (
     DATE, DOUBLE, ERP_MONEY, ERP_QUANTITY, FLAG, INT, LONG, MONEY, ORDER_ITEM, TEXT, TIME, columns,
 )
 
-# When the row was cleaned, and when its key first reached the warehouse.
-LINEAGE = columns(processed_at=TIME, first_loaded_at=TIME)
+# The delivery that a row was made from, and when its key first reached the warehouse. Gold keeps both.
+ORIGIN = columns(arrival_no=LONG, first_loaded_at=TIME)
+LINEAGE = columns(columns(processed_at=TIME), ORIGIN)
 
 ORDER = columns(
     order_id=LONG, reference_id=TEXT, order_status=TEXT, order_date=TIME,

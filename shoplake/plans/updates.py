@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import time_literal
-from shoplake.functions.json_values import record_json
 from shoplake.operators import gold, silver
 from shoplake.operators.bronze import ARRIVAL
 from shoplake.operators.dedup import last_per_key
 from shoplake.operators.joins import lookup, new_rows
-from shoplake.operators.merge import delete_keys, partitions_with, upsert
+from shoplake.operators.merge import delete_keys, upsert
 from shoplake.plans.landing import landed_in_run
 from shoplake.plans.layers import BUSINESS_KEYS, load_gold_items, load_method_dimension
 from shoplake.plans.warehouse import Warehouse
@@ -46,12 +45,11 @@ def apply_updates(warehouse: Warehouse, as_of: datetime) -> dict[str, int]:
 
 def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime) -> int:
     table, key = warehouse.table(f"silver_{entity}"), BUSINESS_KEYS[entity]
-    landed = landed_in_run(warehouse, entity, as_of)
-    stored = table.read(partitions_with(table, landed.selectExpr(f"id AS {key}"), key))
-    versions = stored.selectExpr(f"{key} AS id", f"{_UPDATE_TIMES[entity]} AS stored_update", "first_loaded_at")
-    newest = last_per_key(landed, "id", ["updated_at", *ARRIVAL.names]).join(versions, "id")
-    cleaned = _CLEANERS[entity](newest.where("stored_update IS NULL OR updated_at >= stored_update"), as_of)
-    with materialized(_differing(cleaned, stored, key, "processed_at")) as updated:
+    newest = last_per_key(landed_in_run(warehouse, entity, as_of), "id", ["updated_at", *ARRIVAL.names])
+    stored = table.read().withColumnsRenamed({key: "id", _UPDATE_TIMES[entity]: "stored_update"})
+    others = _from_other_deliveries(newest, stored, "id", "stored_update", "first_loaded_at")
+    newer = others.where("stored_update IS NULL OR updated_at >= stored_update")
+    with materialized(_CLEANERS[entity](newer, as_of)) as updated:
         if entity == "orders":
             # An order without stored items gets them loaded afresh, by this run or by the next.
             delete_keys(warehouse.table("fact_order_items"), updated, key)
@@ -61,19 +59,19 @@ def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime) -> int:
 def _update_dimension(warehouse: Warehouse, entity: str, as_of: datetime) -> int:
     table, key = warehouse.table(f"dim_{entity}"), BUSINESS_KEYS[entity]
     attributes = _processed_in_run(warehouse, entity, as_of).drop("processed_at")
-    kept = table.read().drop(*(name for name in attributes.columns if name != key))
-    return upsert(table, _differing(attributes.join(kept, key), table.read(), key), key)
+    kept = (name for name in table.schema.names if name not in attributes.columns)
+    return upsert(table, _from_other_deliveries(attributes, table.read(), key, *kept), key)
 
 
 def _update_facts(warehouse: Warehouse, as_of: datetime) -> int:
-    table, orders = warehouse.table("fact_orders"), _processed_in_run(warehouse, "orders", as_of)
-    methods = {kind: partial(load_method_dimension, warehouse, orders, kind, as_of) for kind in gold.METHOD_TYPES}
-    concurrently(warehouse.spark, methods)
-    dimensions = map(warehouse.read, ("dim_customers", "dim_payment_method", "dim_shipping_method"))
-    stored = table.read(partitions_with(table, orders, "order_id"))
-    facts = gold.order_facts(orders, *dimensions, as_of).join(stored.select("order_id", "order_key"), "order_id")
-    relinked = new_rows(_facts_of_late_customers(warehouse), orders, "order_id")
-    return upsert(table, _differing(facts, stored, "order_id", "loaded_at").unionByName(relinked), "order_id")
+    table, processed = warehouse.table("fact_orders"), _processed_in_run(warehouse, "orders", as_of)
+    with materialized(_from_other_deliveries(processed, table.read(), "order_id", "order_key")) as orders:
+        methods = {kind: partial(load_method_dimension, warehouse, orders, kind, as_of) for kind in gold.METHOD_TYPES}
+        concurrently(warehouse.spark, methods)
+        dimensions = map(warehouse.read, ("dim_customers", "dim_payment_method", "dim_shipping_method"))
+        corrected = gold.order_facts(orders, *dimensions, as_of).join(orders["order_id", "order_key"], "order_id")
+        relinked = new_rows(_facts_of_late_customers(warehouse), orders, "order_id")
+        return upsert(table, corrected.unionByName(relinked), "order_id")
 
 
 def _facts_of_late_customers(warehouse: Warehouse) -> DataFrame:
@@ -86,8 +84,7 @@ def _processed_in_run(warehouse: Warehouse, entity: str, as_of: datetime) -> Dat
     return warehouse.read(f"silver_{entity}").where(F.col("processed_at") == time_literal(as_of))
 
 
-def _differing(rows: DataFrame, stored: DataFrame, key: str, *ignoring: str) -> DataFrame:
-    """The rows that differ from the stored row of their key. Of that side, only digests are shuffled."""
-    digest = F.sha2(record_json(*(name for name in stored.columns if name not in ignoring)), 256)
-    known = stored.select(key, digest.alias("_digest"))
-    return rows.join(known, key).where(digest != F.col("_digest")).drop("_digest")
+def _from_other_deliveries(rows: DataFrame, stored: DataFrame, key: str, *carried: str) -> DataFrame:
+    """The rows that stem from another delivery than the stored row of their key, with some of its columns."""
+    known = stored.select(key, F.col("arrival_no").alias("_stored_arrival"), *carried)
+    return rows.join(known, key).where("arrival_no <> _stored_arrival").drop("_stored_arrival")
