@@ -129,7 +129,7 @@ CUSTOM_SOURCE_INGEST = f"""
     SELECT response_no, pos::INT AS record_position, {whole("record", "order_no")} AS order_id,
            make_timestamp({whole("record", "placed")} * 1000000) AS order_date,
            upper({text("record", "state")}) AS order_status,
-           ({number("record", "total_cents", "DECIMAL(20,0)")} * 0.01)::DECIMAL(18,2) AS total_amount,
+           ({number("record", "total_cents", "DECIMAL(18,0)")} * 0.01)::DECIMAL(18,2) AS total_amount,
            {text("record", "buyer.email")} AS customer_email
     FROM {elements("api_pages WHERE source_system = 'MARKET' AND http_status = 200", "body", "$.result.rows")}
 """
