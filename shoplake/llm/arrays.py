@@ -27,6 +27,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def longest_first(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """For reading lists side by side: their order by falling length, and how many are left at each step."""
+    return np.argsort(-lengths, kind="stable"), (len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
+
+
 def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each list along the first axis; zero for an empty one."""
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)
@@ -73,9 +78,9 @@ class Tokens:
         return Tokens(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Tokens:
-    """The runs of bytes between ASCII ``separators``, with A to Z in lower case."""
-    data, bounds = byte_view(pc.ascii_lower(texts))
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True) -> Tokens:
+    """The runs of bytes between ASCII ``separators``; ``fold_case`` puts A to Z in lower case."""
+    data, bounds = byte_view(pc.ascii_lower(texts) if fold_case else texts)
     inside = ~is_any_of(data, separators)
     after_gap = np.concatenate([[True], ~inside])
     after_gap[bounds] = True

@@ -1,32 +1,94 @@
 """Ready-made runs of the corpus operators, each over whole tables of an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.decontamination import benchmark_windows, measure_contamination
+from shoplake.llm.html_examples import starter_labeller
+from shoplake.llm.html_text import extract_main_text
+from shoplake.llm.language_model import score_documents
 from shoplake.llm.near_duplicates import near_duplicate_groups
 from shoplake.llm.neighbours import nearest_neighbours
+from shoplake.llm.pieces import decode_pieces, encode_pieces
+from shoplake.llm.secret_examples import starter_model
+from shoplake.llm.secret_scan import scan_secrets
 from shoplake.llm.sharding import assign_shards, links_within_groups
+from shoplake.llm.token_counts import count_tokens
+from shoplake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from shoplake.sources.inputs import read_as_stored
 from shoplake.sources.scratch import materialize
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+TOKEN_LIMIT = 2048
 SHARDS = 40
 NEIGHBOURS = 20
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, and from how many candidates they were picked."""
+    docs = _documents(spark, data_dir)
+    scanned = scan_secrets(docs, starter_model(docs), path="source")
+    return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds a context of 2,048 tokens."""
+    return count_tokens(_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER)).select(
+        "doc_id", _text_bytes().alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A classifier from the folder's labelled documents, of which a fifth is held out."""
+    return fit_toxicity(_documents(spark, data_dir), read_as_stored(spark, data_dir, "labels").where(~_held_out(5)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was kept from the classifier."""
+    return score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out(5).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, at a similarity of 0.85 between five-word shingles."""
     return near_duplicate_groups(_documents(spark, data_dir), similarity=0.85)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under models of nine tenths of the corpus."""
+    scored = score_documents(_documents(spark, data_dir), training=~_held_out(10))
+    return scored.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = read_as_stored(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, starter_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of equal row counts, with equal texts drawn together."""
-    text = F.coalesce("text", F.lit(""))
     described = materialize(
         _documents(spark, data_dir).select(
             "doc_id",
-            (F.octet_length(text).cast("long") + 16).alias("size"),
-            F.crc32(text).alias("text_crc32"),
+            (_text_bytes() + 16).alias("size"),
+            F.crc32(_text()).alias("text_crc32"),
             F.unhex(F.sha2("text", 256)).alias("digest"),
         )
     )
@@ -49,6 +111,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text again."""
+    model = tokenizer_file(PIECE_MODEL)
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        "piece_ids",
+        (F.col("decoded") == _text()).alias("round_trip"),
+    )
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
     embeddings = read_as_stored(spark, data_dir, "embeddings")
@@ -57,3 +131,16 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents")
+
+
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))
+
+
+def _text_bytes() -> Column:
+    return F.octet_length(_text()).cast("long")
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document is in the first of ``folds`` parts. One without an id is, so nothing is learnt from it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))

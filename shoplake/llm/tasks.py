@@ -24,7 +24,8 @@ def text_or_empty(text: Column | str) -> Column:
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Runs of strings or lists that hold ``size`` bytes or elements, plus at most one whole row."""
+    """Runs of strings, lists or records with a ``text`` that hold ``size`` bytes or elements, plus at most a row."""
+    values = values.field("text") if pa.types.is_struct(values.type) else values
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     lengths = lengths.fill_null(0).to_numpy().astype(np.int64)
     firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
