@@ -74,6 +74,11 @@ def falls_on(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"`{column}` IS NOT NULL AND to_date(`{column}`) IN ({listed})" if listed else "false")
 
 
+def is_one_of(moment: Column, moments: Iterable[datetime]) -> Column:
+    """Whether a time is among ``moments``."""
+    return moment.isin([time_literal(listed) for listed in moments])
+
+
 def days_until(day: date, moment: Column | str) -> Column:
     """Days from the date of ``moment`` to ``day``."""
     return F.datediff(F.lit(day), F.to_date(moment))

@@ -10,13 +10,15 @@ null. Values are then read by path, under the same rules for every source:
   stands for its JSON text.
 """
 
+import secrets
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.functions.dates import instant_as_utc
+from shoplake.session import configured
 
 # Options under which JSON output keeps null fields and microseconds.
 LOSSLESS_JSON = {
@@ -30,16 +32,24 @@ _PLAIN_INTEGER = r"-?(0|[1-9]\d*)"
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d:\d\d)"
+_END_MARK = secrets.token_hex(8)
 
 
 def parse_json(text: Column | str) -> Column:
     """The text as a variant, or null if it is not valid JSON.
 
-    Spark stops reading after the first value and would accept ``{} junk``. Inside a wrapper, such
-    trailing text breaks the parse as it should.
+    Spark stops reading after the first value and would accept ``{} junk``. So the text is read as the start of
+    an array, and counts only if the very next element is a mark that no text can know.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return member(wrapped, "$[0].value")
+    if active := SparkSession.getActiveSession():
+        configured(active)
+
+    def only_value(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, member(pair, "$[0]"))
+
+    # Going through a list of one element parses the text once, although the result is looked at twice.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.transform(F.array(wrapped), only_value)[0]
 
 
 def with_parsed(rows: DataFrame, text: str, name: str, path: str = "$") -> DataFrame:
@@ -48,6 +58,7 @@ def with_parsed(rows: DataFrame, text: str, name: str, path: str = "$") -> DataF
     The optimizer copies a projected expression into every filter that uses it, but not the output of
     a generator, hence the explode of a single element.
     """
+    configured(rows.sparkSession)
     value = parse_json(text) if path == "$" else member(parse_json(text), path)
     return rows.withColumn(name, F.explode(F.array(value)))
 

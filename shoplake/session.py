@@ -16,7 +16,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Results depend on these, so every entry point applies them to the session that it is given.
+REQUIRED_SETTINGS = {
+    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys and hot output partitions are split at run time.
@@ -27,8 +34,6 @@ SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Per-group limits up to this size are applied before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
-    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A refresh compiles several hundred code fragments, most of which the next run can use again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression triples the time to build a wide plan.
@@ -42,6 +47,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def configured(spark: SparkSession) -> SparkSession:
+    """The caller's session, with the required settings applied."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of all that ``rows`` are made from; enormous where it has none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(leaf).stats().sizeInBytes())) for leaf in range(leaves.size()))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs inside this session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

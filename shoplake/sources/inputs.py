@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.schemas import ENTITIES, INPUT_TABLES
+from shoplake.session import configured
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -12,7 +13,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    return configured(spark).read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
