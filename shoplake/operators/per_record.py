@@ -19,6 +19,9 @@ RecordFunction = Callable[[dict], Mapping[str, object]]
 
 FAILURE = columns(error_type=TEXT, error_message=TEXT, traceback=TEXT)
 
+# What Arrow raises for a value that does not fit its type.
+_UNFIT = (pa.ArrowException, ArithmeticError, TypeError, ValueError)
+
 
 def map_records(records: DataFrame, function: RecordFunction, schema: StructType) -> DataFrame:
     """Turn each record into exactly one row of ``schema``. An exception fails the job."""
@@ -26,7 +29,7 @@ def map_records(records: DataFrame, function: RecordFunction, schema: StructType
 
 
 def try_records(records: DataFrame, function: RecordFunction, schema: StructType) -> DataFrame:
-    """Add to each record the function's ``result``, or the ``failure`` if it raised."""
+    """Add to each record the function's ``result``, or the ``failure`` if it raised or does not fit ``schema``."""
     outcome = columns(result=schema, failure=FAILURE)
     attempt = partial(_try_batches, function, to_arrow_type(outcome))
     tried = records.mapInArrow(attempt, columns(records.schema, _outcome=outcome))
@@ -45,14 +48,30 @@ def _try_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         outcomes = [_try_record(function, record) for record in _records(batch)]
-        yield batch.append_column("_outcome", pa.array(outcomes, outcome))
+        try:
+            converted = pa.array(outcomes, outcome)
+        except _UNFIT:
+            converted = pa.concat_arrays([_converted(tried, outcome) for tried in outcomes])
+        yield batch.append_column("_outcome", converted)
 
 
 def _try_record(function: RecordFunction, record: dict) -> dict:
     try:
         return {"result": function(record)}
     except Exception as error:
-        return {"failure": dict(zip(FAILURE.names, (type(error).__name__, str(error), traceback.format_exc())))}
+        return _failure(error)
+
+
+def _converted(tried: dict, outcome: pa.DataType) -> pa.Array:
+    try:
+        return pa.array([tried], outcome)
+    except _UNFIT as error:
+        return pa.array([_failure(error)], outcome)
+
+
+def _failure(error: Exception) -> dict:
+    texts = type(error).__name__, str(error), traceback.format_exc()
+    return {"failure": {name: text.encode(errors="replace").decode() for name, text in zip(FAILURE.names, texts)}}
 
 
 def _records(batch: pa.RecordBatch) -> Iterator[dict]:

@@ -32,6 +32,15 @@ def test_every_record_ends_in_exactly_one_place_however_often_it_runs(warehouse,
         assert logged == [("medium", "unknown_error", "successors")]
 
 
+def test_a_result_of_the_wrong_type_becomes_one_dead_letter(spark, warehouse):
+    results = [{"next_id": 1}, {"next_id": "two"}, {"next_id": 2**70}, "no mapping", {"next_id": None}]
+    step = recovery.Step("typed", lambda order: results[order["id"]], columns(next_id=LONG), "SHOP", "orders")
+    records = delivered(spark, "orders", *({"id": number} for number in range(len(results))))
+    assert recovery.process_records(warehouse, step, records, NOW) == (5, 2, 3)
+    assert values(step.output(warehouse, records).read(), "id") == [0, 4]
+    assert values(warehouse.read("dead_letters"), "origin") == ["typed/2", "typed/3", "typed/4"]
+
+
 def test_failing_fast_writes_nothing(warehouse, step, records):
     with pytest.raises(recovery.RecordFailed, match="1 of 2 records"):
         recovery.process_records(warehouse, step, records, NOW, fail_fast=True)
