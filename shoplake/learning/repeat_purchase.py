@@ -1,5 +1,6 @@
 """How likely each customer is to order again."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,8 @@ QUARTER_DAYS = 92
 
 FEATURES = ("past_orders", "recency_days", "tenure_days", "recent_orders")
 
+log = logging.getLogger(__name__)
+
 
 def customer_snapshots(orders: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
     """Per cutoff and customer: what was known before that day, and whether an order followed in the horizon."""
@@ -45,6 +48,7 @@ def repeat_purchase_scores(
     if training.select("ordered_again").distinct().count() == 2:
         score = _learned_probability(training)
     else:
+        log.warning("the history shows only one outcome, so scores follow each customer's own rate and no model")
         score = _own_rate_probability(horizon_days)
     return customers.select("customer_id", "past_orders", "recency_days", "ordered_again", score.alias("score"))
 

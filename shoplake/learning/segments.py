@@ -1,5 +1,6 @@
 """Customer segments by recency, frequency and spend."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -15,6 +16,8 @@ from shoplake.sources.scratch import materialize
 
 MEASURES = ("recency_days", "order_count", "total_spent")
 
+log = logging.getLogger(__name__)
+
 
 def customer_value(orders: DataFrame, today: date) -> DataFrame:
     """Each customer's days since the last order, number of orders and subtotal spend before ``today``."""
@@ -51,6 +54,7 @@ def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]
     """The k-means centres, or the points themselves if there are no more of them than segments."""
     few = [row.point for row in points.select("point").distinct().take(segments + 1)]
     if len(few) <= segments:
+        log.warning("only %d distinct customers by their features, so each kind is a segment of its own", len(few))
         return few
     features = points.select(array_to_vector(F.col("point")).alias("features"))
     fits = {seed: partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, features) for seed in range(starts)}

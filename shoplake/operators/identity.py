@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.text import lower_stripped, strip
 from shoplake.operators.joins import lookup
-from shoplake.sources.scratch import materialize
+from shoplake.sources.scratch import iterate
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -35,10 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Chains shrink geometrically, and the number of links never grows.
     """
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    return iterate(links.distinct(), lambda linked: _small_star(_large_star(linked)), until=_are_stars)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -25,10 +25,11 @@ def profile(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, its exact number of distinct values and, for numbers and flags, statistics.
 
     NaN counts as null. The table is cut into cells, and equal cells are merged within each task before the
-    shuffle.
+    shuffle. Long cells are compared by their SHA-256.
     """
     texts = [_as_text(_present(value, data_type), data_type) for value, data_type in _typed_columns(rows)]
-    counted = _cells(rows, texts).groupBy("index").agg(
+    compact = F.when(F.octet_length("cell") >= 64, F.sha2("cell", 256)).otherwise(F.col("cell"))
+    counted = _cells(rows, texts).withColumn("cell", compact).groupBy("index").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("cell").isNull()).alias("null_count"),
         F.count_distinct("cell").alias("unique_count"),

@@ -30,7 +30,8 @@ log = logging.getLogger(__name__)
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are complete, not negative and not dated in the future. The counts are logged."""
     checked = rules.validate_orders(read_as_stored(spark, data_dir, "shop_orders"), NOW)
-    log.info("order validation: %s", checked.counts.first().asDict())
+    if log.isEnabledFor(logging.INFO):
+        log.info("order validation: %s", checked.counts.first().asDict())
     return checked.valid.selectExpr(
         "id AS order_id", "customer_id", "created_at AS order_date", "status", "total_amount", "arrival_no"
     )

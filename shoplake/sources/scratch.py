@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,17 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until a test holds. Each round is written, and gives back the space of the one before it."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows = _write_and_read(rows, folder)
+    while not until(rows):
+        spent, folder = folder, scratch_folder(rows.sparkSession, "rows")
+        rows = _write_and_read(step(rows), folder)
+        spent.discard()
+    return rows
+
+
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
