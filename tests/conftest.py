@@ -32,4 +32,6 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_dir():
     """A sample input folder; ``TEST_DATA_SET`` picks another than the usual one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01"))
