@@ -10,5 +10,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few functions that run in Python workers travel with their tasks, so executors need no installation.
+# The functions that run in Python workers travel with their tasks, so executors need no installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

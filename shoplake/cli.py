@@ -7,6 +7,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 from pprint import pprint
 
@@ -19,7 +20,7 @@ from shoplake.operators.bronze import as_deliveries
 from shoplake.operators.monitoring import slowest_runs
 from shoplake.plans import daily_load, erp, health, history, layers, publishing, raw_sales, recovery, retention, updates
 from shoplake.plans.audit import audit_warehouse
-from shoplake.plans.landing import landed_in_run, select_increment
+from shoplake.plans.increments import load_increment
 from shoplake.plans.refresh import RefreshReport, refresh_warehouse
 from shoplake.plans.reporting import REPORT_NAMES, Reports
 from shoplake.plans.run_log import logged_run
@@ -65,14 +66,17 @@ class Commands:
     def refresh(self) -> RefreshReport:
         """Refresh the whole warehouse from delivered records, and from recorded API pages if asked."""
         pages = self._input("api_pages") if self.options.pages else None
-        database = self.options.view_database
-        return refresh_warehouse(self.warehouse, self.as_of, self._deliveries(), pages, view_database=database)
+        return self._load(partial(refresh_warehouse, pages=pages, view_database=self.options.view_database))
 
     def fetch(self) -> RefreshReport:
         """Read the shop's API and refresh the whole warehouse from it. The token comes from SHOPLAKE_API_TOKEN."""
         api, feeds = LiveApi(self._connection(), self.options.page_size), list(SHOP_FEEDS.values())
-        pages = fetch_endpoints(self.spark, api, feeds, self.options.max_pages)
-        return refresh_warehouse(self.warehouse, self.as_of, pages=pages, view_database=self.options.view_database)
+        pages, cut_short = fetch_endpoints(self.spark, api, feeds, self.options.max_pages)
+        report = refresh_warehouse(
+            self.warehouse, self.as_of, pages=pages, view_database=self.options.view_database, hold_watermarks=cut_short
+        )
+        report.findings.extend(f"{name} was cut short, so its watermark stays" for name in sorted(cut_short))
+        return report
 
     def fetch_erp(self) -> dict[str, int]:
         """Fetch ERP orders by name and load them into bronze and silver. The token comes from SHOPLAKE_API_TOKEN."""
@@ -81,12 +85,11 @@ class Commands:
 
     def daily_load(self) -> dict[str, int]:
         """Run the bronze, silver, gold and check tasks in order."""
-        added = daily_load.run_daily_load(self.warehouse, self._deliveries(), self.as_of)
-        return added | layers.load_gold_items(self.warehouse, self.as_of)
+        return self._load(daily_load.run_daily_load) | layers.load_gold_items(self.warehouse, self.as_of)
 
     def bronze(self) -> dict[str, int]:
         """Append the newly delivered records to bronze."""
-        return daily_load.load_bronze(self.warehouse, self._deliveries(), self.as_of)
+        return self._load(daily_load.load_bronze)
 
     def silver(self) -> dict[str, int]:
         """Clean the new bronze records into silver."""
@@ -101,9 +104,8 @@ class Commands:
         daily_load.check_load(self.warehouse)
 
     def updates(self) -> dict[str, int]:
-        """Record the versions that the run at --as-of landed in the histories, and bring the star up to them."""
-        for entity, kept in (("customers", history.CUSTOMERS), ("products", history.PRODUCTS)):
-            history.update_history(self.warehouse, kept, landed_in_run(self.warehouse, entity, self.as_of), self.as_of)
+        """Record the versions landed since the last update in the histories, and bring the star up to them."""
+        history.record_histories(self.warehouse, self.as_of)
         return updates.apply_updates(self.warehouse, self.as_of)
 
     def marts(self) -> dict[str, int]:
@@ -167,9 +169,11 @@ class Commands:
     def _input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.options.input, name)
 
-    def _deliveries(self) -> dict[str, DataFrame]:
-        delivered = read_deliveries(self.spark, self.options.input)
-        return select_increment(self.warehouse, delivered, self.as_of) if self.options.incremental else delivered
+    def _load[Report](self, load: Callable[..., Report]) -> Report:
+        delivered, limit = read_deliveries(self.spark, self.options.input), self.options.max_deliveries
+        if self.options.incremental or limit is not None:
+            return load_increment(self.warehouse, delivered, self.as_of, limit, load)[0]
+        return load(self.warehouse, delivered=delivered, as_of=self.as_of)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -191,7 +195,8 @@ def build_parser() -> argparse.ArgumentParser:
     source = _options("--input", required=True, help="the input folder")
     stored = _options("--warehouse", required=True, help="the warehouse folder")
     timed = _options("--as-of", type=datetime.fromisoformat, default=utc_now(), help="the time of the run, in UTC")
-    incremental = _options("--incremental", action="store_true", help="take only what changed since the watermarks")
+    incremental = _options("--incremental", action="store_true", help="take only deliveries that no run has taken")
+    incremental.add_argument("--max-deliveries", type=int, help="run incrementally, taking at most so many per entity")
     views = _options("--view-database", help="store the BI views in this database of the catalog")
     output = _options("--output", help="a new folder for the whole result, as Parquet")
     api = _options("--url", required=True, help="the base URL of the API")

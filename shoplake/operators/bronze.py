@@ -36,7 +36,8 @@ def arrival_order(records: DataFrame) -> list[str]:
 def records_from_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of a feed's pages, with one more row for each malformed page.
 
-    A row with a null ``id`` cannot be landed; ``problem`` then says why and ``received`` keeps its text.
+    The feed's key is given as ``id`` and the whole record as ``record_text``. A row with a null ``id`` cannot be
+    landed; ``problem`` then says why and ``received`` keeps its text.
     """
     typed = page_contents(pages, feed.records_path).select(
         F.col("response_no").alias("arrival_no"),
@@ -45,13 +46,13 @@ def records_from_pages(pages: DataFrame, feed: Feed) -> DataFrame:
         "position",
         *feed.fields("record"),
         "record_text",
-    )
+    ).withColumn("id", F.col(feed.key))
     problem = F.when(F.col("position").isNull(), "malformed page").otherwise("no readable id")
     return typed.withColumns({
         **feed.nested_fields("record_text"),
         "problem": F.when(F.col("id").isNull(), problem),
         "received": F.when(F.col("id").isNull(), F.coalesce("record_text", F.lit("null"))),
-    }).drop("record_text")
+    })
 
 
 def as_deliveries(rows: DataFrame, feed: Feed, arrival_no: Column, loaded_at: datetime) -> DataFrame:
@@ -71,17 +72,19 @@ def as_deliveries(rows: DataFrame, feed: Feed, arrival_no: Column, loaded_at: da
 
 def records_from_deliveries(delivered: DataFrame) -> DataFrame:
     """Records that the loader delivered already typed, in the shape of ``records_from_pages``."""
-    own_fields = [name for name in delivered.columns if name not in schemas.DELIVERY.names]
-    return delivered.withColumns({
-        "position": F.lit(0),
-        "problem": F.when(F.col("id").isNull(), "no readable id"),
-        "received": F.when(F.col("id").isNull(), record_json(*own_fields)),
-    })
+    return delivered.withColumn("position", F.lit(0))
 
 
 def rejected_records(records: DataFrame, entity: str) -> DataFrame:
-    """The rows that cannot be landed, as failures for the dead-letter queue."""
-    return records.where(F.col("id").isNull()).select(
+    """The rows that cannot be landed, as failures for the dead-letter queue.
+
+    Records that came typed have no ``received`` text, so their own fields are written as JSON here.
+    """
+    rejects = records.where(F.col("id").isNull())
+    if "received" not in records.columns:
+        own_fields = [name for name in records.columns if name not in (*schemas.DELIVERY.names, "position")]
+        rejects = rejects.withColumns({"problem": F.lit("no readable id"), "received": record_json(*own_fields)})
+    return rejects.select(
         F.concat_ws("/", F.lit("landing"), *arrival_order(records)).alias("origin"),
         "source_system",
         F.lit(entity).alias("entity_type"),

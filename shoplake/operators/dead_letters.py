@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import time_literal
 from shoplake.functions.json_values import key_path, read_value, with_parsed
 from shoplake.operators.dedup import first_per_key
-from shoplake.operators.merge import insert_if_absent
+from shoplake.operators.merge import absent_from, append_with_keys
 from shoplake.schemas import DEAD_LETTER, LONG, RECORDS, TEXT, columns
-from shoplake.sources.table import Table
+from shoplake.sources.table import Table, archive_of
 
 MAX_REPLAYS = 3
 
@@ -32,7 +32,7 @@ SKIPPED, EXHAUSTED, RECOVERED, FAILED = "skipped", "exhausted", "recovered", "fa
 
 
 def file_dead_letters(queue: Table, failures: DataFrame, as_of: datetime) -> int:
-    """Store each failure once, and return how many letters are new.
+    """Store each failure once, archived letters included, and return how many letters are new.
 
     ``failures`` has ``source_system``, ``entity_type``, ``origin``, ``error_type``, ``error_message``, the
     ``record`` as JSON text and, where there was an exception, its ``traceback``.
@@ -42,7 +42,8 @@ def file_dead_letters(queue: Table, failures: DataFrame, as_of: datetime) -> int
         "attempts": F.lit(0),
         "traceback": F.col("traceback") if "traceback" in failures.columns else F.lit(None).cast(TEXT),
     })
-    return insert_if_absent(queue, letters, LETTER_IDENTITY, surrogate_key="letter_id")
+    fresh = absent_from(letters, LETTER_IDENTITY, queue, archive_of(queue), among=failures.select("origin"))
+    return append_with_keys(queue, fresh, LETTER_IDENTITY, "letter_id")
 
 
 def waiting_letters(letters: DataFrame, source_system: str | None = None, entity: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from shoplake.functions.dates import time_literal
 from shoplake.operators.dedup import first_per_key, last_per_key
 from shoplake.operators.joins import lookup
 from shoplake.operators.keys import highest_key, with_surrogate_keys
-from shoplake.operators.merge import replace_keys
+from shoplake.operators.merge import near_keys, replace_keys
 from shoplake.operators.ordering import preceding_max
 from shoplake.operators.stacking import union_all
 from shoplake.sources.scratch import materialized
@@ -43,7 +43,8 @@ def merge_history(
     ``set_aside``. The current version remembers the latest change that agreed with it, so the result does
     not depend on where batches are cut, and merging a batch again changes nothing.
     """
-    current = versions_at(dimension.read()).join(changes.select(key).distinct(), key, "left_semi")
+    keys = changes.select(key)
+    current = near_keys(versions_at(dimension.read()), keys).join(keys.distinct(), key, "left_semi")
     with materialized(_judge(changes, key, tracked, current)) as judged:
         verdicts = {verdict for (verdict,) in judged.select("verdict").distinct().collect()}
         if set_aside and LATE in verdicts:
@@ -61,7 +62,7 @@ def merge_history(
         )
         versions = lookup(current.drop(*_BOOKKEEPING).unionByName(opened), confirmations, key, "inner")
         with materialized(_with_validity(versions, key)) as updated:
-            replace_keys(dimension, updated, surrogate_key, dimension.partitions_of(updated))
+            replace_keys(dimension, updated, surrogate_key, dimension.partitions_of(current))
 
 
 def timely_changes(changes: DataFrame, key: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Choosing the rows of an incremental run, and remembering how far runs have come."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import as_utc, time_literal
@@ -114,16 +115,34 @@ def row_images(changes: DataFrame, after_lsn: int | None = None) -> DataFrame:
     return images if after_lsn is None else images.where(F.col("start_lsn") > after_lsn)
 
 
+def arrived_after(position: Position) -> Column:
+    """Whether a delivery comes strictly after ``position``, by ``loaded_at`` and then ``arrival_no``."""
+    if position.timestamp is None:
+        return F.lit(True)
+    loaded_at, since = F.col("loaded_at"), time_literal(position.timestamp)
+    return (loaded_at > since) | ((loaded_at == since) & (F.col("arrival_no") > position.last_id))
+
+
+def read_positions(positions: Table) -> defaultdict[str, Position]:
+    """The stored position of every reader; the very beginning for one that has none."""
+    stored = positions.read().select("reader_name", "last_timestamp", "last_id").collect()
+    return defaultdict(Position, {reader: Position(*position) for reader, *position in stored})
+
+
 def read_position(positions: Table, reader: str) -> Position:
-    """The stored position of a reader; the very beginning if it has none."""
-    stored = positions.read().where(F.col("reader_name") == reader).select("last_timestamp", "last_id").first()
-    return Position(*stored) if stored else Position()
+    """The stored position of one reader."""
+    return read_positions(positions)[reader]
+
+
+def store_positions(positions: Table, reached: Mapping[str, Position], as_of: datetime) -> None:
+    """Remember how far readers have come. Call this only after the rows up to there are written."""
+    own = literal_rows(positions.spark, [(reader, *at, as_utc(as_of)) for reader, at in reached.items()], POSITION)
+    positions.replace(positions.read().where(~F.col("reader_name").isin(*reached)).unionByName(own))
 
 
 def store_position(positions: Table, reader: str, position: Position, as_of: datetime) -> None:
-    """Remember a reader's position. Call this only after the rows up to it are written."""
-    own = literal_rows(positions.spark, [(reader, *position, as_utc(as_of))], POSITION)
-    positions.replace(positions.read().where(F.col("reader_name") != reader).unionByName(own))
+    """Remember the position of one reader."""
+    store_positions(positions, {reader: position}, as_of)
 
 
 def cap_per_run(records: DataFrame, limit: int = 1000) -> DataFrame:

@@ -1,28 +1,53 @@
 """Surrogate keys."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.dedup import Key, key_columns
-from shoplake.sources.table import Table
+from shoplake.session import input_bytes
+from shoplake.sources.table import UNPARTITIONED, Partitioning, Table, archive_of
+
+LANE_BYTES = 512 << 20
 
-KEY_LANES = 16_384
+# So many partitions can have lanes of their own; more of them share lanes, which only makes tasks longer.
+_PARTITION_SLOTS = 64
 
 
-def with_surrogate_keys(rows: DataFrame, name: str, natural_key: Key, after: int = 0) -> DataFrame:
+def with_surrogate_keys(
+    rows: DataFrame,
+    name: str,
+    natural_key: Key,
+    after: int = 0,
+    layout: Partitioning = UNPARTITIONED,
+    lane_bytes: int = LANE_BYTES,
+) -> DataFrame:
     """Give each row, unique in ``natural_key``, its own key above ``after``.
 
-    Rows are hashed into lanes, and lane ``i`` hands out every ``KEY_LANES``-th number starting at ``i``.
+    Rows are hashed into lanes, and of ``n`` lanes, lane ``i`` hands out every ``n``-th number starting at ``i``.
     No task needs another's count, and a retried task gives the same keys again. Keys have gaps.
+
+    A partition of ``layout`` gets one lane for each ``lane_bytes`` of input. The shuffle that numbers the rows
+    thus also gathers them for writing, and still splits a partition that holds most of them.
     """
-    natural = key_columns(natural_key)
-    lane = F.pmod(F.xxhash64(*natural), F.lit(KEY_LANES))
+    natural, tasks = key_columns(natural_key), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = min(max(1, math.ceil(input_bytes(rows) / lane_bytes)), 4 * tasks)
+    lane = F.pmod(F.xxhash64(layout.value()), _PARTITION_SLOTS) * spread + F.pmod(F.xxhash64(*natural), spread)
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*natural)).cast("long")
-    return rows.withColumn(name, (place - 1) * KEY_LANES + lane + (after + 1))
+    return rows.withColumn(name, (place - 1) * (_PARTITION_SLOTS * spread) + lane + (after + 1))
 
 
 def highest_key(table: Table, name: str) -> int:
-    """The greatest key stored so far, or 0."""
-    if not table.partitions():
-        return 0
-    return table.read().agg(F.max(name)).first()[0] or 0
+    """The greatest key that the table or its archive has been seen to hold, or 0.
+
+    The answer is noted with the table, so each file is read for it only once, and a key whose row has left the
+    table since is not given out again.
+    """
+    kind = f"highest-{name}"
+    highest = max((int(mark) for mark in table.marks(kind) if mark.isdecimal()), default=0)
+    for source in filter(Table.exists, (table, archive_of(table))):
+        with source.unread_by(table, kind) as rows:
+            if rows.inputFiles() and (found := rows.agg(F.max(name)).first()[0] or 0) > highest:
+                table.add_marks(kind, {str(highest := found)})
+    return highest

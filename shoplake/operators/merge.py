@@ -24,13 +24,43 @@ _MAX_BROADCAST_KEYS = 1_000_000
 
 def insert_if_absent(table: Table, rows: DataFrame, key: Key, surrogate_key: str | None = None) -> int:
     """Append the rows, unique in ``key``, that are not stored yet, and return how many."""
-    fresh = new_rows(rows, table.read(), key) if table.partitions() else rows
+    fresh = absent_from(rows, key, table)
     return append_with_keys(table, fresh, key, surrogate_key) if surrogate_key else table.append(fresh)
 
 
+def absent_from(rows: DataFrame, key: Key, *tables: Table, among: DataFrame | None = None) -> DataFrame:
+    """The rows, unique in ``key``, that none of the tables holds.
+
+    ``among`` names some of the key's columns, with all their values in ``rows``, where that is cheaper to read.
+    """
+    stored = [table.read() for table in tables if table.partitions()]
+    if not stored:
+        return rows
+    among = rows.select(*key_columns(key)) if among is None else among
+    return new_rows(rows, near_keys(union_all(stored), among), key)
+
+
+def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """A part of ``stored`` that holds all its matches for ``keys``, cut down while it is read and never shuffled.
+
+    Ids rise over time, so the range of the first key column lets Parquet skip most old files. Keys that are
+    counted to be few are broadcast as well, and then nothing but the matches is left.
+    """
+    first = keys.columns[0]
+    size, low, high = keys.agg(F.count(first), F.min(first), F.max(first)).first()
+    if not size:
+        return stored.limit(0)
+    if isinstance(low, int):
+        stored = stored.where(F.col(first).between(low, high))
+    elif keys.dtypes[0][1] == "timestamp_ntz":
+        stored = stored.where(F.col(first).between(time_literal(low), time_literal(high)))
+    return stored.join(F.broadcast(keys), keys.columns, "left_semi") if size <= _MAX_BROADCAST_KEYS else stored
+
+
 def append_with_keys(table: Table, rows: DataFrame, key: Key, surrogate_key: str) -> int:
     """Append the rows with new surrogate keys, all above the stored ones."""
-    return table.append(with_surrogate_keys(rows, surrogate_key, key, highest_key(table, surrogate_key)))
+    keyed = with_surrogate_keys(rows, surrogate_key, key, highest_key(table, surrogate_key), table.partitioning)
+    return table.append(keyed, gathered=True)
 
 
 def append_unseen(table: Table, rows: DataFrame, seen: DataFrame, key: Key, time: str) -> int:
@@ -43,23 +73,20 @@ def append_unseen(table: Table, rows: DataFrame, seen: DataFrame, key: Key, time
     if newest is None:
         return table.append(rows)
     is_later = F.col(time) > time_literal(newest)
-    offered, stored = (side.select(*key_columns(key)).distinct() for side in (rows.where(~is_later), seen))
+    offered = rows.where(~is_later).select(*key_columns(key))
+    offered, stored = offered.distinct(), near_keys(seen, offered).select(*offered.columns).distinct()
     with materialized(new_rows(offered, stored, key)) as missed:
         stragglers = [] if missed.isEmpty() else [lookup(rows.where(~is_later), missed, key, "inner")]
         return table.append(union_all([rows.where(is_later), *stragglers]))
 
 
-def pending_rows(source: Table, key: str, target: Table, target_key: str, where: str = "true") -> DataFrame:
-    """The partitions of ``source`` that hold a key which ``target`` lacks.
+def load_unread(source: Table, target: Table, load: Callable[[DataFrame], int], purpose: str = "load") -> int:
+    """Give ``load`` the rows of ``source`` that ``target`` has not taken in yet; if there are none, run no job.
 
-    Only key columns are compared over the whole history, so a daily load reads just its own partitions
-    in full. Nothing is remembered between runs: whatever a stopped run left behind is found again.
+    Whatever a stopped run left behind is offered again, so ``load`` must skip what it has already done.
     """
-    if not target.partitions():
-        return source.read().where(where)
-    places = source.read().where(where).groupBy(key).agg(F.collect_set(source.partitioning.value()).alias("_places"))
-    missing = new_rows(places.dropna(), target.read().select(F.col(target_key).alias(key)), key)
-    return source.read(number for (number,) in missing.select(F.explode("_places")).distinct().collect()).where(where)
+    with source.unread_by(target, purpose) as rows:
+        return load(rows) if rows.inputFiles() or not target.exists() else 0
 
 
 def upsert(table: Table, rows: DataFrame, key: Key) -> int:
@@ -69,8 +96,12 @@ def upsert(table: Table, rows: DataFrame, key: Key) -> int:
     """
     if not table.partitions():
         return table.append(rows)
-    stored = table.read().select(*key_columns(key), table.partitioning.value().alias(_STORED_IN))
-    return _apply_changes(table, lookup(rows, stored, key), key)
+    first, stored = key_columns(key)[0], table.read()
+    with materialized(rows) as offered:
+        near = near_keys(stored.dropna(subset=first), offered.select(first))
+        near = near.unionByName(stored.where(F.col(first).isNull()))
+        places = near.select(*key_columns(key), table.partitioning.value().alias(_STORED_IN))
+        return _apply_changes(table, lookup(offered, places, key), key)
 
 
 def upsert_newest(table: Table, rows: DataFrame, key: Key, version: Sequence[str]) -> int:
@@ -86,13 +117,16 @@ def upsert_earliest(
 
 
 def replace_keys(table: Table, rows: DataFrame, key: Key, partitions: set[int]) -> None:
-    """Within ``partitions``, put ``rows`` in the place of the stored rows with their keys, all or nothing."""
-    table.rewrite(partitions, without_keys(table.read(partitions), rows, key).unionByName(rows))
+    """Add ``rows`` and take the stored rows with their keys out of ``partitions``, all or nothing."""
+    table.rewrite(partitions, without_keys(table.read(partitions), rows, key).unionByName(rows), adding=True)
 
 
 def delete_keys(table: Table, keys: DataFrame, key: Key) -> None:
     """Take the rows with the given keys out of the table."""
-    if table.partitions() and (touched := table.partitions_of(_with_keys_of(table.read(), keys, key_columns(key)))):
+    if not table.partitions():
+        return
+    keys = keys.select(*key_columns(key))
+    if touched := table.partitions_of(near_keys(table.read(), keys).join(keys.distinct(), keys.columns, "left_semi")):
         table.rewrite(touched, without_keys(table.read(touched), keys, key))
 
 
@@ -132,18 +166,6 @@ def archive_older_than(live: Table, archive: Table, column: str, cutoff: datetim
     live.rewrite(touched, live.read(touched).where(~is_expired))
 
 
-def _with_keys_of(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows whose key is in the batch, at a cost that follows the batch where it can.
-
-    Ids rise over time, so the batch's range of ids lets Parquet skip most old files. The keys of a batch
-    that is counted to be small are broadcast, so that nothing stored has to be shuffled.
-    """
-    size, low, high = batch.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
-    nearby = stored.where(F.col(key[0]).between(low, high)) if isinstance(low, int) else stored
-    keys = batch.select(*key)
-    return nearby.join(F.broadcast(keys) if size <= _MAX_BROADCAST_KEYS else keys.distinct(), key, "left_semi")
-
-
 def _upsert_winners(
     table: Table, rows: DataFrame, key: Key, version: Sequence[str], newest: bool, before_write: BeforeWrite | None
 ) -> int:
@@ -151,24 +173,22 @@ def _upsert_winners(
     best = last_per_key(rows, names, version) if newest else first_per_key(rows, names, version)
     if not table.partitions() and not before_write:
         return table.append(best)
-    rivals = _with_keys_of(table.read(), rows, names)
+    rivals = near_keys(table.read(), rows.select(*names))
     offered, stored = F.struct(*version), F.col("_stored")
     versions = rivals.select(*names, table.partitioning.value().alias(_STORED_IN), offered.alias("_stored"))
     wins = stored.isNull() | (offered > stored if newest else offered < stored)
-    return _apply_changes(table, best.join(versions, names, "left").where(wins).drop("_stored"), names, before_write)
-
-
-def _apply_changes(table: Table, matched: DataFrame, key: Key, before_write: BeforeWrite | None = None) -> int:
-    """Rewrite only the partitions that gain or lose a row, and none at all if every row is new."""
-    with materialized(matched) as changes:
-        count, losing, gaining = changes.agg(
-            F.count("*"), F.collect_set(_STORED_IN), F.collect_set(table.partitioning.value())
-        ).first()
-        rows = changes.drop(_STORED_IN)
-        if count and before_write:
-            before_write(rows, table.read(losing).join(rows, key_columns(key), "left_semi"))
-        if losing:
-            replace_keys(table, rows, key, {*losing, *gaining})
-        elif count:
-            table.append(rows)
+    with materialized(best.join(versions, names, "left").where(wins).drop("_stored")) as winners:
+        return _apply_changes(table, winners, names, before_write)
+
+
+def _apply_changes(table: Table, changes: DataFrame, key: Key, before_write: BeforeWrite | None = None) -> int:
+    """Rewrite only the partitions that lose a row, and none at all if every row is new."""
+    count, losing = changes.agg(F.count("*"), F.collect_set(_STORED_IN)).first()
+    rows = changes.drop(_STORED_IN)
+    if count and before_write:
+        before_write(rows, table.read(losing).join(rows, key_columns(key), "left_semi"))
+    if losing:
+        replace_keys(table, rows, key, set(losing))
+    elif count:
+        table.append(rows)
     return count

@@ -4,7 +4,7 @@ Unlike ``refresh_warehouse``, it keeps every delivered row in bronze, so later v
 available. The tasks share nothing but the stored tables.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,21 +15,28 @@ from shoplake.plans.warehouse import RowsAdded, Warehouse
 from shoplake.quality.reconciliation import check_layers
 
 
-def run_daily_load(warehouse: Warehouse, delivered: Mapping[str, DataFrame], as_of: datetime) -> RowsAdded:
+def run_daily_load(
+    warehouse: Warehouse, delivered: Mapping[str, DataFrame], as_of: datetime, hold_watermarks: Collection[str] = ()
+) -> RowsAdded:
     """Load the three layers and check them."""
-    added = load_layers(warehouse, delivered, as_of)
+    added = load_layers(warehouse, delivered, as_of, hold_watermarks)
     check_load(warehouse)
     return added
 
 
-def load_layers(warehouse: Warehouse, delivered: Mapping[str, DataFrame], as_of: datetime) -> RowsAdded:
+def load_layers(
+    warehouse: Warehouse, delivered: Mapping[str, DataFrame], as_of: datetime, hold_watermarks: Collection[str] = ()
+) -> RowsAdded:
     """Run the bronze, silver and gold tasks in order."""
-    return load_bronze(warehouse, delivered, as_of) | load_silver(warehouse, as_of) | load_gold(warehouse, as_of)
+    landed = load_bronze(warehouse, delivered, as_of, hold_watermarks)
+    return landed | load_silver(warehouse, as_of) | load_gold(warehouse, as_of)
 
 
-def load_bronze(warehouse: Warehouse, delivered: Mapping[str, DataFrame], as_of: datetime) -> RowsAdded:
+def load_bronze(
+    warehouse: Warehouse, delivered: Mapping[str, DataFrame], as_of: datetime, hold_watermarks: Collection[str] = ()
+) -> RowsAdded:
     """Append the deliveries that bronze has not seen."""
-    return land_deliveries(warehouse, delivered, as_of, every_row=True)
+    return land_deliveries(warehouse, delivered, as_of, every_row=True, hold_watermarks=hold_watermarks)
 
 
 def check_load(warehouse: Warehouse) -> None:

@@ -70,3 +70,10 @@ def update_history(warehouse: Warehouse, history: History, records: DataFrame, a
 
     dimension = warehouse.table(history.table)
     merge_history(dimension, history.changes(records), history.key, history.surrogate_key, history.tracked, set_aside)
+
+
+def record_histories(warehouse: Warehouse, as_of: datetime) -> None:
+    """Merge into both histories whatever has been landed since they were last brought up to date."""
+    for entity, history in (("customers", CUSTOMERS), ("products", PRODUCTS)):
+        with warehouse.table(f"bronze_{entity}").unread_by(warehouse.table(history.table)) as records:
+            update_history(warehouse, history, records, as_of)

@@ -1,5 +1,10 @@
-"""Loading silver from bronze and the star from silver. Both only insert: a stored row never changes."""
+"""Loading silver from bronze and the star from silver. Both only insert: a stored row never changes.
 
+Each table takes only the files of its source that it has not read yet, and compares them with just those of its
+own rows that can match, so a load costs what it brings and not what the warehouse holds.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -7,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators import gold, silver
-from shoplake.operators.history import versions_at
-from shoplake.operators.joins import new_rows
-from shoplake.operators.merge import append_with_keys, insert_if_absent, pending_rows
+from shoplake.operators.merge import absent_from, append_with_keys, insert_if_absent, load_unread, near_keys
 from shoplake.plans.warehouse import RowsAdded, Warehouse
 from shoplake.schemas import ENTITIES, require_entity
 from shoplake.session import concurrently
@@ -23,41 +26,40 @@ _CLEANERS = {"orders": silver.silver_orders, "customers": silver.silver_customer
 
 def load_silver(warehouse: Warehouse, as_of: datetime) -> RowsAdded:
     """Clean the bronze records whose ids silver does not hold yet."""
-
-    def load(entity: str) -> int:
-        source, target = warehouse.table(f"bronze_{entity}"), warehouse.table(f"silver_{entity}")
-        return load_silver_table(warehouse, entity, pending_rows(source, "id", target, BUSINESS_KEYS[entity]), as_of)
-
-    return concurrently(warehouse.spark, {f"silver_{entity}": partial(load, entity) for entity in ENTITIES})
+    jobs = {
+        f"silver_{entity}": _job(warehouse, f"bronze_{entity}", f"silver_{entity}", as_of, load_silver_table, entity)
+        for entity in ENTITIES
+    }
+    return concurrently(warehouse.spark, jobs)
 
 
 def load_gold(warehouse: Warehouse, as_of: datetime) -> RowsAdded:
     """Load the calendar and the four dimensions from silver, and then the order fact."""
-    orders = _pending_silver(warehouse, "orders")
-    added = concurrently(
-        warehouse.spark,
-        {
-            "dim_date": lambda: load_calendar(warehouse),
-            "dim_customers": lambda: load_customer_dimension(warehouse, _pending_silver(warehouse, "customers"), as_of),
-            "dim_products": lambda: load_product_dimension(warehouse, _pending_silver(warehouse, "products"), as_of),
-            "dim_payment_method": lambda: load_method_dimension(warehouse, orders, "payment", as_of),
-            "dim_shipping_method": lambda: load_method_dimension(warehouse, orders, "shipping", as_of),
-        },
-    )
-    return added | {"fact_orders": load_order_facts(warehouse, orders, as_of)}
+    jobs = {
+        "dim_date": partial(load_calendar, warehouse),
+        "dim_customers": _job(warehouse, "silver_customers", "dim_customers", as_of, load_customer_dimension),
+        "dim_products": _job(warehouse, "silver_products", "dim_products", as_of, load_product_dimension),
+    }
+    for kind in gold.METHOD_TYPES:
+        load = partial(load_method_dimension, kind=kind)
+        jobs[f"dim_{kind}_method"] = _job(warehouse, "silver_orders", f"dim_{kind}_method", as_of, load)
+    load_facts = _job(warehouse, "silver_orders", "fact_orders", as_of, load_order_facts)
+    return concurrently(warehouse.spark, jobs) | {"fact_orders": load_facts()}
 
 
 def load_gold_items(warehouse: Warehouse, as_of: datetime) -> RowsAdded:
-    """Load the item fact from silver, after ``load_gold``."""
-    source, target = warehouse.table("silver_orders"), warehouse.table("fact_order_items")
-    orders = pending_rows(source, "order_id", target, "order_id", where="items_count > 0")
-    return {"fact_order_items": load_item_facts(warehouse, orders, as_of)}
+    """Load the item fact from silver. Raises unless ``load_gold`` has given every order its key."""
+    with warehouse.table("silver_orders").unread_by(warehouse.table("fact_orders")) as unkeyed:
+        if unkeyed.inputFiles():
+            raise RuntimeError("load the order fact before the item fact")
+    return {"fact_order_items": _job(warehouse, "silver_orders", "fact_order_items", as_of, load_item_facts)()}
 
 
 def load_silver_table(warehouse: Warehouse, entity: str, records: DataFrame, as_of: datetime) -> int:
     """Clean one entity's landed records and add the ids that are new."""
     cleaned = _CLEANERS[require_entity(entity)](records, as_of)
-    return insert_if_absent(warehouse.table(f"silver_{entity}"), cleaned, BUSINESS_KEYS[entity])
+    table, key = warehouse.table(f"silver_{entity}"), BUSINESS_KEYS[entity]
+    return table.append(absent_from(cleaned, key, table, among=records.select(F.col("id").alias(key))))
 
 
 def load_calendar(warehouse: Warehouse, first_year: int = gold.FIRST_YEAR, last_year: int = gold.LAST_YEAR) -> int:
@@ -93,24 +95,41 @@ def load_method_dimension(warehouse: Warehouse, orders: DataFrame, kind: str, as
 def load_order_facts(warehouse: Warehouse, orders: DataFrame, as_of: datetime) -> int:
     """Add the facts of the silver orders that are new, with keys from the stored dimensions."""
     facts = warehouse.table("fact_orders")
-    dimensions = map(warehouse.read, ("dim_customers", "dim_payment_method", "dim_shipping_method"))
-    fresh = gold.order_facts(new_rows(orders, facts.read(), "order_id"), *dimensions, as_of)
+    fresh = order_facts(warehouse, absent_from(orders, "order_id", facts), as_of, among=orders)
     return append_with_keys(facts, fresh, "order_id", "order_key")
 
 
+def order_facts(warehouse: Warehouse, orders: DataFrame, as_of: datetime, among: DataFrame) -> DataFrame:
+    """The facts of some of the silver orders ``among``, with keys from the stored dimensions."""
+    customers = _needed(warehouse, "dim_customers", among.select("customer_id"), "fact_orders")
+    methods = (warehouse.read(f"dim_{kind}_method") for kind in gold.METHOD_TYPES)
+    return gold.order_facts(orders, customers, *methods, as_of)
+
+
 def load_item_facts(warehouse: Warehouse, orders: DataFrame, as_of: datetime) -> int:
-    """Add the items of the silver orders that have none stored, with keys from the fact and the products."""
-    items = warehouse.table("fact_order_items")
-    unloaded = new_rows(orders, items.read().where(F.col("item_position") == 1), "order_id")
-    fresh = gold.item_facts(unloaded, warehouse.read("fact_orders"), warehouse.read("dim_products"), as_of)
-    return append_with_keys(items, fresh, ["order_id", "item_position"], "order_item_key")
+    """Add the items of the silver orders that are not stored, with keys from the fact and the products.
+
+    Items are compared one by one, because a stopped append may have stored only some of an order's.
+    """
+    items, key = warehouse.table("fact_order_items"), ["order_id", "item_position"]
+    order_ids = orders.select("order_id")
+    facts = _needed(warehouse, "fact_orders", order_ids, "fact_order_items")
+    products = _needed(warehouse, "dim_products", gold.order_items(orders).select("product_id"), "fact_order_items")
+    fresh = absent_from(gold.item_facts(orders, facts, products, as_of), key, items, among=order_ids)
+    return append_with_keys(items, fresh, key, "order_item_key")
+
+
+def _job(
+    warehouse: Warehouse, source: str, target: str, as_of: datetime, load: Callable[..., int], *arguments: str
+) -> Callable[[], int]:
+    tables = warehouse.table(source), warehouse.table(target)
+    return partial(load_unread, *tables, partial(load, warehouse, *arguments, as_of=as_of))
 
 
-def _pending_silver(warehouse: Warehouse, entity: str) -> DataFrame:
-    key = BUSINESS_KEYS[entity]
-    return pending_rows(warehouse.table(f"silver_{entity}"), key, warehouse.table(GOLD_TABLES[entity]), key)
+def _needed(warehouse: Warehouse, name: str, keys: DataFrame, fact: str) -> DataFrame:
+    """The rows of a table that a load of ``fact`` can refer to; for its first load, all of them."""
+    return near_keys(warehouse.read(name), keys) if warehouse.table(fact).partitions() else warehouse.read(name)
 
 
 def _add_members(dimension: Table, members: DataFrame, key: str, surrogate_key: str, as_of: datetime) -> int:
-    fresh = new_rows(members, versions_at(dimension.read()), key)
-    return append_with_keys(dimension, gold.first_versions(fresh, as_of), key, surrogate_key)
+    return insert_if_absent(dimension, gold.first_versions(members, as_of), key, surrogate_key)

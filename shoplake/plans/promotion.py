@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shoplake.operators import plain
-from shoplake.operators.merge import insert_if_absent, pending_rows
+from shoplake.operators.merge import insert_if_absent, load_unread
 from shoplake.plans.layers import BUSINESS_KEYS
 from shoplake.plans.warehouse import RowsAdded, Warehouse
 from shoplake.schemas import require_entity
@@ -24,5 +24,5 @@ def _promote(warehouse: Warehouse, entity: str, bronze: DataFrame, as_of: dateti
     key, silver_name, gold_name = BUSINESS_KEYS[entity], f"plain_silver_{entity}", f"plain_gold_{entity}"
     silver, gold = warehouse.table(silver_name), warehouse.table(gold_name)
     to_silver = insert_if_absent(silver, plain.to_silver(entity, bronze, as_of), key)
-    to_gold = insert_if_absent(gold, plain.to_gold(entity, pending_rows(silver, key, gold, key), as_of), key)
+    to_gold = load_unread(silver, gold, lambda rows: insert_if_absent(gold, plain.to_gold(entity, rows, as_of), key))
     return {silver_name: to_silver, gold_name: to_gold}

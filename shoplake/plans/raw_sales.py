@@ -11,7 +11,7 @@ from shoplake.operators.bronze import raw_records, rejected_records
 from shoplake.operators.dead_letters import file_dead_letters
 from shoplake.operators.dedup import first_per_key
 from shoplake.operators.marts import sales_summary
-from shoplake.operators.merge import insert_if_absent, pending_rows
+from shoplake.operators.merge import insert_if_absent, load_unread
 from shoplake.operators.silver import sales_from_raw
 from shoplake.plans.publishing import update_mart
 from shoplake.plans.warehouse import Warehouse
@@ -27,7 +27,7 @@ def load_raw_sales(warehouse: Warehouse, received: DataFrame, as_of: datetime) -
     """
     land_raw_orders(warehouse, received, as_of)
     raw, sales = warehouse.table("bronze_raw_orders"), warehouse.table("silver_sales")
-    insert_if_absent(sales, sales_from_raw(pending_rows(raw, "order_id", sales, "order_id")), "order_id")
+    load_unread(raw, sales, lambda rows: insert_if_absent(sales, sales_from_raw(rows), "order_id"))
     if days := _outdated_days(warehouse):
         orders = sales.read(map(month_key_of, days)).where(falls_on("order_date", days))
         update_mart(warehouse, "raw_sales_summary", sales_summary(orders), as_of)

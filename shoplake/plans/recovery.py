@@ -16,6 +16,7 @@ from shoplake.functions.json_values import record_json, with_parsed
 from shoplake.operators.dead_letters import FAILED, NEEDED_VALUES, RECOVERED, file_dead_letters, try_again
 from shoplake.operators.dedup import first_per_key
 from shoplake.operators.errors import classify_errors
+from shoplake.operators.keys import highest_key
 from shoplake.operators.merge import insert_if_absent
 from shoplake.operators.per_record import RecordFunction, try_records
 from shoplake.plans.landing import land_deliveries
@@ -133,6 +134,8 @@ def replay_dead_letters(
     if touched:
         concurrently(warehouse.spark, {entity: partial(store_recovered, entity) for entity in needed})
         staying = outcomes.where((outcome != RECOVERED) & queue.partitioning.value().isin(touched))
+        # Noting the highest id first keeps the ids of the letters that leave from being given out again.
+        highest_key(queue, "letter_id")
         queue.rewrite(touched, staying.selectExpr(*queue.schema.names))
     counts = Counts(recovered + failed, recovered, failed)
     log.info("replay of %s: %s", source_system, counts)

@@ -9,7 +9,7 @@ from shoplake.operators.merge import archive_older_than
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import ENTITIES
 from shoplake.session import concurrently
-from shoplake.sources.table import Table
+from shoplake.sources.table import Table, archive_of
 
 
 @dataclass(frozen=True)
@@ -29,11 +29,6 @@ POLICIES = {**{f"bronze_{entity}": BRONZE_RETENTION for entity in ENTITIES}, "de
 SMALL_FILE_BYTES = 8 * 2**20
 
 
-def archive_of(table: Table) -> Table:
-    """The archive beside a table, with the same columns and partitions."""
-    return Table(table.spark, f"{table.path}_archive", table.schema, table.partitioning)
-
-
 def archive_expired(table: Table, retention: Retention, as_of: datetime) -> None:
     """Move the rows that are strictly older than the retention period to the table's archive."""
     cutoff = as_of - timedelta(days=retention.days)

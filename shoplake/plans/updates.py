@@ -3,52 +3,74 @@
 Rows are corrected in place and keep their surrogate keys; ``plans.history`` keeps what they were before.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import time_literal
-from shoplake.operators import gold, silver
+from shoplake.operators import silver
 from shoplake.operators.bronze import ARRIVAL
 from shoplake.operators.dedup import last_per_key
 from shoplake.operators.joins import lookup, new_rows
-from shoplake.operators.merge import delete_keys, upsert
-from shoplake.plans.landing import landed_in_run
-from shoplake.plans.layers import BUSINESS_KEYS, load_gold_items, load_method_dimension
+from shoplake.operators.merge import delete_keys, load_unread, near_keys, upsert
+from shoplake.plans import layers
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import ENTITIES
 from shoplake.session import concurrently
 from shoplake.sources.scratch import materialized
 
+_UPDATES = "updates"
 _DIMENSIONS = ("customers", "products")
 _CLEANERS = {"orders": silver.clean_orders, "customers": silver.clean_customers, "products": silver.clean_products}
 _UPDATE_TIMES = {"orders": "updated_at", "customers": "last_updated", "products": "updated_at"}
 
 
 def apply_updates(warehouse: Warehouse, as_of: datetime) -> dict[str, int]:
-    """After the daily load at ``as_of``, bring what it landed to its newest version. Returns the rows changed.
+    """Bring all that has been landed since the last update to its newest version. Returns the rows changed.
 
     A version that is older than the stored one changes nothing. Orders that were loaded before their customer
     get that customer's key.
     """
-    entities = {f"silver_{entity}": partial(_update_silver, warehouse, entity, as_of) for entity in ENTITIES}
-    members = {f"dim_{entity}": partial(_update_dimension, warehouse, entity, as_of) for entity in _DIMENSIONS}
-    changed = concurrently(warehouse.spark, entities)
-    changed |= concurrently(warehouse.spark, members)
-    changed["fact_orders"] = _update_facts(warehouse, as_of)
+
+    def update(entity: str) -> int:
+        tables = warehouse.table(f"silver_{entity}"), warehouse.table(f"dim_{entity}")
+        return load_unread(*tables, partial(_update_dimension, warehouse, entity), _UPDATES)
+
+    changed = update_silver(warehouse, as_of)
+    layers.load_gold(warehouse, as_of)
+    changed |= concurrently(warehouse.spark, {f"dim_{entity}": partial(update, entity) for entity in _DIMENSIONS})
+    with warehouse.table("silver_orders").unread_by(warehouse.table("fact_orders"), _UPDATES) as orders:
+        changed["fact_orders"] = _update_facts(warehouse, orders, as_of)
     if warehouse.table("fact_order_items").exists():
-        changed |= load_gold_items(warehouse, as_of)
+        changed |= layers.load_gold_items(warehouse, as_of)
     return changed
 
 
-def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime) -> int:
-    table, key = warehouse.table(f"silver_{entity}"), BUSINESS_KEYS[entity]
-    newest = last_per_key(landed_in_run(warehouse, entity, as_of), "id", ["updated_at", *ARRIVAL.names])
+def update_silver(warehouse: Warehouse, as_of: datetime) -> dict[str, int]:
+    """The silver half of ``apply_updates``. Ids that silver still lacks are loaded first, so no version is skipped."""
+
+    def update(entity: str) -> int:
+        tables = warehouse.table(f"bronze_{entity}"), warehouse.table(f"silver_{entity}")
+        return load_unread(*tables, partial(_update_silver, warehouse, entity, as_of), _UPDATES)
+
+    layers.load_silver(warehouse, as_of)
+    return concurrently(warehouse.spark, {f"silver_{entity}": partial(update, entity) for entity in ENTITIES})
+
+
+def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime, landed: DataFrame) -> int:
+    table, key = warehouse.table(f"silver_{entity}"), layers.BUSINESS_KEYS[entity]
+    newest = last_per_key(landed, "id", ["updated_at", *ARRIVAL.names])
     stored = table.read().withColumnsRenamed({key: "id", _UPDATE_TIMES[entity]: "stored_update"})
-    others = _from_other_deliveries(newest, stored, "id", "stored_update", "first_loaded_at")
-    newer = others.where("stored_update IS NULL OR updated_at >= stored_update")
+    stored = stored.withColumn("stored_no", F.col("arrival_no"))
+    carried = "stored_update", "stored_no", "processed_at", "first_loaded_at"
+    others = _from_other_deliveries(newest, stored, "id", *carried)
+    # Of equal times the later delivery wins, but not an earlier one that a rewrite of bronze offers again.
+    newer = others.where(
+        "if(updated_at <=> stored_update, arrival_no > stored_no OR landed_at >= processed_at,"
+        " stored_update IS NULL OR updated_at > stored_update)"
+    )
     with materialized(_CLEANERS[entity](newer, as_of)) as updated:
         if entity == "orders":
             # An order without stored items gets them loaded afresh, by this run or by the next.
@@ -56,22 +78,20 @@ def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime) -> int:
         return upsert(table, updated, key)
 
 
-def _update_dimension(warehouse: Warehouse, entity: str, as_of: datetime) -> int:
-    table, key = warehouse.table(f"dim_{entity}"), BUSINESS_KEYS[entity]
-    attributes = _processed_in_run(warehouse, entity, as_of).drop("processed_at")
+def _update_dimension(warehouse: Warehouse, entity: str, members: DataFrame) -> int:
+    table, key = warehouse.table(f"dim_{entity}"), layers.BUSINESS_KEYS[entity]
+    attributes = members.drop("processed_at")
     kept = (name for name in table.schema.names if name not in attributes.columns)
     return upsert(table, _from_other_deliveries(attributes, table.read(), key, *kept), key)
 
 
-def _update_facts(warehouse: Warehouse, as_of: datetime) -> int:
-    table, processed = warehouse.table("fact_orders"), _processed_in_run(warehouse, "orders", as_of)
+def _update_facts(warehouse: Warehouse, processed: DataFrame, as_of: datetime) -> int:
+    table = warehouse.table("fact_orders")
     with materialized(_from_other_deliveries(processed, table.read(), "order_id", "order_key")) as orders:
-        methods = {kind: partial(load_method_dimension, warehouse, orders, kind, as_of) for kind in gold.METHOD_TYPES}
-        concurrently(warehouse.spark, methods)
-        dimensions = map(warehouse.read, ("dim_customers", "dim_payment_method", "dim_shipping_method"))
-        corrected = gold.order_facts(orders, *dimensions, as_of).join(orders["order_id", "order_key"], "order_id")
+        corrected = layers.order_facts(warehouse, orders, as_of, among=orders)
+        keyed = corrected.join(orders["order_id", "order_key"], "order_id")
         relinked = new_rows(_facts_of_late_customers(warehouse), orders, "order_id")
-        return upsert(table, corrected.unionByName(relinked), "order_id")
+        return upsert(table, keyed.unionByName(relinked), "order_id")
 
 
 def _facts_of_late_customers(warehouse: Warehouse) -> DataFrame:
@@ -80,11 +100,7 @@ def _facts_of_late_customers(warehouse: Warehouse) -> DataFrame:
     return lookup(unlinked.drop("customer_key"), keys, "customer_id", "inner")
 
 
-def _processed_in_run(warehouse: Warehouse, entity: str, as_of: datetime) -> DataFrame:
-    return warehouse.read(f"silver_{entity}").where(F.col("processed_at") == time_literal(as_of))
-
-
 def _from_other_deliveries(rows: DataFrame, stored: DataFrame, key: str, *carried: str) -> DataFrame:
     """The rows that stem from another delivery than the stored row of their key, with some of its columns."""
-    known = stored.select(key, F.col("arrival_no").alias("_stored_arrival"), *carried)
+    known = near_keys(stored, rows.select(key)).select(key, F.col("arrival_no").alias("_stored_arrival"), *carried)
     return rows.join(known, key).where("arrival_no <> _stored_arrival").drop("_stored_arrival")

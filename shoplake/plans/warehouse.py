@@ -1,5 +1,8 @@
 """The warehouse: a folder of tables, and the declaration of each."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,20 +10,21 @@ from shoplake import schemas
 from shoplake.operators import bronze, dead_letters, gold, incremental, mapping, marts, monitoring, plain, silver
 from shoplake.quality.metrics import METRIC
 from shoplake.schemas import DELIVERY, FLAG, INT, JSON, LONG, MONEY, TEXT, TIME, columns
-from shoplake.sources.table import UNPARTITIONED, Partitioning, Table, by_day, by_month
+from shoplake.session import configured
+from shoplake.sources.table import UNPARTITIONED, Partitioning, Table, by_day, by_key, by_month, by_validity
+
+# The layout of a table that is changed by key depends on the number of buckets.
+Declaration = tuple[StructType, Partitioning | Callable[[int], Partitioning]]
 
-Declaration = tuple[StructType, Partitioning]
+KEY_BUCKETS_SETTING, KEY_BUCKETS = "spark.shoplake.keyBuckets", 8
 
 # What a job reports: the number of new rows by table name.
 RowsAdded = dict[str, int]
 
 # A run writes its rows to a partition of its own, so that the next layer can read just that one.
-_BY_LANDING_DAY = by_day("landed_at", "landing_day", gather=False)
+BY_LANDING_DAY = by_day("landed_at", "landing_day", gather=False)
 _BY_PROCESSING_DAY = by_day("processed_at", "processing_day", gather=False)
 
-# Current versions share the partition 999912, and closed ones lie with the month that closed them.
-_BY_EXPIRATION = by_month("expiration_date", "expiration_month")
-
 _BY_ORDER_MONTH = by_month("order_date", "order_month")
 
 _ERP_STAMPS = columns(raw_data=JSON, loaded_at=TIME, source_system=TEXT, landed_at=TIME)
@@ -29,14 +33,14 @@ _ORDER_STATE = columns(status=TEXT, customer_id=LONG, total_amount=MONEY, create
 
 BRONZE: dict[str, Declaration] = {
     **{
-        f"bronze_{entity}": (columns(DELIVERY, record, position=INT, landed_at=TIME), _BY_LANDING_DAY)
+        f"bronze_{entity}": (columns(DELIVERY, record, position=INT, landed_at=TIME), BY_LANDING_DAY)
         for entity, record in schemas.RECORDS.items()
     },
-    "bronze_raw_orders": (columns(columns(order_id=LONG), schemas.RAW_ORDER, landed_at=TIME), _BY_LANDING_DAY),
-    "bronze_erp_orders": (columns(columns(response_no=LONG), schemas.ERP_HEADER, _ERP_STAMPS), _BY_LANDING_DAY),
+    "bronze_raw_orders": (columns(columns(order_id=LONG), schemas.RAW_ORDER, landed_at=TIME), BY_LANDING_DAY),
+    "bronze_erp_orders": (columns(columns(response_no=LONG), schemas.ERP_HEADER, _ERP_STAMPS), BY_LANDING_DAY),
     "bronze_erp_lines": (
         columns(columns(response_no=LONG, line_position=INT), schemas.ERP_LINE, _ERP_STAMPS),
-        _BY_LANDING_DAY,
+        BY_LANDING_DAY,
     ),
 }
 
@@ -57,15 +61,15 @@ SILVER: dict[str, Declaration] = {
 
 GOLD: dict[str, Declaration] = {
     "dim_date": (gold.DIM_DATE, UNPARTITIONED),
-    "dim_customers": (gold.DIM_CUSTOMER, UNPARTITIONED),
-    "dim_products": (gold.DIM_PRODUCT, UNPARTITIONED),
+    "dim_customers": (gold.DIM_CUSTOMER, partial(by_key, "customer_id")),
+    "dim_products": (gold.DIM_PRODUCT, partial(by_key, "product_id")),
     "dim_payment_method": (gold.method_dimension("payment"), UNPARTITIONED),
     "dim_shipping_method": (gold.method_dimension("shipping"), UNPARTITIONED),
     "fact_orders": (gold.FACT_ORDER, by_month("order_created_at", "order_month")),
     "fact_order_items": (gold.FACT_ORDER_ITEM, _BY_ORDER_MONTH),
     "customer_history": (
         columns(columns(customer_key=LONG, customer_id=LONG, full_name=TEXT, email=TEXT, city=TEXT), _HISTORY),
-        _BY_EXPIRATION,
+        partial(by_validity, "customer_id"),
     ),
     "product_history": (
         columns(
@@ -73,15 +77,15 @@ GOLD: dict[str, Declaration] = {
             columns(regular_price=MONEY, sale_price=MONEY, cost_price=MONEY),
             _HISTORY,
         ),
-        _BY_EXPIRATION,
+        partial(by_validity, "product_id"),
     ),
     # The same summary is kept from three sources: silver orders, raw order JSON and the order stream.
     "sales_summary": (columns(marts.SALES_SUMMARY, updated_at=TIME), UNPARTITIONED),
     "raw_sales_summary": (columns(marts.SALES_SUMMARY, updated_at=TIME), UNPARTITIONED),
     "live_sales_summary": (marts.SALES_SUMMARY, UNPARTITIONED),
     "daily_revenue": (columns(marts.DAILY_REVENUE, updated_at=TIME), UNPARTITIONED),
-    "customer_metrics": (columns(marts.CUSTOMER_METRICS, updated_at=TIME), UNPARTITIONED),
-    "product_sales": (columns(marts.PRODUCT_SALES, updated_at=TIME), UNPARTITIONED),
+    "customer_metrics": (columns(marts.CUSTOMER_METRICS, updated_at=TIME), partial(by_key, "customer_id")),
+    "product_sales": (columns(marts.PRODUCT_SALES, updated_at=TIME), partial(by_key, "product_id")),
     "daily_buyers": (columns(marts.DAILY_BUYERS, updated_at=TIME), UNPARTITIONED),
 }
 
@@ -113,17 +117,23 @@ TABLES = BRONZE | SILVER | GOLD | PLAIN | OPERATIONS
 
 
 class Warehouse:
-    """The tables under one root folder, which every executor must be able to reach."""
+    """The tables under one root folder, which every executor must be able to reach.
+
+    ``spark.shoplake.keyBuckets`` sets into how many buckets the tables are cut that change by key. Choose it
+    once for a warehouse, so that a bucket of its largest dimension stays under a gigabyte or so.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = configured(spark)
+        self.key_buckets = int(spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS)))
         self.root = str(root).rstrip("/")
 
     def table(self, name: str) -> Table:
         """One of the standard tables."""
         if name not in TABLES:
             raise ValueError(f"unknown table {name!r}")
-        return self.declare(name, *TABLES[name])
+        schema, layout = TABLES[name]
+        return self.declare(name, schema, layout(self.key_buckets) if callable(layout) else layout)
 
     def declare(self, name: str, schema: StructType, partitioning: Partitioning = UNPARTITIONED) -> Table:
         """A table of the caller's own beside the standard ones."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.json_values import key_path, kind_of, member, members, parse_json
+from shoplake.functions.json_values import key_path, kind_of, member, members, parse_json, read_value
 from shoplake.operators.stacking import stacked
 from shoplake.session import literal_rows
 
@@ -23,20 +23,45 @@ TYPE_FAMILIES = {
     "list": (T.ArrayType,),
 }
 
+FINDINGS = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in ("errors", "warnings")])
+
+# The kind of JSON value in which each type family is sent.
+_JSON_KINDS = {
+    "int": "number", "float": "number", "string": "string", "bool": "boolean",
+    "datetime": "string", "dict": "object", "list": "array",
+}
+
 
 @dataclass(frozen=True)
 class Contract:
-    """The required fields with their type families, and those of them that may not be null."""
+    """The type families of ``fields``, the fields that may not be null, and those that must be there.
+
+    Unless ``required`` says otherwise, every typed field is required. A required field need not have a type.
+    """
 
     fields: Mapping[str, str]
     not_null: Sequence[str] = ()
+    required: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.fields.values()) - set(TYPE_FAMILIES):
             raise ValueError(f"unknown type families: {', '.join(sorted(unknown))}")
-        if unknown := set(self.not_null) - set(self.fields):
+        if unknown := {name for name in self.not_null if not self.requires(name)}:
             raise ValueError(f"not among the required fields: {', '.join(sorted(unknown))}")
 
+    @property
+    def names(self) -> list[str]:
+        """Every field that the contract speaks of."""
+        return list(dict.fromkeys([*self.fields, *(self.required or ())]))
+
+    def requires(self, name: str) -> bool:
+        """Whether the field must be there."""
+        return name in (self.fields if self.required is None else self.required)
+
+    def with_optional(self, **fields: str) -> "Contract":
+        """This contract with further typed fields that may be absent."""
+        return Contract({**self.fields, **fields}, self.not_null, list(filter(self.requires, self.names)))
+
 
 # What each source promises about its records; the nested forms are those of the shop's raw API.
 CONTRACTS = {
@@ -77,22 +102,29 @@ CONTRACTS = {
     ),
 }
 
+# The contracts of the records in the shop's API pages, which may leave some fields out.
+PAGE_CONTRACTS = {
+    "orders": CONTRACTS["orders"].with_optional(discount_amount="float"),
+    "customers": CONTRACTS["customers"].with_optional(birthday="datetime"),
+    "products": CONTRACTS["products"].with_optional(quantity="int", cost_price="float"),
+}
+
 
 def check_contracts(rows: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
     """One finding per contract and field, from a single scan of ``rows``.
 
-    A missing column or a forbidden null is an error and a type of another family a warning. An empty table
-    proves nothing, so all its findings are warnings.
+    A missing required column or a forbidden null is an error and a type of another family a warning. An empty
+    table proves nothing, so all its findings are warnings.
     """
     types = {field.name: field.dataType for field in rows.schema}
 
     def finding(contract_name: str, contract: Contract, field: str) -> Column:
         if field in types:
-            matches = isinstance(types[field], TYPE_FAMILIES[contract.fields[field]])
+            matches = field not in contract.fields or isinstance(types[field], TYPE_FAMILIES[contract.fields[field]])
             nulls = F.count_if(F.col(f"`{field}`").isNull())
             verdict = F.when((nulls > 0) & (field in contract.not_null), ERROR).otherwise(OK if matches else WARNING)
         else:
-            matches, nulls, verdict = None, F.lit(None).cast("long"), F.lit(ERROR)
+            matches, nulls, verdict = None, F.lit(None).cast("long"), F.lit(ERROR if contract.requires(field) else OK)
         return F.struct(
             F.lit(contract_name).alias("contract_name"),
             F.lit(field).alias("field_name"),
@@ -102,10 +134,29 @@ def check_contracts(rows: DataFrame, contracts: Mapping[str, Contract]) -> DataF
             F.when(F.count("*") == 0, WARNING).otherwise(verdict).alias("verdict"),
         )
 
-    findings = [finding(name, contract, field) for name, contract in contracts.items() for field in contract.fields]
+    findings = [finding(name, contract, field) for name, contract in contracts.items() for field in contract.names]
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def record_findings(record: str, contract: Contract) -> list[Column]:
+    """The ``errors`` and ``warnings`` of one parsed JSON record. Anything but an object has no keys.
+
+    A required key that is absent, or a forbidden null, is an error. A value of another type is a warning, and
+    here a quoted number is a string.
+    """
+    errors, warnings = [], []
+    for name in contract.names:
+        value = member(record, key_path(name))
+        if contract.requires(name):
+            forbidden = F.is_variant_null(value) & (name in contract.not_null)
+            errors.append(F.when(value.isNull(), f"{name} is missing").when(forbidden, f"{name} is null"))
+        if family := contract.fields.get(name):
+            unfit = value.isNotNull() & ~F.is_variant_null(value) & ~_is_of_family(value, family)
+            warnings.append(F.when(unfit, f"{name} is not of type {family}"))
+    found = zip(FINDINGS, (errors, warnings))
+    return [F.array_compact(F.array(*texts)).cast(field.dataType).alias(field.name) for field, texts in found]
+
+
 def contracts_passed(findings: DataFrame) -> DataFrame:
     """Per contract, whether it ``passed``: warnings are allowed and errors are not."""
     return findings.groupBy("contract_name").agg(F.every(F.col("verdict") != ERROR).alias("passed"))
@@ -159,3 +210,11 @@ def schema_drift(old: DataFrame, new: DataFrame, payload: str) -> DataFrame:
         .otherwise("same")
     )
     return compared.withColumn("drift", drift)
+
+
+def _is_of_family(value: Column, family: str) -> Column:
+    fits = kind_of(value) == _JSON_KINDS[family]
+    if family == "int":
+        exact, rough = (F.try_variant_get(value, "$", number) for number in ("decimal(38,18)", "double"))
+        return fits & F.coalesce(exact % 1 == 0, rough % 1 == 0)
+    return fits & read_value(value, "$", T.TimestampNTZType()).isNotNull() if family == "datetime" else fits

@@ -1,5 +1,7 @@
 """Reading the APIs and landing what they send."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from shoplake.functions.dates import from_epoch_seconds
 from shoplake.functions.json_values import read_value
 from shoplake.functions.numbers import from_cents
 from shoplake.operators.incremental import cap_per_run
+from shoplake.operators.stacking import stacked, union_all
 from shoplake.plans.erp import land_erp_lines, land_erp_orders
+from shoplake.plans.extraction import Source, checked_table, contract_violations, extract_sources, land_by_contract
 from shoplake.plans.landing import land_feed, land_pages
+from shoplake.quality.contracts import PAGE_CONTRACTS
 from shoplake.queries.common import NOW, new_warehouse
 from shoplake.schemas import LONG, MONEY, RECORDS
 from shoplake.sources.feeds import MARKETPLACE_FEED, SHOP, SHOP_FEEDS
@@ -52,7 +57,7 @@ def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = read.records.groupBy("scan_id").agg(
         F.count("*").alias("record_count"), F.count_distinct(read_value("record", "$.id", LONG)).alias("distinct_ids")
     )
-    return read.scans.join(delivered, "scan_id", "left").fillna(0)
+    return read.scans.drop("cut_short").join(delivered, "scan_id", "left").fillna(0)
 
 
 def erp_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +69,39 @@ def erp_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the marketplace's orders, which come in a page format and with field names of their own."""
-    pages = read_input(spark, data_dir, "api_pages").where(F.col("source_system") == MARKETPLACE_FEED.source_system)
+    pages = read_input(spark, data_dir, "api_pages")
     return land_feed(new_warehouse(spark), MARKETPLACE_FEED, pages, _as_warehouse_orders).read().drop("loaded_at")
 
 
+def multi_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the shop's three feeds and the marketplace's in one call, as sent, and list what each landed."""
+    recorded, feeds = read_input(spark, data_dir, "api_pages"), [*SHOP_FEEDS.values(), MARKETPLACE_FEED]
+    sources = [Source(replace(feed, defaults={}), RecordedApi(feed.own(recorded))) for feed in feeds]
+    landed = (
+        found.table.read().withColumnRenamed("state", "status").select(
+            "source_system",
+            F.lit(found.feed.endpoint).alias("endpoint"),
+            F.col(found.feed.key).alias("record_id"),
+            F.col("arrival_no").alias("response_no"),
+            F.col("position").alias("record_position"),
+            "status",
+        )
+        for found in extract_sources(new_warehouse(spark), sources, NOW).values()
+    )
+    return union_all(landed)
+
+
+def contract_gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the shop's fetched records that keep their contracts, set the others aside, and count the findings."""
+    warehouse = new_warehouse(spark)
+    land_by_contract(warehouse, read_input(spark, data_dir, "api_pages"), [*SHOP_FEEDS.values()], PAGE_CONTRACTS, NOW)
+    passed = stacked({entity: checked_table(warehouse, feed).read() for entity, feed in SHOP_FEEDS.items()}, "endpoint")
+    return stacked({True: passed, False: contract_violations(warehouse)}, "landed").selectExpr(
+        "arrival_no AS response_no", "position AS record_position", "endpoint",
+        "coalesce(array_size(errors), 0) AS error_count", "array_size(warnings) AS warning_count", "landed",
+    )
+
+
 def cap_records_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 order records of each extraction run, and whether the run had more."""
     capped = cap_per_run(read_input(spark, data_dir, "shop_orders"), limit=1000)

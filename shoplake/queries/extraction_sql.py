@@ -140,3 +140,65 @@ CAP_RECORDS_PER_RUN = """
     FROM (SELECT DISTINCT arrival_no, loaded_at, id FROM shop_orders)
     QUALIFY run_position <= 1000
 """
+
+_FEED_RECORDS = elements(
+    """(
+        SELECT * FROM asked LEFT JOIN usable USING (source_system, endpoint, scan_id, page)
+        QUALIFY bool_and(body IS NOT NULL) OVER (PARTITION BY source_system, endpoint, scan_id)
+    )""",
+    "records",
+)
+
+MULTI_SOURCE_EXTRACT = f"""
+    WITH RECURSIVE attempts AS (
+        SELECT * REPLACE (try_cast(body AS JSON) AS body), source_system = 'SHOP' AS is_shop FROM api_pages
+        WHERE source_system || '/' || endpoint IN ('SHOP/orders', 'SHOP/customers', 'SHOP/products', 'MARKET/orders')
+        QUALIFY row_number() OVER (PARTITION BY source_system, endpoint, scan_id, page ORDER BY response_no) <= 3
+    ),
+    usable AS (
+        SELECT *, json_extract(body, if(is_shop, '$.data', '$.result.rows')) AS records,
+               coalesce(json_array_length(records), 0) AS size
+        FROM attempts WHERE http_status = 200
+        QUALIFY row_number() OVER (PARTITION BY source_system, endpoint, scan_id, page ORDER BY response_no) = 1
+            AND json_type(body) = 'OBJECT'
+    ),
+    asked(source_system, endpoint, scan_id, page) AS (
+        SELECT DISTINCT source_system, endpoint, scan_id, 1 FROM attempts
+        UNION ALL
+        SELECT source_system, endpoint, scan_id, page + 1 FROM asked NATURAL JOIN usable
+        WHERE size > 0 AND if(is_shop, coalesce({flag("body", "pagination.hasMorePages")}, size >= per_page),
+                              {text("body", "next_page")} IS NOT NULL)
+    ),
+    delivered AS (
+        SELECT *, if(is_shop, {whole("record", "id")}, {whole("record", "order_no")}) AS record_id FROM {_FEED_RECORDS}
+    )
+    SELECT source_system, endpoint, record_id, response_no, pos AS record_position,
+           if(is_shop, {text("record", "status")}, {text("record", "state")}) AS status
+    FROM delivered WHERE record_id IS NOT NULL
+    QUALIFY
+        row_number() OVER (PARTITION BY source_system, endpoint, record_id ORDER BY fetched_at, response_no, pos) = 1
+"""
+
+# Each field with its type, and with * where it may not be null or ? where it may be absent.
+CONTRACT_GATED_INGEST = f"""
+    WITH contracts(endpoint, fields) AS (VALUES
+        ('orders', 'id int *,customer_id int *,status string,total_amount float *,discount_amount float ?'),
+        ('customers', 'id int *,email string *,first_name string,last_name string,birthday datetime ?'),
+        ('products', 'id int *,name string *,sku string,price float *,quantity int ?,cost_price float ?')
+    ),
+    rules AS (SELECT endpoint, split(unnest(split(fields || ',created_at datetime', ',')), ' ') AS rule FROM contracts),
+    checked AS (
+        SELECT *, json_object('v', json_extract(record, '$.' || rule[1])) AS field,
+               json_type(record, '$.' || rule[1]) AS kind, kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number
+        FROM {SHOP_RECORDS} JOIN rules USING (endpoint)
+    )
+    SELECT response_no, pos AS record_position, endpoint,
+           count(*) FILTER (if(kind IS NULL, rule[-1] <> '?', kind = 'NULL' AND rule[-1] = '*')) AS error_count,
+           count(*) FILTER (kind <> 'NULL' AND NOT CASE rule[2]
+               WHEN 'int' THEN is_number AND {number("field", "v", "DOUBLE")} % 1 = 0
+               WHEN 'float' THEN is_number
+               WHEN 'string' THEN kind = 'VARCHAR'
+               ELSE {moment("field", "v")} IS NOT NULL END) AS warning_count,
+           error_count = 0 AS landed
+    FROM checked GROUP BY 1, 2, 3
+"""

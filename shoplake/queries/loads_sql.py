@@ -2,8 +2,8 @@
 
 from shoplake.queries.cleaning_sql import SILVER_ERP_LINES_LOAD
 from shoplake.queries.common_sql import (
-    DATE_KEY, DELIVERIES, EMAIL, ERP_HEADERS, ERP_LINES, ERP_ORDERS, LAST_DELIVERY_FIRST, NEWEST_CUSTOMER_FIRST,
-    NOW, ORDERS, SHOP_RECORDS, STATUS, first_rows, mean, moment, number, text, whole,
+    DATE_KEY, DELIVERIES, EMAIL, ERP_HEADERS, ERP_LINES, ERP_ORDERS, ITEMS, ITEMS_COUNT, LAST_DELIVERY_FIRST,
+    NEWEST_CUSTOMER_FIRST, NOW, ORDERS, SHOP_RECORDS, STATUS, first_rows, mean, moment, number, strip, text, whole,
 )
 
 WAREHOUSE_REFRESH = f"""
@@ -151,3 +151,60 @@ WAREHOUSE_HEALTH = f"""
     FROM tables t LEFT JOIN stamps USING (layer, entity)
     GROUP BY layer, t.entity
 """
+
+INCREMENTAL_REFRESH = f"""
+    WITH taken AS (
+        SELECT *, 1 + (loaded_at >= '2024-12-01')::INT + (loaded_at >= '2025-01-01')::INT AS run,
+               id IS NOT NULL AND row_number() OVER (PARTITION BY entity, id ORDER BY loaded_at, arrival_no) = 1 AS wins
+        FROM (SELECT DISTINCT * FROM {DELIVERIES})
+    ),
+    runs AS (
+        SELECT *, (SELECT max(updated_at) FROM taken WHERE entity = entity_name AND run < run_no) AS previous
+        FROM unnest([1, 2, 3]) r(run_no), unnest(['orders', 'customers', 'products']) e(entity_name)
+    )
+    SELECT run_no, entity_name, count(*) FILTER (run = run_no) AS deliveries,
+           count(*) FILTER (run = run_no AND id IS NULL) AS rejected,
+           count(*) FILTER (run = run_no AND wins) AS rows_added,
+           count(*) FILTER (run = run_no AND wins AND updated_at < previous - INTERVAL 1 HOUR) AS late_added,
+           max(updated_at) AS watermark, count(*) FILTER (wins) AS gold_rows,
+           if(entity_name = 'orders', coalesce(sum(items) FILTER (wins), 0), NULL)::BIGINT AS item_rows
+    FROM runs LEFT JOIN taken ON entity = entity_name AND run <= run_no
+    LEFT JOIN (SELECT id, {ITEMS_COUNT} AS items FROM {ORDERS}) USING (id) GROUP BY 1, 2
+"""
+
+_NEWEST_FIRST = f"updated_at DESC NULLS LAST, {LAST_DELIVERY_FIRST}"
+
+LIVE_BI_VIEWS = f"""
+    WITH spend AS (
+        SELECT customer_id AS id, count(*) AS orders, sum(amount) AS total_spent
+        FROM {first_rows("shop_orders", _NEWEST_FIRST)} GROUP BY 1
+    )
+    SELECT 'customers' AS entity_name, id AS entity_id, created_at, first_name, last_name, mobile,
+           upper({strip("gender")}) AS gender, coalesce(orders, 0) AS total_orders, total_spent
+    FROM {first_rows("shop_customers", _NEWEST_FIRST)} LEFT JOIN spend USING (id)
+    UNION ALL BY NAME
+    SELECT 'products' AS entity_name, id AS entity_id, created_at, name AS product_name, updated_at,
+           coalesce(sale_price, price) AS effective_price
+    FROM {first_rows("shop_products", _NEWEST_FIRST)}
+"""
+
+PUBLISH_WAREHOUSE_DATABASE = f"""
+    WITH o AS {ORDERS},
+    published(name, since, amount) AS (
+        SELECT 'fact_orders', loaded_at, total_amount FROM o
+        UNION ALL SELECT 'fact_order_items', loaded_at, total FROM {ITEMS} JOIN o ON id = order_id
+        UNION ALL SELECT 'dim_' || entity, min(loaded_at), NULL FROM {DELIVERIES} WHERE id NOTNULL GROUP BY entity, id
+        UNION ALL SELECT 'dim_' || name, min(loaded_at), NULL
+        FROM (UNPIVOT o ON payment_method, shipping_method) GROUP BY name, value
+        UNION ALL SELECT 'dim_date', '-infinity'::TIMESTAMP, NULL FROM range(DATE '2031-01-01' - DATE '2020-01-01')
+        UNION ALL SELECT 'sales_summary', min(loaded_at), NULL FROM o WHERE created_at NOTNULL GROUP BY created_at::DATE
+    )
+    SELECT run_no, table_name, count(name) AS row_count,
+           if(table_name = 'sales_summary',
+              (SELECT sum(total_amount) FROM o WHERE created_at NOTNULL AND loaded_at < cut),
+              sum(amount)) AS total_amount
+    FROM (VALUES (1, TIMESTAMP '2024-07-01'), (2, 'infinity')) r(run_no, cut)
+    CROSS JOIN unnest(['dim_date', 'dim_customers', 'dim_products', 'dim_payment_method', 'dim_shipping_method',
+                       'fact_orders', 'fact_order_items', 'sales_summary']) t(table_name)
+    LEFT JOIN published ON name = table_name AND since < cut GROUP BY run_no, cut, table_name
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import marts, reports, views
+from shoplake.operators import baskets, marts, reports, views
 from shoplake.operators.gold import calendar, order_items, order_measures
 from shoplake.operators.sql_steps import SqlStep, run_sql_steps
 from shoplake.plans.publishing import update_mart
@@ -137,6 +137,11 @@ def monthly_product_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_product_profit(items, read_input(spark, data_dir, "shop_products"))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that are in at least two orders together, with confidence and lift."""
+    return baskets.product_pairs(orders(spark, data_dir))
+
+
 def sql_step_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the known customers with several large orders in four SQL steps, and report the rows of each."""
     for name in ("shop_orders", "shop_customers"):

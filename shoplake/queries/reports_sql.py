@@ -195,3 +195,16 @@ SQL_STEP_BATCH = f"""
     UNION ALL SELECT 3, 'repeat_buyers', count(*) FROM repeating
     UNION ALL SELECT 4, 'known_buyers', count(*) FROM repeating WHERE customer_id IN (SELECT id FROM shop_customers)
 """
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+    WITH bought AS (
+        SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
+        FROM (SELECT DISTINCT order_id, product_id FROM {ITEMS} WHERE product_id IS NOT NULL)
+    )
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
+           a.orders AS orders_a, b.orders AS orders_b,
+           pair_orders / orders_a AS confidence_a_to_b, pair_orders / orders_b AS confidence_b_to_a,
+           pair_orders * (SELECT count(DISTINCT order_id) FROM bought) / (orders_a * orders_b) AS lift
+    FROM bought a JOIN bought b USING (order_id) WHERE a.product_id < b.product_id GROUP BY 1, 2, 4, 5
+    HAVING count(*) >= 2
+"""

@@ -27,6 +27,7 @@ from shoplake.queries.common import (
 )
 from shoplake.session import concurrently
 from shoplake.sources.inputs import read_input
+from shoplake.sources.scratch import materialized
 
 
 def dim_customers_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,16 +75,9 @@ def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dimensions and then the order fact, and show what stands behind each of its keys."""
-    warehouse, all_orders = new_warehouse(spark), orders(spark, data_dir)
-    concurrently(
-        spark,
-        {
-            "calendar": partial(layers.load_calendar, warehouse),
-            "customers": partial(layers.load_customer_dimension, warehouse, customers(spark, data_dir), NOW),
-            **{kind: partial(layers.load_method_dimension, warehouse, all_orders, kind, NOW) for kind in METHOD_TYPES},
-        },
-    )
-    layers.load_order_facts(warehouse, all_orders, NOW)
+    warehouse = new_warehouse(spark)
+    with materialized(orders(spark, data_dir).drop("items", "notes")) as all_orders:
+        _load_order_facts(warehouse, all_orders, customers(spark, data_dir))
     matched = warehouse.read("dim_customers").selectExpr("customer_key", "customer_id AS matched_customer_id")
     return with_method_names(warehouse, lookup(warehouse.read("fact_orders"), matched, "customer_key")).select(
         "order_key", "order_id", "reference_id", "customer_key", "matched_customer_id", "order_date_key",
@@ -95,15 +89,14 @@ def fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_items_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give products and orders their keys, then load the item fact with its shares of discount and tax."""
-    warehouse, all_orders = new_warehouse(spark), orders(spark, data_dir)
-    concurrently(
-        spark,
-        {
+    warehouse = new_warehouse(spark)
+    with materialized(orders(spark, data_dir).drop("notes")) as all_orders:
+        loads = {
             "products": partial(layers.load_product_dimension, warehouse, products(spark, data_dir), NOW),
-            "orders": partial(layers.load_order_facts, warehouse, all_orders, NOW),
-        },
-    )
-    layers.load_item_facts(warehouse, all_orders, NOW)
+            "orders": partial(_load_order_facts, warehouse, all_orders, customers(spark, data_dir)),
+        }
+        concurrently(spark, loads)
+        layers.load_item_facts(warehouse, all_orders, NOW)
     return warehouse.read("fact_order_items").selectExpr(
         "order_item_key", "order_key", "product_key", "order_id", "item_position", "product_id",
         "product_key IS NOT NULL AS product_known",
@@ -143,6 +136,16 @@ def with_method_names(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return facts
 
 
+def _load_order_facts(warehouse: Warehouse, all_orders: DataFrame, all_customers: DataFrame) -> None:
+    dimensions = {
+        "calendar": partial(layers.load_calendar, warehouse),
+        "customers": partial(layers.load_customer_dimension, warehouse, all_customers, NOW),
+        **{kind: partial(layers.load_method_dimension, warehouse, all_orders, kind, NOW) for kind in METHOD_TYPES},
+    }
+    concurrently(warehouse.spark, dimensions)
+    layers.load_order_facts(warehouse, all_orders, NOW)
+
+
 def _load_twice(load: Callable[[Warehouse, DataFrame, datetime], int], members: DataFrame, created: str) -> Warehouse:
     warehouse = new_warehouse(members.sparkSession)
     load(warehouse, before(members, START_OF_YEAR, created), START_OF_YEAR)

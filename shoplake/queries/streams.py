@@ -1,5 +1,8 @@
 """The streaming jobs, each fed with an input table in several batches until it is drained."""
 
+from datetime import timedelta
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.queries.common import NOW, new_warehouse
@@ -11,9 +14,9 @@ from shoplake.streaming.requests import watch_requests
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the delivered orders into bronze, once per id, and return the table."""
-    warehouse = new_warehouse(spark)
-    ingest_orders(warehouse, _stream(spark, data_dir, "shop_orders"), clock=lambda: NOW).awaitTermination()
+    """Stream the delivered orders into bronze, once per id, and return the table. Each batch stands for a day."""
+    warehouse, days = new_warehouse(spark), (NOW + timedelta(days=day) for day in count())
+    ingest_orders(warehouse, _stream(spark, data_dir, "shop_orders"), clock=lambda: next(days)).awaitTermination()
     return warehouse.read("bronze_orders").select(
         "id", "arrival_no", "loaded_at", "status", "customer_id", "created_at", "updated_at", "total_amount"
     )

@@ -25,7 +25,10 @@ class Feed:
 
     ``has_more`` gets the parsed body and whether the page is full, and says whether another page
     follows. ``paths`` locates the fields of ``schema`` that are not top-level keys of their own name,
-    and ``nested`` names those that are kept as JSON text.
+    and ``nested`` names those that are kept as JSON text. ``key`` is the field that identifies a record.
+
+    ``headers`` go with every request. The page and its size are sent under the names in ``paging``: in the
+    address of a GET, or as the JSON body of a POST.
     """
 
     source_system: str
@@ -36,6 +39,14 @@ class Feed:
     paths: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     nested: Sequence[str] = ()
+    key: str = "id"
+    method: str = "GET"
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    paging: tuple[str, str] = ("page", "per_page")
+
+    def __post_init__(self) -> None:
+        if self.method not in ("GET", "POST"):
+            raise ValueError(f"unknown request method {self.method!r}; expected GET or POST")
 
     def own(self, responses: DataFrame) -> DataFrame:
         """The rows of a response log that belong to this feed."""
@@ -105,6 +116,8 @@ MARKETPLACE_FEED = Feed(
         buyer_email=schemas.TEXT,
     ),
     paths={"buyer_email": "$.buyer.email"},
+    key="order_no",
+    paging=("page", "limit"),
 )
 
 

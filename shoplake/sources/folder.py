@@ -48,6 +48,12 @@ class Folder:
         if not self._files.rename(draft, self._location.suffix(f"/{name}")):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file into another folder of the same file system, under the same name."""
+        self._files.mkdirs(target._location)
+        if not self._files.rename(self._location.suffix(f"/{name}"), target._location.suffix(f"/{name}")):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def create(self) -> "Folder":
         """Make the folder, which must be new. Only the object that made a folder can discard it."""
         if self._files.exists(self._location):

@@ -1,7 +1,8 @@
 """HTTP requests sent from the executors, with retries and a shared request budget."""
 
+import json
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from http.client import HTTPException
@@ -36,9 +37,9 @@ class Reply(NamedTuple):
     retry_after: float | None = None
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
-    """Send one GET request. The headers, and so the token, are not passed on by a redirect."""
-    request = Request(url)
+def http_request(url: str, headers: Mapping[str, str], timeout: float, body: str | None = None) -> Reply:
+    """Send one GET request, or a POST if there is a body. A redirect does not pass on the headers, and so no token."""
+    request = Request(url, None if body is None else body.encode())
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
     try:
@@ -56,35 +57,45 @@ class Connection:
     """How to reach an API.
 
     ``request_delay`` is the mean pause between requests over all ``parallelism`` tasks together, so more
-    tasks hide latency without raising the request rate. ``send`` and ``sleep`` can be replaced.
+    tasks hide latency without raising the request rate. ``send`` and ``sleep`` can be replaced; ``send``
+    gets what ``http_request`` gets. A ``token`` is sent as a bearer token, and ``headers`` are sent as they are.
     """
 
     base_url: str
-    token: str = field(repr=False)
+    token: str | None = field(default=None, repr=False)
     timeout: float = 30.0
     request_delay: float = 0.5
     parallelism: int = 4
-    send: Callable[[str, Mapping[str, str], float], Reply] = http_get
+    send: Callable[..., Reply] = http_request
     sleep: Callable[[float], None] = time.sleep
+    method: str = "GET"
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def attempts(self, endpoint: str, parameters: Mapping[str, object]) -> Iterator[Reply]:
         """Ask until the answer is a success or the attempts are used up, and yield every reply."""
-        url = f"{self.base_url.rstrip('/')}/{endpoint.lstrip('/')}?{urlencode(parameters)}"
-        headers = {"Authorization": f"Bearer {self.token}", "Accept": "application/json"}
+        request = self._request(endpoint, parameters)
         for attempt in range(1, MAX_ATTEMPTS + 1):
-            reply = self.send(url, headers, self.timeout)
+            reply = self.send(*request)
             yield reply
             if reply.status == HTTP_OK or attempt == MAX_ATTEMPTS:
                 break
             self.sleep(_wait_after(reply, attempt))
         self.sleep(self.request_delay * self.parallelism)
 
+    def _request(self, endpoint: str, parameters: Mapping[str, object]) -> tuple:
+        url = f"{self.base_url.rstrip('/')}/{endpoint.lstrip('/')}"
+        bearer = {"Authorization": f"Bearer {self.token}"} if self.token else {}
+        headers = {**bearer, "Accept": "application/json", **self.headers}
+        if self.method == "POST":
+            return url, {"Content-Type": "application/json", **headers}, self.timeout, json.dumps(parameters)
+        return f"{url}?{urlencode(parameters)}", headers, self.timeout
 
-def send_requests(requests: DataFrame, parameters: Sequence[str], connection: Connection) -> DataFrame:
+
+def send_requests(requests: DataFrame, parameters: Mapping[str, str], connection: Connection) -> DataFrame:
     """One row per attempt: the request with ``response_no``, ``http_status``, ``fetched_at`` and ``body``.
 
-    ``requests`` has an ``endpoint`` column and one column per query parameter. Every evaluation of the
-    result sends the requests again, so write it before using it.
+    ``requests`` has an ``endpoint`` column, and ``parameters`` maps each parameter's name to its column. Every
+    evaluation of the result sends the requests again, so write it before using it.
     """
     schema = schemas.columns(requests.schema, http_status=schemas.INT, fetched_at=schemas.TIME, body=schemas.JSON)
     send = partial(_send_batches, connection, parameters, to_arrow_schema(schema))
@@ -101,11 +112,12 @@ def _wait_after(reply: Reply, attempt: int) -> float:
 
 
 def _send_batches(
-    connection: Connection, parameters: Sequence[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    connection: Connection, parameters: Mapping[str, str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for request in batch.to_pylist():
-            replies = connection.attempts(request["endpoint"], {name: request[name] for name in parameters})
+            values = {name: request[column] for name, column in parameters.items()}
+            replies = connection.attempts(request["endpoint"], values)
             attempts = [
                 {**request, "http_status": reply.status, "fetched_at": utc_now(), "body": reply.body}
                 for reply in replies

@@ -1,8 +1,10 @@
 """Reading from and writing to an external SQL database."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +52,40 @@ class Database:
                 return sent.get["rows"]
         raise RowsDoubled(f"{table} did not grow by the {sent.get['rows']} rows that were written")
 
+    def append_missing(self, rows: DataFrame, table: str, key: str, rising: bool = False) -> int:
+        """Add the rows whose whole-number ``key`` the table lacks, all or none of them, and return how many.
+
+        Where keys are ``rising`` from one call to the next, only the table's greatest key has to be read.
+        """
+        spark = rows.sparkSession
+        self._save(rows.limit(0), table, "ignore")
+        if not rising:
+            return self.merge(rows.join(self.read(spark, table, key).select(key), key, "left_anti"), table)
+        (high,) = self._one_row(spark, f"SELECT MAX({self._quoted(spark, key)}) AS high FROM {table}")
+        return self.merge(rows if high is None else rows.where(F.col(key) > high), table)
+
+    def merge(self, rows: DataFrame, table: str, key: str | None = None) -> int:
+        """Add ``rows``, in the place of any stored rows with their ``key``, and return how many.
+
+        The executors fill a staging table in batches, and the database takes it over in one transaction. A stop
+        or a repeated task therefore never leaves the table itself half written.
+        """
+        spark, staging = rows.sparkSession, f"{table}_staging"
+        self._save(rows.limit(0), table, "ignore")
+        sent = self.write(rows, staging, "replace")
+        names = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        statements = [f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}", f"DROP TABLE {staging}"]
+        if key:
+            column = self._quoted(spark, key)
+            statements.insert(0, f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {staging})")
+        self._transaction(spark, table, statements)
+        return sent
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A whole table, read in parallel ranges of the whole-number column ``split_by`` if one is given."""
         reader = self._reader(spark).option("dbtable", table)
         if split_by:
-            column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+            column = self._quoted(spark, split_by)
             low, high = self._one_row(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
             if low is not None:
                 reader.options(partitionColumn=split_by, numPartitions=self.connections)
@@ -67,6 +98,24 @@ class Database:
         """Run Spark SQL with ``:name`` parameters over ``{table}``; filters run in the database."""
         return spark.sql(sql, args=bind(parameters), table=self.read(spark, table, split_by))
 
+    def _transaction(self, spark: SparkSession, table: str, statements: list[str]) -> None:
+        settings = spark._jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": table})
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    connection.createStatement().executeUpdate(sql)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return self._dialect(spark).quoteIdentifier(column)
+
     def _save(self, rows: DataFrame, table: str, save_mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self.properties)
         writer.options(url=self.url, dbtable=table, batchsize=self.batch_size).mode(save_mode).save()

@@ -6,8 +6,9 @@ a recorded log gives the same result as the run that recorded it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from shoplake.functions.json_values import (
     array_length, is_filled_object, is_object, parse_json, read_value, with_parsed,
 )
 from shoplake.operators.joins import lookup
+from shoplake.operators.stacking import union_all
 from shoplake.session import literal_rows
 from shoplake.sources.feeds import HTTP_OK, Feed, page_records
 from shoplake.sources.http import MAX_ATTEMPTS, Connection, send_requests
 from shoplake.sources.scratch import materialize, scratch_folder
 
 # What a page means for its scan.
-MORE, LAST, FAILED = "more", "last", "failed"
+MORE, LAST, CUT, FAILED = "more", "last", "cut", "failed"
 
 ERP_ORDER_ENDPOINT = "/api/sale/order"
 
@@ -44,6 +46,10 @@ class RecordedApi:
 
     responses: DataFrame
 
+    def scans(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The recorded scans of a feed."""
+        return feed.own(self.responses).select("scan_id", "endpoint").distinct()
+
     def page_attempts(self, scans: DataFrame, feed: Feed, max_pages: int | None) -> DataFrame:
         """The recorded attempts to fetch pages."""
         return self.responses
@@ -60,6 +66,10 @@ class LiveApi:
     connection: Connection
     page_size: int = 100
 
+    def scans(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """One new scan of a feed."""
+        return literal_rows(spark, [(0, feed.endpoint)], "scan_id bigint, endpoint string")
+
     def page_attempts(self, scans: DataFrame, feed: Feed, max_pages: int | None) -> DataFrame:
         """Fetch pages in parallel waves until every scan has ended.
 
@@ -81,7 +91,8 @@ class LiveApi:
 
     def key_attempts(self, keys: DataFrame, endpoint: str) -> DataFrame:
         """Send one request per row of ``keys``, whose columns are the query parameters."""
-        return materialize(send_requests(keys.withColumn("endpoint", F.lit(endpoint)), keys.columns, self.connection))
+        parameters = {name: name for name in keys.columns}
+        return materialize(send_requests(keys.withColumn("endpoint", F.lit(endpoint)), parameters, self.connection))
 
     def _ask_for_pages(self, scans: DataFrame, feed: Feed, first: int, last: int) -> DataFrame:
         requests = scans.select(
@@ -91,15 +102,17 @@ class LiveApi:
             F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page"),
             F.lit(self.page_size).alias("per_page"),
         )
-        return send_requests(requests, ["page", "per_page"], self.connection)
+        connection = replace(self.connection, method=feed.method, headers={**self.connection.headers, **feed.headers})
+        return send_requests(requests, dict(zip(feed.paging, ("page", "per_page"))), connection)
 
 
 @dataclass(frozen=True)
 class PagedRead:
     """The outcome of ``read_pages``.
 
-    ``scans`` has ``scan_id``, ``succeeded`` and ``pages_read``. ``pages`` holds the answers that make up
-    the successful scans, ready to be landed, and ``records`` their records with page and position.
+    ``scans`` has ``scan_id``, ``succeeded``, ``pages_read`` and ``cut_short``, which says that the page limit
+    ended the scan although more was promised. ``pages`` holds the answers that make up the successful scans, ready
+    to be landed, and ``records`` their records with page and position.
     """
 
     scans: DataFrame
@@ -123,15 +136,20 @@ def read_pages(api: LiveApi | RecordedApi, scans: DataFrame, feed: Feed, max_pag
     return PagedRead(outcomes, pages, page_records(pages, feed.records_path))
 
 
-def fetch_endpoints(
-    spark: SparkSession, api: LiveApi, feeds: Sequence[Feed], max_pages: int | None = None
-) -> DataFrame:
-    """The pages of several endpoints of one API, read side by side. Raises unless every scan succeeds."""
-    scans = literal_rows(spark, enumerate(feed.endpoint for feed in feeds), "scan_id bigint, endpoint string")
-    read = read_pages(api, scans, feeds[0], max_pages)
-    if failed := read.scans.where("NOT succeeded").collect():
-        raise ScanFailed(", ".join(f"{feeds[scan.scan_id].endpoint} at page {scan.pages_read + 1}" for scan in failed))
-    return read.pages
+class Fetched(NamedTuple):
+    """The pages of several endpoints, and the endpoints that a page limit cut short."""
+
+    pages: DataFrame
+    cut_short: set[str]
+
+
+def fetch_endpoints(spark: SparkSession, api: LiveApi, feeds: Sequence[Feed], max_pages: int | None = None) -> Fetched:
+    """Read several endpoints of one API, each by its own rules. Raises unless every scan succeeds."""
+    reads = {feed.endpoint: read_pages(api, api.scans(spark, feed), feed, max_pages) for feed in feeds}
+    scans = {endpoint: read.scans.first() for endpoint, read in reads.items()}
+    if failed := [f"{name} at page {scan.pages_read + 1}" for name, scan in scans.items() if not scan.succeeded]:
+        raise ScanFailed(", ".join(failed))
+    return Fetched(union_all(read.pages for read in reads.values()), {name for name in scans if scans[name].cut_short})
 
 
 def look_up_erp_orders(api: LiveApi | RecordedApi, names: DataFrame, endpoint: str = ERP_ORDER_ENDPOINT) -> DataFrame:
@@ -172,10 +190,9 @@ def _page_verdicts(attempts: DataFrame, feed: Feed, max_pages: int | None) -> Da
 def _verdict(body: Column, feed: Feed, max_pages: int | None) -> Column:
     size = array_length(body, feed.records_path)
     goes_on = (size > 0) & feed.has_more(body, size >= F.col("per_page"))
-    if max_pages is not None:
-        goes_on &= F.col("page") < max_pages
+    onward = MORE if max_pages is None else F.when(F.col("page") < max_pages, MORE).otherwise(CUT)
     usable = F.col("http_status").eqNullSafe(HTTP_OK) & is_object(body)
-    return F.when(~usable, FAILED).when(goes_on, MORE).otherwise(LAST)
+    return F.when(~usable, FAILED).when(goes_on, onward).otherwise(LAST)
 
 
 def _scan_outcomes(scans: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -186,7 +203,10 @@ def _scan_outcomes(scans: DataFrame, verdicts: DataFrame) -> DataFrame:
     successors = verdicts.where(F.col("verdict") == MORE).select("scan_id", (F.col("page") + 1).alias("page"))
     asked = scans.select("scan_id", F.lit(1).alias("page")).unionByName(successors)
     ends = asked.join(verdicts, ["scan_id", "page"], "left").where(~F.col("verdict").eqNullSafe(MORE))
-    succeeded = F.min_by(F.col("verdict").eqNullSafe(LAST), "page")
-    pages_read = F.min("page") - F.when(succeeded, 0).otherwise(1)
-    outcomes = ends.groupBy("scan_id").agg(succeeded.alias("succeeded"), pages_read.alias("pages_read"))
+    ending = F.min_by(F.coalesce("verdict", F.lit(FAILED)), "page")
+    outcomes = ends.groupBy("scan_id").agg(
+        (ending != FAILED).alias("succeeded"),
+        (F.min("page") - (ending == FAILED).cast("int")).alias("pages_read"),
+        (ending == CUT).alias("cut_short"),
+    )
     return outcomes.join(scans.select("scan_id"), "scan_id")

@@ -4,11 +4,13 @@ A table is a plain folder that any Parquet reader understands. It has one writer
 """
 
 import json
+import re
 import secrets
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,12 @@ WRITE_MODES = ("append", "replace", "fail")
 _DECLARATION = "_table.json"
 _STAGING = "_staging"
 _READY = "_ready.json"
+_CLEARED = "_cleared"
 _DONE = "_done"
+_MARKS = "_marks"
+
+# Spark names all the files of one write after the same random id.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 class SchemaMismatch(ValueError):
@@ -36,7 +43,7 @@ class TableExists(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are spread over folders: a whole number computed from one date or time column.
+    """How rows are spread over folders: a whole number computed from a date or a key.
 
     Rows without a date go to partition 0. ``gather`` shuffles rows by partition before an append, to get
     few large files; leave it off where a load fills one partition anyway.
@@ -65,6 +72,20 @@ def by_day(source: str, name: str, gather: bool = True) -> Partitioning:
     return Partitioning(name, source, date_key, gather)
 
 
+def by_key(source: str, buckets: int) -> Partitioning:
+    """Hash buckets of a key, so that changing a row rewrites only its own bucket."""
+    return Partitioning(f"bucket_of_{buckets}", source, lambda key: F.pmod(F.hash(key), buckets), gather=True)
+
+
+def by_validity(key: str, buckets: int) -> Partitioning:
+    """For versions: the current ones in hash buckets of their key, and closed ones with the month that closed them."""
+
+    def number_of(source: str) -> Column:
+        return F.when(F.col("is_current"), by_key(source, buckets).value()).otherwise(month_key("expiration_date"))
+
+    return Partitioning(f"month_or_bucket_of_{buckets}", key, number_of, gather=True)
+
+
 class Table:
     """A declared table. It is created by its first write and reads as empty until then."""
 
@@ -84,26 +105,57 @@ class Table:
     def partitions(self) -> set[int]:
         """The numbers of the stored partitions."""
         staged = self._interrupted_rewrite()
-        return self._live_partitions() | set(_plan_of(staged)["filled"] if staged else ())
+        return self._partitions_in(self._folder) | set(_plan_of(staged)["filled"] if staged else ())
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that ``rows`` fall into; the calendar bounds their number."""
+        """The partitions that ``rows`` fall into; the calendar or the buckets bound their number."""
         return {number for (number,) in rows.select(self.partitioning.value()).distinct().collect()}
 
     def file_sizes(self, partition: int) -> list[int]:
         """The sizes in bytes of a partition's data files."""
-        sizes = Folder(self.spark, self._partition_path(partition)).sizes()
+        sizes = (self._folder / self._partition_name(partition)).sizes()
         return [size for name, size in sizes.items() if name.endswith(".parquet")]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows stored now, in the given partitions or in all."""
         wanted = self.partitions() if partitions is None else set(partitions) & self.partitions()
-        staged = self._interrupted_rewrite()
-        if not staged:
-            return self._scan(wanted)
-        plan = _plan_of(staged)
-        untouched = self._scan(wanted.difference(plan["filled"], plan["emptied"]))
-        return untouched.unionByName(self._staged_rows(staged).where(self.partitioning.value().isin(wanted)))
+        places = {self._folder: wanted}
+        if staged := self._interrupted_rewrite():
+            outdated = () if staged.has(_CLEARED) else _plan_of(staged)["replaced"]
+            live, waiting = self._partitions_in(self._folder).difference(outdated), staged / "rows"
+            places = {self._folder: wanted & live, waiting: wanted & self._partitions_in(waiting)}
+        return self._scan(f"{root.path}/{self._partition_name(n)}" for root in places for n in sorted(places[root]))
+
+    @contextmanager
+    def unread_by(self, reader: "Table", purpose: str = "load") -> Iterator[DataFrame]:
+        """The rows of the writes that ``reader`` has not taken in yet. They count as taken once the block succeeds.
+
+        This goes by files, not by clocks, so it finds the rows of every run, in whatever order the runs were made.
+        A rewritten partition is offered again, so the reader must be able to meet a row twice.
+        """
+        kind = f"{purpose}-of-{self.path.rpartition('/')[2]}"
+        taken = reader.marks(kind)
+        unread = [file for file in self.read().inputFiles() if _write_of(file) not in taken]
+        yield self._scan(unread)
+        reader.add_marks(kind, set(map(_write_of, unread)))
+
+    def marks(self, kind: str) -> set[str]:
+        """The names that have been noted with the table under ``kind``."""
+        return set((self._folder / f"{_MARKS}/{kind}").names())
+
+    def add_marks(self, kind: str, names: set[str]) -> None:
+        """Note new names with the table, each as an empty file."""
+        if names and not self.exists():
+            self._prepare_to_write()
+        for name in names:
+            (self._folder / f"{_MARKS}/{kind}").create_text(name, "")
+
+    def sql_name(self) -> str:
+        """A name by which each SQL query finds the files stored at its time. An empty table gets an empty file."""
+        if not self.partitions():
+            self._prepare_to_write()
+            self._empty(0)
+        return "parquet.`" + self.path.replace("`", "``") + "`"
 
     def write(self, rows: DataFrame, mode: str = "append") -> int:
         """Append, replace the contents, or create the table and fail if it exists. Returns the row count."""
@@ -113,22 +165,23 @@ class Table:
             raise TableExists(self.path)
         return self.replace(rows) if mode == "replace" else self.append(rows)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return how many."""
+    def append(self, rows: DataFrame, gathered: bool = False) -> int:
+        """Add rows and return how many. Rows that are ``gathered`` by partition already are not shuffled again."""
         rows = self._conform(rows)
         self._prepare_to_write()
-        return self._save(rows, "append", self.partitioning.gather)
+        return self._save(rows, self.path, self.partitioning.gather and not gathered)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole contents of the table. They may be derived from the table itself."""
         stored = self.partitions()
         return self.rewrite(stored, rows) if stored else self.append(rows)
 
-    def rewrite(self, partitions: Iterable[int], rows: DataFrame) -> int:
+    def rewrite(self, partitions: Iterable[int], rows: DataFrame, adding: bool = False) -> int:
         """Replace the given partitions by ``rows``, all or nothing. The rows may also open new partitions.
 
-        Spark's partition overwrite is not atomic, so the rows are first staged in full. If the job stops
-        during the overwrite, readers use the staged rows and the next write completes it.
+        With ``adding``, rows that fall into other stored partitions are added to those. Rows are written once,
+        to a staging folder, and their files are then moved into place. If the job stops during that, readers
+        see the result all the same, and the next write completes it.
         """
         stored = self.partitions()
         replaced = stored.intersection(partitions)
@@ -136,14 +189,15 @@ class Table:
         self._prepare_to_write()
         staged = (self._folder / _STAGING / uuid.uuid4().hex).create()
         try:
-            filled = self._stage(rows, staged)
-            if filled & (stored - replaced):
+            written = self._save(rows, f"{staged.path}/rows", self.partitioning.gather)
+            filled = self._partitions_in(staged / "rows")
+            if not adding and filled & (stored - replaced):
                 raise ValueError(f"rows fall into partitions of {self.path} that are not being rewritten")
         except Exception:
             staged.discard()
             raise
-        staged.create_text(_READY, json.dumps({"filled": sorted(filled), "emptied": sorted(replaced - filled)}))
-        written = self._publish(staged)
+        staged.create_text(_READY, json.dumps({"filled": sorted(filled), "replaced": sorted(replaced)}))
+        self._publish(staged)
         staged.discard()
         return written
 
@@ -171,7 +225,7 @@ class Table:
         elif staged := self._interrupted_rewrite():
             self._publish(staged)
 
-    def _save(self, rows: DataFrame, mode: str, gather: bool) -> int:
+    def _save(self, rows: DataFrame, path: str, gather: bool) -> int:
         layout = self.partitioning
         placed = rows.withColumn(layout.name, layout.value())
         if gather:
@@ -180,52 +234,66 @@ class Table:
         written = Observation()
         (
             placed.observe(written, F.count("*").alias("rows"))
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             # A work folder of its own keeps this job from committing what a killed one left behind.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
             .partitionBy(layout.name)
-            .parquet(self.path)
+            .parquet(path)
         )
         return written.get["rows"]
 
-    def _stage(self, rows: DataFrame, staged: Folder) -> set[int]:
-        seen = Observation()
-        observed = rows.observe(seen, F.collect_set(self.partitioning.value()).alias("partitions"))
-        observed.write.parquet(f"{staged.path}/rows")
-        return set(seen.get["partitions"])
-
-    def _publish(self, staged: Folder) -> int:
+    def _publish(self, staged: Folder) -> None:
         plan = _plan_of(staged)
-        written = self._save(self._staged_rows(staged), "overwrite", gather=len(plan["filled"]) > 1)
-        concurrently(self.spark, {number: partial(self._empty, number) for number in plan["emptied"]})
+        if not staged.has(_CLEARED):
+            jobs = {number: partial(self._empty, number, number in plan["filled"]) for number in plan["replaced"]}
+            concurrently(self.spark, jobs)
+            staged.create_text(_CLEARED, "")
+        for partition in map(self._partition_name, plan["filled"]):
+            source, target = staged / f"rows/{partition}", self._folder / partition
+            for name in source.names():
+                source.move(name, target)
         staged.create_text(_DONE, "")
-        return written
 
-    def _empty(self, partition: int) -> None:
-        """A dynamic overwrite skips a partition that gets no rows, so that one is written on its own."""
-        self._scan(()).write.mode("overwrite").parquet(self._partition_path(partition))
+    def _empty(self, partition: int, refilled: bool = False) -> None:
+        """Overwrite a partition with no rows. Unless it is refilled, it keeps an empty file that tells the schema."""
+        rows, name = self._no_rows, self.partitioning.name
+        writer = rows.withColumn(name, F.lit(0)).write.partitionBy(name) if refilled else rows.write
+        writer.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{self._partition_name(partition)}", mode="overwrite")
 
     def _interrupted_rewrite(self) -> Folder | None:
         staging = self._folder / _STAGING
         folders = (staging / name for name in staging.names())
         return next((folder for folder in folders if folder.has(_READY) and not folder.has(_DONE)), None)
 
-    def _staged_rows(self, staged: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
-
-    def _live_partitions(self) -> set[int]:
+    def _partitions_in(self, folder: Folder) -> set[int]:
         prefix = f"{self.partitioning.name}="
-        return {int(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix)}
+        names = [name for name in folder.names() if "=" in name]
+        if not all(name.startswith(prefix) for name in names):
+            raise SchemaMismatch(f"{self.path} was created with another partitioning")
+        return {int(name.removeprefix(prefix)) for name in names}
+
+    def _partition_name(self, partition: int) -> str:
+        return f"{self.partitioning.name}={partition}"
+
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        return literal_rows(self.spark, [], self.schema)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows
+
+
+def archive_of(table: Table) -> Table:
+    """The archive beside a table, with the same columns and partitions."""
+    return Table(table.spark, f"{table.path}_archive", table.schema, table.partitioning)
 
-    def _partition_path(self, partition: int) -> str:
-        return f"{self.path}/{self.partitioning.name}={partition}"
 
-    def _scan(self, partitions: Iterable[int]) -> DataFrame:
-        paths = [self._partition_path(number) for number in sorted(partitions)]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+def _write_of(file: str) -> str:
+    """The id of the write that made a file; a file that some other tool added counts as a write of its own."""
+    found = _WRITE_ID.search(file.rpartition("/")[2])
+    return found[0] if found else str(uuid.uuid5(uuid.NAMESPACE_URL, file))
 
 
 def _plan_of(staged: Folder) -> dict[str, list[int]]:

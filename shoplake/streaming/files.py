@@ -4,29 +4,40 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoplake.plans.warehouse import Warehouse
+from shoplake.session import configured
 from shoplake.sources.scratch import scratch_folder
 
+BATCH_BYTES = 4 << 30
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files of a folder as a stream: those there now, and those that come later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
+def watch_folder(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files of a folder as a stream: those there now, and those that come later.
 
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    A batch takes files of at most ``batch_bytes`` together, and one file at least.
+    """
+    return configured(spark).readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def replay(
+    spark: SparkSession, path: str, schema: StructType, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stored table as a stream, to backfill a streaming job: in ``batches`` batches, or more if it is large.
 
-    A batch is made of whole files, so a table with too few of them is first copied into smaller ones.
+    A batch is made of whole files, so a table whose files are larger than a batch is first copied into smaller ones.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) <= batches:
+    total, largest = _file_bytes(table)
+    batches = max(batches, math.ceil(total / batch_bytes))
+    if largest >= total / batches:
         path = f"{scratch_folder(spark, 'replay').path}/rows"
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    return watch_folder(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
+        total, _ = _file_bytes(spark.read.schema(schema).parquet(path))
+    return watch_folder(spark, path, schema, min(batch_bytes, math.ceil(total / batches)))
 
 
 def for_each_batch(
@@ -48,3 +59,10 @@ def for_each_batch(
     writer = stream.writeStream.foreachBatch(run)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+
+
+def _file_bytes(table: DataFrame) -> tuple[int, int]:
+    """The size of all the table's files, and of the largest."""
+    files = table.sparkSession.read.format("binaryFile").load(table.inputFiles())
+    total, largest = files.agg(F.sum("length"), F.max("length")).first()
+    return total or 0, largest or 0

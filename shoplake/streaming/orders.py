@@ -12,13 +12,14 @@ from shoplake.functions.dates import falls_on, month_key_of, time_literal, utc_n
 from shoplake.functions.text import upper_stripped
 from shoplake.operators.bronze import records_from_deliveries, rejected_records
 from shoplake.operators.dead_letters import file_dead_letters
-from shoplake.operators.joins import new_rows
+from shoplake.operators.joins import new_rows, without_keys
 from shoplake.operators.marts import sales_summary
-from shoplake.operators.merge import reload_dates, upsert_earliest
+from shoplake.operators.merge import near_keys, reload_dates, upsert_earliest
 from shoplake.operators.silver import shaped
 from shoplake.plans.replication import merge_changes
 from shoplake.plans.warehouse import Warehouse
 from shoplake.session import concurrently
+from shoplake.sources.table import archive_of
 from shoplake.streaming.files import for_each_batch
 
 DELIVERY_ORDER = ("loaded_at", "arrival_no")
@@ -29,12 +30,15 @@ def ingest_orders(
 ) -> StreamingQuery:
     """Land each order's first delivery in bronze; rows without an id become dead letters.
 
-    Rows that come in order are only appended. A first delivery that comes after a later one takes its place.
+    Rows that come in order are only appended. A first delivery that comes after a later one takes its place,
+    unless that one has been archived: archived orders are settled.
     """
 
     def land(batch: DataFrame) -> None:
         now, bronze, records = clock(), warehouse.table("bronze_orders"), records_from_deliveries(batch)
         rows = shaped(records, bronze.schema, landed_at=time_literal(now))
+        if (archive := archive_of(bronze)).partitions():
+            rows = without_keys(rows, near_keys(archive.read(), rows.select("id")), "id")
         rejects = rejected_records(records, "orders")
         jobs = {
             "bronze": partial(upsert_earliest, bronze, rows, "id", DELIVERY_ORDER),

@@ -3,13 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.dates import date_key_of
+from shoplake.functions.dates import date_key_of, hour_start, is_one_of
 from shoplake.operators.dedup import first_per_key
 from shoplake.operators.joins import new_rows
-from shoplake.operators.merge import reload_dates
+from shoplake.operators.merge import near_keys, upsert
 from shoplake.operators.monitoring import AlertLimits, hourly_failures
 from shoplake.plans.warehouse import Warehouse
 from shoplake.streaming.files import for_each_batch
@@ -24,12 +23,15 @@ def watch_requests(
 
 
 def add_requests(warehouse: Warehouse, batch: DataFrame, limits: AlertLimits = AlertLimits()) -> None:
-    """Store the requests that are new and count the hours of their days again.
+    """Store the requests that are new, and count again the hours that the batch touches.
 
-    Copies of a request share its time, so only the days of the batch are read, however long the history.
+    Copies of a request share its time, so only the days of the batch are read, however long the history. The
+    calendar bounds the list of hours.
     """
     seen = warehouse.table("streamed_requests")
-    days = [day for (day,) in batch.select(F.to_date("requested_at")).dropna().distinct().collect()]
-    partitions = [date_key_of(day) for day in days]
-    seen.append(new_rows(first_per_key(batch, "request_id", ["requested_at"]), seen.read(partitions), "request_id"))
-    reload_dates(warehouse.table("request_hours"), hourly_failures(seen.read(partitions), limits), "hour_start", days)
+    hours = [hour for (hour,) in batch.select(hour_start("requested_at")).dropna().distinct().collect()]
+    days = {date_key_of(hour) for hour in hours}
+    known = near_keys(seen.read(days), batch.select("request_id"))
+    seen.append(new_rows(first_per_key(batch, "request_id", ["requested_at"]), known, "request_id"))
+    touched = seen.read(days).where(is_one_of(hour_start("requested_at"), hours))
+    upsert(warehouse.table("request_hours"), hourly_failures(touched, limits), ["hour_start", "endpoint"])

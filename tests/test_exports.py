@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from shoplake.sources.jdbc import SETTINGS_PREFIX, Database, RowsDoubled, configured_database, embedded_database
 from shoplake.sources.json_files import read_json, write_json
-from tests.rows import frame, values
+from tests.rows import Stopped, frame, stop, values
 
 
 @pytest.fixture
@@ -66,6 +66,20 @@ def test_rows_inserted_twice_are_noticed(spark, database, awkward, monkeypatch):
         database.write(awkward, "retried", "append")
 
 
+def test_publishing_again_after_a_stop_neither_loses_nor_doubles_rows(spark, database, monkeypatch):
+    def rows(*given):
+        return frame(spark, "id bigint, note string", given)
+
+    assert database.append_missing(rows((2, "first")), "published", "id", rising=True) == 1
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Database, "_transaction", stop)
+        database.append_missing(rows((2, "again"), (3, "new")), "published", "id", rising=True)
+    assert database.append_missing(rows((2, "again"), (3, "new")), "published", "id", rising=True) == 1
+    assert database.append_missing(rows((1, "early"), (3, "again")), "published", "id") == 1
+    database.merge(rows((3, "merged"), (4, None)), "published", "id")
+    assert values(database.read(spark, "published")) == [(1, "early"), (2, "first"), (3, "merged"), (4, None)]
+
+
 def test_connection_settings_come_from_the_session(spark):
     session = spark.newSession()
     # Made up for the test.

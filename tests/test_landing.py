@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from shoplake.operators import incremental
 from shoplake.operators.bronze import as_deliveries, nested_erp_orders
 from shoplake.operators.per_record import map_records
-from shoplake.plans import landing, replication
+from shoplake.plans import extraction, landing, replication
 from shoplake.plans.erp import load_erp
+from shoplake.plans.warehouse import Warehouse
+from shoplake.quality.contracts import Contract, check_contracts
 from shoplake.schemas import ERP_RESPONSE, INT, LONG, ORDER_CHANGE, TIME, columns
 from shoplake.sources.feeds import MARKETPLACE_FEED, SHOP_FEEDS
 from shoplake.sources.table import Table
@@ -82,7 +84,8 @@ def test_a_python_transform_shapes_a_feed_or_fails_its_load(spark, warehouse):
 
     def land(response_no, *numbers):
         body = {"result": {"rows": [{"order_no": number} for number in numbers]}}
-        log = pages(spark, {"response_no": response_no, "body": body})
+        own = {"response_no": response_no, "source_system": "MARKET", "body": body}
+        log = pages(spark, own, {**own, "response_no": 99, "source_system": "SHOP"})
         return landing.land_feed(warehouse, MARKETPLACE_FEED, log, transform)
 
     table = land(1, 2**60 + 1, 2**60 + 1)
@@ -132,3 +135,44 @@ def test_the_change_log_is_applied_past_its_position_without_deletes(spark, ware
     replica = values(warehouse.read("order_replica"), "id", "status")
     assert replica == [(1, "stored"), (2, None), (3, "stored"), (4, "new")]
     assert values(warehouse.read("read_positions"), "last_id") == [12]
+
+
+def test_rows_in_memory_without_an_id_land_every_time(spark, warehouse):
+    for run in range(5):
+        records = [{"id": None, "notes": "x" * 2000}] * 200 + [{"id": run}]
+        landing.land_deliveries(warehouse, {"orders": delivered(spark, "orders", *records, first_no=run * 1000)}, NOW)
+    assert (warehouse.read("bronze_orders").count(), warehouse.read("dead_letters").count()) == (5, 1000)
+
+
+def test_pages_are_read_the_same_way_in_a_session_of_the_caller(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # Pages with a repeated key or with text after their end, made up for the test.
+    broken = ['{"data":[{"id":7}]},"x":2', '{"data":[{"id":8}]}}] junk', '{"data":[{"id":9}]},1] junk']
+    log = pages(plain, *({"body": body} for body in ['{"data":[{"id":1},{"id":5,"id":2},{"id":3}]}', *broken]))
+    warehouse = Warehouse(plain, str(tmp_path))
+    landing.land_pages(warehouse, log, NOW, ["orders"])
+    assert values(warehouse.read("bronze_orders"), "id") == [1, 2, 3]
+    assert values(warehouse.read("dead_letters"), "record") == sorted(broken)
+
+
+def test_each_record_passes_its_contract_or_is_set_aside_once(spark, warehouse):
+    contract = Contract({"id": "int", "price": "float", "made": "datetime"}, not_null=["id"], required=["id", "sku"])
+    records = [
+        {"id": 1.0, "sku": None},
+        {"id": "2", "sku": 5, "price": "1.5", "made": "2024-02-30"},
+        {"id": 3.5, "sku": "", "price": 2, "made": "2024-02-29"},
+        {"id": None, "price": None, "made": 7},
+        None,
+    ]
+    feed, log = SHOP_FEEDS["orders"], pages(spark, {"body": {"data": records}})
+    for as_of, added in ((NOW, 3), (TOMORROW, 0)):
+        assert extraction.land_by_contract(warehouse, log, [feed], {"orders": contract}, as_of) == {"orders": added}
+    passed = extraction.checked_table(warehouse, feed).read()
+    assert values(passed, "position", F.size("warnings")) == [(1, 0), (2, 3), (3, 1)]
+    assert values(extraction.contract_violations(warehouse), "position", "errors", "warnings") == [
+        (4, ["id is null", "sku is missing"], ["made is not of type datetime"]),
+        (5, ["id is missing", "sku is missing"], []),
+    ]
+    findings = check_contracts(frame(spark, "id bigint, sku int", [(1, 1)]), {"table": contract})
+    assert set(values(findings, "verdict")) == {"ok"}

@@ -59,11 +59,24 @@ def test_merging_a_batch_again_writes_nothing(table, rows):
     assert table.read().inputFiles() == files
 
 
-def test_pending_rows_are_read_from_their_partitions_only(warehouse, table, rows):
-    table.append(rows((1, "2024-01-01", 1), (None, "2024-01-01", 1), (2, "2024-02-01", 1)))
+def test_a_reader_gets_each_write_once_unless_it_was_stopped(warehouse, table, rows):
     target = warehouse.declare("target", table.schema)
-    target.append(rows((1, None, 1)))
-    assert merge.pending_rows(table, "id", target, "id").inputFiles() == table.read([202402]).inputFiles()
+    table.append(rows((1, "2024-01-01", 1), (None, "2024-02-01", 1)))
+    assert merge.load_unread(table, target, target.append) == 2
+    table.append(rows((2, "2024-01-01", 1)))
+    with pytest.raises(Stopped):
+        merge.load_unread(table, target, stop)
+    assert merge.load_unread(table, target, target.append) == 1
+    assert merge.load_unread(table, target, stop) == 0
+    assert values(target.read(), "id") == [None, 1, 2]
+
+
+def test_a_partition_that_only_gains_a_row_keeps_its_files(table, rows):
+    table.append(rows((1, "2024-01-01", 1), (2, "2024-02-01", 1)))
+    february = set(table.read([202402]).inputFiles())
+    merge.upsert(table, rows((1, "2024-02-02", 2)), "id")
+    assert february < set(table.read([202402]).inputFiles())
+    assert values(table.read(), "id", "version") == [(1, 2), (2, 1)]
 
 
 def test_reloading_dates_leaves_other_dates_and_can_empty_a_month(table, rows):

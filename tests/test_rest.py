@@ -2,11 +2,13 @@
 
 import io
 import json
+from dataclasses import replace
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
+from shoplake.plans.extraction import Source, extract_sources
 from shoplake.plans.landing import land_pages
 from shoplake.sources import http
 from shoplake.sources.feeds import MARKETPLACE_FEED, SHOP_FEEDS
@@ -46,7 +48,7 @@ def test_recorded_scans_end_where_a_live_reader_would(spark):
     log = pages(spark, *({**attempt, "scan_id": n} for n, (attempts, *_) in enumerate(SCANS) for attempt in attempts))
     read = read_pages(RecordedApi(log), log.select("scan_id").distinct(), SHOP_FEEDS["orders"])
     records = dict(read.records.groupBy("scan_id").count().collect())
-    found = [(succeeded, pages_read, records.get(n, 0)) for n, succeeded, pages_read in values(read.scans)]
+    found = [(succeeded, pages_read, records.get(n, 0)) for n, succeeded, pages_read, _ in values(read.scans)]
     assert found == [scan[1:] for scan in SCANS]
     assert values(read.records.where("scan_id = 1"), "page", "position") == [(1, 1), (1, 2), (2, 1)]
 
@@ -55,7 +57,7 @@ def test_another_feed_brings_its_own_record_path_and_paging(spark):
     bodies = [{"result": {"rows": [{}]}, "next_page": following} for following in (2, None, None)]
     log = pages(spark, *({"page": n, "body": body} for n, body in enumerate(bodies, start=1)), {"scan_id": 2})
     read = read_pages(RecordedApi(log), frame(spark, "scan_id bigint", [(1,), (3,)]), MARKETPLACE_FEED)
-    assert values(read.scans) == [(1, True, 2), (3, False, 0)]
+    assert values(read.scans) == [(1, True, 2, False), (3, False, 0, False)]
 
 
 @pytest.mark.parametrize(
@@ -93,7 +95,7 @@ def test_refusals_and_timeouts_become_replies(monkeypatch, error, reply):
         raise error
 
     monkeypatch.setattr(http, "urlopen", urlopen)
-    assert http.http_get(URL, {}, 1) == reply
+    assert http.http_request(URL, {}, 1) == reply
 
 
 def shop_api(sizes):
@@ -112,13 +114,18 @@ def shop_api(sizes):
 
 
 def test_live_endpoints_are_read_in_waves_and_landed(spark, warehouse):
-    fetched = fetch_endpoints(spark, shop_api({"orders": 20, "customers": 3, "products": 0}), list(SHOP_FEEDS.values()))
+    api = shop_api({"orders": 20, "customers": 3, "products": 0})
+    fetched, cut_short = fetch_endpoints(spark, api, list(SHOP_FEEDS.values()))
     assert land_pages(warehouse, fetched, NOW) == {"bronze_orders": 20, "bronze_customers": 3, "bronze_products": 0}
+    assert not cut_short
 
 
-def test_a_page_limit_ends_a_scan_and_a_lost_page_fails_it(spark):
-    api = shop_api({"orders": 20})
-    assert values(fetch_endpoints(spark, api, [SHOP_FEEDS["orders"]], max_pages=3), "page") == [1, 2, 3]
+def test_a_page_limit_holds_the_watermark_and_a_lost_page_fails_the_scan(spark, warehouse):
+    api = shop_api({"orders": 20, "products": 9})
+    fetched, cut_short = fetch_endpoints(spark, api, [SHOP_FEEDS["orders"], SHOP_FEEDS["products"]], max_pages=3)
+    assert values(fetched, "page") == [1, 1, 2, 2, 3, 3] and cut_short == {"orders"}
+    assert land_pages(warehouse, fetched, NOW, hold_watermarks=cut_short)["bronze_orders"] == 9
+    assert values(warehouse.read("watermarks"), "entity_name") == ["products"]
     with pytest.raises(ScanFailed, match="customers at page 1"):
         fetch_endpoints(spark, api, [SHOP_FEEDS["customers"]])
 
@@ -142,3 +149,29 @@ def test_a_failing_name_does_not_stop_the_other_lookups(spark):
         ("C", "failed", 1, None, 0),
         ("D", "failed", 3, None, 0),
     ]
+
+
+def test_unlike_feeds_are_extracted_in_one_call_each_by_its_own_rules(spark, warehouse):
+    def market(url, headers, timeout, body):
+        asked = json.loads(body)
+        assert (url, headers["X-Api-Key"], "Authorization" in headers, asked["n"]) == (f"{URL}/orders", TOKEN, False, 2)
+        rows = [{"order_no": asked["p"], "extra": 1}, {"order_no": "?"}]
+        return Reply(200, json.dumps({"result": {"rows": rows}, "next_page": 2 if asked["p"] == 1 else None}))
+
+    feed = replace(MARKETPLACE_FEED, method="POST", headers={"X-Api-Key": TOKEN}, paging=("p", "n"))
+    shop = shop_api({"orders": 4, "products": 1})
+    sources = [
+        Source(SHOP_FEEDS["customers"], shop),
+        Source(SHOP_FEEDS["orders"], shop),
+        Source(SHOP_FEEDS["products"], shop, enabled=False),
+        Source(feed, LiveApi(Connection(URL, send=market, sleep=lambda _: None), page_size=2)),
+    ]
+    first = extract_sources(warehouse, sources, NOW)
+    assert {name: (found.rows_added, values(found.scans, "succeeded")) for name, found in first.items()} == {
+        "bronze_shop_customers_records": (0, [False]),
+        "bronze_shop_orders_records": (4, [True]),
+        "bronze_market_orders_records": (2, [True]),
+    }
+    (again,) = extract_sources(warehouse, sources[-1:], NOW).values()
+    assert values(again.table.read(), "record_text") == ['{"order_no":1,"extra":1}', '{"order_no":2,"extra":1}']
+    assert set(values(warehouse.read("dead_letters"), "record")) == {'{"order_no":"?"}'}

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from shoplake.operators import merge
 from shoplake.operators.dedup import first_per_key
 from shoplake.operators.joins import lookup, new_rows
-from shoplake.queries import extraction, operations, quality, reports
+from shoplake.operators.keys import with_surrogate_keys
+from shoplake.plans import layers
+from shoplake.queries import common, extraction, operations, quality, reports
 from shoplake.session import setting
-from shoplake.sources.table import by_month
+from shoplake.sources.table import Table, by_month
 
 ROWS = 90_000
 
@@ -55,7 +57,7 @@ def test_copies_of_a_key_are_dropped_before_the_only_shuffle(spark, skewed):
 def test_merging_a_small_batch_filters_the_table_while_reading_it(spark, warehouse, skewed):
     table = warehouse.declare("large", skewed.schema)
     table.append(skewed)
-    plan = plan_of(merge._with_keys_of(table.read(), spark.range(500, 600), ["id"]))
+    plan = plan_of(merge.near_keys(table.read(), spark.range(500, 600)))
     assert "GreaterThanOrEqual(id,500)" in plan and "Exchange hashpartitioning" not in plan
 
 
@@ -66,6 +68,23 @@ def test_a_hot_month_is_written_by_many_tasks(warehouse, skewed):
     assert len(table.read().inputFiles()) > 8
 
 
+def test_numbering_a_hot_month_is_spread_over_lanes(warehouse, skewed):
+    rows = skewed.withColumn("day", F.expr("DATE '2024-01-01'"))
+    keyed = with_surrogate_keys(rows, "number", "id", layout=by_month("day", "month"), lane_bytes=10_000)
+    sizes = keyed.groupBy(F.spark_partition_id()).agg(F.count_distinct("number")).collect()
+    assert keyed.select("number").distinct().count() == ROWS and max(size for _, size in sizes) < ROWS / 8
+
+
+def test_the_order_fact_is_written_after_three_exchanges_of_the_orders(spark, data_dir, warehouse, skewed, monkeypatch):
+    orders, written = common.orders(spark, data_dir), []
+    layers.load_customer_dimension(warehouse, common.customers(spark, data_dir), common.NOW)
+    monkeypatch.setattr(Table, "_save", lambda _, rows, path, gather: written.append((plan_of(rows), gather)))
+    layers.load_order_facts(warehouse, orders, common.NOW)
+    ((plan, gathered_again),) = written
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "_their_customer_id" not in line]
+    assert len(exchanges) == 3 and not gathered_again
+
+
 @pytest.mark.parametrize(
     "query",
     [

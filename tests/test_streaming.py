@@ -2,18 +2,20 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoplake.operators import incremental, marts, monitoring, silver
 from shoplake.operators.dedup import last_per_key
+from shoplake.plans.retention import apply_retention
 from shoplake.schemas import INPUT_TABLES
-from shoplake.sources.table import Table
+from shoplake.sources.table import Table, archive_of
 from shoplake.streaming.files import replay, watch_folder
 from shoplake.streaming.orders import add_sales, ingest_orders, replicate_orders, summarise_sales
 from shoplake.streaming.requests import watch_requests
-from tests.rows import NOW, frame, stop, values
+from tests.rows import NOW, delivered, frame, stop, values
 
 BATCHES = 3
 
@@ -30,17 +32,18 @@ def drain(spark, warehouse, tmp_path, monkeypatch):
         shuffled = random.Random(5).sample(rows + rows[::4], len(rows + rows[::4]))
         for batch in range(BATCHES):
             frame(spark, schema, shuffled[batch::BATCHES]).coalesce(1).write.mode("append").parquet(folder)
-        save, writes = Table._save, []
+        writes = []
 
-        def save_then_stop(table, *arguments, **options):
-            written = save(table, *arguments, **options)
+        def write_then_stop(table, write, *arguments, **options):
+            written = write(table, *arguments, **options)
             if table.path.endswith(stop_after_writing):
                 writes.append(written)
                 return stop() if len(writes) == 2 else written
             return written
 
-        monkeypatch.setattr(Table, "_save", save_then_stop)
-        stream = watch_folder(spark, folder, schema, files_per_batch=1)
+        for write in (Table.append, Table.rewrite):
+            monkeypatch.setattr(Table, write.__name__, partialmethod(write_then_stop, write))
+        stream = watch_folder(spark, folder, schema, batch_bytes=1)
         with pytest.raises(StreamingQueryException, match="Stopped"):
             start(warehouse, stream).awaitTermination()
         start(warehouse, stream).awaitTermination()
@@ -112,10 +115,30 @@ def test_no_request_is_too_late_or_counted_twice(warehouse, drain):
     assert values(stored, "failed_count", "alert_level") == [(0, "ok"), (1, "warning"), (15, "critical")]
 
 
-def test_a_table_of_one_file_is_replayed_in_several_batches(spark, tmp_path):
-    spark.range(0, 10, 1, 1).write.parquet(str(tmp_path / "table"))
-    sizes = []
-    stream = replay(spark, str(tmp_path / "table"), spark.range(0).schema, batches=3).writeStream
+def replayed_sizes(spark, path, rows, **options):
+    table, sizes = spark.range(0, rows, 1, 1).selectExpr("xxhash64(id) AS id"), []
+    table.write.parquet(str(path))
+    stream = replay(spark, str(path), table.schema, **options).writeStream
     counting = stream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     counting.trigger(availableNow=True).start().awaitTermination()
-    assert sorted(sizes) == [2, 4, 4]
+    return sorted(sizes)
+
+
+def test_a_table_of_one_file_is_replayed_in_several_batches(spark, tmp_path):
+    assert replayed_sizes(spark, tmp_path / "table", 10, batches=3) == [2, 4, 4]
+
+
+def test_batches_do_not_grow_with_the_table(spark, tmp_path):
+    small, large = (replayed_sizes(spark, tmp_path / str(n), n, batch_bytes=90_000) for n in (40_000, 120_000))
+    assert (sum(small), sum(large)) == (40_000, 120_000) and max(small + large) <= 90_000 / 8
+
+
+def test_an_archived_order_is_not_landed_again_by_a_later_version(spark, warehouse, tmp_path):
+    folder, schema = str(tmp_path / "incoming"), INPUT_TABLES["shop_orders"]
+    early, late = [{"id": 1}, {}], [{}, {"id": 1, "loaded_at": NOW}, {"id": 2, "loaded_at": NOW}]
+    for first_no, records in enumerate((early, late), start=1):
+        delivered(spark, "orders", *records, first_no=first_no).write.mode("append").parquet(folder)
+        ingest_orders(warehouse, watch_folder(spark, folder, schema), clock=lambda: hours(0)).awaitTermination()
+        apply_retention(warehouse, NOW)
+    assert values(warehouse.read("bronze_orders"), "id") == [2]
+    assert archive_of(warehouse.table("dead_letters")).read().count() == 1

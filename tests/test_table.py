@@ -74,13 +74,20 @@ def test_a_rewrite_whose_rows_fail_keeps_the_table(table):
     assert values(table.read(), "id") == [1, 2, 3]
 
 
-def test_a_rewrite_killed_while_overwriting_loses_nothing(spark, table, monkeypatch):
+@pytest.mark.parametrize(("owner", "step"), [(Table, "_empty"), (Folder, "move")])
+def test_a_rewrite_killed_while_overwriting_loses_nothing(spark, table, monkeypatch, owner, step):
+    move = Folder.move
+
     def lose_a_partition_and_stop(*_, **__):
-        shutil.rmtree(Path(table.path, "month=202401"))
+        shutil.rmtree(Path(table.path, "month=202401"), ignore_errors=True)
         stop()
 
+    def move_one_file_and_stop(folder, name, target):
+        move(folder, name, target)
+        return name.endswith(".parquet") and stop()
+
     with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(Table, "_save", lose_a_partition_and_stop)
+        patched.setattr(owner, step, lose_a_partition_and_stop if owner is Table else move_one_file_and_stop)
         table.rewrite([202401, 202402], frame(spark, SCHEMA, [(1, "2024-01-05"), (7, "2024-07-01")]))
     assert values(table.read(), "id") == [1, 3, 7]
     assert values(table.read([202401]), "id") == [1]
