@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 def offsets_of(lengths) -> np.ndarray:

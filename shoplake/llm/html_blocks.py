@@ -79,7 +79,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text:
-            self._texts.append(html.unescape(_LONG_NUMBER.sub("�", text)) if "&" in text else text)
+            self._texts.append(html.unescape(_LONG_NUMBER.sub("\ufffd", text)) if "&" in text else text)
             self._linked += self.in_link * len(self._texts[-1])
 
     def end_block(self) -> None:

@@ -28,6 +28,7 @@ _SURROUNDINGS = {
 }
 _ARTICLE_NAMES = "article content entry main post story text body".split()
 _LAYOUT_NAMES = "container wrapper page row col inner grid box site".split()
+_WRAPPERS = ("{}", "<div class={name}>{}</div>", "<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}</table>")
 _GROUPS = (("ul", "li"), ("ol", "li"), ("table", "td"), ("section", "p"), ("figure", "figcaption"))
 _NOT_ARTICLE = frozenset(
     ["nav", "header", "footer", "aside", "form", "button"]
@@ -67,7 +68,8 @@ class PageMaker:
         style = random.choices(["semantic", "named", "bare"], [5, 4, 1])[0]
 
         def some(*parts: str) -> str:
-            return "".join(self._surrounding(part, style) for part in random.sample(parts, random.randint(0, len(parts))))
+            chosen = random.sample(parts, random.randint(0, len(parts)))
+            return "".join(self._surrounding(part, style) for part in chosen)
 
         middle = some("sidebar") * random.randint(0, 1)
         if random.random() < 0.95:
@@ -111,7 +113,8 @@ class PageMaker:
         contents = [f"<ul>{links}</ul>", titled]
         if style != "bare":
             other = random.choice(["h1", "h2", "h4", "div", "li", "article", "label", "button", "blockquote"])
-            contents += [escape(self._text(30)), "".join(prose), f"<{other}>{escape(self._text(9))}{prose[0]}</{other}>"]
+            contents += [escape(self._text(30)), "".join(prose)]
+            contents.append(f"<{other}>{escape(self._text(9))}{prose[0]}</{other}>")
         return self._element(tag, names.split(), random.choice(contents), style)
 
     def _element(self, tag: str, names: Sequence[str], content: str, style: str) -> str:
@@ -125,8 +128,7 @@ class PageMaker:
 
     def _wrapped(self, content: str) -> str:
         name = self._random.choice(_LAYOUT_NAMES + ["content", "main"])
-        frames = ["{}", f"<div class={name}>{{}}</div>", "<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}</table>"]
-        return self._random.choices(frames, [10, 6, 2, 1, 1])[0].format(content)
+        return self._random.choices(_WRAPPERS, [10, 6, 2, 1, 1])[0].format(content, name=name)
 
     def _text(self, most: int) -> str:
         return " ".join(self._random.choices(self._words, k=1 + int(most * self._random.random() ** 2)))

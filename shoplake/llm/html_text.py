@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.arrays import hash_strings, list_sums, offsets_of, owners, split_words
 from shoplake.llm.html_blocks import Block, leaf_blocks
 from shoplake.llm.lstm import initial_weights, lstm, sigmoid
-from shoplake.llm.tasks import SLICE_SIZE, apply_sliced, text_or_empty
+from shoplake.llm.tasks import SLICE_SIZE, apply_sliced, hash_sample, text_or_empty
 
 MAX_EXAMPLE_BYTES = 1 << 16
 
@@ -50,8 +50,7 @@ class _Inputs:
         np.add.at(texts.ravel(), owners(words.offsets) * texts.shape[1] + slots, np.float32(1))
         texts /= np.maximum(n_words, 1)[:, None]
         texts[:, -3], texts[:, -2], texts[:, -1] = np.log1p(n_words) / 2 - 1, [block.linked for block in blocks], 1
-        sizes = ([len(group) for group in groups] for groups in (pages, distinct))
-        page_offsets, name_offsets = map(offsets_of, sizes)
+        page_offsets, name_offsets = offsets_of(list(map(len, pages))), offsets_of(list(map(len, distinct)))
         return _Inputs(page_offsets, names, name_offsets, paths, texts)
 
 
@@ -81,8 +80,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html: str = "ht
 
 def sample_pages(pages: DataFrame, count: int, html: str = "html") -> DataFrame:
     """At most ``count`` pages of at most ``MAX_EXAMPLE_BYTES`` each, chosen by a hash, to learn from."""
-    small = pages.where(F.octet_length(html) <= MAX_EXAMPLE_BYTES)
-    return small.orderBy(F.xxhash64(html)).limit(count).distinct()
+    return hash_sample(pages.where(F.octet_length(html) <= MAX_EXAMPLE_BYTES), count)
 
 
 def fit_block_labeller(examples: DataFrame, max_pages: int = 1500, epochs: int = 8, seed: int = 0) -> BlockLabeller:
@@ -94,10 +92,10 @@ def fit_block_labeller(examples: DataFrame, max_pages: int = 1500, epochs: int =
     random = np.random.default_rng(seed)
     labelled = [(leaf_blocks(page), set(text.split("\n"))) for page, text in sorted(sample.collect())]
     random.shuffle(labelled)
-    batches = [
-        (_Inputs.of([blocks for blocks, _ in some]), np.array([b.text in main for blocks, main in some for b in blocks]))
-        for some in batched(labelled, _PAGES_PER_STEP)
-    ]
+    batches = []
+    for some in batched(labelled, _PAGES_PER_STEP):
+        is_main = np.array([block.text in lines for blocks, lines in some for block in blocks])
+        batches.append((_Inputs.of([blocks for blocks, _ in some]), is_main))
     weights = {
         # Names that training never met keep a vector of zeros, and so say nothing.
         "paths": np.zeros((_PATH_SLOTS, _WIDTH)),

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from shoplake.llm.arrays import Tokens, list_array, list_sums, split_words
 from shoplake.llm.context_tree import byte_grams, gram_scores
-from shoplake.llm.tasks import PerWorker, map_texts, text_or_empty
+from shoplake.llm.tasks import PerWorker, map_texts, most_frequent, text_or_empty
 from shoplake.sources.scratch import materialize
 
 SMOOTHING = 0.1
@@ -105,13 +105,7 @@ def _word_scores(texts: DataFrame) -> tuple[DataFrame, float, int, int]:
 
 
 def _frequent(model: DataFrame, most: int) -> PerWorker[pd.DataFrame]:
-    """At most ``most`` entries: those of the highest frequency classes, of which there are 64 at the outside."""
-    classed = model.withColumn("magnitude", F.floor(F.log2("seen")))
-    taken, least = 0, 64
-    for magnitude, entries in sorted(classed.groupBy("magnitude").count().collect(), reverse=True):
-        taken += entries
-        least = magnitude if taken <= most else least
-    entries = classed.where(F.col("magnitude") >= least).selectExpr("token", "trained > 0 AS known", "score").toArrow()
+    entries = most_frequent(model, "seen", most).selectExpr("token", "trained > 0 AS known", "score").toArrow()
     return PerWorker(model.sparkSession, lambda: entries.to_pandas().set_index("token"))
 
 

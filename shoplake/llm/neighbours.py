@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import offsets_of, owners, ranges
+from shoplake.llm.tasks import hash_sample
 from shoplake.sources.scratch import materialize
 
 # Longer vectors are hashed by this many of their turned coordinates, so a table has at most 16,384 buckets.
@@ -106,7 +107,7 @@ def nearest_neighbours(
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (rows, queries)
     )
     hashing = CrossPolytopeHash(max(row_size or 1, query_size or 1), tables)
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(sample_queries).toArrow()
+    sample = hash_sample(queries, sample_queries).toArrow()
     probes = _probes_for_recall(rows, sample, hashing, count, recall)
 
     shards, blocks = max(1, math.ceil(n_rows / shard_rows)), max(1, math.ceil(n_queries / block_queries))

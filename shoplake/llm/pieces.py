@@ -44,8 +44,8 @@ def decode_pieces(rows: DataFrame, model_file: str, ids: str = "piece_ids", name
     Decoding an encoding gives the text back, but for the model's normalisation; U+2581 always becomes a space.
     """
     lattice = _lattice(rows.sparkSession, model_file)
-    lists = F.col(ids).cast("array<int>")
-    return rows.withColumn(name, apply_sliced(lists, lambda part: lattice.get().decode(part), "string", SLICE_SIZE // 2))
+    lists, size = F.col(ids).cast("array<int>"), SLICE_SIZE // 2
+    return rows.withColumn(name, apply_sliced(lists, lambda part: lattice.get().decode(part), "string", size))
 
 
 def _lattice(spark: SparkSession, model_file: str) -> PerWorker[PieceLattice]:

@@ -96,12 +96,14 @@ class _Maker:
         harmless = pick(["|", pick(sorted(HARMLESS_WORDS)) + " |", self._assignment(HARMLESS_WORDS)])
         name = self._random.sample(CODE_WORDS, self._random.randint(2, 4))
         prefix, _, length = pick(_FORMATS)
-        blanks = ("your_api_key_here", "changeme", "[REDACTED]", "x" * length, "*" * 8, f"<{name[0]}>", f"${{{name[0]}}}")
+        blanks = ("your_api_key_here", "changeme", "[REDACTED]", "x" * length, "*" * 8)
+        blanks += (f"<{name[0]}>", f"${{{name[0]}}}")
+        address = f"{self._joined('.', 1, 2)}{self._noise(string.digits, 0, 2)}.org/{self._joined('/', 0, 3)}"
         return pick(
             [
                 ("|", pick([str, str.capitalize])(self._joined("", 2, 4))),
                 (pick(["|", "note: |", "|@example.com"]), self._joined(pick(["", "-", "_", ".", "/"]), 1, 4)),
-                (harmless, f"{self._joined('.', 1, 2)}{self._noise(string.digits, 0, 2)}.org/{self._joined('/', 0, 3)}"),
+                (harmless, address),
                 (harmless, self._noise(_HEX, pick([16, 32, 40, 64]))),
                 (harmless, str(uuid.UUID(int=self._random.getrandbits(128)))),
                 (harmless, self._noise(string.digits + pick(["", "", "-", "."]), 6, 22)),

@@ -18,16 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import list_array, offsets_of, split_words
+from shoplake.llm.arrays import NOT_ALPHANUMERIC, list_array, offsets_of, split_words
 from shoplake.llm.forest import Forest, fit_forest
-from shoplake.llm.tasks import apply_sliced, map_texts, text_or_empty, unused_name
+from shoplake.llm.tasks import apply_sliced, hash_sample, map_texts, most_frequent, text_or_empty, unused_name
+from shoplake.sources.scratch import materialized
 
 CONTEXT_CHARS = 48
 LABELLED_FINDING = "before string, candidate string, after string, path string, is_secret boolean"
 
 # Words that announce a credential, words that announce something else, and marks of a value to be filled in.
 SECRET_WORDS = frozenset(
-    "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret token".split()
+    "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret "
+    "token".split()
 )
 HARMLESS_WORDS = frozenset(
     "build checksum commit digest etag hash id integrity md name order path revision sha url uuid version".split()
@@ -131,18 +133,17 @@ class SecretModel:
         return list_array(pa.StructArray.from_arrays(columns, ["start", "end", "score"]), offsets_of(counts))
 
 
-def frequent_words(docs: DataFrame, text: str = "text", count: int = 20_000) -> list[str]:
-    """The ``count`` most frequent words of 3 to 12 ASCII letters in all documents, to serve as a dictionary."""
-    separators = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+def frequent_words(docs: DataFrame, text: str = "text", count: int = 30_000) -> list[str]:
+    """A dictionary: up to ``count`` of the most frequent words of 3 to 12 ASCII letters in all documents."""
 
     def tally(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"], separators)
+        words = split_words(batch["text"], NOT_ALPHANUMERIC)
         plain = pc.match_substring_regex(words.distinct, f"^[a-z]{{{_WORD_LETTERS[0]},{_WORD_LETTERS[-1]}}}$")
         return {"word": words.distinct.filter(plain), "uses": pa.array(np.bincount(words.codes)).filter(plain)}
 
     tallies = map_texts(docs.select(text_or_empty(text).alias("text")), tally, "word string, uses long")
-    ranked = tallies.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word")
-    return [word for word, _ in ranked.limit(count).collect()]
+    with materialized(tallies.groupBy("word").agg(F.sum("uses").alias("uses"))) as counts:
+        return sorted(most_frequent(counts, "uses", count).toArrow()["word"].to_pylist())
 
 
 def fit_secret_model(findings: DataFrame, words: Iterable[str], max_examples: int = 50_000) -> SecretModel:
@@ -152,8 +153,8 @@ def fit_secret_model(findings: DataFrame, words: Iterable[str], max_examples: in
     the model keeps every candidate.
     """
     texts = (text_or_empty(name).alias(name) for name in ("before", "candidate", "after", "path"))
-    usable = findings.select(*texts, "is_secret").where("candidate != '' AND is_secret IS NOT NULL").distinct()
-    examples = usable.orderBy(F.xxhash64(*usable.columns)).limit(max_examples).collect() or [("", "?", "", "", True)]
+    usable = findings.select(*texts, "is_secret").where("candidate != '' AND is_secret IS NOT NULL")
+    examples = hash_sample(usable, max_examples).collect() or [("", "?", "", "", True)]
     dictionary = Dictionary(words)
     inputs = np.array([dictionary.describe(*example[:4]) for example in examples])
     return SecretModel(dictionary, fit_forest(inputs, np.array([example[4] for example in examples], float)))

@@ -81,6 +81,24 @@ def broadcast_if_few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFra
     return F.broadcast(keys) if keys.count() <= most else keys
 
 
+def hash_sample(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` distinct rows, those with the least hashes, so the same ones however ``rows`` are split.
+
+    A filter on the hash comes first; else every task would hand on ``count`` rows of its own.
+    """
+    luck = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    return rows.where(luck / 2.0**63 <= 8 * count / max(rows.count(), 1)).distinct().orderBy(luck).limit(count)
+
+
+def most_frequent(counts: DataFrame, column: str, most: int) -> DataFrame:
+    """At most ``most`` stored rows: all whose count reaches some power of two. Nothing has to be sorted for that."""
+    magnitude, taken, least = F.floor(F.log2(column)), 0, 64
+    for power, rows in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        taken += rows
+        least = power if taken <= most else least
+    return counts.where(magnitude >= least)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

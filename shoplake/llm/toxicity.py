@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import (
+    NOT_ALPHANUMERIC,
     Tokens,
     byte_view,
     list_array,
@@ -30,7 +31,7 @@ from shoplake.llm.arrays import (
     scramble,
     split_words,
 )
-from shoplake.llm.tasks import apply_sliced, map_texts, text_or_empty
+from shoplake.llm.tasks import apply_sliced, hash_sample, map_texts, text_or_empty
 from shoplake.sources.scratch import materialized
 
 # Terms for groups of people. Those in one row can stand in for each other.
@@ -48,7 +49,6 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "autistic", "elderly", "young"),
 )
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _BEGINNING_BYTES = range(3, 9)
 # A feature is a candidate if it is this many times as frequent in toxic texts, with this likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 3, 6.0
@@ -90,7 +90,7 @@ def fit_toxicity(
     gives the greatest. Without any toxic example, every score stays under one half.
     """
     known = labels.select(F.col(doc_id).alias("id"), (F.col(label).cast("int") == 1).alias("toxic")).dropna()
-    chosen = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    chosen = hash_sample(known.groupBy("id").agg(F.max("toxic").alias("toxic")), max_examples)
     texts = docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
     labelled = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
     with materialized(labelled) as examples:
@@ -144,7 +144,7 @@ def _occurrences(words: Tokens, numbers: np.ndarray, offsets: np.ndarray) -> tup
 
 def _design(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The model's inputs as sparse rows: offsets, columns and values."""
-    words = split_words(texts, _SEPARATORS)
+    words = split_words(texts, NOT_ALPHANUMERIC)
     hashes, offsets = _word_features(words.distinct)
     numbers = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
     rows, columns, counts = _occurrences(words, numbers[numbers >= 0], offsets_of(numbers >= 0)[offsets])
@@ -165,7 +165,7 @@ def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
     """The features whose presence speaks most clearly for a toxic label."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"], _SEPARATORS)
+        words = split_words(batch["text"], NOT_ALPHANUMERIC)
         found = Tokens.of(*_word_features(words.distinct))
         rows, numbers, _ = _occurrences(words, found.codes, found.offsets)
         toxic = numbers[batch["toxic"].to_numpy(zero_copy_only=False)[rows]]

@@ -68,8 +68,8 @@ class Speller:
         unusual = [place for place, found in enumerate(map(self._beyond_latin.search, texts)) if found]
         spelled_singly = [self._marked(texts[place]) for place in unusual]
         texts[unusual] = ""
-        words = "￿".join(self._word_or_break.findall("\n".join([*texts, ""]).lower()))
-        marked = words.encode().replace("￿".encode(), _END_MARK).replace(b"\n" + _END_MARK, b"\n").split(b"\n")
+        words = "\uffff".join(self._word_or_break.findall("\n".join([*texts, ""]).lower()))
+        marked = words.encode().replace("\uffff".encode(), _END_MARK).replace(b"\n" + _END_MARK, b"\n").split(b"\n")
         for place, spelled in zip(unusual, spelled_singly):
             marked[place] = spelled
 

@@ -55,7 +55,7 @@ def test_lstm_gradients_equal_finite_differences(reverse):
         ("<p title='a>b'>1 < 2 &lt;p&gt; &#233;&#xE9;&nbsp;&am", ["1 < 2 <p> éé &am"]),
         ("<!-- <p>no --><SCRIPT>'</p>'</Script>yes<style>never closed<p>", ["yes"]),
         ("</div></p>kept<a href='cut off", ["kept"]),
-        ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "&#" + "9" * 5000, ["deep�"]),
+        ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "&#" + "9" * 5000, ["deep\ufffd"]),
     ],
     ids=["inline tags", "references", "not text", "broken", "endless"],
 )
