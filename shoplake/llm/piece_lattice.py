@@ -93,7 +93,7 @@ class PieceLattice:
         """The text of each list of ids; null if the list is null or holds a null or an id of no piece."""
         flat, offsets = ids.flatten().fill_null(-1).to_numpy(), offsets_of(ids.value_lengths().fill_null(0))
         surfaces = self._surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= self.size)))
-        texts = pc.binary_join(list_array(surfaces, offsets), b"").to_pylist()
+        texts = pc.if_else(ids.is_valid(), pc.binary_join(list_array(surfaces, offsets), b""), None).to_pylist()
         return [None if text is None else self._as_text(text, flat[start:]) for text, start in zip(texts, offsets)]
 
     def edges_across(self, text: str, cut: int) -> list[Span]:
