@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.arrays import hash_strings, list_sums, offsets_of, owners, split_words
 from shoplake.llm.html_blocks import Block, leaf_blocks
 from shoplake.llm.lstm import initial_weights, lstm, sigmoid
-from shoplake.llm.tasks import SLICE_SIZE, apply_sliced, hash_sample, text_or_empty
+from shoplake.llm.tasks import SLICE_SIZE, hash_sample, text_or_empty, with_computed
 
 MAX_EXAMPLE_BYTES = 1 << 16
 
@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html: str = "ht
     Character references are decoded, white space inside a block becomes one space, and broken markup is read as
     far as it goes. Pages of any length are read whole.
     """
-    return pages.withColumn("text", apply_sliced(text_or_empty(html), labeller.main_texts, "string", SLICE_SIZE // 2))
+    return with_computed(pages, "text", text_or_empty(html), labeller.main_texts, "string", SLICE_SIZE // 2)
 
 
 def sample_pages(pages: DataFrame, count: int, html: str = "html") -> DataFrame:

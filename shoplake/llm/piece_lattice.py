@@ -54,7 +54,7 @@ class PieceLattice:
         scores = np.array([piece.score for piece in proto.pieces])
         self._ranks = {text: -score for text, score in zip(self._texts, scores.tolist()) if text}
         self._weights = np.round(np.append(scores, scores.min() - _UNKNOWN_PENALTY) * _WEIGHT_SCALE)
-        self._apart = LazyTable(self._stay_apart)
+        self._apart = LazyTable(self._stay_apart, slots=2_097_143)
 
         ids = {text: piece for piece, text in enumerate(self._texts) if text}
         stems = sorted({text[:length] for text in ids for length in range(1, len(text) + 1)})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.piece_lattice import PieceLattice
 from shoplake.llm.scan import prefix_scan, with_column_by_length
-from shoplake.llm.tasks import SLICE_SIZE, PerWorker, apply_sliced, map_texts
+from shoplake.llm.tasks import SLICE_SIZE, PerWorker, map_texts, with_computed
 from shoplake.sources.scratch import materialize
 
 _CHUNK = "key binary, place long, places long, text string, first int, last int"
@@ -31,8 +31,8 @@ def encode_pieces(
     """
     lattice = _lattice(docs.sparkSession, model_file)
 
-    def whole(texts: Column) -> Column:
-        return apply_sliced(texts, lambda batch: lattice.get().encode(lattice.get().normalize(batch)), "array<int>")
+    def whole(texts: pa.Array) -> pa.Array:
+        return lattice.get().encode(lattice.get().normalize(texts))
 
     in_chunks = partial(_encode_in_chunks, lattice=lattice, size=chunk_chars)
     return with_column_by_length(docs, "piece_ids", text, long_bytes, whole, in_chunks)
@@ -44,8 +44,8 @@ def decode_pieces(rows: DataFrame, model_file: str, ids: str = "piece_ids", name
     Decoding an encoding gives the text back, but for the model's normalisation; U+2581 always becomes a space.
     """
     lattice = _lattice(rows.sparkSession, model_file)
-    lists, size = F.col(ids).cast("array<int>"), SLICE_SIZE // 2
-    return rows.withColumn(name, apply_sliced(lists, lambda part: lattice.get().decode(part), "string", size))
+    lists = F.col(ids).cast("array<int>")
+    return with_computed(rows, name, lists, lambda part: lattice.get().decode(part), "string", SLICE_SIZE // 2)
 
 
 def _lattice(spark: SparkSession, model_file: str) -> PerWorker[PieceLattice]:
@@ -66,9 +66,9 @@ def _encode_in_chunks(texts: DataFrame, lattice: PerWorker[PieceLattice], size:
 
     traced = chunks.withColumn("from_end", backwards).join(chosen, ["key", "from_end"])
     stretch = F.expr("substring(text, entries[path.entry] + 1, exits[path.exit] - entries[path.entry])")
-    ids = apply_sliced(stretch, lambda batch: lattice.get().encode(batch), "array<int>")
+    encoded = with_computed(traced, "ids", stretch, lambda batch: lattice.get().encode(batch), "array<int>")
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
-    return traced.select("key", "place", ids.alias("ids")).groupBy("key").agg(F.flatten(in_order).alias("value"))
+    return encoded.groupBy("key").agg(F.flatten(in_order).alias("value"))
 
 
 def _through(row: Column, matrix: Column, column: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.tasks import text_or_empty, unused_name
+from shoplake.llm.tasks import Compute, text_or_empty, unused_name, with_computed
 from shoplake.operators.joins import lookup
 
 FAN_IN = 256
@@ -44,7 +44,7 @@ def with_column_by_length(
     name: str,
     text: str,
     long_bytes: int,
-    whole: Callable[[Column], Column],
+    whole: Compute,
     in_chunks: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Add a column that ``whole`` computes in place for short texts, which are never shuffled.
@@ -58,4 +58,5 @@ def with_column_by_length(
     texts = long_docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text")).dropDuplicates(["key"])
     results = in_chunks(texts).select(F.col("key").alias(key), F.col("value").alias(value))
     long_docs = lookup(long_docs, results, key).withColumn(name, F.col(value)).drop(key, value)
-    return docs.where(~is_long).withColumn(name, whole(text_or_empty(text))).unionByName(long_docs)
+    returns = results.schema[value].dataType.simpleString()
+    return with_computed(docs.where(~is_long), name, text_or_empty(text), whole, returns).unionByName(long_docs)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import NOT_ALPHANUMERIC, list_array, offsets_of, split_words
 from shoplake.llm.forest import Forest, fit_forest
-from shoplake.llm.tasks import apply_sliced, hash_sample, map_texts, most_frequent, text_or_empty, unused_name
+from shoplake.llm.tasks import hash_sample, map_texts, most_frequent, text_or_empty, unused_name, with_computed
 from shoplake.sources.scratch import materialized
 
 CONTEXT_CHARS = 48
@@ -170,7 +170,7 @@ def scan_secrets(
     """
     found = unused_name(docs, "candidates")
     secrets = F.filter(found, lambda candidate: candidate["score"] >= threshold)
-    scanned = docs.withColumn(found, apply_sliced(_text_and_path(text, path), model.candidates, _CANDIDATES))
+    scanned = with_computed(docs, found, _text_and_path(text, path), model.candidates, _CANDIDATES)
     return scanned.withColumns({"n_candidates": F.size(found), "secrets": secrets}).drop(found)
 
 
@@ -189,7 +189,9 @@ def redact_secrets(
             edges = [at for found in candidates if found["score"] >= threshold for at in (found["start"], found["end"])]
             yield _without(whole.as_py(), edges, mark) if edges else None
 
-    return docs.withColumn(text, F.coalesce(apply_sliced(_text_and_path(text, path), redact, "string"), text))
+    changed = unused_name(docs, "redacted")
+    redacted = with_computed(docs, changed, _text_and_path(text, path), redact, "string")
+    return redacted.withColumn(text, F.coalesce(changed, text)).drop(changed)
 
 
 def _text_and_path(text: str, path: str | None) -> Column:

@@ -1,7 +1,10 @@
 """Running array code inside Spark tasks with bounded memory."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +20,10 @@ from pyspark.sql.types import DataType, StructType
 SLICE_SIZE = 3 << 20
 MAX_BROADCAST_KEYS = 1_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Compute = Callable[[pa.Array], object]
+
 
 def text_or_empty(text: Column | str) -> Column:
     """A text that Python can decode: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -32,19 +39,30 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(values)]))
 
 
-def apply_sliced(
-    values: Column, compute: Callable[[pa.Array], object], returns: str, size: int = SLICE_SIZE
-) -> Column:
-    """The column that ``compute`` makes of ``values``, one result for each row."""
+@contextmanager
+def memory_returned() -> Iterator[None]:
+    """Give the system back what a block has freed. Spark keeps idle workers, which would each keep their peak."""
+    yield
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def with_computed(
+    rows: DataFrame, name: str, values: Column, compute: Compute, returns: str, size: int = SLICE_SIZE
+) -> DataFrame:
+    """Add the column that ``compute`` makes of slices of ``values``, one result for each row."""
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
-    def apply(batch: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(batch[rows]), arrow_type) for rows in slices(batch, size)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with memory_returned():
+            for batch in batches:
+                parts = [pa.array(compute(batch[part]), arrow_type) for part in slices(batch, size)]
+                yield pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # Unless it is marked like this, the optimizer repeats the call in every filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
+    return _in_small_batches(rows).withColumn(name, F.arrow_udf(apply, result_type).asNondeterministic()(values))
 
 
 def map_texts(
@@ -55,11 +73,12 @@ def map_texts(
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], size):
-                yield pa.RecordBatch.from_pydict(compute(batch[part]), arrow_schema)
+        with memory_returned():
+            for batch in batches:
+                for part in slices(batch["text"], size):
+                    yield pa.RecordBatch.from_pydict(compute(batch[part]), arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    return _in_small_batches(rows).mapInArrow(apply, schema)
 
 
 class PerWorker[Value]:
@@ -105,3 +124,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Unless the session says otherwise, have Spark send a slice at a time; it buffers a batch several times over."""
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_SIZE)
+    return rows

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import list_array, list_sums, offsets_of, owners, ranges, split_words
 from shoplake.llm.scan import prefix_scan, with_column_by_length
-from shoplake.llm.tasks import PerWorker, apply_sliced, map_texts, slices
+from shoplake.llm.tasks import PerWorker, map_texts, slices
 from shoplake.llm.transducer import WORD_END, Speller, Transducer, read_definition
 from shoplake.sources.scratch import materialize
 
@@ -40,15 +40,12 @@ def count_tokens(
     """
     definition = read_definition(tokenizer_file)
     machines = PerWorker(docs.sparkSession, lambda: (Speller(definition), Transducer(definition)))
-
-    def whole(texts: Column) -> Column:
-        return apply_sliced(texts, lambda batch: _count(batch, *machines.get()), "long")
-
     in_chunks = partial(_count_in_chunks, machines=machines, size=chunk_symbols, look_behind=look_behind)
-    return with_column_by_length(docs, "n_tokens", text, long_bytes, whole, in_chunks)
+    return with_column_by_length(docs, "n_tokens", text, long_bytes, partial(_count, machines), in_chunks)
 
 
-def _count(texts: pa.Array, speller: Speller, transducer: Transducer) -> np.ndarray:
+def _count(machines: PerWorker, texts: pa.Array) -> np.ndarray:
+    speller, transducer = machines.get()
     transducer.trim()
     runs = split_words(texts, fold_case=False)
     symbols, offsets = speller.spell(runs.distinct)

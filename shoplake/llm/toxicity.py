@@ -16,7 +16,7 @@ from itertools import batched, pairwise, product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import (
@@ -31,7 +31,7 @@ from shoplake.llm.arrays import (
     scramble,
     split_words,
 )
-from shoplake.llm.tasks import apply_sliced, hash_sample, map_texts, text_or_empty
+from shoplake.llm.tasks import hash_sample, map_texts, text_or_empty, unused_name, with_computed
 from shoplake.sources.scratch import materialized
 
 # Terms for groups of people. Those in one row can stand in for each other.
@@ -107,18 +107,15 @@ def fit_toxicity(
     return ToxicityModel(features, _fit(design.sort_by("id"), effects, len(features), fairness))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, for the whole text. A null or empty text scores as one without features."""
-    return docs.withColumn("toxicity", _toxicity(model, text))
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
+    """Add a score from 0 to 1 for the whole text. A null or empty text scores as one without features."""
+    return with_computed(docs, name, text_or_empty(text), model.scores, "double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The documents that score under ``threshold``, unchanged."""
-    return docs.where(_toxicity(model, text) < threshold)
-
-
-def _toxicity(model: ToxicityModel, text: str) -> Column:
-    return apply_sliced(text_or_empty(text), model.scores, "double")
+    score = unused_name(docs, "toxicity")
+    return score_toxicity(docs, model, text, score).where(F.col(score) < threshold).drop(score)
 
 
 def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
