@@ -6,8 +6,9 @@ the one that merging would produce.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Iterator, Sequence
+from itertools import compress, product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,10 +25,19 @@ _UNKNOWN_PENALTY = 10
 _CODE_POINTS = 0x110000
 # Weights are whole numbers, so that sums do not depend on the order in which matrices are combined.
 _WEIGHT_SCALE = 1 << 16
+_PREFIXES_AT_ONCE = 1 << 20
 
 Span = tuple[int, int]
 
 
+class Stretch(NamedTuple):
+    """A text with the edges by which paths enter and leave it. An empty span stands for a start or an end."""
+
+    text: str
+    entries: tuple[Span, ...]
+    exits: tuple[Span, ...]
+
+
 class PieceLattice:
     """Encoding, decoding and transfer matrices for one model.
 
@@ -96,36 +106,45 @@ class PieceLattice:
         texts = pc.if_else(ids.is_valid(), pc.binary_join(list_array(surfaces, offsets), b""), None).to_pylist()
         return [None if text is None else self._as_text(text, flat[start:]) for text, start in zip(texts, offsets)]
 
-    def edges_across(self, text: str, cut: int) -> list[Span]:
+    def edges_across(self, text: str, cut: int) -> tuple[Span, ...]:
         """The states at a cut: the edges that cover the character after it."""
         starts, stops = range(max(0, cut - self.longest + 1), cut + 1), range(cut + 1, len(text) + 1)[: self.longest]
         spans = product(starts, stops)
-        return [(start, stop) for start, stop in spans if stop - start == 1 or text[start:stop] in self._ranks]
-
-    def transfer(self, text: str, entries: Sequence[Span], exits: Sequence[Span]) -> np.ndarray:
-        """The weight of the best path from each entry edge on to each exit edge, up to a constant.
-
-        An empty span stands for the start or the end of the whole text.
-        """
-        # All paths agree between the first and the last free cut, so that stretch adds the same to each.
+        return tuple((start, stop) for start, stop in spans if stop - start == 1 or text[start:stop] in self._ranks)
+
+    def transfers(self, chunks: Sequence[Stretch]) -> list[np.ndarray]:
+        """For each chunk, the weight of the best path from each entry on through each exit, up to a constant."""
+        ends = [self._ends(chunk) for chunk in chunks]
+        distinct, matrices = list(dict.fromkeys(stretch for own in ends for stretch in own)), {}
+        turns = np.cumsum([len(stretch.text) * len(stretch.entries) for stretch in distinct]) // _PREFIXES_AT_ONCE
+        for turn in np.unique(turns):
+            stretches = list(compress(distinct, turns == turn))
+            matrices.update(zip(stretches, self._matrices(stretches)))
+        return [sum(matrices[stretch] for stretch in own) for own in ends]
+
+    def _ends(self, chunk: Stretch) -> list[Stretch]:
+        """The chunk without what lies between its first and its last free cut, where all paths agree."""
+        text, entries, exits = chunk
         between = range(max(stop for _, stop in entries) + 1, min(start for start, _ in exits))
         first, last = (next((at for at in places if self._is_free(text, at)), 0) for places in (between, between[::-1]))
-        labels = np.array([self._label(text[start:stop]) for start, stop in entries])
         if not first:
-            return self._reach(text, np.array([stop for _, stop in entries]), labels, exits)
-        head = self._reach(text[:first], np.array([stop for _, stop in entries]), labels, [(first, first)])
-        return head + self._reach(text, np.array([last]), np.array([0]), exits)
-
-    def _reach(self, text: str, starts: np.ndarray, before: np.ndarray, exits: Sequence[Span]) -> np.ndarray:
-        """From each start, which follows the label ``before``, the best weight through each exit edge."""
-        offsets, weights, last, _ = self._forward(pa.array([text[start:] for start in starts], pa.string()), before)
-        matrix = np.full((len(starts), len(exits)), -np.inf)
-        for column, (start, stop) in enumerate(exits):
-            rows = np.flatnonzero(starts <= start)
-            at = offsets[rows] + start - starts[rows]
-            step = self._step(last[at], np.full(len(rows), self._label(text[start:stop]))) if stop > start else 0
-            matrix[rows, column] = weights[at] + step
-        return matrix
+            return [chunk]
+        shifted = tuple((start - last, stop - last) for start, stop in exits)
+        return [Stretch(text[:first], entries, ((first, first),)), Stretch(text[last:], ((0, 0),), shifted)]
+
+    def _matrices(self, stretches: Sequence[Stretch]) -> Iterator[np.ndarray]:
+        lanes = [(text[start:stop], text[stop:]) for text, entries, _ in stretches for start, stop in entries]
+        before = np.array([self._label(entry) for entry, _ in lanes])
+        offsets, weights, last, _ = self._forward(pa.array([rest for _, rest in lanes], pa.string()), before)
+        first_lanes = offsets_of([len(stretch.entries) for stretch in stretches])
+        for (text, entries, exits), first_lane in zip(stretches, first_lanes):
+            entered, matrix = np.array([stop for _, stop in entries]), np.full((len(entries), len(exits)), -np.inf)
+            for column, (start, stop) in enumerate(exits):
+                rows = np.flatnonzero(entered <= start)
+                at = offsets[first_lane + rows] + start - entered[rows]
+                step = self._step(last[at], np.full(len(rows), self._label(text[start:stop]))) if stop > start else 0
+                matrix[rows, column] = weights[at] + step
+            yield matrix
 
     def _forward(self, texts: pa.Array, before: np.ndarray | int = 0) -> tuple[np.ndarray, ...]:
         """The Viterbi pass over many texts side by side.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.piece_lattice import PieceLattice
+from shoplake.llm.piece_lattice import PieceLattice, Stretch
 from shoplake.llm.scan import prefix_scan, with_column_by_length
 from shoplake.llm.tasks import SLICE_SIZE, PerWorker, map_texts, with_computed
 from shoplake.sources.scratch import materialize
@@ -108,10 +108,13 @@ def _cut(texts: pa.RecordBatch, lattice: PieceLattice, size: int) -> dict:
 
 def _transfers(chunks: pa.RecordBatch, lattice: PieceLattice) -> dict:
     """Add to each chunk where its entry and exit edges begin, and the matrix between them."""
-    transfers = []
+    stretches = []
     for _, place, places, text, first, last in zip(*chunks.to_pydict().values()):
-        entries = lattice.edges_across(text, first) if place else [(0, 0)]
-        exits = lattice.edges_across(text, last) if place + 1 < places else [(len(text), len(text))]
-        matrix = lattice.transfer(text, entries, exits)
-        transfers.append(([start for start, _ in entries], [start for start, _ in exits], matrix.tolist()))
-    return dict(zip((*chunks.column_names, "entries", "exits", "value"), (*chunks.columns, *zip(*transfers))))
+        entries = lattice.edges_across(text, first) if place else ((0, 0),)
+        exits = lattice.edges_across(text, last) if place + 1 < places else ((len(text), len(text)),)
+        stretches.append(Stretch(text, entries, exits))
+    return dict(zip(chunks.column_names, chunks.columns)) | {
+        "entries": [[start for start, _ in stretch.entries] for stretch in stretches],
+        "exits": [[start for start, _ in stretch.exits] for stretch in stretches],
+        "value": [matrix.tolist() for matrix in lattice.transfers(stretches)],
+    }

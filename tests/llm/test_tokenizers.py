@@ -14,6 +14,7 @@ from shoplake.llm.pieces import decode_pieces, encode_pieces
 from shoplake.llm.scan import prefix_scan
 from shoplake.llm.token_counts import count_tokens
 from shoplake.session import literal_rows
+from shoplake.sources.scratch import materialize
 from tests.llm.corpus import by_id, documents, prose, sample_table, with_clashing_columns
 
 SNIPPETS = [*"abcdeht  \n\t\r'sS.,!=-019<|>éßİΣς\x00\x1c\x85\xa0\u0301\u2028日本語😀▁", "<|endoftext|>", "<s>", "'ll", "</w>"]
@@ -117,3 +118,10 @@ def test_encoding_keeps_repeated_rows_and_other_columns(spark, piece_file):
     assert decoded.columns == docs.columns
     assert sorted(decoded.select("decoded", "key").collect()) == [("", "key"), (giant, "key"), (giant, "key")]
     assert encode_pieces(docs.limit(0), piece_file).isEmpty()
+
+
+def test_giant_texts_without_any_break_are_encoded_and_counted(spark, piece_file, word_file):
+    texts = ["a" * 500_000, "".join(Random(2).choices("acgt", k=200_000))]
+    both = count_tokens(materialize(encode_pieces(documents(spark, texts), piece_file)), word_file)
+    expected = zip(SentencePieceProcessor(model_file=piece_file).encode(texts), library_counts(word_file, texts))
+    assert both.orderBy("doc_id").select("piece_ids", "n_tokens").collect() == list(expected)
