@@ -5,6 +5,7 @@ each round they ask to move to the shard that holds most of their neighbours, an
 that shard can take. Documents without links fill the room that is left.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -68,15 +69,15 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, doc_id: str =
 
 
 def move_quotas(demand: Mapping[tuple[int, int], int], room: Sequence[int]) -> dict[tuple[int, int], int]:
-    """How many may move from one shard to another: as many as move back, and more while the target has room."""
-    room, quotas = list(room), {}
-    for (shard, target), asking in sorted(demand.items()):
-        swapped = min(asking, demand.get((target, shard), 0))
-        admitted = min(asking - swapped, room[target])
+    """How many may move from one shard to another: as many as move back, plus a fair share of the target's room."""
+    swapped = {(shard, target): min(n, demand.get((target, shard), 0)) for (shard, target), n in demand.items()}
+    room, senders, quotas = list(room), Counter(target for _, target in demand), {}
+    for unmet, (shard, target) in sorted((demand[move] - swapped[move], move) for move in demand):
+        admitted = min(unmet, room[target] // senders[target])
         room[target] -= admitted
-        if swapped + admitted:
-            quotas[shard, target] = swapped + admitted
-    return quotas
+        senders[target] -= 1
+        quotas[shard, target] = swapped[shard, target] + admitted
+    return {move: quota for move, quota in quotas.items() if quota}
 
 
 def _even_shares(total: int, shards: int) -> list[int]:

@@ -53,6 +53,6 @@ def test_odd_ids_and_links_keep_every_row(spark):
     assert assign_shards(docs.limit(0), odd_links, 3).isEmpty()
 
 
-def test_full_shards_only_swap():
+def test_full_shards_only_swap_and_free_room_is_shared():
     assert move_quotas({(0, 1): 5, (1, 0): 2, (2, 1): 4}, room=[0, 0, 0]) == {(0, 1): 2, (1, 0): 2}
-    assert move_quotas({(0, 1): 5, (1, 0): 2, (2, 1): 4}, room=[0, 4, 0]) == {(0, 1): 5, (1, 0): 2, (2, 1): 1}
+    assert move_quotas({(0, 1): 5, (1, 0): 2, (2, 1): 4}, room=[0, 4, 0]) == {(0, 1): 4, (1, 0): 2, (2, 1): 2}
