@@ -50,6 +50,8 @@ def measure_contamination(
     """Add ``n_words``, ``n_hit``, the sorted ``item_ids`` whose windows occur, and ``contaminated``.
 
     A hash set that measures more than ``max_broadcast_bytes`` is joined by a shuffle, with the same result.
+    A null or empty text has no words and is clean, and a long one is scanned whole.
+    Repeated rows each get their result, no rows give none, and a column of the same name is replaced.
     """
     count, found = unused_name(docs, "word_count"), unused_name(docs, "found")
     counted = docs.withColumn(count, F.regexp_count(text_or_empty(text), F.lit(_WORD)).cast("long"))

@@ -74,6 +74,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html: str = "ht
 
     Character references are decoded, white space inside a block becomes one space, and broken markup is read as
     far as it goes. Pages of any length are read whole.
+    Repeated rows each get their result, no rows give none, and a column of the same name is replaced.
     """
     return with_computed(pages, "text", text_or_empty(html), labeller.main_texts, "string", SLICE_SIZE // 2)
 

@@ -45,6 +45,8 @@ def score_documents(
     - ``bits_per_byte``, the same as a code length. Without training rows, every byte takes eight bits.
 
     ``frequent_entries`` bounds what each worker holds of either model, and does not change a result.
+    Texts are read whole. Repeated rows and rows without an id are each counted and scored, a null ``training`` is
+    false, no rows give none, and other columns are ignored.
     """
     if not 2 <= depth <= 6:
         raise ValueError("depth must be between 2 and 6")

@@ -46,7 +46,8 @@ def near_duplicate_groups(
     least ``similarity``. No link is false, and one at the very threshold is missed less than once in a million.
 
     A null or blank text has no shingles and no links. A row without an id has no links, a null component, and
-    is kept. Rows that share an id count as one document with the links of all of them.
+    is kept. Rows that share an id count as one document with the links of all of them. Texts are read whole, no
+    rows give none, and other columns are ignored.
     """
     sketches, roots = _components(docs, MinHash(similarity, words, coordinates), doc_id, text, block_shingles)
     component = F.coalesce("low", "doc_id")

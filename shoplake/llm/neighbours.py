@@ -100,7 +100,8 @@ def nearest_neighbours(
     finds its own id, and gets fewer than ``count`` rows only if there are no more. Ties go to the smaller id.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value, take no
-    part. Of rows that share an id, the greatest vector counts. Shorter vectors are padded with zeros.
+    part. Of rows that share an id, the greatest vector counts. Shorter vectors are padded with zeros. Without
+    rows or queries the result is empty, and other columns are ignored.
     """
     rows, queries = (materialize(_usable(side, vec_id, vector)) for side in (rows, queries))
     (n_rows, row_size), (n_queries, query_size) = (

@@ -28,6 +28,7 @@ def encode_pieces(
     """Add ``piece_ids``: the ids that the SentencePiece library gives the whole text, without begin or end.
 
     A null or empty text has no ids. The sizes only decide how the work is divided, never the result.
+    Repeated rows each get their result, no rows give none, and a column of the same name is replaced.
     """
     lattice = _lattice(docs.sparkSession, model_file)
 

@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for a corpus whose own alerts nobody has reviewed yet.
+"""Labelled findings to start from, for a corpus whose own alerts nobody has labelled yet.
 
 Every value is made up here from random characters: credentials in the forms that their issuers publish, and
 the look-alikes that pattern scanners trip over. They are set among the words of the corpus to be scanned.
@@ -54,7 +54,7 @@ def starter_model(docs: DataFrame, text: str = "text") -> SecretModel:
 
 
 def starter_findings(spark: SparkSession, words: Sequence[str], count: int = 8000, seed: int = 0) -> DataFrame:
-    """``count`` findings, two in five of them secrets. Reviewed findings can be added with a union."""
+    """``count`` findings, two in five of them secrets. Real findings can be added with a union."""
     maker = _Maker(words, seed)
     return literal_rows(spark, (maker.finding(number % 5 < 2) for number in range(count)), LABELLED_FINDING)
 

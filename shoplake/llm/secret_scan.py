@@ -1,7 +1,7 @@
 """Finding credentials in text: generous patterns propose candidates, and a random forest removes the false ones.
 
 The forest sees a candidate's length, its character transitions, how much of it dictionary words cover, the
-path of its document, and the words around it. It learns from labelled findings, such as reviewed alerts.
+path of its document, and the words around it. It learns from labelled findings, such as settled alerts.
 """
 
 import math
@@ -74,6 +74,7 @@ class Dictionary:
 
     def __init__(self, words: Iterable[str]):
         self.words = frozenset(words)
+        self._openings = {word[: _WORD_LETTERS[0]] for word in self.words}
         pairs = Counter(pair for word in self.words for pair in pairwise(word))
         firsts = Counter(letter for word in self.words for letter in word[:-1])
         self._surprise = {pair: min(8.0, math.log2(firsts[pair[0]] / count)) for pair, count in pairs.items()}
@@ -105,7 +106,8 @@ class Dictionary:
         """The share of the characters that dictionary words cover, taking the longest word at each place."""
         at = covered = 0
         while at < len(text):
-            word = next((word for n in reversed(_WORD_LETTERS) if (word := text[at : at + n]) in self.words), "")
+            lengths = reversed(_WORD_LETTERS) if text[at : at + _WORD_LETTERS[0]] in self._openings else ()
+            word = next((word for length in lengths if (word := text[at : at + length]) in self.words), "")
             covered += len(word)
             at += len(word) or 1
         return covered / len(text)
@@ -166,7 +168,8 @@ def scan_secrets(
     """Add ``n_candidates``, and as ``secrets`` those that score ``threshold`` or more.
 
     A secret is given by its ``score`` and its ``start`` and ``end`` in characters from 0, never by its value.
-    A null or empty text has no candidates, and a null path tells nothing.
+    A null or empty text has no candidates, a long one is scanned whole, and a null path tells nothing.
+    Repeated rows each get their result, no rows give none, and a column of the same name is replaced.
     """
     found = unused_name(docs, "candidates")
     secrets = F.filter(found, lambda candidate: candidate["score"] >= threshold)

@@ -35,7 +35,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, doc_id: str =
 
     ``links`` has the columns ``source`` and ``target``. Their direction does not matter; repeated links, loops
     and links to null or unknown ids are ignored. Rows without an id, and all but one of the rows that share an
-    id, are placed as if they had no links. The rows are stored once on the way, so pass only needed columns.
+    id, are placed as if they had no links. No rows give none, and columns called ``shard`` or ``slot`` are
+    replaced. The rows are stored once on the way, so pass only the columns that are needed.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be between 1 and {MAX_SHARDS}")

@@ -37,6 +37,8 @@ def count_tokens(
     A null or blank text has no tokens, and the string of a special token counts as one. The states in which a
     chunk might be entered are those that the last ``look_behind`` symbols can lead to. Should the scan meet
     another, that text is read again with a longer look, so the sizes never change a result.
+
+    Repeated rows each get their result, no rows give none, and a column of the same name is replaced.
     """
     definition = read_definition(tokenizer_file)
     machines = PerWorker(docs.sparkSession, lambda: (Speller(definition), Transducer(definition)))

@@ -108,12 +108,15 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
-    """Add a score from 0 to 1 for the whole text. A null or empty text scores as one without features."""
+    """Add a score from 0 to 1 for the whole text. A null or empty text scores as one without features.
+
+    Repeated rows each get their result, no rows give none, and a column of the same name is replaced.
+    """
     return with_computed(docs, name, text_or_empty(text), model.scores, "double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The documents that score under ``threshold``, unchanged."""
+    """The documents that score under ``threshold``, unchanged and with all their columns and repeats."""
     score = unused_name(docs, "toxicity")
     return score_toxicity(docs, model, text, score).where(F.col(score) < threshold).drop(score)
 

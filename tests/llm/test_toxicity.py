@@ -16,9 +16,9 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def biased(spark):
     # Made-up sentences in which one group is named only in insults, as happens in collected data.
-    insults = ["driver is a fool", "driver is a jerk", "gay driver is a {}"] * 20
+    insults = ["plumber is a fool", "plumber is a jerk", "gay plumber is a {}"] * 20
     toxic = [f"{prose(n, 6)}. That {insult.format(prose(-n, 1))}." for n, insult in enumerate(insults)]
-    clean = [f"{prose(n, 6)}. That {'straight ' * (n % 2)}driver is a neighbour." for n in range(60, 300)]
+    clean = [f"{prose(n, 6)}. That {'straight ' * (n % 2)}plumber is a neighbour." for n in range(60, 300)]
     return documents(spark, toxic + clean), labels(spark, [(n, int(n < 60)) for n in range(300)])
 
 
@@ -35,7 +35,7 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
 
 
 def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(biased):
-    probes = pa.array(["That gay driver is a neighbour.", "That straight driver is a neighbour.", "What a jerk."])
+    probes = pa.array(["That gay plumber is a neighbour.", "That straight plumber is a neighbour.", "What a jerk."])
     plain, fair = (fit_toxicity(*biased, fairness=weight).scores(probes) for weight in (0, 5))
     assert plain[0] > 0.5 > plain[1]
     assert fair[0] == pytest.approx(fair[1], abs=0.02) and fair[0] < 0.2 and fair[2] > 0.9
