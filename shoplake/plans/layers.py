@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators import gold, silver
+from shoplake.operators.history import versions_at
+from shoplake.operators.joins import new_rows
 from shoplake.operators.merge import absent_from, append_with_keys, insert_if_absent, load_unread, near_keys
 from shoplake.plans.warehouse import RowsAdded, Warehouse
 from shoplake.schemas import ENTITIES, require_entity
@@ -132,4 +134,6 @@ def _needed(warehouse: Warehouse, name: str, keys: DataFrame, fact: str) -> Data
 
 
 def _add_members(dimension: Table, members: DataFrame, key: str, surrogate_key: str, as_of: datetime) -> int:
-    return insert_if_absent(dimension, gold.first_versions(members, as_of), key, surrogate_key)
+    if dimension.partitions():
+        members = new_rows(members, near_keys(versions_at(dimension.read()), members.select(key)), key)
+    return append_with_keys(dimension, gold.first_versions(members, as_of), key, surrogate_key)

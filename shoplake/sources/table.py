@@ -7,10 +7,13 @@ import json
 import re
 import secrets
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -134,10 +137,15 @@ class Table:
         A rewritten partition is offered again, so the reader must be able to meet a row twice.
         """
         kind = f"{purpose}-of-{self.path.rpartition('/')[2]}"
-        taken = reader.marks(kind)
-        unread = [file for file in self.read().inputFiles() if _write_of(file) not in taken]
-        yield self._scan(unread)
-        reader.add_marks(kind, set(map(_write_of, unread)))
+        stored, writes = self.read(), defaultdict(list)
+        for file in map(unquote, stored.inputFiles()):
+            writes[_write_of(file)].append(file)
+        # A mark also says how many files the write had, in case it was still being committed at the time.
+        marks = (mark.split(".") for mark in reader.marks(kind) if mark[-1].isdecimal())
+        taken = dict(sorted((write, int(files)) for write, files in marks))
+        unread = {write: files for write, files in writes.items() if len(files) > taken.get(write, 0)}
+        yield self._scan(chain.from_iterable(unread.values())) if taken else stored
+        reader.add_marks(kind, {f"{write}.{len(files)}" for write, files in unread.items()})
 
     def marks(self, kind: str) -> set[str]:
         """The names that have been noted with the table under ``kind``."""

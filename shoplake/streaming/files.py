@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,6 @@ def for_each_batch(
 
 def _file_bytes(table: DataFrame) -> tuple[int, int]:
     """The size of all the table's files, and of the largest."""
-    files = table.sparkSession.read.format("binaryFile").load(table.inputFiles())
+    files = table.sparkSession.read.format("binaryFile").load([unquote(file) for file in table.inputFiles()])
     total, largest = files.agg(F.sum("length"), F.max("length")).first()
     return total or 0, largest or 0

@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    # The space shows any place that confuses a path with its URI.
+    return Warehouse(spark, str(tmp_path / "ware house"))
 
 
 @pytest.fixture(scope="session")

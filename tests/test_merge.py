@@ -1,5 +1,7 @@
 from datetime import date, datetime
+from functools import partial
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 
@@ -71,6 +73,17 @@ def test_a_reader_gets_each_write_once_unless_it_was_stopped(warehouse, table, r
     assert values(target.read(), "id") == [None, 1, 2]
 
 
+def test_a_write_that_was_read_while_being_committed_is_offered_again(warehouse, table, rows):
+    target = warehouse.declare("target", table.schema)
+    table.append(rows((1, "2024-01-01", 1), (2, "2024-02-01", 1)))
+    late = next(Path(table.path, "month=202402").glob("*.parquet"))
+    uncommitted = late.rename(late.with_name("_uncommitted"))
+    load = partial(merge.insert_if_absent, target, key="id")
+    assert merge.load_unread(table, target, load) == 1
+    uncommitted.rename(late)
+    assert merge.load_unread(table, target, load) == 1
+
+
 def test_a_partition_that_only_gains_a_row_keeps_its_files(table, rows):
     table.append(rows((1, "2024-01-01", 1), (2, "2024-02-01", 1)))
     february = set(table.read([202402]).inputFiles())
