@@ -94,7 +94,9 @@ class _Reader:
             self.close(inner)
         path = self._open[-1][1]
         if len(path) < _MAX_PATH:
-            path = path.union([tag], _names(attributes)[:_MAX_PATH] if attributes else ())
+            # The classes of the whole page, such as has-sidebar, say nothing about any one block.
+            is_named = attributes and tag not in ("html", "body")
+            path = path.union([tag], _names(attributes)[:_MAX_PATH] if is_named else ())
         self._open.append((tag, path))
         self._open_tags[tag] += 1
 

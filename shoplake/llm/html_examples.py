@@ -19,7 +19,7 @@ from shoplake.session import literal_rows
 _SURROUNDINGS = {
     "menu": ("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination tags", "Menu"),
     "header": ("header", "header masthead topbar logo brand", "Welcome"),
-    "footer": ("footer", "footer foot copyright legal contentinfo colophon", "© All rights reserved"),
+    "footer": ("footer", "footer foot copyright legal contentinfo colophon", "Copyright © All rights reserved."),
     "sidebar": ("aside", "sidebar side widget related recommended complementary share social", "Related"),
     "notice": ("div", "cookie cookies consent notice alert modal popup gdpr hidden", "We use cookies"),
     "advert": ("div", "ad ads advert advertisement banner promo sponsor sponsored", "Advertisement"),
@@ -65,7 +65,7 @@ class PageMaker:
     def page(self) -> tuple[str, str]:
         """The HTML of a new page, and its main text."""
         random, lines = self._random, []
-        style = random.choices(["semantic", "named", "bare"], [5, 4, 1])[0]
+        style = random.choices(["semantic", "named", "bare"], [9, 8, 3])[0]
 
         def some(*parts: str) -> str:
             chosen = random.sample(parts, random.randint(0, len(parts)))
@@ -76,7 +76,7 @@ class PageMaker:
             middle += self._article(style, lines)
         middle += some("comments") + some("sidebar", "advert", "form")
         body = some("header", "menu", "notice", "advert") + self._wrapped(middle) + some("footer", "notice")
-        frame = random.choices(["<html><body>{}</body></html>", "{}"], [9, 1])[0]
+        frame = random.choices(["<html><body>{}</body></html>", "{}", "<html><body><form>{}</form>"], [16, 2, 1])[0]
         return frame.format(self._wrapped(body)), "\n".join(lines)
 
     def _article(self, style: str, lines: list[str]) -> str:
@@ -107,14 +107,16 @@ class PageMaker:
 
     def _surrounding(self, part: str, style: str) -> str:
         random, (tag, names, heading) = self._random, _SURROUNDINGS[part]
-        links = "".join(f"<li><a href=/>{escape(self._text(3))}</a></li>" for _ in range(random.randint(2, 6)))
+        links = [f"<a href=/>{escape(self._text(3))}</a>" for _ in range(random.randint(2, 6))]
         prose = [f"<p>{escape(self._text(60))}</p>" for _ in range(random.randint(1, 3))]
         titled = f"<h3>{heading}</h3>" + "".join(f"<div>{paragraph}</div>" for paragraph in prose)
-        contents = [f"<ul>{links}</ul>", titled]
+        phrase = " ".join(random.sample([heading, escape(self._text(4))], 2))
+        contents = [f"<ul><li>{'<li>'.join(links)}</ul>", random.choice([" ", " | "]).join(links), titled, phrase]
         if style != "bare":
             other = random.choice(["h1", "h2", "h4", "div", "li", "article", "label", "button", "blockquote"])
             contents += [escape(self._text(30)), "".join(prose)]
             contents.append(f"<{other}>{escape(self._text(9))}{prose[0]}</{other}>")
+            contents += [f"<h1>{escape(self._text(4))}</h1>{rest}" for rest in ("", *contents[:2]) if part == "header"]
         return self._element(tag, names.split(), random.choice(contents), style)
 
     def _element(self, tag: str, names: Sequence[str], content: str, style: str) -> str:
