@@ -3,7 +3,6 @@
 Rows are corrected in place and keep their surrogate keys; ``plans.history`` keeps what they were before.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
