@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shoplake.llm.arrays import LazyTable, Tokens, binary_array, byte_view, list_array, longest_first, offsets_of
 from shoplake.llm.merges import stay_apart
+from shoplake.llm.tasks import slices
 
 # Constants of the model format: the sign for a space, and what an unknown character costs beyond the worst piece.
 _SPACE = "▁"
@@ -97,7 +98,9 @@ class PieceLattice:
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         parts = Tokens.of(binary_array(data, cuts), np.searchsorted(cuts, bounds))
-        return _joined(self._best_paths(parts.distinct.cast(pa.large_string())).take(parts.codes), parts.offsets)
+        distinct = parts.distinct.cast(pa.large_string())
+        paths = [self._best_paths(distinct[some]) for some in slices(distinct, _PREFIXES_AT_ONCE // 8)]
+        return _joined(pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(parts.codes), parts.offsets)
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids; null if the list is null or holds a null or an id of no piece."""

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.piece_lattice import PieceLattice, Stretch
 from shoplake.llm.scan import prefix_scan, with_column_by_length
-from shoplake.llm.tasks import SLICE_SIZE, PerWorker, map_texts, with_computed
+from shoplake.llm.tasks import SLICE_SIZE, PerWorker, map_texts, unused_name, with_computed
 from shoplake.sources.scratch import materialize
 
+LONG_BYTES, CHUNK_CHARS = 65_536, 8192
+
+_BOTH = "struct<piece_ids: array<int>, decoded: string>"
 _CHUNK = "key binary, place long, places long, text string, first int, last int"
 _TRANSFER = "entries array<int>, exits array<int>, value array<array<double>>"
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str, text: str = "text", long_bytes: int = 65_536, chunk_chars: int = 8192
+    docs: DataFrame, model_file: str, text: str = "text", long_bytes: int = LONG_BYTES, chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
     """Add ``piece_ids``: the ids that the SentencePiece library gives the whole text, without begin or end.
 
@@ -31,12 +34,8 @@ def encode_pieces(
     Repeated rows each get their result, no rows give none, and a column of the same name is replaced.
     """
     lattice = _lattice(docs.sparkSession, model_file)
-
-    def whole(texts: pa.Array) -> pa.Array:
-        return lattice.get().encode(lattice.get().normalize(texts))
-
     in_chunks = partial(_encode_in_chunks, lattice=lattice, size=chunk_chars)
-    return with_column_by_length(docs, "piece_ids", text, long_bytes, whole, in_chunks)
+    return with_column_by_length(docs, "piece_ids", text, long_bytes, partial(_encode, lattice), in_chunks)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids: str = "piece_ids", name: str = "decoded") -> DataFrame:
@@ -49,10 +48,30 @@ def decode_pieces(rows: DataFrame, model_file: str, ids: str = "piece_ids", name
     return with_computed(rows, name, lists, lambda part: lattice.get().decode(part), "string", SLICE_SIZE // 2)
 
 
+def encode_and_decode(
+    docs: DataFrame, model_file: str, text: str = "text", long_bytes: int = LONG_BYTES, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
+    """Add ``piece_ids`` and their ``decoded`` text, as the two functions above do, with one worker for both."""
+    lattice, both = _lattice(docs.sparkSession, model_file), unused_name(docs, "both")
+
+    def with_text(ids: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([ids, lattice.get().decode(ids)], ["piece_ids", "decoded"])
+
+    def in_chunks(texts: DataFrame) -> DataFrame:
+        return with_computed(_encode_in_chunks(texts, lattice, chunk_chars), "value", F.col("value"), with_text, _BOTH)
+
+    coded = with_column_by_length(docs, both, text, long_bytes, lambda few: with_text(_encode(lattice, few)), in_chunks)
+    return coded.withColumns({name: F.col(both)[name] for name in ("piece_ids", "decoded")}).drop(both)
+
+
 def _lattice(spark: SparkSession, model_file: str) -> PerWorker[PieceLattice]:
     return PerWorker(spark, partial(PieceLattice, Path(model_file).read_bytes()))
 
 
+def _encode(lattice: PerWorker[PieceLattice], texts: pa.Array) -> pa.Array:
+    return lattice.get().encode(lattice.get().normalize(texts))
+
+
 def _encode_in_chunks(texts: DataFrame, lattice: PerWorker[PieceLattice], size: int) -> DataFrame:
     cut = map_texts(texts, lambda batch: _cut(batch, lattice.get(), size), _CHUNK).repartition("key", "place")
     chunks = materialize(map_texts(cut, lambda batch: _transfers(batch, lattice.get()), f"{_CHUNK}, {_TRANSFER}"))

@@ -11,7 +11,7 @@ from shoplake.llm.html_text import extract_main_text
 from shoplake.llm.language_model import score_documents
 from shoplake.llm.near_duplicates import near_duplicate_groups
 from shoplake.llm.neighbours import nearest_neighbours
-from shoplake.llm.pieces import decode_pieces, encode_pieces
+from shoplake.llm.pieces import encode_and_decode
 from shoplake.llm.secret_examples import starter_model
 from shoplake.llm.secret_scan import scan_secrets
 from shoplake.llm.sharding import assign_shards, links_within_groups
@@ -113,9 +113,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text again."""
-    model = tokenizer_file(PIECE_MODEL)
-    docs = _documents(spark, data_dir).select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_and_decode(_documents(spark, data_dir), tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         "piece_ids",

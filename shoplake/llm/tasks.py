@@ -1,6 +1,7 @@
 """Running array code inside Spark tasks with bounded memory."""
 
 import ctypes
+import gc
 import pickle
 import sys
 from collections.abc import Callable, Iterator, Mapping
@@ -91,6 +92,8 @@ class PerWorker[Value]:
         """This worker's copy."""
         slot = self._slot.value
         if "built" not in slot:
+            # The model of an earlier job may still be held by a cycle of references.
+            gc.collect()
             slot["built"] = pickle.loads(slot["recipe"])()
         return slot["built"]
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from shoplake.llm import queries
 from shoplake.llm.piece_lattice import PieceLattice
-from shoplake.llm.pieces import decode_pieces, encode_pieces
+from shoplake.llm.pieces import decode_pieces, encode_and_decode, encode_pieces
 from shoplake.llm.scan import prefix_scan
 from shoplake.llm.token_counts import count_tokens
 from shoplake.session import literal_rows
@@ -114,9 +114,9 @@ def test_decoding_treats_control_unknown_and_stray_byte_pieces_as_the_library_do
 def test_encoding_keeps_repeated_rows_and_other_columns(spark, piece_file):
     giant = prose(5, 15_000)
     docs = with_clashing_columns(documents(spark, [giant, giant, None], [1, 1, None]), "piece_ids", "decoded")
-    decoded = decode_pieces(encode_pieces(docs, piece_file), piece_file)
-    assert decoded.columns == docs.columns
-    assert sorted(decoded.select("decoded", "key").collect()) == [("", "key"), (giant, "key"), (giant, "key")]
+    for decoded in (decode_pieces(encode_pieces(docs, piece_file), piece_file), encode_and_decode(docs, piece_file)):
+        assert decoded.columns == docs.columns
+        assert sorted(decoded.select("decoded", "key").collect()) == [("", "key"), (giant, "key"), (giant, "key")]
     assert encode_pieces(docs.limit(0), piece_file).isEmpty()
 
 
