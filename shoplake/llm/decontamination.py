@@ -18,7 +18,8 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 MAX_BROADCAST_BYTES = 64 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests a list of single characters by one table lookup, but ranges one after the other.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _OPENING_SLOTS = 1 << 18
