@@ -148,8 +148,9 @@ def test_a_skipped_update_is_caught_up_and_views_follow_every_write(spark, wareh
     assert shown() == [(1, "PENDING"), (2, None)]
     updates.apply_updates(warehouse, LATER + timedelta(hours=5))
     assert shown() == values(warehouse.read("fact_orders"), "order_id", "order_status") == [(1, "COMPLETED"), (2, None)]
+    daily_load.load_layers(warehouse, orders(spark, {"id": 3}, first_no=9), LATER)
     assert retention.compact(warehouse.table("silver_orders"), min_files=2)
-    assert shown() == [(1, "COMPLETED"), (2, None)]
+    assert shown() == [(1, "COMPLETED"), (2, None), (3, None)]
 
 
 def test_changing_one_customer_leaves_most_files_untouched(spark, warehouse):
