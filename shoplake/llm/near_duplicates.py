@@ -109,7 +109,7 @@ def _prefixes(sketches: DataFrame, min_matches: int) -> DataFrame:
     shared = materialize(postings.groupBy("token").agg(F.count("*").alias("length")).where("length > 1"))
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "token")))["token"]
     return materialize(
-        postings.join(broadcast_if_few(shared), "token")
+        postings.join(shared, "token")
         .groupBy("row")
         .agg(shortest_first.alias("tokens"))
         .where(F.size("tokens") >= min_matches)
