@@ -111,10 +111,10 @@ def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
 def _unopposed(edges: DataFrame, wishes: DataFrame) -> DataFrame:
     """A node waits while a better-linked neighbour is leaving its target; else pairs would swap places for ever."""
     standing = F.struct("degree", F.xxhash64("node").alias("luck"), F.col("node").alias("id"))
-    movers = wishes.select("node", "target", standing.alias("own"))
     leavers = wishes.select(F.col("node").alias("other"), F.col("shard").alias("target"), standing.alias("theirs"))
-    waiting = edges.join(movers, "node").join(leavers, ["other", "target"]).where("theirs > own")
-    return wishes.join(waiting.select("node").distinct(), "node", "left_anti")
+    rivals = edges.join(leavers, "other").groupBy("node", "target").agg(F.max("theirs").alias("theirs"))
+    is_first = F.col("theirs").isNull() | (F.col("theirs") < standing)
+    return wishes.join(rivals, ["node", "target"], "left").where(is_first).drop("theirs")
 
 
 def _moved(placed: DataFrame, asking: DataFrame, quotas: Mapping[tuple[int, int], int], lanes: int) -> DataFrame:
