@@ -17,7 +17,8 @@ from shoplake.session import literal_rows
 from shoplake.sources.scratch import materialize
 from tests.llm.corpus import by_id, documents, prose, sample_table, with_clashing_columns
 
-SNIPPETS = [*"abcdeht  \n\t\r'sS.,!=-019<|>éßİΣς\x00\x1c\x85\xa0\u0301\u2028日本語😀▁", "<|endoftext|>", "<s>", "'ll", "</w>"]
+SNIPPETS = [*"abcdeht  \n\t\r'sS.,!=-019<|>éßİΣς\x00\x1c\x85\xa0\u0301\u2028日本語😀▁"]
+SNIPPETS += ["<|endoftext|>", "<s>", "'ll", "</w>"]
 ODD_TEXTS = [None, "", " ", " " * 700, "a" * 900, "=" * 777, "日本語" * 200]
 ODD_TEXTS += [prose(1, 300).replace(" ", ""), prose(2, 400)]
 
