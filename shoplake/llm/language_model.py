@@ -29,7 +29,7 @@ _SUMS = "struct<tokens: long, known: long, score: double, rare: array<{}>>"
 def score_documents(
     docs: DataFrame,
     training: Column,
-    depth: int = 4,
+    depth: int = 5,
     doc_id: str = "doc_id",
     text: str = "text",
     frequent_entries: int = 500_000,
@@ -44,7 +44,8 @@ def score_documents(
     - ``score``, the log10 probability of their bytes under contexts of up to ``depth`` bytes;
     - ``bits_per_byte``, the same as a code length. Without training rows, every byte takes eight bits.
 
-    ``frequent_entries`` bounds what each worker holds of either model, and does not change a result.
+    Each further byte of ``depth`` predicts better and about triples the model; at four or fewer, word frequencies
+    may do as well. ``frequent_entries`` bounds what each worker holds of either model, and does not change a result.
     Texts are read whole. Repeated rows and rows without an id are each counted and scored, a null ``training`` is
     false, no rows give none, and other columns are ignored.
     """

@@ -49,7 +49,7 @@ def test_scores_are_ratios_of_weighted_probabilities_whatever_the_workers_hold(s
         assert by_id(scored, "score") == pytest.approx(dict(enumerate(expected)), rel=1e-9)
 
 
-def test_the_baseline_equals_sql_and_the_model_compresses_unseen_documents(spark, data_dir):
+def test_the_baseline_equals_sql_and_the_model_beats_it_on_unseen_documents(spark, data_dir):
     ids = [row["doc_id"] for row in sample_table(data_dir, "documents")]
     folds = pa.table({"doc_id": ids, "held_out": [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in ids]})
     rows = spark_rows(queries.language_model_scores(spark, data_dir))
@@ -57,6 +57,7 @@ def test_the_baseline_equals_sql_and_the_model_compresses_unseen_documents(spark
     assert_same_rows(rows, expected, ignoring=("score", "bits_per_byte"))
     unseen = sorted(row["bits_per_byte"] for row in rows if row["held_out"])
     assert unseen[len(unseen) // 2] < 2.6
+    assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 
 def test_odd_rows_each_get_a_score(spark):
