@@ -1,6 +1,6 @@
 """Batches of texts as flat arrays. List ``i`` of a batch lies between ``offsets[i]`` and ``offsets[i + 1]``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,6 +103,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def tallies(parts: Iterable[np.ndarray], most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct non-negative numbers with their counts, added up over ``parts`` and handed on once ``most`` are held."""
+    values = counts = nothing = np.zeros(0, np.int64)
+    for part in parts:
+        values, counts = map(np.concatenate, zip((values, counts), np.unique(part, return_counts=True)))
+        # A stable sort merges two sorted runs in one pass.
+        order = np.argsort(values, kind="stable")
+        firsts = np.flatnonzero(np.diff(values[order], prepend=-1))
+        values, counts = values[order[firsts]], np.add.reduceat(counts[order], firsts)
+        if len(values) >= most:
+            yield values, counts
+            values = counts = nothing
+    yield values, counts
+
+
 class LazyTable:
     """A function from non-negative to whole numbers, tabulated as it is used, in a fixed amount of memory."""
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import WHITE_SPACE, Tokens, byte_view, is_any_of, list_array, offsets_of
+from shoplake.llm.arrays import WHITE_SPACE, byte_view, is_any_of, list_array, offsets_of
 from shoplake.sources.scratch import materialize, materialized
 
 # This byte is never part of UTF-8. It ends a text, and fills the context before its start.
@@ -25,8 +25,11 @@ _EDGE = b"\xff"
 _BITS = range(8)
 
 
-def byte_grams(texts: pa.Array, depth: int) -> Tokens:
-    """One gram for each byte of a text's words, in lower case and each followed by a space, and one for its end."""
+def byte_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of the texts, and their offsets.
+
+    A text has one for each byte of its words, in lower case and each followed by a space, and one for its end.
+    """
     framed = pc.binary_join_element_wise(_EDGE * depth, pc.ascii_lower(texts).cast(pa.binary()), b" " + _EDGE, b"")
     data, _ = byte_view(framed)
     blank = is_any_of(data, WHITE_SPACE)
@@ -36,7 +39,7 @@ def byte_grams(texts: pa.Array, depth: int) -> Tokens:
     predicted[edges[:, :-1]] = False
     last_eight = np.ndarray(len(data), ">i8", np.concatenate([np.zeros(7, np.uint8), data]), strides=1)
     grams = (last_eight & (1 << 8 * (depth + 1)) - 1)[predicted]
-    return Tokens.of(pa.array(grams), offsets_of(edges[:, -1] - edges[:, -2]))
+    return grams, offsets_of(edges[:, -1] - edges[:, -2])
 
 
 def gram_scores(counts: DataFrame, depth: int) -> DataFrame:

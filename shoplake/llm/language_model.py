@@ -6,8 +6,7 @@ in which no key can be hot.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,14 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.llm.arrays import Tokens, list_array, list_sums, split_words
+from shoplake.llm.arrays import list_array, list_sums, split_words, tallies
 from shoplake.llm.context_tree import byte_grams, gram_scores
-from shoplake.llm.tasks import PerWorker, map_texts, most_frequent, text_or_empty
+from shoplake.llm.tasks import PerWorker, map_slices, map_texts, most_frequent, text_or_empty
 from shoplake.sources.scratch import materialize
 
 SMOOTHING = 0.1
 
-_SUMS = "struct<tokens: long, known: long, score: double, rare: array<{}>>"
+_SUMS = (
+    "words struct<tokens: long, known: long, score: double, rare: array<binary>>, "
+    "grams struct<tokens: long, score: double, rare: array<long>>"
+)
+_SLOT_BITS = 21
+# The multiplier of Fibonacci hashing: two to the 64th, divided by the golden ratio.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def score_documents(
@@ -53,23 +58,23 @@ def score_documents(
         raise ValueError("depth must be between 2 and 6")
     trained = F.coalesce(training, F.lit(False)).alias("trained")
     texts = docs.select(F.col(doc_id).alias("doc_id"), trained, text_or_empty(text).alias("text"))
-    grams_of = partial(byte_grams, depth=depth)
     words, end_score, ends, train_tokens = _word_scores(texts)
-    grams = gram_scores(_frequencies(texts, grams_of, "long"), depth)
-    frequent_words, frequent_grams = _frequent(words, frequent_entries), _frequent(grams, frequent_entries)
+    grams = gram_scores(_gram_counts(texts, depth), depth)
+    frequent_words = _frequent(words, frequent_entries, _FrequentWords)
+    frequent_grams = _frequent(grams, frequent_entries, _FrequentGrams)
 
     def settle(batch: pa.RecordBatch) -> dict:
         return {
             "doc_id": batch["doc_id"],
             "trained": batch["trained"],
-            "words": _sums(split_words(batch["text"]), frequent_words.get()),
-            "grams": _sums(grams_of(batch["text"]), frequent_grams.get()),
+            "words": frequent_words.get().sums(batch["text"]),
+            "grams": frequent_grams.get().sums(*byte_grams(batch["text"], depth)),
         }
 
-    sums = StructType.fromDDL(f"words {_SUMS.format('binary')}, grams {_SUMS.format('long')}")
-    settled = map_texts(texts, settle, StructType([*texts.drop("text").schema, *sums]))
+    settled = map_texts(texts, settle, StructType([*texts.drop("text").schema, *StructType.fromDDL(_SUMS)]))
     settled = materialize(settled.withColumn("row", F.monotonically_increasing_id()))
-    word_sums, gram_sums = _with_rare(settled, "words", words), _with_rare(settled, "grams", grams)
+    word_sums = _with_rare(settled, "words", words, known=F.count_if(F.col("trained") > 0), score=F.sum("score"))
+    gram_sums = _with_rare(settled, "grams", grams, score=F.sum("score"))
     return word_sums.drop("grams").join(gram_sums.select("row", "grams"), "row").select(
         "doc_id",
         "trained",
@@ -82,23 +87,102 @@ def score_documents(
     )
 
 
-def _frequencies(texts: DataFrame, tokens_of: Callable[[pa.Array], Tokens], token_type: str) -> DataFrame:
+class _FrequentWords:
+    """The part of the word model that a worker holds."""
+
+    def __init__(self, entries: pa.Table):
+        self._index = pd.Index(entries["token"].to_numpy())
+        # A word that is not held has entry -1, and adds nothing.
+        self._known, self._scores = np.append(entries["trained"].to_numpy() > 0, 0), np.append(entries["score"], 0)
+
+    def sums(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's sums over its frequent words, and the list of its other words."""
+        words = split_words(texts)
+        entry = self._index.get_indexer(words.distinct.to_numpy(zero_copy_only=False))
+        rare = np.flatnonzero((entry < 0)[words.codes])
+        return pa.StructArray.from_arrays(
+            [
+                np.diff(words.offsets),
+                list_sums(self._known[entry][words.codes], words.offsets),
+                list_sums(self._scores[entry][words.codes], words.offsets),
+                list_array(words.distinct.take(words.codes[rare]), np.searchsorted(rare, words.offsets)),
+            ],
+            ["tokens", "known", "score", "rare"],
+        )
+
+
+class _FrequentGrams:
+    """The part of the context-tree model that a worker holds.
+
+    Every byte of the corpus is looked up here. So each hash slot names the most frequent gram that falls into
+    it, which one array access finds; only the other grams go through a full index.
+    """
+
+    def __init__(self, entries: pa.Table):
+        entries = entries.sort_by([("seen", "descending")])
+        self._grams, self._scores = np.append(entries["token"], -1), np.append(entries["score"], 0)
+        self._index = pd.Index(self._grams)
+        self._first = np.full(1 << _SLOT_BITS, -1, np.int32)
+        taken, takers = np.unique(self._slots(self._grams[:-1]), return_index=True)
+        self._first[taken] = takers
+
+    def sums(self, grams: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+        """Each text's sums over its frequent grams, and the list of its other grams."""
+        entry = self._first.take(self._slots(grams)).astype(np.intp)
+        others = np.flatnonzero(self._grams.take(entry) != grams)
+        entry[others] = self._index.get_indexer(grams[others])
+        rare = others[entry[others] < 0]
+        return pa.StructArray.from_arrays(
+            [
+                np.diff(offsets),
+                list_sums(self._scores.take(entry), offsets),
+                list_array(grams[rare], np.searchsorted(rare, offsets)),
+            ],
+            ["tokens", "score", "rare"],
+        )
+
+    @staticmethod
+    def _slots(grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * _GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     """Each ``token`` with how often it is ``seen`` in any ``text``, and how often in those marked ``trained``."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        tokens = tokens_of(batch["text"])
-        held_out = np.repeat(~batch["trained"].to_numpy(zero_copy_only=False), np.diff(tokens.offsets))
-        seen = np.bincount(tokens.codes)
-        unused = np.bincount(tokens.codes[held_out], minlength=len(seen))
-        return {"token": tokens.distinct, "seen": seen, "trained": seen - unused}
+        words = split_words(batch["text"])
+        seen = np.bincount(words.codes)
+        unused = np.bincount(words.codes[~_is_trained(batch, words.offsets)], minlength=len(seen))
+        return {"token": words.distinct, "seen": seen, "trained": seen - unused}
+
+    return _added_up(map_texts(texts.select("text", "trained"), count, "token binary, seen long, trained long"))
+
 
-    partial_counts = map_texts(texts.select("text", "trained"), count, f"token {token_type}, seen long, trained long")
-    return partial_counts.groupBy("token").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
+def _gram_counts(texts: DataFrame, depth: int) -> DataFrame:
+    """The same for grams. Most of them recur in every slice, so a task adds up its slices before handing them on."""
+
+    def marked(batch: pa.RecordBatch) -> np.ndarray:
+        grams, offsets = byte_grams(batch["text"], depth)
+        return grams << 1 | _is_trained(batch, offsets)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for keys, seen in tallies(map(marked, batches)):
+            yield {"token": keys >> 1, "seen": seen, "trained": seen * (keys & 1)}
+
+    return _added_up(map_slices(texts.select("text", "trained"), count, "token long, seen long, trained long"))
+
+
+def _is_trained(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+    return np.repeat(batch["trained"].to_numpy(zero_copy_only=False), np.diff(offsets))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("token").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
 
 
 def _word_scores(texts: DataFrame) -> tuple[DataFrame, float, int, int]:
     """The words with their scores, the score and the count of the end, and the number of training tokens."""
-    counts = materialize(_frequencies(texts, split_words, "binary"))
+    counts = materialize(_word_counts(texts))
     ends = texts.where("trained").count()
     in_words, distinct = counts.agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
     total = (in_words or 0) + ends
@@ -107,30 +191,14 @@ def _word_scores(texts: DataFrame) -> tuple[DataFrame, float, int, int]:
     return scored, math.log10((ends + SMOOTHING) / mass), ends, total
 
 
-def _frequent(model: DataFrame, most: int) -> PerWorker[pd.DataFrame]:
-    entries = most_frequent(model, "seen", most).selectExpr("token", "trained > 0 AS known", "score").toArrow()
-    return PerWorker(model.sparkSession, lambda: entries.to_pandas().set_index("token"))
-
-
-def _sums(tokens: Tokens, frequent: pd.DataFrame) -> pa.StructArray:
-    """Each text's sums over its frequent tokens, and the list of its other tokens."""
-    entry = frequent.index.get_indexer(tokens.distinct.to_numpy(zero_copy_only=False))
-    known, score = (np.append(frequent[name], 0)[entry][tokens.codes] for name in ("known", "score"))
-    rare = np.flatnonzero((entry < 0)[tokens.codes])
-    return pa.StructArray.from_arrays(
-        [
-            np.diff(tokens.offsets),
-            list_sums(known, tokens.offsets),
-            list_sums(score, tokens.offsets),
-            list_array(tokens.distinct.take(tokens.codes[rare]), np.searchsorted(rare, tokens.offsets)),
-        ],
-        ["tokens", "known", "score", "rare"],
-    )
+def _frequent[Held](model: DataFrame, most: int, held_as: type[Held]) -> PerWorker[Held]:
+    entries = most_frequent(model, "seen", most).toArrow()
+    return PerWorker(model.sparkSession, lambda: held_as(entries))
 
 
-def _with_rare(settled: DataFrame, name: str, model: DataFrame) -> DataFrame:
-    """Complete the sums in the column ``name`` by looking up its rare tokens in the whole model."""
+def _with_rare(settled: DataFrame, name: str, model: DataFrame, **sums: Column) -> DataFrame:
+    """Complete the ``sums`` in the column ``name`` by looking up its rare tokens in the whole model."""
     rare = settled.select("row", F.explode(f"{name}.rare").alias("token")).join(model, "token")
-    rest = rare.groupBy("row").agg(F.count_if(F.col("trained") > 0).alias("known"), F.sum("score").alias("score"))
-    whole = (F.expr(f"{name}.{part} + coalesce({part}, 0) AS {part}") for part in ("known", "score"))
+    rest = rare.groupBy("row").agg(*(total.alias(part) for part, total in sums.items()))
+    whole = (F.expr(f"{name}.{part} + coalesce({part}, 0) AS {part}") for part in sums)
     return settled.join(rest, "row", "left").withColumn(name, F.struct(F.col(f"{name}.tokens"), *whole))

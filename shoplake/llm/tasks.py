@@ -6,6 +6,7 @@ import pickle
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -70,14 +71,23 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping], returns: StructType | str, size: int = SLICE_SIZE
 ) -> DataFrame:
     """The rows, given as named columns, that ``compute`` makes of slices of ``rows`` by their ``text``."""
+    return map_slices(rows, partial(map, compute), returns, size)
+
+
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping]],
+    returns: StructType | str,
+    size: int = SLICE_SIZE,
+) -> DataFrame:
+    """Like ``map_texts``, but ``compute`` reads all slices of a task in turn, and so can combine their results."""
     schema = StructType.fromDDL(returns) if isinstance(returns, str) else returns
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with memory_returned():
-            for batch in batches:
-                for part in slices(batch["text"], size):
-                    yield pa.RecordBatch.from_pydict(compute(batch[part]), arrow_schema)
+            for columns in compute(batch[part] for batch in batches for part in slices(batch["text"], size)):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return _in_small_batches(rows).mapInArrow(apply, schema)
 

@@ -3,11 +3,13 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm import queries, queries_sql
+from shoplake.llm.arrays import tallies
 from shoplake.llm.language_model import score_documents
 from tests.comparing import assert_same_rows, spark_rows
 from tests.llm.corpus import by_id, corpus_sql_rows, documents, prose, sample_table, with_clashing_columns
@@ -60,6 +62,15 @@ def test_the_baseline_equals_sql_and_the_model_beats_it_on_unseen_documents(spar
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 
+@pytest.mark.parametrize("most", [1, 40, 1000])
+def test_tallies_add_up_however_often_they_are_handed_on(most):
+    parts = [np.random.default_rng(size).integers(60, size=size) for size in (0, 30, 200, 0, 7)]
+    found = Counter()
+    for values, counts in tallies(parts, most):
+        found.update(dict(zip(values, counts)))
+    assert found == Counter(np.concatenate(parts))
+
+
 def test_odd_rows_each_get_a_score(spark):
     texts = ["a b", "a b", None, "a c " * 300_000, "b"]
     docs = with_clashing_columns(documents(spark, texts, [1, 1, 2, 3, None]), "trained", "score")
