@@ -52,7 +52,11 @@ IDENTITY_TERMS = (
 _BEGINNING_BYTES = range(3, 9)
 # A feature is a candidate if it is this many times as frequent in toxic texts, with this likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 3, 6.0
-_SPARSITY, _SHRINKAGE = 0.3, 0.02
+# In that ratio, a text counts in full only if it holds the feature once in this many words.
+_FULL_PRESENCE_WORDS = 200
+_SPARSITY, _SHRINKAGE = 0.05, 1.0
+# Toxic examples together weigh as much as the clean ones, but none weighs more than this many of those.
+_MAX_TOXIC_WEIGHT = 10
 _STEPS = 600
 _EFFECT = "one long, other long, product double"
 
@@ -65,7 +69,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
+        """From 0 to 1 for each text; above one half, it is more like the toxic examples than like the clean."""
         offsets, columns, values = _design(texts, self.features)
         return _sigmoid(list_sums(self.weights[columns] * values, offsets))
 
@@ -84,7 +88,8 @@ def fit_toxicity(
     """Learn from the whole texts of at most ``max_examples`` labelled ids, which are chosen by a hash.
 
     Spark counts and extracts the features; only which of ``max_features`` each example holds is brought together
-    for the fit. ``fairness`` weighs the counterfactual penalty against the classification loss.
+    for the fit. ``fairness`` weighs the counterfactual penalty against the classification loss, in which toxic
+    examples are weighted up to make good their rarity.
 
     Null labels and ids are ignored. An id with several labels is toxic if any is 1, and one with several texts
     gives the greatest. Without any toxic example, every score stays under one half.
@@ -148,11 +153,13 @@ def _design(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarr
     hashes, offsets = _word_features(words.distinct)
     numbers = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
     rows, columns, counts = _occurrences(words, numbers[numbers >= 0], offsets_of(numbers >= 0)[offsets])
+    n_words = np.diff(words.offsets)
+    # An occurrence counts four times in the shortest texts, and never less than once in the longest.
+    strength = np.log2(1 + counts * (1 + 300 / (100 + n_words[rows])))
     rows = np.concatenate([rows, np.tile(np.arange(len(texts)), 2)])
     columns = np.concatenate([columns, np.repeat([len(features), len(features) + 1], len(texts))])
     # Length can only lower a score: it makes up for the stray features that a long text picks up.
-    length = -np.sqrt(np.diff(words.offsets) / 1000)
-    values = np.concatenate([np.log2(1 + counts), length, np.ones(len(texts))])
+    values = np.concatenate([strength, -np.sqrt(n_words / 1000), np.ones(len(texts))])
     order = np.argsort(rows, kind="stable")
     return offsets_of(np.bincount(rows)), columns[order], values[order]
 
@@ -167,14 +174,16 @@ def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"], NOT_ALPHANUMERIC)
         found = Tokens.of(*_word_features(words.distinct))
-        rows, numbers, _ = _occurrences(words, found.codes, found.offsets)
-        toxic = numbers[batch["toxic"].to_numpy(zero_copy_only=False)[rows]]
-        in_toxic = np.bincount(toxic, minlength=len(found.distinct))
-        return {"feature": found.distinct, "toxic": in_toxic, "clean": np.bincount(numbers) - in_toxic}
+        rows, numbers, counts = _occurrences(words, found.codes, found.offsets)
+        # Whole thousandths add up to the same sum in any order, so the choice does not depend on partitions.
+        presence = np.minimum(1000, 1000 * _FULL_PRESENCE_WORDS * counts // np.diff(words.offsets)[rows])
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
+        in_toxic, in_clean = (np.bincount(numbers, presence * side) for side in (is_toxic, ~is_toxic))
+        return {"feature": found.distinct, "toxic": in_toxic, "clean": in_clean}
 
     n_toxic, n_clean = examples.agg(F.count_if("toxic") + 1, F.count_if(~F.col("toxic")) + 1).first()
     share = n_toxic / (n_toxic + n_clean)
-    toxic, clean = F.sum("toxic") + 0.01, F.sum("clean") + 0.01
+    toxic, clean = F.sum("toxic") / 1000 + 0.01, F.sum("clean") / 1000 + 0.01
     rate = toxic / (toxic + clean)
     evidence = 2 * (toxic * F.log(rate / share) + clean * F.log((1 - rate) / (1 - share)))
     counted = map_texts(examples, count, "feature long, toxic long, clean long").groupBy("feature")

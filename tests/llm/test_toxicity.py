@@ -34,6 +34,15 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
     assert judged.count((0, 1)) <= 0.01 * judged.count((0, 0))
 
 
+def test_a_few_hundred_labels_are_enough(spark, data_dir):
+    folder = Path(data_dir).with_name("sf0.1")
+    docs, known = (spark.read.parquet(str(folder / f"{name}.parquet")) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, known.where("doc_id % 10 = 0"))
+    unseen = score_toxicity(docs.join(known.where("doc_id % 10 != 0"), "doc_id"), model)
+    flagged = dict(unseen.selectExpr("toxic", "int(toxicity >= 0.5) AS flag").groupBy("toxic").avg("flag").collect())
+    assert flagged[1] > 0.8 and flagged[0] < 0.01
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(biased):
     probes = pa.array(["That gay plumber is a neighbour.", "That straight plumber is a neighbour.", "What a jerk."])
     plain, fair = (fit_toxicity(*biased, fairness=weight).scores(probes) for weight in (0, 5))
