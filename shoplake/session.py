@@ -22,14 +22,20 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Balanced joins depend on these, so every entry point applies those that the caller has not set.
+DEFAULT_SETTINGS = {
+    # A hot join key is split even where that costs another shuffle, as it does before grouping by the same key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 SETTINGS = {
     **REQUIRED_SETTINGS,
+    **DEFAULT_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys and hot output partitions are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tasks of this size write Parquet files of about 100 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Per-group limits up to this size are applied before the shuffle.
@@ -48,8 +54,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configured(spark: SparkSession) -> SparkSession:
-    """The caller's session, with the required settings applied."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """The caller's session, with the required settings applied, and the defaults where it has made no choice."""
+    unset = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

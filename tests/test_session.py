@@ -3,6 +3,7 @@ from threading import Barrier
 
 import pytest
 
+from shoplake.plans.warehouse import Warehouse
 from shoplake.session import concurrently
 from shoplake.sources import jdbc, scratch
 from tests.rows import Stopped, stop
@@ -27,6 +28,14 @@ def test_a_failure_is_raised_after_the_other_jobs_have_ended(spark):
     assert ended == [10]
 
 
+def test_hot_keys_are_split_in_any_session_that_has_not_chosen_otherwise(spark, tmp_path):
+    own, splitting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    own.conf.unset(splitting)
+    assert Warehouse(own, str(tmp_path)).spark.conf.get(splitting) == "true"
+    own.conf.set(splitting, "false")
+    assert Warehouse(own, str(tmp_path)).spark.conf.get(splitting) == "false"
+
+
 def test_a_cluster_gets_no_folder_or_database_on_a_single_machine(spark, monkeypatch):
     for module in (scratch, jdbc):
         monkeypatch.setattr(module, "is_local", lambda _: False)
