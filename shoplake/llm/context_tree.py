@@ -4,12 +4,13 @@ A byte is predicted as eight binary decisions. Each decision has a tree of byte
 Krichevsky-Trofimov estimate and weigh it against their children by how well either explains the training
 text. A *gram* is a byte with the ``depth`` bytes before it, packed into a number with the newest byte lowest.
 
-Below the two newest context bytes the subtrees are independent, so each is solved by one task; its size is
-bounded by the depth, not by the corpus. The two top levels have at most 65,536 grams and are solved last.
+Subtrees below the three newest context bytes are independent, and are dealt to tasks by a hash. Their sums give
+the nodes at depth two, which are dealt out alike; so a common pair of bytes is never left to one task. The two
+top levels have at most 65,536 grams and are solved last.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from shoplake.sources.scratch import materialize, materialized
 # This byte is never part of UTF-8. It ends a text, and fills the context before its start.
 _EDGE = b"\xff"
 _BITS = range(8)
+# Most contexts have few grams, so they are solved in bundles of about this many.
+_BUNDLE_GRAMS = 2000
 
 
 def byte_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,36 +48,74 @@ def byte_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
 def gram_scores(counts: DataFrame, depth: int) -> DataFrame:
     """Add to grams (``token``) with training counts (``trained``) the log10 probability of their last byte."""
 
-    def subtree(grams: pa.Table) -> pa.Table:
+    def subtrees(grams: pa.Table) -> pa.Table:
         empty = np.zeros((len(grams), 8))
-        mixed = _mix(grams["token"].to_numpy(), grams["trained"].to_numpy(), range(depth, 1, -1), None, empty)
-        evidence, chance = (list_array(values.ravel(), np.arange(len(grams) + 1) * 8) for values in mixed)
-        return grams.drop_columns("subtree").append_column("evidence", evidence).append_column("chance", chance)
+        mixed = _mix(grams["token"].to_numpy(), grams["trained"].to_numpy(), range(depth, 2, -1), None, empty)
+        return _with_bits(grams, ("evidence", "chance"), mixed)
+
+    def second_level(grams: pa.Table) -> pa.Table:
+        return _with_bits(grams.drop_columns("evidence"), ("evidence", "floor", "slope"), _climb(grams, (2,)))
 
-    subtrees = counts.withColumn("subtree", F.shiftright("token", 8).bitwiseAND(0xFFFF)).groupBy("subtree")
     columns = counts.schema.toDDL()
-    solved = subtrees.applyInArrow(subtree, f"{columns}, evidence array<double>, chance array<double>")
-    with materialized(solved) as deep:
-        floor, slope = _top_levels(deep)
+    deep_columns = f"{columns}, evidence array<double>, chance array<double>"
+    middle_columns = "token long, trained long, evidence array<double>, floor array<double>, slope array<double>"
+    with (
+        materialized(counts) as stored,
+        materialized(_by_context(stored, 3, subtrees, deep_columns)) as deep,
+        materialized(_shortened(deep, 2)) as shorter,
+        materialized(_by_context(shorter, 2, second_level, middle_columns)) as middle,
+    ):
+        floor, slope = _top_levels(_shortened(middle, 1).toArrow())
 
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for grams in batches:
                 top = grams["token"].to_numpy() & 0xFFFF
-                chance = floor[top] + slope[top] * grams["chance"].flatten().to_numpy().reshape(-1, 8)
-                yield grams.drop_columns("chance").append_column("score", pa.array(np.log10(chance).sum(axis=1)))
+                chance = _bits(grams["floor"]) + _bits(grams["slope"]) * _bits(grams["chance"])
+                score = np.log10(floor[top] + slope[top] * chance).sum(axis=1)
+                yield grams.drop_columns(["floor", "slope", "chance"]).append_column("score", pa.array(score))
+
+        ended = deep.drop("evidence").withColumn("ending", F.col("token").bitwiseAND(0xFFFFFF))
+        joined = ended.join(middle.selectExpr("token AS ending", "floor", "slope"), "ending").drop("ending")
+        return materialize(joined.mapInArrow(finish, f"{columns}, score double"))
+
+
+def _by_context(grams: DataFrame, depth: int, solve: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
+    """Apply ``solve`` to bundles of stored grams. Those that share their ``depth`` newest context bytes meet."""
+    context = F.shiftright("token", 8).bitwiseAND((1 << 8 * depth) - 1)
+    bundled = grams.withColumn("bundle", F.pmod(F.xxhash64(context), F.lit(grams.count() // _BUNDLE_GRAMS + 1)))
+    return bundled.groupBy("bundle").applyInArrow(lambda bundle: solve(bundle.drop_columns("bundle")), returns)
+
+
+def _shortened(grams: DataFrame, depth: int) -> DataFrame:
+    """Grams cut down to ``depth`` context bytes, with their counts and evidence added up."""
+    evidence = F.array(*(F.sum(F.col("evidence")[bit]) for bit in _BITS))
+    token = F.col("token").bitwiseAND((1 << 8 * (depth + 1)) - 1)
+    return grams.groupBy(token.alias("token")).agg(F.sum("trained").alias("trained"), evidence.alias("evidence"))
+
+
+def _top_levels(top: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The floor and slope of depths 1 and 0, by a gram's last two bytes."""
+    grams = top["token"].to_numpy()
+    floor, slope = np.zeros((2, 1 << 16, 8))
+    _, floor[grams], slope[grams] = _climb(top, (1, 0))
+    return floor, slope
+
+
+def _climb(grams: pa.Table, depths: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The evidence above ``depths``, and how they turn the chance of a bit below into ``floor + slope * chance``."""
+    known = grams["token"].to_numpy(), grams["trained"].to_numpy(), depths, _bits(grams["evidence"])
+    (evidence, low), (_, high) = (_mix(*known, np.full((len(grams), 8), chance)) for chance in (0.0, 1.0))
+    return evidence, low, high - low
+
 
-        return materialize(deep.drop("evidence").mapInArrow(finish, f"{columns}, score double"))
+def _bits(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, 8)
 
 
-def _top_levels(deep: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Depths 1 and 0 turn a subtree's chance of a bit into ``floor + slope * chance``, by the gram's last bytes."""
-    sums = (F.sum(F.col("evidence")[bit]).alias(f"bit{bit}") for bit in _BITS)
-    top = deep.groupBy(F.col("token").bitwiseAND(0xFFFF).alias("token")).agg(F.sum("trained"), *sums).toArrow()
-    grams, trained, *evidence = (column.to_numpy() for column in top.columns)
-    low, high = np.zeros((2, 1 << 16, 8))
-    for table, chance in ((low, 0.0), (high, 1.0)):
-        _, table[grams] = _mix(grams, trained, (1, 0), np.transpose(evidence), np.full((len(grams), 8), chance))
-    return low, high - low
+def _with_bits(grams: pa.Table, names: Sequence[str], arrays: Sequence[np.ndarray]) -> pa.Table:
+    for name, values in zip(names, arrays):
+        grams = grams.append_column(name, list_array(values.ravel(), np.arange(len(grams) + 1) * 8))
+    return grams
 
 
 def _mix(

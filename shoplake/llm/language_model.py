@@ -54,8 +54,8 @@ def score_documents(
     Texts are read whole. Repeated rows and rows without an id are each counted and scored, a null ``training`` is
     false, no rows give none, and other columns are ignored.
     """
-    if not 2 <= depth <= 6:
-        raise ValueError("depth must be between 2 and 6")
+    if not 3 <= depth <= 6:
+        raise ValueError("depth must be between 3 and 6")
     trained = F.coalesce(training, F.lit(False)).alias("trained")
     texts = docs.select(F.col(doc_id).alias("doc_id"), trained, text_or_empty(text).alias("text"))
     words, end_score, ends, train_tokens = _word_scores(texts)
