@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from shoplake.operators import gold, silver
 from shoplake.operators.history import versions_at
 from shoplake.operators.joins import new_rows
-from shoplake.operators.merge import absent_from, append_with_keys, insert_if_absent, load_unread, near_keys
+from shoplake.operators.merge import (
+    absent_from, append_with_keys, insert_if_absent, load_unread, near_keys, not_stored, split_rivals,
+)
 from shoplake.plans.warehouse import RowsAdded, Warehouse
 from shoplake.schemas import ENTITIES, require_entity
 from shoplake.session import concurrently
@@ -22,6 +24,7 @@ from shoplake.sources.table import Table
 
 BUSINESS_KEYS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
 GOLD_TABLES = {"customers": "dim_customers", "products": "dim_products", "orders": "fact_orders"}
+ROW_CLEANERS = {"orders": silver.clean_orders, "customers": silver.clean_customers, "products": silver.clean_products}
 
 _CLEANERS = {"orders": silver.silver_orders, "customers": silver.silver_customers, "products": silver.silver_products}
 
@@ -59,9 +62,12 @@ def load_gold_items(warehouse: Warehouse, as_of: datetime) -> RowsAdded:
 
 def load_silver_table(warehouse: Warehouse, entity: str, records: DataFrame, as_of: datetime) -> int:
     """Clean one entity's landed records and add the ids that are new."""
-    cleaned = _CLEANERS[require_entity(entity)](records, as_of)
-    table, key = warehouse.table(f"silver_{entity}"), BUSINESS_KEYS[entity]
-    return table.append(absent_from(cleaned, key, table, among=records.select(F.col("id").alias(key))))
+    table, key = warehouse.table(f"silver_{require_entity(entity)}"), BUSINESS_KEYS[entity]
+    with split_rivals(records, "id", table, stored_as=key) as (single, rivals, known):
+        cleaned = ROW_CLEANERS[entity](single.withColumnRenamed("loaded_at", "first_loaded_at"), as_of)
+        if rivals is not None:
+            cleaned = cleaned.union(new_rows(_CLEANERS[entity](rivals, as_of), known, key))
+        return table.append(cleaned)
 
 
 def load_calendar(warehouse: Warehouse, first_year: int = gold.FIRST_YEAR, last_year: int = gold.LAST_YEAR) -> int:
@@ -97,8 +103,8 @@ def load_method_dimension(warehouse: Warehouse, orders: DataFrame, kind: str, as
 def load_order_facts(warehouse: Warehouse, orders: DataFrame, as_of: datetime) -> int:
     """Add the facts of the silver orders that are new, with keys from the stored dimensions."""
     facts = warehouse.table("fact_orders")
-    fresh = order_facts(warehouse, absent_from(orders, "order_id", facts), as_of, among=orders)
-    return append_with_keys(facts, fresh, "order_id", "order_key")
+    fresh = not_stored(orders, facts.read(), "order_id") if facts.partitions() else orders
+    return append_with_keys(facts, order_facts(warehouse, fresh, as_of, among=orders), "order_id", "order_key")
 
 
 def order_facts(warehouse: Warehouse, orders: DataFrame, as_of: datetime, among: DataFrame) -> DataFrame:
@@ -135,5 +141,5 @@ def _needed(warehouse: Warehouse, name: str, keys: DataFrame, fact: str) -> Data
 
 def _add_members(dimension: Table, members: DataFrame, key: str, surrogate_key: str, as_of: datetime) -> int:
     if dimension.partitions():
-        members = new_rows(members, near_keys(versions_at(dimension.read()), members.select(key)), key)
+        members = not_stored(members, versions_at(dimension.read()), key)
     return append_with_keys(dimension, gold.first_versions(members, as_of), key, surrogate_key)

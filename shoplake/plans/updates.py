@@ -3,16 +3,17 @@
 Rows are corrected in place and keep their surrogate keys; ``plans.history`` keeps what they were before.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators import silver
 from shoplake.operators.bronze import ARRIVAL
 from shoplake.operators.dedup import last_per_key
-from shoplake.operators.joins import lookup, new_rows
+from shoplake.operators.joins import lookup, new_rows, sift
 from shoplake.operators.merge import delete_keys, load_unread, near_keys, upsert
 from shoplake.plans import layers
 from shoplake.plans.warehouse import Warehouse
@@ -22,7 +23,6 @@ from shoplake.sources.scratch import materialized
 
 _UPDATES = "updates"
 _DIMENSIONS = ("customers", "products")
-_CLEANERS = {"orders": silver.clean_orders, "customers": silver.clean_customers, "products": silver.clean_products}
 _UPDATE_TIMES = {"orders": "updated_at", "customers": "last_updated", "products": "updated_at"}
 
 
@@ -60,33 +60,36 @@ def update_silver(warehouse: Warehouse, as_of: datetime) -> dict[str, int]:
 
 def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime, landed: DataFrame) -> int:
     table, key = warehouse.table(f"silver_{entity}"), layers.BUSINESS_KEYS[entity]
-    newest = last_per_key(landed, "id", ["updated_at", *ARRIVAL.names])
+
+    def drop_items(updated: DataFrame, _: DataFrame) -> None:
+        # An order without stored items gets them loaded afresh, by this run or by the next.
+        delete_keys(warehouse.table("fact_order_items"), updated, key)
+
     stored = table.read().withColumnsRenamed({key: "id", _UPDATE_TIMES[entity]: "stored_update"})
     stored = stored.withColumn("stored_no", F.col("arrival_no"))
     carried = "stored_update", "stored_no", "processed_at", "first_loaded_at"
-    others = _from_other_deliveries(newest, stored, "id", *carried)
-    # Of equal times the later delivery wins, but not an earlier one that a rewrite of bronze offers again.
-    newer = others.where(
-        "if(updated_at <=> stored_update, arrival_no > stored_no OR landed_at >= processed_at,"
-        " stored_update IS NULL OR updated_at > stored_update)"
-    )
-    with materialized(_CLEANERS[entity](newer, as_of)) as updated:
-        if entity == "orders":
-            # An order without stored items gets them loaded afresh, by this run or by the next.
-            delete_keys(warehouse.table("fact_order_items"), updated, key)
-        return upsert(table, updated, key)
+    with _redelivered_keys(landed, stored, "id") as ids:
+        newest = last_per_key(sift(landed, ids)[0], "id", ["updated_at", *ARRIVAL.names])
+        # Of equal times the later delivery wins, but not an earlier one that a rewrite of bronze offers again.
+        newer = _from_other_deliveries(newest, sift(stored, ids)[0], "id", *carried).where(
+            "if(updated_at <=> stored_update, arrival_no > stored_no OR landed_at >= processed_at,"
+            " stored_update IS NULL OR updated_at > stored_update)"
+        )
+        return upsert(table, layers.ROW_CLEANERS[entity](newer, as_of), key, drop_items if entity == "orders" else None)
 
 
 def _update_dimension(warehouse: Warehouse, entity: str, members: DataFrame) -> int:
     table, key = warehouse.table(f"dim_{entity}"), layers.BUSINESS_KEYS[entity]
     attributes = members.drop("processed_at")
     kept = (name for name in table.schema.names if name not in attributes.columns)
-    return upsert(table, _from_other_deliveries(attributes, table.read(), key, *kept), key)
+    with _corrections(attributes, table.read(), key, *kept) as corrected:
+        return upsert(table, corrected, key)
 
 
 def _update_facts(warehouse: Warehouse, processed: DataFrame, as_of: datetime) -> int:
     table = warehouse.table("fact_orders")
-    with materialized(_from_other_deliveries(processed, table.read(), "order_id", "order_key")) as orders:
+    corrections = _corrections(processed.drop("items", "notes"), table.read(), "order_id", "order_key")
+    with corrections as changed, materialized(changed) as orders:
         corrected = layers.order_facts(warehouse, orders, as_of, among=orders)
         keyed = corrected.join(orders["order_id", "order_key"], "order_id")
         relinked = new_rows(_facts_of_late_customers(warehouse), orders, "order_id")
@@ -99,7 +102,22 @@ def _facts_of_late_customers(warehouse: Warehouse) -> DataFrame:
     return lookup(unlinked.drop("customer_key"), keys, "customer_id", "inner")
 
 
+@contextmanager
+def _corrections(rows: DataFrame, stored: DataFrame, key: str, *carried: str) -> Iterator[DataFrame]:
+    """``_from_other_deliveries`` where few rows differ: of the others, little but the keys is shuffled."""
+    with _redelivered_keys(rows, stored, key) as keys:
+        yield _from_other_deliveries(sift(rows, keys)[0], sift(stored, keys)[0], key, *carried)
+
+
+@contextmanager
+def _redelivered_keys(rows: DataFrame, stored: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The keys of the rows that stem from another delivery than the stored row."""
+    differing = _from_other_deliveries(rows, near_keys(stored, rows.select(key)), key)
+    with materialized(differing.select(key)) as keys:
+        yield keys
+
+
 def _from_other_deliveries(rows: DataFrame, stored: DataFrame, key: str, *carried: str) -> DataFrame:
     """The rows that stem from another delivery than the stored row of their key, with some of its columns."""
-    known = near_keys(stored, rows.select(key)).select(key, F.col("arrival_no").alias("_stored_arrival"), *carried)
+    known = stored.select(key, F.col("arrival_no").alias("_stored_arrival"), *carried)
     return rows.join(known, key).where("arrival_no <> _stored_arrival").drop("_stored_arrival")

@@ -29,7 +29,7 @@ def watermark(warehouse):
 
 
 @contextmanager
-def shuffled_rows(spark, folder):
+def shuffled_rows(spark, folder, unit="Records"):
     """Yields a list that afterwards holds, from Spark's event log, the rows that each task wrote to a shuffle."""
     folder.mkdir()
     context, jvm, written = spark.sparkContext._jsc.sc(), spark._jvm, []
@@ -46,7 +46,7 @@ def shuffled_rows(spark, folder):
         context.removeSparkListener(log)
         log.stop()
     tasks = (json.loads(line) for line in (folder / "events").open() if "SparkListenerTaskEnd" in line[:40])
-    written += [task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    written += [task["Task Metrics"]["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks]
 
 
 def test_an_increment_shuffles_no_more_when_history_is_ten_times_as_long(spark, tmp_path, record_property):
@@ -73,6 +73,24 @@ def test_an_increment_shuffles_no_more_when_history_is_ten_times_as_long(spark,
     assert 0 < long <= 1.1 * short
 
 
+def bulky_orders(spark, count):
+    """Orders with 4 KB of made-up notes each, which a shuffle cannot compress."""
+    rows = delivered(spark, "orders", {"created_at": "2024-05-01", "updated_at": "2024-05-01"})
+    rows = rows.withColumn("id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(count))))
+    notes = F.expr("array_join(transform(sequence(1, 32), n -> sha2(concat(id, '/', n), 512)), '')")
+    return rows.withColumns({"arrival_no": F.col("id"), "notes": notes})
+
+
+def test_an_update_does_not_shuffle_the_orders_that_it_leaves_alone(spark, warehouse, tmp_path):
+    change = delivered(spark, "orders", {"id": 7, "status": "paid", "updated_at": "2024-06-01"}, first_no=9000)
+    daily_load.load_layers(warehouse, {"orders": bulky_orders(spark, 2000).union(change)}, NOW)
+    with shuffled_rows(spark, tmp_path / "log", unit="Bytes") as written:
+        changed = updates.apply_updates(warehouse, NOW)
+    assert changed["silver_orders"] == changed["fact_orders"] == 1
+    assert values(warehouse.read("fact_orders"), "order_status") == [None] * 1999 + ["PAID"]
+    assert sum(written) < 2000 * 4096 / 10
+
+
 def test_the_first_run_takes_all_history_and_the_next_takes_late_deliveries(spark, warehouse, monkeypatch):
     records = [{"id": 1, "updated_at": "2019-01-01"}, {"id": 2, "updated_at": "2024-12-01"}, {"id": 3}]
     load_increment(warehouse, orders(spark, *records), NOW)

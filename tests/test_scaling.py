@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import merge
+from shoplake.operators import joins, merge
 from shoplake.operators.dedup import first_per_key
 from shoplake.operators.joins import lookup, new_rows
 from shoplake.operators.keys import with_surrogate_keys
@@ -61,6 +61,17 @@ def test_merging_a_small_batch_filters_the_table_while_reading_it(spark, warehou
     assert "GreaterThanOrEqual(id,500)" in plan and "Exchange hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_replacing_keys_is_exact_however_full_the_sieve_is(spark, warehouse, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    rows = spark.range(300).selectExpr("nullif(id, 0) AS id", "DATE '2024-01-01' AS day", "0 AS version")
+    table = warehouse.declare("sifted", rows.schema, by_month("day", "month"))
+    table.append(rows)
+    assert merge.upsert(table, rows.where("nvl(id, 0) % 5 = 0").withColumn("version", F.lit(1)), "id") == 60
+    stored = sorted((key or 0, version) for key, _, version in table.read().collect())
+    assert stored == [(key, int(key % 5 == 0)) for key in range(300)]
+
+
 def test_a_hot_month_is_written_by_many_tasks(warehouse, skewed):
     rows = skewed.withColumn("day", F.expr("DATE '2024-01-01'"))
     table = warehouse.declare("hot", rows.schema, by_month("day", "month"))
