@@ -91,6 +91,14 @@ def test_an_update_does_not_shuffle_the_orders_that_it_leaves_alone(spark, wareh
     assert sum(written) < 2000 * 4096 / 10
 
 
+def test_landing_shuffles_whole_records_only_for_ids_that_repeat(spark, warehouse, tmp_path):
+    again = delivered(spark, "orders", {"id": 7, "status": "paid"}, first_no=9000)
+    with shuffled_rows(spark, tmp_path / "log", unit="Bytes") as written:
+        land_deliveries(warehouse, {"orders": bulky_orders(spark, 2000).union(again)}, NOW)
+    assert values(warehouse.read("bronze_orders"), "arrival_no") == list(range(1, 2001))
+    assert sum(written) < 2000 * 4096 / 10
+
+
 def test_the_first_run_takes_all_history_and_the_next_takes_late_deliveries(spark, warehouse, monkeypatch):
     records = [{"id": 1, "updated_at": "2019-01-01"}, {"id": 2, "updated_at": "2024-12-01"}, {"id": 3}]
     load_increment(warehouse, orders(spark, *records), NOW)

@@ -1,7 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_values import array_length, kind_of, parse_json, read_record, read_records, read_value
+from shoplake.functions import json_values
+from shoplake.functions.json_values import (
+    array_length, kind_of, parse_json, parse_record, parse_records, read_record, read_records, read_value,
+)
 from shoplake.schemas import DATE, DOUBLE, FLAG, INT, LONG, MONEY, TEXT, TIME, columns
 from tests.rows import evaluate
 
@@ -63,3 +66,26 @@ def test_a_default_stands_in_for_an_absent_key_only(spark):
 def test_array_elements_keep_their_place_even_if_unreadable(spark):
     ids = F.transform(read_records(parse_json("text"), columns(id=LONG)), lambda record: record["id"])
     assert evaluate(spark, "text string", ['[{"id": "1"}, null, 5, {}]', "{}"], ids) == [[1, None, None, None], None]
+
+
+def test_text_is_parsed_into_records_by_the_same_rules_whatever_its_form(spark):
+    schema = columns(a=LONG, b=INT, c=MONEY, d=TEXT, e=TIME)
+    # Odd and deliberately broken JSON, made up for the test.
+    odd = ["-0", "-0.0", "01", "1.", "1.50", "9" * 9, "9" * 16 + ".99", "9" * 18, r'"\ud83d"', r'"\x"', '"\t"', '"🛒"']
+    found = [*odd, *(value for cases in CASES.values() for value in cases)]
+    objects = [f'{{"{key}": {value}}}' for key in "abcdez" for value in found] + MALFORMED[:-1]
+    objects += ['{"a":1,"a":2}', '{"a":1,"a":null}', r'{"a":"1"}', '{"A":1}', '{"a":1,}', "{ }", "null", "3"]
+    texts = [None, *objects, *(f' [{text} ,\n{{"b": 1}}]' for text in objects), "[]", "[{},]", "[{}{}]", "[{}] x"]
+    record = F.struct(*read_record(parse_json("text"), schema))
+    for direct, expected in (
+        (parse_record("text", schema), record),
+        (parse_records("text", schema), read_records(parse_json("text"), schema)),
+    ):
+        assert evaluate(spark, "text string", texts, direct) == evaluate(spark, "text string", texts, expected)
+
+
+def test_plain_records_need_no_variant_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "parse_json", lambda _: F.lit(None).cast("variant"))
+    text = "[" + ", ".join(['{"total": 1.5, "sku": "x", "id": 7}'] * 50_000) + "]"
+    (records,) = evaluate(spark, "text string", [text], parse_records("text", columns(id=LONG, total=MONEY)))
+    assert records == [(7, 1.5)] * 50_000
