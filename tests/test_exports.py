@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
+from shoplake.sources import scratch
 from shoplake.sources.jdbc import SETTINGS_PREFIX, Database, RowsDoubled, configured_database, embedded_database
 from shoplake.sources.json_files import read_json, write_json
 from tests.rows import Stopped, frame, stop, values
@@ -49,6 +50,16 @@ def test_a_database_returns_every_value_unchanged(spark, database, awkward):
     assert "*GreaterThanOrEqual(placed" in recent._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_embedded_database_opens_however_the_shared_folder_is_written(spark, awkward, tmp_path, monkeypatch, scheme):
+    shared = tmp_path / "shared folder"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{scheme}{shared}")
+    database = embedded_database(spark)
+    database.write(awkward, "copied")
+    assert values(database.read(spark, "copied")) == values(awkward)
+    assert len(list(shared.glob("*/data"))) == 1
+
+
 def test_rows_inserted_twice_are_noticed(spark, database, awkward, monkeypatch):
     save, repeats = Database._save, []
 
