@@ -3,10 +3,12 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
+from shoplake.queries.loads import publish_warehouse_database
 from shoplake.sources import scratch
+from shoplake.sources.inputs import input_path
 from shoplake.sources.jdbc import SETTINGS_PREFIX, Database, RowsDoubled, configured_database, embedded_database
 from shoplake.sources.json_files import read_json, write_json
-from tests.rows import Stopped, frame, stop, values
+from tests.rows import Stopped, delivered, frame, stop, values
 
 
 @pytest.fixture
@@ -91,6 +93,22 @@ def test_publishing_again_after_a_stop_neither_loses_nor_doubles_rows(spark, dat
     assert values(database.read(spark, "published")) == [(1, "early"), (2, "first"), (3, "merged"), (4, None)]
 
 
+def test_a_warehouse_is_published_when_the_shared_folder_is_a_file_uri(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"file://{tmp_path}/shared")
+    early = {"id": 1, "created_at": "2024-05-01", "total_amount": "10.00"}
+    late = {"id": 2, "created_at": "2024-05-01", "total_amount": "2.50", "loaded_at": "2024-08-01"}
+    for entity, records in {"orders": [early, late], "customers": [{"id": 1}], "products": [{"id": 1}]}.items():
+        delivered(spark, entity, *records).write.parquet(input_path(str(tmp_path), f"shop_{entity}"))
+    published = publish_warehouse_database(spark, str(tmp_path))
+    assert published.count() == 16
+    assert values(published.where("total_amount IS NOT NULL")) == [
+        (1, "fact_orders", 1, "10.00"),
+        (1, "sales_summary", 1, "10.00"),
+        (2, "fact_orders", 2, "12.50"),
+        (2, "sales_summary", 1, "12.50"),
+    ]
+
+
 def test_connection_settings_come_from_the_session(spark):
     session = spark.newSession()
     # Made up for the test.
