Read only what is new in each run of incremental_refresh

Symptom: incremental_refresh read its whole source again at every step of a run, however few deliveries were new.
Evidence: At sf0.01 each of the three source tables was scanned 30 times, 231,030 of the 431,228 rows read, and every run counted all gold files again.
Fix: load_increment copies an increment out of its source once and loads from the copy; a first full load still reads in place. The report counts the gold files each run appended and adds them up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2164 -> 1777 s, shuffle 3.32 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 4.74 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 7822 -> 6043 s, shuffle 27.99 -> 27.89 GB, spill 0.00 -> 0.00 GB, read 48.06 -> 27.91 GB, longest task 60 -> 44 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 2158 -> 1895 s, shuffle 3.30 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 4.72 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -129,6 +129,11 @@ class Table:
             places = {self._folder: wanted & live, waiting: wanted & self._partitions_in(waiting)}
         return self._scan(f"{root.path}/{self._partition_name(n)}" for root in places for n in sorted(places[root]))
 
+    def appended_since(self, earlier: DataFrame) -> DataFrame:
+        """The rows that an ``earlier`` read of the whole table lacks, if nothing but appends came after it."""
+        files = set(self.read().inputFiles()).difference(earlier.inputFiles())
+        return self._scan(map(unquote, sorted(files)))
+
     @contextmanager
     def unread_by(self, reader: "Table", purpose: str = "load") -> Iterator[DataFrame]:
         """The rows of the writes that ``reader`` has not taken in yet. They count as taken once the block succeeds.

@@ -1,7 +1,5 @@
 """One warehouse over many runs: nothing is lost or doubled, and a run leaves alone what it does not change."""
 
-import json
-from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -15,6 +13,7 @@ from shoplake.plans.publishing import publish_views
 from shoplake.plans.warehouse import Warehouse
 from shoplake.session import setting
 from shoplake.sources.table import Table, archive_of
+from tests.events import shuffled_rows
 from tests.rows import NOW, TOMORROW, Stopped, delivered, stop, values
 
 LATER = TOMORROW + timedelta(days=1)
@@ -28,27 +27,6 @@ def watermark(warehouse):
     return values(warehouse.read("watermarks"), "last_load_timestamp")
 
 
-@contextmanager
-def shuffled_rows(spark, folder, unit="Records"):
-    """Yields a list that afterwards holds, from Spark's event log, the rows that each task wrote to a shuffle."""
-    folder.mkdir()
-    context, jvm, written = spark.sparkContext._jsc.sc(), spark._jvm, []
-    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    place = jvm.java.net.URI(folder.as_uri())
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, conf)
-    log.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(log)
-    try:
-        yield written
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    tasks = (json.loads(line) for line in (folder / "events").open() if "SparkListenerTaskEnd" in line[:40])
-    written += [task["Task Metrics"]["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks]
-
-
 def test_an_increment_shuffles_no_more_when_history_is_ten_times_as_long(spark, tmp_path, record_property):
     def shop(count):
         ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(count)))
