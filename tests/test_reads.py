@@ -2,12 +2,15 @@
 
 import pytest
 
+from shoplake.operators import keys, merge
+from shoplake.plans import layers
 from shoplake.plans.increments import load_increment
+from shoplake.plans.landing import land_deliveries
 from shoplake.queries import loads
 from shoplake.schemas import ENTITIES
 from shoplake.sources.inputs import input_path, read_input
 from tests.events import scanned_rows
-from tests.rows import NOW, TOMORROW, delivered, values
+from tests.rows import NOW, TOMORROW, Stopped, delivered, frame, pages, stop, values
 
 HISTORY = [{"id": n, "created_at": "2024-05-01", "total_amount": 1, "items_json": [{}, {}]} for n in range(0, 200, 2)]
 
@@ -50,3 +53,60 @@ def test_runs_report_all_stored_rows_without_counting_the_old_ones_again(spark,
     ]
     # Once for the first orders' keys, and once to be counted.
     assert read_from("dim_customers") == 2 * 50
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_landing_reads_the_stored_ids_once(spark, warehouse, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(merge, "_MAX_BROADCAST_KEYS", broadcast_keys)
+    land_deliveries(warehouse, {"orders": delivered(spark, "orders", *HISTORY)}, NOW)
+    ids = [0, 198, 198, 7, 7, 9, None]
+    later = delivered(spark, "orders", *({"id": key, "status": str(n)} for n, key in enumerate(ids)), first_no=900)
+
+    with scanned_rows(spark, tmp_path / "log") as read_from:
+        land_deliveries(warehouse, {"orders": later.union(later)}, TOMORROW, hold_watermarks={"orders"})
+
+    assert values(warehouse.read("bronze_orders").dropna(subset="status"), "id", "status") == [(7, "3"), (9, "5")]
+    assert warehouse.read("dead_letters").count() == 1
+    assert read_from("bronze_orders") == len(HISTORY)
+
+
+def test_surrogate_keys_are_read_back_only_after_a_stop(spark, warehouse, tmp_path, monkeypatch):
+    table = warehouse.declare("numbered", frame(spark, "id bigint, key bigint", []).schema)
+    with scanned_rows(spark, tmp_path / "log") as read_from:
+        for ids in ((0, 1), (1, 1), (1, 2)):
+            merge.append_with_keys(table, spark.range(*ids), "id", "key")
+    assert read_from("numbered") == 0
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(merge, "note_highest_key", stop)
+        merge.append_with_keys(table, spark.range(2, 3), "id", "key")
+    merge.append_with_keys(table, spark.range(3, 4), "id", "key")
+    given = [key for _, key in values(table.read())]
+    assert given[0] < given[1] < given[2] < given[3] == keys.highest_key(table, "key")
+
+
+def test_new_methods_are_found_in_one_pass_over_the_orders(spark, warehouse, tmp_path):
+    orders = [{"payment_method": name} for name in ("card", "Card", "cash", "cash", None)]
+    source = read_input(spark, input_folder(spark, tmp_path, orders=orders), "shop_orders")
+    layers.load_method_dimension(warehouse, source.where("arrival_no = 1"), "payment", NOW)
+
+    with scanned_rows(spark, tmp_path / "log") as read_from:
+        layers.load_method_dimension(warehouse, source, "payment", TOMORROW)
+
+    assert values(warehouse.read("dim_payment_method"), "payment_method_name") == ["Card", "card", "cash"]
+    assert read_from("shop_orders") == len(orders)
+
+
+def test_the_report_on_two_refreshes_reads_each_stored_row_once(spark, tmp_path):
+    folder = input_folder(spark, tmp_path, orders=HISTORY)
+    fetched = [{"id": 1, "total_amount": 2.5}, {"id": 1, "total_amount": 9}, {"id": 2}, {"id": 3}, {}]
+    pages(spark, {"body": {"data": fetched}}).write.parquet(input_path(folder, "api_pages"))
+    report = loads.warehouse_refresh(spark, folder)
+
+    with scanned_rows(spark, tmp_path / "log") as read_from:
+        sizes = {(name, run_no): figures for run_no, name, *figures in values(report)}
+
+    assert len(sizes) == 24
+    assert (sizes["fact_orders", 1], sizes["fact_orders", 2]) == ([100, 100, "100.00"], [2, 102, "102.50"])
+    assert (sizes["dim_date", 2], sizes["dim_products", 2]) == ([0, 4018, None], [0, 0, None])
+    assert read_from("fact_orders") == 102
