@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.bronze import ARRIVAL
 from shoplake.operators.dedup import last_per_key
 from shoplake.operators.joins import lookup, new_rows, sift
-from shoplake.operators.merge import delete_keys, load_unread, near_keys, upsert
+from shoplake.operators.merge import STORED_IN, delete_keys, load_unread, near_keys, upsert
 from shoplake.plans import layers
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import ENTITIES
@@ -24,6 +24,8 @@ from shoplake.sources.scratch import materialized
 _UPDATES = "updates"
 _DIMENSIONS = ("customers", "products")
 _UPDATE_TIMES = {"orders": "updated_at", "customers": "last_updated", "products": "updated_at"}
+# Bulky columns that silver does not take, and that updates therefore need not shuffle.
+_BRONZE_ONLY = {"orders": (), "customers": ("addresses", "notes"), "products": ("images", "categories", "options")}
 
 
 def apply_updates(warehouse: Warehouse, as_of: datetime) -> dict[str, int]:
@@ -66,8 +68,9 @@ def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime, landed: D
         delete_keys(warehouse.table("fact_order_items"), updated, key)
 
     stored = table.read().withColumnsRenamed({key: "id", _UPDATE_TIMES[entity]: "stored_update"})
-    stored = stored.withColumn("stored_no", F.col("arrival_no"))
-    carried = "stored_update", "stored_no", "processed_at", "first_loaded_at"
+    stored = stored.withColumns({"stored_no": F.col("arrival_no"), STORED_IN: table.partitioning.value()})
+    carried = "stored_update", "stored_no", "processed_at", "first_loaded_at", STORED_IN
+    landed = landed.drop("source_system", *_BRONZE_ONLY[entity])
     with _redelivered_keys(landed, stored, "id") as ids:
         newest = last_per_key(sift(landed, ids)[0], "id", ["updated_at", *ARRIVAL.names])
         # Of equal times the later delivery wins, but not an earlier one that a rewrite of bronze offers again.
@@ -75,7 +78,9 @@ def _update_silver(warehouse: Warehouse, entity: str, as_of: datetime, landed: D
             "if(updated_at <=> stored_update, arrival_no > stored_no OR landed_at >= processed_at,"
             " stored_update IS NULL OR updated_at > stored_update)"
         )
-        return upsert(table, layers.ROW_CLEANERS[entity](newer, as_of), key, drop_items if entity == "orders" else None)
+        with materialized(newer) as matches:
+            cleaned = layers.ROW_CLEANERS[entity](matches, as_of)
+            return upsert(table, cleaned, key, drop_items if entity == "orders" else None, matches)
 
 
 def _update_dimension(warehouse: Warehouse, entity: str, members: DataFrame) -> int:

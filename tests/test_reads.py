@@ -3,7 +3,7 @@
 import pytest
 
 from shoplake.operators import keys, merge
-from shoplake.plans import layers
+from shoplake.plans import daily_load, layers, updates
 from shoplake.plans.increments import load_increment
 from shoplake.plans.landing import land_deliveries
 from shoplake.queries import loads
@@ -110,3 +110,21 @@ def test_the_report_on_two_refreshes_reads_each_stored_row_once(spark, tmp_path)
     assert (sizes["fact_orders", 1], sizes["fact_orders", 2]) == ([100, 100, "100.00"], [2, 102, "102.50"])
     assert (sizes["dim_date", 2], sizes["dim_products", 2]) == ([0, 4018, None], [0, 0, None])
     assert read_from("fact_orders") == 102
+
+
+def test_an_update_does_not_search_silver_again_for_the_rows_it_replaces(spark, warehouse, tmp_path):
+    june = [{"id": key, "created_at": "2024-06-01", "updated_at": "2024-06-01", "status": "old"} for key in (7, 9, 11)]
+    daily_load.load_bronze(warehouse, {"orders": delivered(spark, "orders", *HISTORY, *june)}, NOW)
+    updates.update_silver(warehouse, NOW)
+    undated = {"id": 7, "arrival_no": 999, "updated_at": "2024-06-02", "status": "undated"}
+    later = undated, undated, {**june[1], "status": "tie"}, {"id": 11, "status": "stale"}, {"status": "no id"}
+    daily_load.load_bronze(warehouse, {"orders": delivered(spark, "orders", *later, first_no=900)}, TOMORROW)
+
+    with scanned_rows(spark, tmp_path / "log") as read_from:
+        assert updates.update_silver(warehouse, TOMORROW)["silver_orders"] == 2
+
+    silver = warehouse.table("silver_orders")
+    assert values(silver.read([202406]), "order_id", "order_status") == [(9, "TIE"), (11, "OLD")]
+    assert values(silver.read([0]), "order_id", "order_status") == [(7, "UNDATED")]
+    # Once each for the new ids, the redelivered ids and their stored versions.
+    assert read_from("silver_orders") // len(HISTORY) == 3
